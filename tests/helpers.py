@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +27,19 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def of_query(name: str) -> pytest.MarkDecorator:
+    """Give a test the `result` of this named query."""
+    return pytest.mark.parametrize("query", [name])
+
+
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A session of its own, so that other tests never see the settings."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, str(value))
+    return session
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
@@ -53,6 +68,7 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+@cache
 def from_sql(name: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLE_SCHEMAS:
@@ -60,10 +76,8 @@ def from_sql(name: str, folder: str) -> pa.Table:
         return connection.sql(duckdb_sql(name)).to_arrow_table()
 
 
-def plain(rows: DataFrame | pa.Table | pd.DataFrame) -> pa.Table:
+def plain(rows: DataFrame | pa.Table) -> pa.Table:
     """Rows as an Arrow table whose times carry no zone."""
-    if isinstance(rows, pd.DataFrame):
-        rows = pa.Table.from_pandas(rows, preserve_index=False)
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     fields = [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
@@ -84,15 +98,15 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
 def assert_same_rows(actual, expected, absolute: float | dict[str, float] = 1e-12) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = plain(actual), plain(expected)
-    assert actual.schema == expected.schema
-    assert len(actual) == len(expected)
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in doubles]
     order = [(name, "ascending") for name in exact + doubles]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
-        wrong = [pair for pair in zip(actual[name], expected[name]) if pair[0] != pair[1]]
-        assert not wrong, f"{name} differs in {len(wrong)} rows, first {wrong[0]}"
+        wrong = (pair for pair in zip(actual[name], expected[name]) if pair[0] != pair[1])
+        assert actual[name] == expected[name], f"{name} differs, first in {next(wrong)}"
     for name in doubles:
         assert actual[name].is_null() == expected[name].is_null(), f"nulls of {name} differ"
         np.testing.assert_allclose(
@@ -102,3 +116,10 @@ def assert_same_rows(actual, expected, absolute: float | dict[str, float] = 1e-1
             atol=absolute.get(name, 1e-12) if isinstance(absolute, dict) else absolute,
             err_msg=name,
         )
+
+
+def assert_same_values(actual, expected: pd.DataFrame, absolute: float | dict = 1e-12) -> None:
+    """`assert_same_rows` for a pandas frame, which may have more columns and wider types."""
+    actual = plain(actual)
+    columns = pa.Table.from_pandas(expected[actual.column_names], preserve_index=False)
+    assert_same_rows(actual, columns.cast(actual.schema), absolute)

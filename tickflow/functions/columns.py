@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def named_sql(**expressions: str) -> list[str]:
+    """`named` for SQL text, which builds a wide projection much faster than Column calls do."""
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
+
+
 def computed_once(**columns: Column) -> Column:
     """Costly columns for a `select`, evaluated once per row however often they are used.
 
@@ -18,3 +23,12 @@ def computed_once(**columns: Column) -> Column:
     do so through a generator, which makes parsing about four times faster.
     """
     return F.inline(F.array(F.struct(*named(**columns))))
+
+
+def computed_apart(rows: DataFrame) -> DataFrame:
+    """The same rows, with their last projection kept apart from the steps that follow.
+
+    Spark fuses neighbouring projections into one generated method. Beyond 8,000 bytes the JVM
+    only interprets that method, which is about ten times slower.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

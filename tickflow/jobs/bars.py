@@ -12,6 +12,7 @@ from tickflow.operators import bars as bar_operators
 from tickflow.operators.ticks import parse_ticks
 from tickflow.session import prepare
 from tickflow.settings import BarSettings
+from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, update_by
 from tickflow.sources.tables import empty_table, read_bar_folder, read_parquet, write_table
 from tickflow.sources.topic import open_topic
@@ -46,6 +47,7 @@ def repair_bars(
 
 def clean_bars(spark: SparkSession, source: str, output: str) -> Report:
     """Type the stored bars, drop incomplete and repeated rows, and replace the clean table."""
+    folders.require_apart(spark, source, output)
     stored = read_bar_folder(spark, source)
     cleaned = write_table(archive.clean(stored), output)
     return report(
@@ -81,6 +83,7 @@ def compact_bars(
 
     Each day's number of files follows from its size, so a heavy day is written by many tasks.
     """
+    folders.require_apart(spark, source, output)
     stored = read_bar_folder(spark, source)
     origin = F.col("file_id" if "file_id" in stored.columns else "_metadata.file_path")
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
@@ -94,8 +97,9 @@ def compact_bars(
     )
     same_day = F.col("bar_date").eqNullSafe(F.col("_day"))
     n_files = F.least("n_files_before", F.ceil(F.col("_rows") / rows_per_file))
+    # The calendar bounds the broadcast, at one row a day.
     compacted = (
-        dated.join(before, same_day)
+        dated.join(F.broadcast(before), same_day)
         .repartition("bar_date", F.pmod("_row", n_files))
         .select(*stored.columns, "bar_date")
     )

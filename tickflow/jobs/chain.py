@@ -13,6 +13,7 @@ from tickflow.operators.bars import closed_bars
 from tickflow.operators.decisions import result_lines
 from tickflow.operators.features import feature_table
 from tickflow.operators.ticks import parse_ticks
+from tickflow.schemas import BARS, column_names, require_columns
 from tickflow.settings import BarSettings, TradingSettings
 from tickflow.sources.tables import write_table
 from tickflow.sources.topic import open_topic
@@ -33,6 +34,7 @@ def run_chain(
     quarantine_messages(spark, topic, f"{output}/quarantine")
     ticks = parse_ticks(open_topic(topic).read(spark))
     closed = write_table(closed_bars(ticks, bars), f"{output}/bars")
+    require_columns(closed, column_names(BARS), "cleaning")
     cleaned = write_table(clean(closed), f"{output}/clean_bars")
     features = write_table(feature_table(resolve(cleaned)), f"{output}/features")
     decisions = write_decision_log(trading_decisions(features, trading), f"{output}/decisions")

@@ -19,6 +19,7 @@ from tickflow.sources.workspace import materialize
 
 def build_features(spark: SparkSession, source: str, output: str) -> Report:
     """Derive the feature table from stored bars and replace the feature folder."""
+    folders.require_apart(spark, source, output)
     series = resolve(typed_bars(read_bar_folder(spark, source)))
     features = write_table(feature_table(series), output)
     earliest = first_rows(features.orderBy("bar_time", "symbol"))
@@ -52,16 +53,22 @@ def update_features(
     table.recover()
     n_new_files = new_files.count()
     if n_new_files:
-        _merge_bars(table, stored_bars.join(new_files, "file_id", "semi"))
+        new_bars = resolve(stored_bars.join(new_files, "file_id", "semi"))
+        _merge_bars(table, materialize(new_bars), folders.make_folder(spark, f"{output}/days"))
         # A stop before this line makes the next run merge these bars again, which changes nothing.
         new_files.write.mode("append").parquet(loaded_files)
     features = feature_updates.complete_rows(table.read())
     return report("update_features", features, new_files=n_new_files)
 
 
-def _merge_bars(table: MergedTable, new_bars: DataFrame) -> None:
+def _merge_bars(table: MergedTable, new: DataFrame, day_counts: str) -> None:
+    """Merge a series. The small table of `day_counts` tells which months must be opened."""
     if table.exists():
-        changed = feature_updates.changed_rows(table.read(), new_bars)
+        counts = read_parquet(new.sparkSession, day_counts, feature_updates.DAY_COUNTS)
+        days = materialize(feature_updates.days_to_read(counts, new))
+        stored = table.read_periods_of(days.withColumnRenamed("day", "bar_time"))
+        changed = feature_updates.changed_rows(stored, new, days)
     else:
-        changed = feature_updates.stored_rows(resolve(new_bars))
+        changed = feature_updates.stored_rows(new)
     table.merge(changed, replace_by("symbol", "bar_time"))
+    feature_updates.day_counts(new).write.mode("append").parquet(day_counts)

@@ -10,7 +10,7 @@ from tickflow.jobs import Report, report
 from tickflow.operators import history, probes, ticks
 from tickflow.operators.price_log import log_entries, readable_lines
 from tickflow.operators.responses import has_price, parse_responses, tick_messages
-from tickflow.sources.csv_logs import PRICE_LOG_CSV, csv_writer, read_csv, read_price_log
+from tickflow.sources.csv_logs import csv_writer, read_csv, read_price_log
 from tickflow.sources.merged_table import MergedTable, update_by
 from tickflow.sources.tables import read_parquet, write_table
 from tickflow.sources.topic import open_topic
@@ -28,7 +28,7 @@ def fetch_price_log(spark: SparkSession, responses: str, log: str) -> Report:
     parsed = parse_responses(read_parquet(spark, responses, schemas.TICKER_RESPONSES))
     good, counts = _keep_and_count(parsed, has_price())
     csv_writer(log_entries(good, "polled_at")).mode("append").save(log)
-    return report("fetch_price_log", read_csv(spark, log, PRICE_LOG_CSV), **counts.get)
+    return report("fetch_price_log", read_csv(spark, log, schemas.PRICE_LOG_CSV), **counts.get)
 
 
 def publish_ticks(spark: SparkSession, responses: str, topic: str) -> Report:

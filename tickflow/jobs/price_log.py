@@ -11,6 +11,7 @@ from tickflow.operators import price_log, probes
 from tickflow.sources import folders
 from tickflow.sources.csv_logs import read_price_log
 from tickflow.sources.tables import read_parquet, small_table, write_table
+from tickflow.sources.topic import open_topic
 from tickflow.sources.workspace import materialize
 
 _LAST_ENTRY = "logged_at string, symbol string, price double"
@@ -32,6 +33,13 @@ def load_price_log(spark: SparkSession, log: str, output: str, quarantine: str)
     return report("load_price_log", entries, quarantined=set_aside.count())
 
 
+def send_probes(spark: SparkSession, sent_probes: str, topic: str) -> Report:
+    """Publish test ticks to the topic, for `check_probes` to look for in the log."""
+    messages = probes.probe_messages(read_parquet(spark, sent_probes, schemas.SMOKE_PROBES))
+    open_topic(topic).publish(messages)
+    return report("send_probes", messages, sent=messages.count())
+
+
 def check_probes(spark: SparkSession, log: str, sent_probes: str) -> Report:
     """Tell for each probe whether it reached the log. Succeeds only if all did."""
     sent = read_parquet(spark, sent_probes, schemas.SMOKE_PROBES)
@@ -42,8 +50,7 @@ def check_probes(spark: SparkSession, log: str, sent_probes: str) -> Report:
 
 def purge_probes(spark: SparkSession, log: str, sent_probes: str, output: str) -> Report:
     """Write the log without its probe lines to a new location, keeping line positions."""
-    if output.rstrip("/") == log.rstrip("/"):
-        raise ValueError("the purged log needs a location of its own")
+    folders.require_apart(spark, log, output)
     lines = read_price_log(spark, log)
     sent = read_parquet(spark, sent_probes, schemas.SMOKE_PROBES)
     purged = write_table(probes.without_probes(lines, sent), output)

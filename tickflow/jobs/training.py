@@ -1,28 +1,26 @@
-"""Jobs that train models on the feature table, given as a DataFrame."""
+"""Jobs that train models on the stored feature table."""
 
 from __future__ import annotations
 
-import json
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import iso_text
 from tickflow.functions.trading import signal
 from tickflow.jobs import Report, report
 from tickflow.models import boosted, holdout, logistic, online, pooled, sequence, trainers
-from tickflow.operators.decisions import result_lines
+from tickflow.operators.decisions import result_figures
 from tickflow.operators.labels import training_rows
-from tickflow.schemas import FEATURES, numeric_features
+from tickflow.schemas import numeric_features
 from tickflow.settings import MonitorSettings, TradingSettings
+from tickflow.sources import folders
 from tickflow.sources.csv_logs import csv_writer, read_csv, run_name
-from tickflow.sources.tables import read_parquet, small_table, write_table
+from tickflow.sources.tables import read_parquet, write_table
 from tickflow.sources.workspace import materialize
 
-SEQUENCE_MODEL = "settings string, features array<string>, parameters array<double>"
-
 
 def train_trading(
     features: DataFrame,
@@ -34,13 +32,13 @@ def train_trading(
 
     `started_at` is the UTC time that names the folder, by default the present.
     """
-    spark = features.sparkSession
-    start = F.to_timestamp(F.lit(started_at or datetime.now(timezone.utc).isoformat()))
+    start = F.to_timestamp(F.lit(started_at or datetime.now(UTC).isoformat()))
     name = run_name(start, F.lit(trading.threshold), F.lit(trading.fee_bps))
-    folder = f"{logs}/run_{spark.range(1, numPartitions=1).select(name).first()[0]}"
-    decisions = materialize(trainers.trading_decisions(features, trading))
-    result = result_lines(decisions).first().asDict()
-    return report("train_trading", write_decision_log(decisions, folder), folder=folder, **result)
+    folder = f"{logs}/run_{features.sparkSession.sql('VALUES 0').select(name).first()[0]}"
+    result = Observation()
+    decisions = trainers.trading_decisions(features, trading).observe(result, *result_figures())
+    logged = write_decision_log(decisions, folder)
+    return report("train_trading", logged, folder=folder, **result.get)
 
 
 def write_decision_log(decisions: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +51,8 @@ def write_decision_log(decisions: DataFrame, folder: str) -> DataFrame:
 
 def train_monitoring(features: DataFrame, monitor: MonitorSettings = MonitorSettings()) -> Report:
     """Learn online and report overall and rolling accuracy at every log step."""
-    return report("train_monitoring", trainers.training_progress(features, monitor))
+    progress = trainers.training_progress(features, monitor)
+    return report("train_monitoring", progress, **asdict(monitor))
 
 
 def save_online_models(
@@ -66,13 +65,12 @@ def save_online_models(
 
     With `saved`, training goes on from an earlier table, skipping the rows that it has learned.
     """
-    rows = training_rows(features, trading.horizon)
-    names = numeric_features(rows)
-    models = None
+    names, models = numeric_features(features), None
     if saved:
-        terms = materialize(read_parquet(features.sparkSession, saved, online.MODEL_TERMS))
-        models = online.from_terms(terms, names)
-    trained = trainers.trading_model(rows, trading, models).models()
+        folders.require_apart(features.sparkSession, saved, output)
+        terms = read_parquet(features.sparkSession, saved, online.MODEL_TERMS)
+        models = materialize(online.from_terms(terms, names))
+    trained = trainers.trading_model(features, trading, models).models()
     return report("save_online_models", write_table(online.to_terms(trained, names), output))
 
 
@@ -94,15 +92,18 @@ def train_boosted(
     features: DataFrame,
     output: str,
     boosting: boosted.BoostingSettings = boosted.BoostingSettings(),
-    trading: TradingSettings = TradingSettings(),
+    horizon: int = TradingSettings.horizon,
+    threshold: float = TradingSettings.threshold,
 ) -> Report:
     """Train and store boosted trees, then score the held-out period and report their quality."""
-    rows = materialize(training_rows(features, trading.horizon))
+    rows = materialize(training_rows(features, horizon))
     model = boosted.fit(rows, boosting)
     if model is not None:
         model.write().overwrite().save(output)
+        settings = asdict(boosting) | {"horizon": horizon, "features": boosted.features_of(model)}
+        folders.write_note(features.sparkSession, f"{output}/settings.json", settings)
     scored = boosted.predict(model, rows.where(holdout.is_held_out(boosting.held_out_from)))
-    trades = signal(trading.threshold).alias("signal")
+    trades = signal(threshold).alias("signal")
     scores = materialize(scored.select("symbol", "bar_time", "label", "proba_up", trades))
     return report("train_boosted", scores, model is not None, **holdout.quality(scores))
 
@@ -117,7 +118,6 @@ def train_sequence(
     rows = sequence.sequence_rows(training_rows(features, horizon), network)
     parameters = sequence.fit(rows, network)
     if parameters is not None:
-        model = [(json.dumps(asdict(network)), list(FEATURES), parameters.tolist())]
-        write_table(small_table(features.sparkSession, model, SEQUENCE_MODEL), output)
+        sequence.save(features.sparkSession, parameters, network, output)
     scores = sequence.predict(rows, parameters, network)
     return report("train_sequence", scores, parameters is not None)

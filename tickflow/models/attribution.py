@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
+from tickflow.models.boosted import features_of
 from tickflow.sources.tables import empty_table
 from tickflow.sources.workspace import materialize, new_folder
 
@@ -76,7 +77,7 @@ def explain(model: PipelineModel | None, scored: DataFrame) -> DataFrame:
     """
     if model is None:
         return empty_table(scored.sparkSession, CONTRIBUTIONS)
-    features = model.stages[0].getInputCols()
+    features = features_of(model)
     leaves = read_leaves(scored.sparkSession, model)
     tables = [(leaf.conditions, leaf.shapley_table()) for leaf in leaves if leaf.conditions]
 

@@ -44,6 +44,11 @@ def fit(training: DataFrame, settings: BoostingSettings) -> PipelineModel | None
     return Pipeline(stages=[assembler, trees]).fit(materialize(rows))
 
 
+def features_of(model: PipelineModel) -> list[str]:
+    """The columns that the model reads, in the order in which its trees number them."""
+    return model.stages[0].getInputCols()
+
+
 def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add `proba_up`. Without a model no row is returned."""
     if model is None:

@@ -1,4 +1,4 @@
-"""The arithmetic of online logistic regression on one stretch of rows, inside a task."""
+"""The arithmetic of logistic regression on a few thousand rows, inside a task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import numpy as np
 
 from tickflow.functions.statistics import FLAT_SHARE
 
+_BLOCK_ROWS = 64
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -23,21 +25,29 @@ class Moments:
 
     @classmethod
     def of(cls, x: np.ndarray) -> Moments:
-        """The moments of at least one row."""
+        """The moments of these rows; zeros if there are none."""
+        if not len(x):
+            return cls(0, np.zeros(x.shape[1]), np.zeros(x.shape[1]))
         offsets = x - x[0]
         return cls(len(x), x[0] + offsets.mean(axis=0), offsets.var(axis=0) * len(x))
 
     def __add__(self, other: Moments) -> Moments:
         n, apart = self.n + other.n, other.mean - self.mean
-        between = apart * apart * (self.n * other.n / n)
-        return Moments(n, self.mean + apart * (other.n / n), self.squares + other.squares + between)
+        share = other.n / max(n, 1)
+        between = apart * apart * (self.n * share)
+        return Moments(n, self.mean + apart * share, self.squares + other.squares + between)
 
-    def __getitem__(self, index: np.ndarray | slice | int) -> Moments:
+    def __getitem__(self, index: slice | int) -> Moments:
         return Moments(self.n[index], self.mean[index], self.squares[index])
 
+    @property
+    def deviation(self) -> np.ndarray:
+        """The population standard deviations."""
+        return np.sqrt(np.maximum(self.squares, 0) / np.maximum(self.n, 1)[..., None])
+
     def history(self, x: np.ndarray) -> Moments:
         """These moments, followed by those after each row of `x` (Welford's updates)."""
-        origin = self.mean if self.n or not len(x) else x[0]
+        origin = self.mean if self.n else x[0]
         offsets = np.vstack([np.zeros_like(origin), x - origin])
         n = self.n + np.arange(len(offsets))
         means = offsets.cumsum(axis=0) / np.maximum(n, 1)[:, None]
@@ -45,8 +55,8 @@ class Moments:
         return Moments(n, origin + means, np.vstack([self.squares, growth]).cumsum(axis=0))
 
     def scale(self, x: np.ndarray) -> np.ndarray:
-        """Standardise each row by its entry of this history, and append a 1 for the intercept."""
-        deviation = np.sqrt(np.maximum(self.squares, 0) / np.maximum(self.n, 1)[:, None])
+        """Standardise the rows and append a 1 for the intercept. A history scales row by row."""
+        deviation = self.deviation
         z = np.zeros((len(x), x.shape[1] + 1))
         varies = deviation > FLAT_SHARE * np.abs(self.mean)
         np.divide(x - self.mean, deviation, out=z[:, :-1], where=varies)
@@ -60,14 +70,21 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def weight_history(z: np.ndarray, labels: np.ndarray, start: np.ndarray, rate: float) -> np.ndarray:
-    """The starting weights, followed by those after a gradient step on each row."""
-    weights = start.copy()
-    steps = []
-    for row, label in zip(z, labels.tolist()):
-        step = rate * (label - 0.5 - 0.5 * math.tanh(0.5 * row.dot(weights)))
-        weights += row * step
-        steps.append(step)
-    return np.vstack([start, z * np.array(steps)[:, None]]).cumsum(axis=0)
+    """The starting weights, followed by those after a gradient step on each row.
+
+    A step adds a multiple of its row to the weights. Within a block, a row's log odds are thus
+    those under the block's first weights plus its overlap with the steps taken since.
+    """
+    weights, all_steps = start, np.zeros(len(z))
+    for first in range(0, len(z), _BLOCK_ROWS):
+        part = slice(first, first + _BLOCK_ROWS)
+        block, steps = z[part], all_steps[part]
+        rows = zip((block @ weights).tolist(), block @ block.T, labels[part].tolist())
+        for at, (log_odds, overlaps, label) in enumerate(rows):
+            log_odds += float(overlaps.dot(steps))
+            steps[at] = rate * (label - 0.5 - 0.5 * math.tanh(0.5 * log_odds))
+        weights = weights + steps @ block
+    return np.vstack([start, z * all_steps[:, None]]).cumsum(axis=0)
 
 
 def sensitivity(z: np.ndarray, history: np.ndarray, rate: float) -> np.ndarray:

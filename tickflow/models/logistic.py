@@ -1,124 +1,196 @@
-"""One logistic model for all symbols, fitted to the optimum, and its walk-forward evaluation."""
+"""One logistic model for all symbols, fitted to the optimum, and its walk-forward evaluation.
+
+The features are few and nearly collinear. Newton's method therefore needs under ten passes over
+the rows where Spark's L-BFGS needs about a hundred, and all folds share the same passes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.statistics import FLAT_SHARE, sigmoid
-from tickflow.models.online import INTERCEPT
+from tickflow.models import descent
+from tickflow.models.descent import Moments
+from tickflow.models.learner import INTERCEPT
+from tickflow.models.sums import as_matrix, sum_arrays
 from tickflow.schemas import FEATURES
 from tickflow.sources.tables import read_parquet, small_table, write_table
 from tickflow.sources.workspace import materialize
 
 MODEL_TABLE = "term string, n bigint, mean_value double, std_value double, weight double"
+_FOLDS = "fold_year int, n_train bigint, intercept double, means array<double>, slopes array<double>"
 
-_FOLDS_AT_ONCE = 4
+PENALTY = 0.005
+# The search ends once the gradient proves that no weight is further than this from the optimum.
+_TOLERANCE = 2e-4
+_MOST_PASSES = 100
 
 
 @dataclass(frozen=True)
-class Scaling:
-    """A feature's mean and population standard deviation in the training rows."""
+class Term:
+    """A feature's mean and population deviation in training, and its weight on that scale."""
 
     feature: str
     mean: float
     deviation: float
+    weight: float
 
-    def score(self) -> Column:
-        """The standardised feature; 0 if it was constant."""
-        if self.deviation <= FLAT_SHARE * abs(self.mean):
-            return F.lit(0.0)
-        return (F.col(self.feature) - self.mean) / self.deviation
+    @property
+    def slope(self) -> float:
+        """What one unit of the feature adds to the log odds; nothing if it was constant."""
+        return self.weight / self.deviation if self.deviation > FLAT_SHARE * abs(self.mean) else 0.0
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights on standardised features, fitted to `n` rows."""
+    """A model fitted to `n` rows."""
 
     n: int
-    weights: dict[Scaling, float]
+    terms: list[Term]
     intercept: float
 
-    @property
-    def features(self) -> list[str]:
-        """The columns that the model reads."""
-        return [scaling.feature for scaling in self.weights]
-
     def probability(self) -> Column:
         """The chance of a rise, as a plain expression that also works on streams."""
-        terms = (scaling.score() * weight for scaling, weight in self.weights.items())
-        return sigmoid(sum(terms, F.lit(self.intercept)))
+        effects = ((F.col(term.feature) - term.mean) * term.slope for term in self.terms)
+        return sigmoid(sum(effects, F.lit(self.intercept)))
 
 
 def fit(
-    rows: DataFrame, features: Sequence[str] = FEATURES, penalty: float = 0.005
+    rows: DataFrame, features: Sequence[str] = FEATURES, penalty: float = PENALTY
 ) -> LogisticModel | None:
     """Minimise mean log loss plus `penalty` times the squared weights.
 
     There is no model unless both labels occur. `rows` are read several times.
     """
-    summary = rows.selectExpr(
-        "count(*) AS n",
-        "min(label) < max(label) AS has_both",
-        f"array({', '.join(f'avg({name})' for name in features)}) AS means",
-        f"array({', '.join(f'stddev_pop({name})' for name in features)}) AS deviations",
-    ).first()
-    if not summary.has_both:
-        return None
-    scalings = list(map(Scaling, features, summary.means, summary.deviations))
-    scores = array_to_vector(F.array(*[scaling.score() for scaling in scalings]))
-    estimator = LogisticRegression(
-        family="binomial", regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500
+    return _fit_folds(rows.select(F.lit(0).alias("era"), "label", *features), [1], penalty).get(1)
+
+
+def walk_forward(
+    training: DataFrame, features: Sequence[str] = FEATURES, penalty: float = PENALTY
+) -> DataFrame:
+    """Score each year with a model fitted to the labels that were known when the year began."""
+    rows = materialize(training.withColumn("fold_year", F.year("bar_time")))
+    years = [row.fold_year for row in rows.select("fold_year").distinct().collect()]
+    examples = rows.select(F.year("label_time").alias("era"), "label", *features)
+    folds = [
+        (year, m.n, m.intercept, [t.mean for t in m.terms], [t.slope for t in m.terms])
+        for year, m in _fit_folds(examples, years, penalty).items()
+    ]
+    effects = " + ".join(f"({name} - means[{at}]) * slopes[{at}]" for at, name in enumerate(features))
+    # The calendar bounds the models, at one a year.
+    return (
+        rows.join(F.broadcast(small_table(rows.sparkSession, folds, _FOLDS)), "fold_year")
+        .withColumn("proba_up", sigmoid(F.expr(f"intercept + {effects}")))
+        .select("symbol", "bar_time", "fold_year", "n_train", "label", "proba_up")
     )
-    fitted = estimator.fit(rows.select("label", scores.alias("features")))
-    weights = dict(zip(scalings, fitted.coefficients.toArray().tolist()))
-    return LogisticModel(summary.n, weights, fitted.intercept)
 
 
 def save(spark: SparkSession, model: LogisticModel | None, path: str) -> DataFrame:
     """Write a row per term, none if there is no model, and return the stored table."""
     terms = []
     if model is not None:
-        terms = [(s.feature, model.n, s.mean, s.deviation, w) for s, w in model.weights.items()]
+        terms = [(t.feature, model.n, t.mean, t.deviation, t.weight) for t in model.terms]
         terms.append((INTERCEPT, model.n, None, None, model.intercept))
     return write_table(small_table(spark, terms, MODEL_TABLE), path)
 
 
 def load(spark: SparkSession, path: str) -> LogisticModel | None:
     """The model that `save` wrote."""
-    terms = {row.term: row for row in read_parquet(spark, path, MODEL_TABLE).collect()}
-    if not terms:
+    rows = {row.term: row for row in read_parquet(spark, path, MODEL_TABLE).collect()}
+    if not rows:
         return None
-    intercept = terms.pop(INTERCEPT)
-    weights = {Scaling(t.term, t.mean_value, t.std_value): t.weight for t in terms.values()}
-    return LogisticModel(intercept.n, weights, intercept.weight)
-
-
-def walk_forward(training: DataFrame) -> DataFrame:
-    """Score each year with a model fitted to the labels that were known when the year began."""
-    rows = materialize(training.withColumn("fold_year", F.year("bar_time")))
-    years = sorted(row.fold_year for row in rows.select("fold_year").distinct().collect())[1:]
-
-    @inheritable_thread_target(rows.sparkSession)
-    def fit_before(year: int) -> LogisticModel | None:
-        return fit(rows.where(F.year("label_time") < year))
-
-    with ThreadPoolExecutor(_FOLDS_AT_ONCE) as pool:
-        models = {year: model for year, model in zip(years, pool.map(fit_before, years)) if model}
-
-    n_train, proba_up = F.lit(None).cast("long"), F.lit(None).cast("double")
-    for year, model in models.items():
-        n_train = F.when(F.col("fold_year") == year, model.n).otherwise(n_train)
-        proba_up = F.when(F.col("fold_year") == year, model.probability()).otherwise(proba_up)
-    return (
-        rows.where(F.col("fold_year").isin(list(models)))
-        .withColumns({"n_train": n_train, "proba_up": proba_up})
-        .select("symbol", "bar_time", "fold_year", "n_train", "label", "proba_up")
-    )
+    intercept = rows.pop(INTERCEPT)
+    terms = [Term(row.term, row.mean_value, row.std_value, row.weight) for row in rows.values()]
+    return LogisticModel(intercept.n, terms, intercept.weight)
+
+
+def _fit_folds(examples: DataFrame, folds: list[int], penalty: float) -> dict[int, LogisticModel]:
+    """For rows of `era`, `label` and features: a model per fold, fitted to the eras before it."""
+    if penalty <= 0:
+        raise ValueError("penalty must be positive, or there may be no single optimum")
+    features = examples.columns[2:]
+    scalers = _scalers(examples, folds)
+    searches = {fold: _Search(len(features), penalty) for fold in scalers}
+    while trials := {fold: search.weights for fold, search in searches.items() if not search.done}:
+        for fold, sums in _derivatives(examples, scalers, trials).items():
+            searches[fold].advance(sums / scalers[fold].n)
+
+    def model(scaler: Moments, weights: list[float]) -> LogisticModel:
+        terms = map(Term, features, scaler.mean.tolist(), scaler.deviation.tolist(), weights)
+        return LogisticModel(scaler.n, list(terms), weights[-1])
+
+    return {fold: model(scalers[fold], searches[fold].weights.tolist()) for fold in scalers}
+
+
+def _scalers(examples: DataFrame, folds: list[int]) -> dict[int, Moments]:
+    """The moments of the features before each fold that has seen both labels."""
+    features = examples.columns[2:]
+
+    def each(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(f'{aggregate}({name})' for name in features)})")
+
+    totals = F.count("*"), F.sum("label"), each("avg"), each("var_pop")
+    eras = sorted(examples.groupBy("era").agg(*totals).collect())
+    scalers = {}
+    for fold in folds:
+        scaler, all_rises = Moments.of(np.empty((0, len(features)))), 0
+        for _, n, rises, means, variances in (era for era in eras if era.era < fold):
+            scaler += Moments(n, np.array(means), n * np.array(variances))
+            all_rises += rises
+        if 0 < all_rises < scaler.n:
+            scalers[fold] = scaler
+    return scalers
+
+
+def _derivatives(
+    examples: DataFrame, scalers: dict[int, Moments], trials: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
+    """One pass. Per fold: the summed log loss at its trial weights, gradient and Hessian."""
+
+    def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for rows in map(as_matrix, batches):
+            for fold, weights in trials.items():
+                known = rows[rows[:, 0] < fold]
+                label, z = known[:, 1], scalers[fold].scale(known[:, 2:])
+                log_odds = z @ weights
+                chance = descent.sigmoid(log_odds)
+                loss = np.logaddexp(0, log_odds).sum() - label @ log_odds
+                hessian = (z.T * (chance * (1 - chance))) @ z
+                yield fold, np.concatenate([[loss], (chance - label) @ z, hessian.ravel()])
+
+    return sum_arrays(examples.where(F.col("era") < max(trials)), summands)
+
+
+class _Search:
+    """Newton's method for one fold. A step that raises the loss is halved."""
+
+    def __init__(self, n_features: int, penalty: float) -> None:
+        self.weights = np.zeros(n_features + 1)
+        self.done = False
+        self._curvature = 2 * penalty
+        self._ridge = np.diag([self._curvature] * n_features + [0])
+        self._best_loss, self._best_weights = np.inf, self.weights
+        self._passes = 0
+
+    def advance(self, means: np.ndarray) -> None:
+        """Move on, given the mean of `_derivatives` at the current weights."""
+        self._passes += 1
+        if self._passes > _MOST_PASSES:
+            raise RuntimeError(f"the logistic model has not settled after {_MOST_PASSES} passes")
+        weights, width = self.weights, len(self.weights)
+        loss = means[0] + weights @ self._ridge @ weights / 2
+        gradient = means[1 : width + 1] + self._ridge @ weights
+        hessian = means[width + 1 :].reshape(width, width) + self._ridge
+
+        self.done = np.linalg.norm(gradient) <= _TOLERANCE * self._curvature
+        if self.done or loss <= self._best_loss:
+            self._best_loss, self._best_weights = loss, weights
+            self.weights = weights - np.linalg.solve(hessian, gradient)
+        else:
+            self.weights = (weights + self._best_weights) / 2

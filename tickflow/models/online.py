@@ -10,286 +10,133 @@ there are; at worst each pass settles one more stretch. Short series take a sing
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickflow.functions.columns import named
-from tickflow.models.descent import Moments, sensitivity, sigmoid, weight_history
-from tickflow.operators.series import BORROWED, SLICE, Series
+from tickflow.models.learner import (
+    INTERCEPT,
+    MODELS,
+    STARTS,
+    TRIALS,
+    Head,
+    Learner,
+    Record,
+    next_starts,
+)
+from tickflow.models.stretches import IS_LAST, Stretches
+from tickflow.operators.series import SLICE
 from tickflow.sources.tables import empty_table
 from tickflow.sources.workspace import materialize
 
-STRETCH_ROWS_SETTING = "spark.tickflow.online.stretchRows"
-_STRETCH_ROWS = 250_000
-
-# Newton's corrections shrink quadratically: after one this small, only rounding error is left.
-_SETTLED = 1e-9
-
-_MOMENTS = "struct<n: bigint, mean: array<double>, squares: array<double>>"
-_MODEL = f"symbol string, scaler {_MOMENTS}, weights array<array<double>>"
-_STARTS = f"{_MODEL}, {SLICE} bigint, correction double"
-_TRIALS = (
-    f"{_MODEL}, {SLICE} bigint, seen {_MOMENTS}, "
-    "end_weights array<array<double>>, jacobians array<array<array<double>>>"
-)
-
-INTERCEPT = "intercept"
-MODELS = f"{_MODEL}, learned_until timestamp"
 MODEL_TERMS = (
     "symbol string, term string, n bigint, weight double, mean_value double, std_value double, "
     "learned_until timestamp"
 )
 
-
-@dataclass(frozen=True)
-class Head:
-    """One set of weights. Several heads share a symbol's rows and scaler, and so one shuffle."""
-
-    output: str = "proba_up"
-    label: str = "label"
-    rate: float = 0.01
-    ignores: tuple[str, ...] = ()
+# Newton's corrections shrink quadratically: after one this small, only rounding error is left.
+_SETTLED = 1e-7
 
 
 class OnlineTraining:
-    """One pass of every symbol's model over its `rows`, in order of `bar_time`.
+    """One pass of every symbol's model over its rows, in order of `bar_time`.
 
     With a `delay`, a row is learned only directly before the row that many later is predicted.
-    `saved` holds models, as `models` returns them, to go on from; rows up to the last time that
-    such a model has learned are skipped.
+    `saved` holds models to go on from, as `models` returns them.
     """
 
     def __init__(
         self,
-        rows: DataFrame,
+        stretches: Stretches,
         features: Sequence[str],
         heads: Sequence[Head] = (Head(),),
         delay: int = 0,
         saved: DataFrame | None = None,
     ) -> None:
-        if delay > 1 and saved is not None:
+        if saved is None:
+            saved = empty_table(stretches.rows.sparkSession, MODELS)
+        elif delay > 1:
             raise ValueError("saved models do not hold the rows that a delay left unlearned")
-        spark = rows.sparkSession
-        self._learner = _Learner(tuple(features), tuple(heads), unlearned=max(delay - 1, 0))
-        stretch_rows = int(spark.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS)))
-        self._saved = empty_table(spark, MODELS) if saved is None else saved
-        self._rows, last_stretch = _cut(materialize(_not_learned(rows, self._saved)), stretch_rows)
-        starts = self._saved.withColumns({SLICE: F.lit(0).cast("long"), "correction": F.lit(0.0)})
-        self._starts = self._settle(starts.drop("learned_until"), last_stretch)
+        self._stretches = stretches
+        self._learner = Learner(tuple(features), tuple(heads), ahead=max(delay - 1, 0))
+        self._starts = saved.withColumn(SLICE, F.lit(0).cast("long"))
+        if stretches.calendar is not None:
+            numbers = stretches.calendar.select("symbol", SLICE).distinct()
+            settled = self._settle(numbers.join(saved, "symbol", "left")).drop("moved")
+            self._starts = self._starts.join(numbers, "symbol", "anti").unionByName(settled)
 
     def predictions(self, *keep: str) -> DataFrame:
         """Each row's key and `keep` columns, the rows learned before it, and each head's output."""
-        learner, keep = self._learner, ["bar_time", "symbol", *keep]
-        rows = self._rows
-        if learner.unlearned:
-            stretches = Series(rows, ["symbol"], ["bar_time"])
-            rows = stretches.with_neighbours(after=learner.unlearned).rows
+        learner, kept = self._learner, ["bar_time", "symbol", *keep]
+        stretches = self._stretches
+        rows = (stretches.with_neighbours(after=learner.ahead) if learner.ahead else stretches).rows
         outputs = ", ".join(f"{head.output} double" for head in learner.heads)
-        schema = f"{rows.select(*keep).schema.toDDL()}, n_learned bigint, {outputs}"
-        return _per_stretch(
-            rows, self._starts, lambda part, start: learner.predict(part, start, keep), schema
+        schema = f"{rows.select(*kept).schema.toNullable().toDDL()}, n_learned bigint, {outputs}"
+        return self._per_stretch(
+            rows, self._starts, lambda part, start: learner.predict(part, start, kept), schema
         )
 
     def models(self) -> DataFrame:
         """Each symbol's model after its last row, including saved ones that got no row."""
-        learner = self._learner
-        ends = _per_stretch(
-            self._rows.where("_is_last"),
-            self._starts,
-            lambda part, start: learner.finish(part, start),
-            f"{_MODEL}, {SLICE} bigint",
-        )
-        last = [F.max_by(name, SLICE).alias(name) for name in ("scaler", "weights")]
-        times = self._saved.select("symbol", "learned_until").union(
-            self._rows.select("symbol", "bar_time")
+        finish, as_table = self._learner.finish, _table_maker(STARTS)
+        last_rows = self._stretches.rows.where(IS_LAST)
+        ends = self._per_stretch(
+            last_rows, self._starts, lambda part, start: as_table(finish(part, start)), STARTS
         )
-        reached = times.groupBy("symbol").agg(F.max("learned_until").alias("learned_until"))
-        return ends.groupBy("symbol").agg(*last).join(reached, "symbol")
+        return ends.groupBy("symbol").agg(F.max_by("model", SLICE).alias("model"))
 
-    def _settle(self, starts: DataFrame, last_stretch: int) -> DataFrame:
-        """Find the model at the start of every stretch, given those of the first."""
-        learner = self._learner
+    def _settle(self, starts: DataFrame) -> DataFrame:
+        """Find the model at the start of every stretch, given that of each symbol's first."""
+        last_stretch = starts.select(F.max(SLICE)).first()[0] or 0
+        leading = materialize(self._stretches.rows.where(~F.col(IS_LAST)))
         for exact in range(last_stretch):
-            # The first trials ran with blank scalers, so their Jacobians describe another problem.
-            hand_over = _correct_starts if exact else _guess_starts
-            trials = _per_stretch(
-                self._rows.where((F.col(SLICE) >= exact) & ~F.col("_is_last")),
-                starts,
-                lambda part, start: learner.try_out(part, start),
-                _TRIALS,
-            )
-            later = trials.groupBy("symbol").applyInArrow(hand_over, _STARTS)
-            starts = materialize(starts.where(F.col(SLICE) <= exact).unionByName(later))
-            moving = starts.where((F.col(SLICE) > exact + 1) & (F.col("correction") > _SETTLED))
+            is_open = F.col(SLICE) >= exact
+            # The first trials run with the wrong scalers, so their Jacobians are of no use.
+            better = self._improve(leading.where(is_open), starts.where(is_open), exact > 0)
+            starts = materialize(better.unionByName(starts.where(~is_open), True))
+            moving = starts.where((F.col(SLICE) > exact + 1) & (F.col("moved") > _SETTLED))
             if 0 < exact < last_stretch - 1 and moving.isEmpty():
                 break
         return starts
 
+    def _improve(self, rows: DataFrame, starts: DataFrame, use_jacobians: bool) -> DataFrame:
+        """One pass: try all starts at once, then chain the outcomes of each symbol."""
+        try_out, as_trials, as_starts = self._learner.try_out, *map(_table_maker, (TRIALS, STARTS))
+        trials = self._per_stretch(
+            rows, starts, lambda part, start: as_trials(try_out(part, start)), TRIALS
+        )
+        return trials.groupBy("symbol").applyInArrow(
+            lambda tried: as_starts(next_starts(tried, use_jacobians)), STARTS
+        )
 
-def _not_learned(rows: DataFrame, saved: DataFrame) -> DataFrame:
-    until = F.col("learned_until")
-    joined = rows.join(saved.select("symbol", until), "symbol", "left")
-    return joined.where(until.isNull() | (F.col("bar_time") > until)).select(*rows.columns)
-
-
-def _cut(rows: DataFrame, stretch_rows: int) -> tuple[DataFrame, int]:
-    """Number each symbol's stretches of whole days from 0; also return the greatest number."""
-    days = Series.by_day(rows)
-    rows_before = F.zeroifnull(F.sum("n").over(days.earlier_slices))
-    stretch = F.dense_rank().over(Window.partitionBy("symbol").orderBy("filled")).cast("long") - 1
-    plan = (
-        days.summaries(n=F.count("*"))
-        .withColumn("filled", F.floor(rows_before / stretch_rows))
-        .withColumn("_stretch", stretch)
-    )
-    last_stretch = plan.select(F.max("_stretch")).first()[0]
-    if not last_stretch:
-        return rows.withColumns({SLICE: F.lit(0).cast("long"), "_is_last": F.lit(True)}), 0
-    is_last = F.col("_stretch") == F.max("_stretch").over(days.all_slices)
-    cut = days.with_carry(plan, _stretch=F.col("_stretch"), _is_last=is_last).own_rows()
-    return materialize(cut.withColumnRenamed("_stretch", SLICE)), last_stretch
-
-
-def _per_stretch(
-    rows: DataFrame,
-    starts: DataFrame,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    both = rows.groupBy("symbol", SLICE).cogroup(starts.groupBy("symbol", SLICE))
-    return both.applyInArrow(function, schema)
-
-
-def _table(models: list[dict]) -> pa.Table:
-    numbers = pa.list_(pa.float64())
-    moments = pa.struct([("n", pa.int64()), ("mean", numbers), ("squares", numbers)])
-    kinds = {name: moments if isinstance(value, dict) else None for name, value in models[0].items()}
-    return pa.table({name: pa.array([m[name] for m in models], kinds[name]) for name in kinds})
-
-
-def _moments(stored: dict) -> Moments:
-    return Moments(stored["n"], np.array(stored["mean"]), np.array(stored["squares"]))
-
-
-def _stored(moments: Moments) -> dict:
-    return {"n": int(moments.n), "mean": moments.mean.tolist(), "squares": moments.squares.tolist()}
-
-
-@dataclass(frozen=True)
-class _Pass:
-    """One stretch as it was learned; the histories begin with the starting model."""
-
-    scalers: Moments
-    inputs: list[np.ndarray]
-    weights: list[np.ndarray]
-
-    def model(self, at: int) -> dict:
-        weights = [history[at].tolist() for history in self.weights]
-        return {"scaler": _stored(self.scalers[at]), "weights": weights}
-
-
-@dataclass(frozen=True)
-class _Learner:
-    """What a task does with the rows of one stretch and the model, if any, at its start."""
-
-    features: tuple[str, ...]
-    heads: tuple[Head, ...]
-    unlearned: int
-
-    def predict(self, rows: pa.Table, start: pa.Table, keep: list[str]) -> pa.Table:
-        """With a delay, the first rows of a later stretch are predicted by the stretch before."""
-        if not len(rows):
-            return pa.table({})
-        rows, x = self._in_order(rows)
-        own = len(rows) - (rows[BORROWED].to_numpy().sum() if self.unlearned else 0)
-        learned = self._learn(rows.slice(0, own), x[:own], start)
-
-        first = min(self.unlearned, len(rows)) if rows[SLICE][0].as_py() else 0
-        known = np.maximum(np.arange(first, len(rows)) - self.unlearned, 0)
-        scalers = learned.scalers[known]
-        z = scalers.scale(x[first:])
-        result = rows.slice(first).select(keep).append_column("n_learned", [scalers.n])
-        for head, weights in zip(self.heads, learned.weights):
-            result = result.append_column(head.output, [sigmoid((z * weights[known]).sum(axis=1))])
-        return result
-
-    def finish(self, rows: pa.Table, start: pa.Table) -> pa.Table:
-        """The model at the end of the stretch."""
-        key = (rows if len(rows) else start).select(["symbol", SLICE]).slice(0, 1).to_pylist()[0]
-        return _table([key | self._learn(*self._in_order(rows), start).model(-1)])
-
-    def try_out(self, rows: pa.Table, start: pa.Table) -> pa.Table:
-        """Where the stretch ends from this start, and how its end would follow another start."""
-        if not len(rows):
-            return pa.table({})
-        rows, x = self._in_order(rows)
-        learned = self._learn(rows, x, start)
-        trial = rows.select(["symbol", SLICE]).slice(0, 1).to_pylist()[0] | learned.model(0)
-        trial["seen"] = _stored(Moments.of(x))
-        trial["end_weights"] = learned.model(-1)["weights"]
-        trial["jacobians"] = [
-            sensitivity(z, history, head.rate).tolist()
-            for head, z, history in zip(self.heads, learned.inputs, learned.weights)
-        ]
-        return _table([trial])
-
-    def _in_order(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        rows = rows.sort_by([(name, "ascending") for name in ("bar_time", *self.features)])
-        x = np.column_stack([rows[name].to_numpy().astype(float) for name in self.features])
-        return rows, x
-
-    def _learn(self, rows: pa.Table, x: np.ndarray, start: pa.Table) -> _Pass:
-        if len(start):
-            scaler, weights = _moments(start["scaler"][0].as_py()), start["weights"][0].as_py()
-        else:
-            scaler = Moments(0, np.zeros(x.shape[1]), np.zeros(x.shape[1]))
-            weights = np.zeros((len(self.heads), x.shape[1] + 1))
-        scalers = scaler.history(x)
-        z = scalers[1:].scale(x)
-        inputs = [
-            z * ~np.isin([*self.features, INTERCEPT], head.ignores) if head.ignores else z
-            for head in self.heads
-        ]
-        histories = [
-            weight_history(seen, rows[head.label].to_numpy(), np.array(first), head.rate)
-            for head, seen, first in zip(self.heads, inputs, weights)
-        ]
-        return _Pass(scalers, inputs, histories)
-
-
-def _guess_starts(trials: pa.Table) -> pa.Table:
-    return _next_starts(trials, use_jacobians=False)
+    def _per_stretch(
+        self,
+        rows: DataFrame,
+        starts: DataFrame,
+        function: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        keys = self._stretches.slice_keys
+        starts = starts.toDF(*starts.columns)
+        return rows.groupBy(*keys).cogroup(starts.groupBy(*keys)).applyInArrow(function, schema)
 
 
-def _correct_starts(trials: pa.Table) -> pa.Table:
-    return _next_starts(trials, use_jacobians=True)
+def _table_maker(schema: str) -> Callable[[list[Record]], pa.Table]:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return lambda records: pa.Table.from_pylist(records, fields)
 
 
-def _next_starts(trials: pa.Table, use_jacobians: bool) -> pa.Table:
-    """Hand each stretch's end to the next, for one symbol. The first trial's start is exact."""
-    in_order = trials.sort_by(SLICE).to_pylist()
-    scaler, weights = _moments(in_order[0]["scaler"]), np.array(in_order[0]["weights"])
-    starts = []
-    for trial in in_order:
-        miss = weights - trial["weights"]
-        scaler, weights = scaler + _moments(trial["seen"]), np.array(trial["end_weights"])
-        if use_jacobians:
-            shift = np.einsum("hij,hj->hi", np.array(trial["jacobians"]), miss)
-            weights = weights + np.nan_to_num(shift, posinf=0, neginf=0)
-        starts.append(
-            {
-                "symbol": trial["symbol"],
-                "scaler": _stored(scaler),
-                "weights": weights.tolist(),
-                SLICE: trial[SLICE] + 1,
-                "correction": float(np.abs(miss).max()),
-            }
-        )
-    return _table(starts)
+def not_learned(rows: DataFrame, saved: DataFrame | None) -> DataFrame:
+    """The rows that are newer than the last one that their symbol's saved model has learned."""
+    if saved is None:
+        return rows
+    until = F.col("learned_until")
+    joined = rows.join(saved.select("symbol", "model.learned_until"), "symbol", "left")
+    return joined.where(until.isNull() | (F.col("bar_time") > until)).select(*rows.columns)
 
 
 def to_terms(models: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -302,7 +149,8 @@ def to_terms(models: DataFrame, features: Sequence[str]) -> DataFrame:
         mean_value=F.get("scaler.mean", at),
         std_value=F.sqrt(F.get("scaler.squares", at) / n),
     )
-    return models.select("*", terms).select("symbol", "term", *values, "learned_until")
+    unfolded = models.select("symbol", "model.*", terms).where(n > 0)
+    return unfolded.select("symbol", "term", *values, "learned_until")
 
 
 def from_terms(terms: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -313,17 +161,17 @@ def from_terms(terms: DataFrame, features: Sequence[str]) -> DataFrame:
         raise ValueError(f"the saved models differ in the terms {sorted(found ^ set(names))}")
 
     def listed(value: str, of: Sequence[str]) -> Column:
-        return F.array(*[F.max(F.when(F.col("term") == name, F.col(value))) for name in of])
+        picked = ", ".join(f"max(if(term = '{name}', {value}, NULL))" for name in of)
+        return F.expr(f"array({picked})")
 
     scaler = named(
-        n=F.max("n"), mean=listed("mean_value", features), squares=listed("squares", features)
+        n=F.max("n"),
+        mean=listed("mean_value", features),
+        squares=listed("n * std_value * std_value", features),
     )
-    return (
-        terms.withColumn("squares", F.col("n") * F.col("std_value") * F.col("std_value"))
-        .groupBy("symbol")
-        .agg(
-            F.struct(*scaler).alias("scaler"),
-            F.array(listed("weight", names)).alias("weights"),
-            F.max("learned_until").alias("learned_until"),
-        )
+    model = named(
+        scaler=F.struct(*scaler),
+        weights=F.array(listed("weight", names)),
+        learned_until=F.max("learned_until"),
     )
+    return terms.groupBy("symbol").agg(F.struct(*model).alias("model"))

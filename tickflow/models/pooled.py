@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.columns import named
 from tickflow.functions.statistics import sigmoid
 from tickflow.models.scaling import scale_free_features
+from tickflow.models.sums import as_matrix, sum_arrays
 from tickflow.schemas import FEATURES
 from tickflow.sources.tables import small_table
 from tickflow.sources.workspace import materialize
@@ -65,31 +66,15 @@ def score_then_learn(training: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _monthly_sums(rows: DataFrame) -> dict[int, np.ndarray]:
     """Per month in which labels became known: the summed products of 1, label and features."""
-    columns = rows.select("label_month", F.lit(1).alias("one"), "label", *FEATURES)
-    cells = (
-        columns.mapInArrow(_batch_sums, "month bigint, sums array<double>")
-        .select("month", F.posexplode("sums").alias("cell", "value"))
-        .groupBy("month", "cell")
-        .agg(F.sum("value"))
-    )
-    width = len(FEATURES) + 2
-    monthly: dict[int, np.ndarray] = {}
-    for month, cell, value in cells.collect():
-        monthly.setdefault(month, np.zeros((width, width))).flat[cell] = value
-    return monthly
-
-
-def _batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    monthly: dict[int, np.ndarray] = {}
-    for batch in batches:
-        months, *columns = (column.to_numpy() for column in batch.columns)
-        values = np.column_stack(columns)
-        for month in np.unique(months).tolist():
-            part = values[months == month]
-            monthly[month] = monthly.get(month, 0.0) + part.T @ part
-    if monthly:
-        sums = [products.ravel() for products in monthly.values()]
-        yield pa.record_batch({"month": list(monthly), "sums": sums})
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for values in map(as_matrix, batches):
+            for month in np.unique(values[:, 0]):
+                part = values[values[:, 0] == month, 1:]
+                yield int(month), part.T @ part
+
+    sums = sum_arrays(rows.select("label_month", F.lit(1), "label", *FEATURES), products)
+    return {month: flat.reshape(len(FEATURES) + 2, -1) for month, flat in sums.items()}
 
 
 def _discriminant(sums: np.ndarray) -> tuple:

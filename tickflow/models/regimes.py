@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.statistics import standard_score
 from tickflow.models.holdout import in_fixed_order
-from tickflow.models.logistic import Scaling
 from tickflow.sources.workspace import materialize
 
 _MEASURES = ("activity", "trend")
@@ -22,7 +22,10 @@ def with_regimes(blocks: DataFrame, regimes: int = 4, seed: int = 7) -> DataFram
     if not n_blocks:
         return blocks.withColumn("regime", F.lit(0))
 
-    scores = [Scaling(name, *spread).score() for name, spread in zip(_MEASURES, spreads)]
+    scores = [
+        standard_score(F.col(name), F.lit(mean), F.lit(deviation))
+        for name, (mean, deviation) in zip(_MEASURES, spreads)
+    ]
     points = in_fixed_order(blocks, n_blocks, ["block_start", "symbol"])
     points = materialize(points.withColumn("features", array_to_vector(F.array(*scores))))
     clusters = KMeans(k=regimes, seed=seed, maxIter=100, tol=5e-3).fit(points).transform(points)

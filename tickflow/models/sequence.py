@@ -7,23 +7,26 @@ inside the tasks, one batch at a time.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.models.holdout import in_fixed_order, is_held_out, is_known_before
 from tickflow.models.recurrent import Network
 from tickflow.models.scaling import scale_free_features
+from tickflow.models.sums import sum_arrays
 from tickflow.operators.series import BORROWED, Series
 from tickflow.schemas import FEATURES
-from tickflow.sources.tables import empty_table
+from tickflow.sources.tables import empty_table, read_parquet, small_table, write_table
 from tickflow.sources.workspace import materialize
 
 _SCORES = "symbol string, bar_time timestamp, label int, proba_up double"
+_SAVED = "settings string, features array<string>, parameters array<double>"
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,20 @@ def predict(rows: DataFrame, parameters: np.ndarray | None, settings: SequenceSe
     return _choose(rows, is_held_out(settings.held_out_from)).mapInArrow(score, _SCORES)
 
 
+def save(spark: SparkSession, parameters: np.ndarray, settings: SequenceSettings, path: str) -> None:
+    """Store the network with its settings and feature names."""
+    model = json.dumps(asdict(settings)), list(FEATURES), parameters.tolist()
+    write_table(small_table(spark, [model], _SAVED), path)
+
+
+def load(spark: SparkSession, path: str) -> tuple[np.ndarray, SequenceSettings]:
+    """The parameters and settings that `save` stored."""
+    model = read_parquet(spark, path, _SAVED).first()
+    if model.features != list(FEATURES):
+        raise ValueError(f"the network was trained on other features: {', '.join(model.features)}")
+    return np.array(model.parameters), SequenceSettings(**json.loads(model.settings))
+
+
 def _choose(rows: DataFrame, condition: Column) -> DataFrame:
     chosen = (F.col("is_example") & condition).alias("chosen")
     return rows.select("symbol", "bar_time", "label", chosen, *FEATURES)
@@ -100,7 +117,7 @@ def _examples(
 def _train_epoch(
     rows: DataFrame, start: np.ndarray, settings: SequenceSettings, epoch: int
 ) -> np.ndarray:
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         """Adam steps (Kingma and Ba, 2015) over the partition's examples."""
         random = np.random.default_rng([settings.seed, epoch])
         rate = settings.learning_rate / (1 + epoch) ** 0.5
@@ -116,10 +133,7 @@ def _train_epoch(
                 spread = np.sqrt(energy / (1 - 0.999**steps)) + 1e-8
                 parameters -= rate * drift / (1 - 0.9**steps) / spread
             seen += len(labels)
-        if seen:
-            copy = {"at": np.arange(len(parameters)), "value": parameters.astype(float)}
-            yield pa.record_batch(copy | {"seen": np.full(len(parameters), seen)})
+        yield epoch, seen * np.append(parameters, 1.0)
 
-    copies = rows.mapInArrow(improve, "at bigint, value double, seen bigint")
-    average = F.sum(F.col("value") * F.col("seen")) / F.sum("seen")
-    return np.array([value for _, value in sorted(copies.groupBy("at").agg(average).collect())])
+    weighted = sum_arrays(rows, improve)[epoch]
+    return weighted[:-1] / weighted[-1]

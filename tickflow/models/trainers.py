@@ -1,4 +1,7 @@
-"""The two online trainers, and the experiments built on them. All take the feature table."""
+"""The two online trainers, and the experiments built on them.
+
+All take the feature table and read it more than once, so it should come from storage.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,16 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import named
+from tickflow.functions.columns import named, named_sql
 from tickflow.functions.statistics import share
 from tickflow.functions.trading import is_hit, trade_columns
-from tickflow.models.online import Head, OnlineTraining
+from tickflow.models.learner import Head
+from tickflow.models.online import OnlineTraining, not_learned
+from tickflow.models.stretches import Stretches
 from tickflow.operators import labels
 from tickflow.operators.decisions import result_lines
-from tickflow.operators.scoring import running_accuracy
-from tickflow.operators.series import Series
-from tickflow.schemas import FUTURE_COLUMNS, numeric_features
+from tickflow.operators.scoring import accuracy_log
+from tickflow.schemas import FUTURE_COLUMNS, column_names, numeric_features
 from tickflow.settings import MonitorSettings, TradingSettings
 
 DECISIONS = (
@@ -26,11 +30,23 @@ DECISIONS = (
 
 
 def trading_model(
-    rows: DataFrame, settings: TradingSettings = TradingSettings(), saved: DataFrame | None = None
+    features: DataFrame, settings: TradingSettings = TradingSettings(), saved: DataFrame | None = None
+) -> OnlineTraining:
+    """The trading trainer's pass over the features that the `saved` models have not learned."""
+
+    def cut(rows: DataFrame) -> Stretches:
+        return Stretches.of(not_learned(rows, saved))
+
+    return learn_labelled(labels.training_series(features, settings.horizon, cut), settings, saved)
+
+
+def learn_labelled(
+    training: Stretches, settings: TradingSettings, saved: DataFrame | None = None
 ) -> OnlineTraining:
-    """The trading trainer's pass over rows made by `labels.training_rows`."""
+    """The trading trainer's pass over rows that already have their `label`."""
     heads = [Head(rate=settings.learning_rate)]
-    return OnlineTraining(rows, numeric_features(rows), heads, settings.label_delay, saved)
+    names = numeric_features(training.own_rows())
+    return OnlineTraining(training, names, heads, settings.label_delay, saved)
 
 
 def decisions_of(training: OnlineTraining, settings: TradingSettings) -> DataFrame:
@@ -39,7 +55,7 @@ def decisions_of(training: OnlineTraining, settings: TradingSettings) -> DataFra
         training.predictions("label", "ret_fwd")
         .withColumnRenamed("label", "y_true")
         .withColumns(trade_columns(settings.threshold, settings.fee_bps))
-        .select(*[field.split()[0] for field in DECISIONS.split(",")])
+        .select(*column_names(DECISIONS))
     )
 
 
@@ -47,25 +63,18 @@ def trading_decisions(
     features: DataFrame, settings: TradingSettings = TradingSettings()
 ) -> DataFrame:
     """Label the features, learn them test-then-train and trade on the predictions."""
-    rows = labels.training_rows(features, settings.horizon)
-    return decisions_of(trading_model(rows, settings), settings).drop("n_learned")
+    return decisions_of(trading_model(features, settings), settings).drop("n_learned")
 
 
 def training_progress(
     features: DataFrame, settings: MonitorSettings = MonitorSettings()
 ) -> DataFrame:
     """The monitoring trainer: each symbol's accuracy at every log step and at its end."""
-    rows = labels.monitoring_rows(features, settings)
-    predictions = OnlineTraining(rows, numeric_features(rows)).predictions("label")
-    hit = is_hit("proba_up", "label").cast("int").alias("hit")
-    hits = predictions.select("symbol", "bar_time", "n_learned", hit)
-    series = Series.by_day(hits, order=["bar_time", "n_learned"]).materialized()
-    is_log_step = F.col("n") % settings.log_every == 0
-    return (
-        running_accuracy(series, settings.rolling_window)
-        .where(is_log_step | F.col("is_final"))
-        .select("symbol", "n", "acc_global", "acc_rolling", "is_final")
-    )
+    series = labels.monitoring_series(features, settings, Stretches.of)
+    predictions = OnlineTraining(series, numeric_features(series.own_rows())).predictions("label")
+    outcome = named(n=F.col("n_learned") + 1, hit=is_hit("proba_up", "label").cast("int"))
+    hits = predictions.select("symbol", *outcome)
+    return accuracy_log(hits, settings.rolling_window, settings.log_every)
 
 
 def horizon_sweep(
@@ -81,12 +90,12 @@ def horizon_sweep(
     """
     names = numeric_features(features)
     returns = {f"ret_{step}": labels.forward_return(step) for step in horizons}
-    targets = {f"label_{step}": F.zeroifnull(labels.rose(F.col(f"ret_{step}"))) for step in horizons}
-    rows = (
-        labels.with_partners(features, horizons)
-        .select("bar_time", "symbol", *names, *named(**returns))
+    targets = {f"label_{step}": f"if(ret_{step} > 0, 1, 0)" for step in horizons}
+    series = (
+        labels.with_partners(Stretches.of(features), horizons)
+        .with_columns(**returns)
         .where(F.col(f"ret_{min(horizons)}").isNotNull())
-        .withColumns(targets)
+        .select("bar_time", "symbol", *names, *returns, *named_sql(**targets))
     )
     grid = list(product(horizons, rates_permille))
     heads = [Head(f"proba_{step}_{rate}", f"label_{step}", rate / 1000) for step, rate in grid]
@@ -102,7 +111,7 @@ def horizon_sweep(
         for (step, rate), head in zip(grid, heads)
     ]
     decisions = (
-        OnlineTraining(rows, names, heads)
+        OnlineTraining(series, names, heads)
         .predictions(*returns)
         .select("symbol", F.inline(F.array(*outcomes)))
         .where(F.col("ret_fwd").isNotNull())
@@ -114,11 +123,12 @@ def horizon_sweep(
 
 def leak_audit(features: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
     """The monitoring trainer's accuracy, beside that of a model that is shown the future."""
-    rows = labels.monitoring_rows(features, settings)
+    series = labels.monitoring_series(features, settings, Stretches.of)
+    names = [*numeric_features(series.own_rows()), *FUTURE_COLUMNS]
     heads = [Head("proba_clean", ignores=FUTURE_COLUMNS), Head("proba_leaky")]
-    training = OnlineTraining(rows, [*numeric_features(rows), *FUTURE_COLUMNS], heads)
     return (
-        training.predictions("label")
+        OnlineTraining(series, names, heads)
+        .predictions("label")
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n"),

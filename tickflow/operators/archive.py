@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import is_finite
 from tickflow.functions.times import DAY_S, plus_seconds, seconds_between
-from tickflow.operators.series import Series
+from tickflow.operators.series import SLICE, Series
 from tickflow.schemas import require_columns
 
 _BAR_TYPES = {"bar_time": "timestamp", "symbol": "string", "ma1": "double"}
@@ -119,6 +119,22 @@ def fill_gaps(series: DataFrame, step_s: int = 10, longest_gap_s: int = 300) ->
     )
 
 
+def daily_coverage(series: DataFrame, step_s: int = 10) -> DataFrame:
+    """Per symbol and day: when it was recorded, and the gaps between its first and last bar."""
+    days = Series.by_day(series).with_functions(previous="lag(bar_time)")
+    gap_s = seconds_between("previous", "bar_time")
+    is_gap = gap_s > step_s
+    return days.summaries(
+        bar_date=F.min(F.to_date("bar_time")),
+        n_bars=F.count("*"),
+        first_bar=F.min("bar_time"),
+        last_bar=F.max("bar_time"),
+        n_gaps=F.count_if(is_gap),
+        n_missing=F.sum(F.when(is_gap, F.ceil(gap_s / step_s) - 1).otherwise(0)),
+        longest_gap_s=F.max(F.when(is_gap, gap_s)),
+    ).drop(SLICE)
+
+
 def first_data_files(files: DataFrame, count: int = 5) -> DataFrame:
     """The first entries of a folder listing, by name, that are Parquet files with rows."""
     has_rows = F.col("file_name").endswith(".parquet") & (F.col("size_bytes") != EMPTY_FILE_BYTES)
@@ -126,6 +142,9 @@ def first_data_files(files: DataFrame, count: int = 5) -> DataFrame:
 
 
 def rows_of_first_files(files: DataFrame, stored: DataFrame, count: int = 5) -> DataFrame:
-    """The rows of `first_data_files`, as stored."""
-    chosen = first_data_files(files, count)
-    return stored.join(F.broadcast(chosen), "file_id").select("file_name", *_BAR_TYPES)
+    """The rows of `first_data_files`, as stored. The few ids are pushed down to the scan."""
+    names = {file.file_id: file.file_name for file in first_data_files(files, count).collect()}
+    file_id = F.col("file_id")
+    choices = [F.when(file_id == chosen, name) for chosen, name in names.items()]
+    file_name = F.coalesce(*choices, F.lit("")).alias("file_name")
+    return stored.where(file_id.isin(list(names))).select(file_name, *_BAR_TYPES)

@@ -8,11 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
+from tickflow.functions.statistics import share
 from tickflow.functions.times import month_start
 from tickflow.functions.trading import BASIS_POINTS
 from tickflow.operators.decisions import decision_series
 from tickflow.operators.series import Series
 
+# How many different values a uniform draw can take.
+_DRAWS = 2**40
+
 
 def _with_slice_equity(series: Series) -> Series:
     """Add `gain`, the result since the slice began, and `best_gain`, its peak so far."""
@@ -59,6 +63,57 @@ def run_risk(decisions: DataFrame) -> DataFrame:
     )
 
 
+def daily_result_intervals(
+    decisions: DataFrame, resamples: int = 400, confidence: float = 0.9
+) -> DataFrame:
+    """How sure each run's mean daily result is, by the Bayesian bootstrap (Rubin, 1981).
+
+    Overlapping trades are not independent, so whole days are reweighted. The weights come from a
+    hash, which makes reruns and retried tasks agree.
+    """
+    days = decisions.groupBy("run_id", F.to_date("bar_time").alias("day")).agg(
+        F.sum("trade_pnl").alias("result")
+    )
+    uniform = (F.pmod(F.xxhash64("run_id", "day", "resample"), _DRAWS) + 0.5) / _DRAWS
+    weighted_mean = F.sum(F.col("weight") * F.col("result")) / F.sum("weight")
+    tail = (1 - confidence) / 2
+    return (
+        days.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("weight", -F.ln(uniform))
+        .groupBy("run_id", "resample")
+        .agg(*named(n_days=F.count("*"), mean_daily=F.avg("result"), drawn=weighted_mean))
+        .groupBy("run_id", "n_days")
+        .agg(
+            F.avg("mean_daily").alias("mean_daily"),
+            F.percentile("drawn", tail).alias("low"),
+            F.percentile("drawn", 1 - tail).alias("high"),
+            share(F.col("drawn") > 0).alias("chance_of_gain"),
+        )
+    )
+
+
+def entry_delay_sweep(decisions: DataFrame, delays: Sequence[int] = (0, 1, 3, 6, 18)) -> DataFrame:
+    """Each run's result if every trade were opened only so many decisions after its signal.
+
+    A bar closes 18 steps after its own time, so a result that needs delay 0 cannot be had live.
+    """
+    net_return = (F.col("ret_fwd") - F.col("fee_bps") / BASIS_POINTS).alias("net")
+    later = {f"net_{delay}": f"lead(net, {delay})" for delay in delays}
+    series = decision_series(decisions, "signal", net_return).with_neighbours(after=max(delays))
+    traded = [F.when(F.col("signal") == 1, F.col(name)) for name in later]
+    results = [
+        F.struct(*named(delay=F.lit(delay), trades=F.count(net), pnl=F.zeroifnull(F.sum(net))))
+        for delay, net in zip(delays, traded)
+    ]
+    return (
+        series.with_functions(**later)
+        .own_rows()
+        .groupBy("run_id")
+        .agg(F.array(*results).alias("results"))
+        .select("run_id", F.inline("results"))
+    )
+
+
 def _replay(decisions: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per key and `threshold_pct`: `trades`, their `gross` return, and the signal's `accuracy`.
 

@@ -24,7 +24,7 @@ def _with_means(series: DataFrame, lengths: Sequence[int]) -> Series:
     Spark sums a sliding frame anew for every row. Long frames are therefore put together from
     the lagged sums of short blocks.
     """
-    bars = Series.by_day(series.select("symbol", "bar_time", "ma1")).with_neighbours(max(lengths))
+    bars = Series.by_day(series).with_neighbours(max(lengths))
     window = bars.window
     block_lengths = {_BLOCK_BARS, *(length % _BLOCK_BARS for length in lengths)} - {0}
     block_sums = {
@@ -43,7 +43,9 @@ def _with_means(series: DataFrame, lengths: Sequence[int]) -> Series:
     return summed.with_columns(**{f"mean_{length}": mean(length) for length in lengths})
 
 
-def crossings(series: DataFrame, frames: Sequence[tuple[int, int]]) -> DataFrame:
+def crossings(
+    series: DataFrame, frames: Sequence[tuple[int, int]] = ((SHORT_BARS, LONG_BARS),)
+) -> DataFrame:
     """The bars at which the short mean goes `up` above the long one or `down` from there.
 
     `frames` lists pairs of short and long lengths in bars; all are evaluated in one pass.
@@ -63,14 +65,13 @@ def crossings(series: DataFrame, frames: Sequence[tuple[int, int]]) -> DataFrame
         return F.when(above != F.lag(above).over(bars.window), F.struct(*details))
 
     found = bars.with_columns(crossings=F.array(*[crossing(*pair) for pair in frames])).own_rows()
-    events = found.select("symbol", "bar_time", "ma1", F.inline("crossings"))
+    events = found.select(*series.columns, F.inline("crossings"))
     return events.where(F.col("direction").isNotNull())
 
 
 def crossover_events(series: DataFrame) -> DataFrame:
     """The crossings of the two averages in the feature table."""
-    events = crossings(series, [(SHORT_BARS, LONG_BARS)])
-    return events.select("symbol", "bar_time", "direction", "ma1", "ma_short", "ma_long")
+    return crossings(series).select("symbol", "bar_time", "direction", "ma1", "ma_short", "ma_long")
 
 
 def grid_backtest(

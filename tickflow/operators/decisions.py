@@ -17,10 +17,37 @@ RUN_AND_SYMBOL = ("run_id", "symbol")
 DECISION_ORDER = ("bar_time", "decision_id")
 
 
+def _is_usable() -> Column:
+    in_range = F.col("proba_up").between(0, 1) & F.col("y_true").isin(0, 1) & is_finite("ret_fwd")
+    return F.col("bar_time").isNotNull() & F.col("symbol").isNotNull() & in_range
+
+
 def usable_decisions(logs: DataFrame) -> DataFrame:
     """The complete rows with a real probability, a binary outcome and a finite return."""
-    in_range = F.col("proba_up").between(0, 1) & F.col("y_true").isin(0, 1) & is_finite("ret_fwd")
-    return logs.where(F.col("bar_time").isNotNull() & F.col("symbol").isNotNull() & in_range)
+    return logs.where(_is_usable())
+
+
+def log_faults(logs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per logged run: unusable rows, bars scored again, and outcomes against their own return."""
+    contradicts = (F.col("ret_fwd") > 0) != (F.col("y_true") == 1)
+    n_usable = F.col("n_usable")
+    per_run = (
+        logs.groupBy("bar_time", *RUN_AND_SYMBOL)
+        .agg(
+            F.count("*").alias("n_logged"),
+            F.count_if(_is_usable()).alias("n_usable"),
+            F.count_if(_is_usable() & contradicts).alias("n_contradictory"),
+        )
+        .groupBy("run_id")
+        .agg(
+            F.sum("n_logged").alias("n_logged"),
+            F.sum(F.col("n_logged") - n_usable).alias("n_unusable"),
+            F.sum(F.greatest(n_usable - 1, F.lit(0))).alias("n_repeated"),
+            F.sum("n_contradictory").alias("n_contradictory"),
+        )
+    )
+    known = runs.select("run_id", F.lit(True).alias("is_known"))
+    return per_run.join(known, "run_id", "left").fillna({"is_known": False})
 
 
 def priced_decisions(logs: DataFrame, runs: DataFrame) -> DataFrame:
@@ -35,14 +62,19 @@ def decision_series(decisions: DataFrame, *columns: Column | str) -> Series:
     return Series.by_range(rows, RUN_AND_SYMBOL, DECISION_ORDER)
 
 
-def result_lines(decisions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows, accuracy of the signal, trades and summed result, per key."""
-    return decisions.groupBy(*keys).agg(
+def result_figures() -> list[Column]:
+    """Aggregates: rows, accuracy of the signal, trades and summed result."""
+    return [
         F.count("*").alias("n"),
         share(F.col("signal") == F.col("y_true")).alias("accuracy"),
         F.count_if(F.col("signal") == 1).alias("trades"),
         F.zeroifnull(F.sum("trade_pnl")).alias("pnl"),
-    )
+    ]
+
+
+def result_lines(decisions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `result_figures` of each key."""
+    return decisions.groupBy(*keys).agg(*result_figures())
 
 
 def leaderboard(decisions: DataFrame, runs: DataFrame) -> DataFrame:

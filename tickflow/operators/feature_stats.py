@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
-from tickflow.functions.statistics import correlation, varies
+from tickflow.functions.statistics import QUANTILE_ACCURACY, correlation, varies
 from tickflow.functions.times import month_start
-from tickflow.operators.feed_quality import QUANTILE_ACCURACY
 from tickflow.operators.series import Series
 from tickflow.schemas import FEATURES
 from tickflow.sources.workspace import materialize
@@ -111,7 +110,8 @@ def _quantile_edges(long: DataFrame, bins: int) -> DataFrame:
     """Per feature, the exact `bins` - 1 values that cut its sorted values into equal parts."""
     counts = long.groupBy("feature", "value").agg(F.count("*").alias("n"))
     series = Series.by_range(counts, ["feature"], ["value"])
-    sizes = series.rows.groupBy("feature").agg(F.sum("n").alias("size"))
+    # One row per feature.
+    sizes = F.broadcast(series.rows.groupBy("feature").agg(F.sum("n").alias("size")))
     ranked = series.with_running_sums(last_rank=F.col("n")).own_rows().join(sizes, "feature")
 
     def cuts_up_to(rank: str) -> Column:

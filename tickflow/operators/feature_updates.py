@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.times import DAY_S, period_start
 from tickflow.operators.archive import resolve
 from tickflow.operators.features import BARS_AFTER, BARS_BEFORE, all_feature_rows
 from tickflow.schemas import FEATURE_COLUMNS, FEATURE_TABLE
-from tickflow.sources.workspace import materialize
 
 # Every bar is stored, also while its features are incomplete, and with the file that gave its
 # mean. Updates then never need the archive's older files.
 STORED_FEATURES = f"{FEATURE_TABLE}, file_id bigint"
 
+# How many bars are stored for a symbol on the day that starts at `day`, at least.
+DAY_COUNTS = "symbol string, day timestamp, n_bars bigint"
+
 _SYMBOL_DAY = ["symbol", "day"]
 
 
@@ -27,28 +30,27 @@ def complete_rows(stored: DataFrame) -> DataFrame:
     return stored.select(*FEATURE_COLUMNS).dropna()
 
 
-def changed_rows(stored: DataFrame, new_bars: DataFrame) -> DataFrame:
-    """Fresh rows for each day of a symbol on which a stored row may be missing or out of date."""
-    new = materialize(resolve(new_bars))
-    old = stored.select(*new.columns)
-    days = materialize(_days_to_read(old, new))
+def day_counts(series: DataFrame) -> DataFrame:
+    """A series as rows of `DAY_COUNTS`."""
+    return _with_day(series).groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars"))
 
-    day = F.to_date("bar_time")
-    context = old.withColumn("day", day).join(days, _SYMBOL_DAY, "semi").drop("day")
-    recomputed = stored_rows(resolve(context.unionByName(new))).withColumn("day", day)
-    return recomputed.join(days.where("affected"), _SYMBOL_DAY, "semi").select(*stored.columns)
 
+def days_to_read(counts: DataFrame, new: DataFrame) -> DataFrame:
+    """The days `affected` by new bars, and the days that their frames reach into.
 
-def _days_to_read(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The days `affected` by new bars, and the days that their frames reach into."""
-    bars = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    days = bars.groupBy("symbol", F.to_date("bar_time").alias("day")).agg(
-        F.count_if(~F.col("is_new")).alias("n_stored"), F.bool_or("is_new").alias("touched")
+    `counts` must list every stored day. Counts that are too low merely widen the reach.
+    """
+    touched = _with_day(new).select(*_SYMBOL_DAY, F.lit(0).alias("n_bars"))
+    days = (
+        counts.withColumn("touched", F.lit(False))
+        .unionByName(touched.withColumn("touched", F.lit(True)))
+        .groupBy(*_SYMBOL_DAY)
+        .agg(F.max("n_bars").alias("n_bars"), F.bool_or("touched").alias("touched"))
     )
     calendar = Window.partitionBy("symbol").orderBy("day")
     return (
-        days.withColumn("end", F.sum("n_stored").over(calendar))
-        .withColumn("start", F.col("end") - F.col("n_stored"))
+        days.withColumn("end", F.sum("n_bars").over(calendar))
+        .withColumn("start", F.col("end") - F.col("n_bars"))
         .withColumn("affected", _is_near("touched", behind=BARS_BEFORE, ahead=BARS_AFTER))
         .withColumn("needed", _is_near("affected", behind=BARS_AFTER, ahead=BARS_BEFORE))
         .where("needed")
@@ -56,6 +58,17 @@ def _days_to_read(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def changed_rows(stored: DataFrame, new: DataFrame, days: DataFrame) -> DataFrame:
+    """Fresh rows for the affected ones among `days_to_read`."""
+    context = _with_day(stored).join(days, _SYMBOL_DAY, "semi").select(*new.columns)
+    recomputed = _with_day(stored_rows(resolve(context.unionByName(new))))
+    return recomputed.join(days.where("affected"), _SYMBOL_DAY, "semi").select(*stored.columns)
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", period_start("bar_time", DAY_S))
+
+
 def _is_near(flag: str, behind: int, ahead: int) -> Column:
     """Whether a flagged day lies fewer than so many stored bars behind this one or ahead of it."""
     symbol = Window.partitionBy("symbol")

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import computed_once, named
+from tickflow.functions.statistics import QUANTILE_ACCURACY
 from tickflow.functions.times import DAY_S, HOUR_S, period_number, period_start
 from tickflow.functions.trading import relative_change
-from tickflow.operators.series import Series
+from tickflow.operators.series import Series, lags
 from tickflow.operators.streaks import find_streaks
 from tickflow.operators.ticks import TICK_ORDER, decode_messages, delay_s
 from tickflow.settings import BarSettings
 
 _HTTP_OK = 200
 
-# Quantile sketches misplace a value by at most one rank in this many.
-QUANTILE_ACCURACY = 5000
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -141,8 +142,9 @@ def spikes(ticks: DataFrame, history: int = 21, limit: float = 0.05) -> DataFram
     """The ticks further than `limit` from the median of their symbol's `history` ticks before."""
     if history % 2 == 0:
         raise ValueError("history must be odd, so that the median is one of the prices")
-    rows = _tick_series(ticks).with_neighbours(history).with_lags("price", history).own_rows()
-    earlier = F.sort_array(F.array(*[f"_lag{step}" for step in range(1, history + 1)]))
+    before = lags("price", history)
+    rows = _tick_series(ticks).with_neighbours(history).with_functions(**before).own_rows()
+    earlier = F.sort_array(F.array(*before))
     deviation = relative_change(F.col("median_price"), F.col("price"))
     return (
         rows.where(F.col(f"_lag{history}").isNotNull())
@@ -167,6 +169,23 @@ def delay_quantiles(ticks: DataFrame) -> DataFrame:
     return per_symbol.select("symbol", "n", *picked)
 
 
+def lateness_losses(
+    ticks: DataFrame, candidates_s: Sequence[int] = (10, 30, 60, 120, 300, 900, HOUR_S)
+) -> DataFrame:
+    """How many of each symbol's ticks the live bars would lose under each allowed lateness.
+
+    Ticks dated after their arrival are lost under any setting, and do not count.
+    """
+    lost = F.array(*[F.count_if(delay_s() > candidate) for candidate in candidates_s])
+    return (
+        ticks.where(delay_s() >= 0)
+        .groupBy("symbol")
+        .agg(*named(n_ticks=F.count("*"), lateness_s=F.lit(list(candidates_s)), n_lost=lost))
+        .select("symbol", "n_ticks", F.inline(F.arrays_zip("lateness_s", "n_lost")))
+        .withColumn("lost_share", F.col("n_lost") / F.col("n_ticks"))
+    )
+
+
 def distinct_counts(ticks: DataFrame) -> DataFrame:
     """Estimates of distinct ticks and symbols per hour of arrival, per day and overall.
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import named
+from tickflow.functions.columns import named, named_sql
 from tickflow.functions.times import plus_seconds
 from tickflow.operators.series import Series
 from tickflow.schemas import numeric_features, require_columns
-from tickflow.settings import BarSettings, MonitorSettings
+from tickflow.settings import BarSettings, MonitorSettings, TradingSettings
 
 # The symbol given to input that is one series without a symbol column.
 ONLY_SYMBOL = "all"
 
 _DELTA_STEPS = (1, 3)
 
+# Turns rows into slices, like `Series.by_day`. A trainer passes its own way of cutting, so that
+# labelling and learning share one shuffle.
+Cut = Callable[..., Series]
 
-def with_partners(rows: DataFrame, horizons: Sequence[int]) -> DataFrame:
+
+def with_partners(series: Series, horizons: Sequence[int]) -> Series:
     """Add `partner_<h>`: time and mean of the symbol's row `h` rows later, null if none is."""
-    ahead = Series.by_day(rows).with_neighbours(after=max(horizons))
-    row = F.struct("bar_time", "ma1")
-    partners = {f"partner_{step}": F.lead(row, step).over(ahead.window) for step in horizons}
-    return ahead.with_columns(**partners).own_rows()
+    partners = {f"partner_{step}": f"lead(struct(bar_time, ma1), {step})" for step in horizons}
+    ahead = series.with_neighbours(after=max(horizons))
+    return ahead.with_functions(**partners).without_neighbours()
 
 
 def forward_return(horizon: int) -> Column:
@@ -53,31 +56,44 @@ def forward_labels(
         )
         for step in horizons
     ]
-    rows = with_partners(series, horizons).select("symbol", "bar_time", F.inline(F.array(*labels)))
-    return rows.where(F.col("ret_fwd").isNotNull())
+    return (
+        with_partners(Series.by_day(series), horizons)
+        .own_rows()
+        .select("symbol", "bar_time", F.inline(F.array(*labels)))
+        .where(F.col("ret_fwd").isNotNull())
+    )
 
 
-def training_rows(features: DataFrame, horizon: int = 6) -> DataFrame:
+def training_rows(features: DataFrame, horizon: int = TradingSettings.horizon) -> DataFrame:
     """The trading trainer's input: features free of future data, return, label and label time."""
+    return training_series(features, horizon).own_rows()
+
+
+def training_series(features: DataFrame, horizon: int, cut: Cut = Series.by_day) -> Series:
+    """`training_rows`, still in the slices that `cut` made."""
     require_columns(features, ["bar_time", "symbol", "ma1"], "training")
-    names = numeric_features(features)
-    rows = features.select(F.col("bar_time").cast("timestamp"), "symbol", *names)
+    typed = features.withColumn("ma1", F.col("ma1").try_cast("double"))
+    names = numeric_features(typed)
+    rows = typed.select(F.col("bar_time").cast("timestamp"), F.col("symbol").cast("string"), *names)
     ret_fwd = forward_return(horizon)
     return (
-        with_partners(rows.dropna(subset=["bar_time", "symbol"]), [horizon])
+        with_partners(cut(rows.dropna(subset=["bar_time", "symbol"])), [horizon])
         .where(ret_fwd.isNotNull())
+        .with_columns(ret_fwd=ret_fwd, label=rose(ret_fwd))
         .select(
             "bar_time",
             "symbol",
-            *[F.zeroifnull(name).alias(name) for name in names],
-            ret_fwd.alias("ret_fwd"),
-            rose(ret_fwd).alias("label"),
-            F.col(f"partner_{horizon}.bar_time").alias("label_time"),
+            *named_sql(**{name: f"coalesce(`{name}`, 0)" for name in names}),
+            "ret_fwd",
+            "label",
+            f"partner_{horizon}.bar_time AS label_time",
         )
     )
 
 
-def monitoring_rows(features: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
+def monitoring_series(
+    features: DataFrame, settings: MonitorSettings = MonitorSettings(), cut: Cut = Series.by_day
+) -> Series:
     """The monitoring trainer's input: complete rows with a `label` and the price's recent changes.
 
     A column `label` or `y` is used as it is; otherwise the label is whether the price is higher
@@ -95,22 +111,24 @@ def monitoring_rows(features: DataFrame, settings: MonitorSettings = MonitorSett
         symbol.cast("string").alias("symbol"),
         *features.drop(settings.time_column, settings.symbol_column, "bar_time", "symbol").columns,
     ).dropna(subset=["bar_time", "symbol"])
+    if not numeric_features(rows):
+        raise ValueError("training needs at least one numeric feature column")
 
     if settings.price_column in rows.columns:
-        rows = _with_price_moves(rows, settings, derive_label=given_label is None)
-    rows = rows.withColumn("label", F.col(given_label or "label").cast("int"))
-    names = numeric_features(rows)
-    if not names:
-        raise ValueError("training needs at least one numeric feature column")
-    return rows.dropna(subset=["label", *names])
+        series = cut(rows, order=["bar_time", settings.price_column])
+        series = _with_price_moves(series, settings, derive_label=given_label is None)
+    else:
+        series = cut(rows)
+    labelled = series.with_columns(label=F.col(given_label or "label").try_cast("int"))
+    needed = ["label", *numeric_features(labelled.own_rows())]
+    return labelled.transform(lambda rows: rows.dropna(subset=needed))
 
 
-def _with_price_moves(rows: DataFrame, settings: MonitorSettings, derive_label: bool) -> DataFrame:
+def _with_price_moves(series: Series, settings: MonitorSettings, derive_label: bool) -> Series:
     price = F.col(settings.price_column)
-    series = Series.by_day(rows, order=["bar_time", settings.price_column])
     near = series.with_neighbours(max(_DELTA_STEPS), settings.horizon)
     moves = {f"delta{step}": price - F.lag(price, step).over(near.window) for step in _DELTA_STEPS}
     if derive_label:
         label = (F.lead(price, settings.horizon).over(near.window) > price).cast("int")
         moves["label"] = F.zeroifnull(label) if settings.keep_unlabelled_tail else label
-    return near.with_columns(**moves).own_rows()
+    return near.with_columns(**moves).without_neighbours()

@@ -141,6 +141,27 @@ def correlated_groups(
     )
 
 
+def market_betas(series: DataFrame, least_returns: int = 30) -> DataFrame:
+    """How strongly each symbol's returns follow the mean return of the other symbols."""
+    returns = materialize(log_returns(series))
+    totals = returns.groupBy("bar_time").agg(*named(n=F.count("*"), total=F.sum("ret")))
+    others = F.try_divide(F.col("total") - F.col("ret"), F.col("n") - 1)
+    # Taking a symbol out of the total leaves rounding noise even where all others stood still.
+    others_move = F.var_pop("others") > _CONSTANT_SHARE * F.var_pop("ret")
+    beta = F.try_divide(F.covar_pop("ret", "others"), F.var_pop("others"))
+    return (
+        returns.join(materialize(totals.where(F.col("n") > 1)), "bar_time")
+        .withColumn("others", others)
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_returns"),
+            F.when(others_move, beta).alias("beta"),
+            F.when(others_move, correlation("ret", "others")).alias("correlation"),
+        )
+        .where(F.col("n_returns") >= least_returns)
+    )
+
+
 def market_index(series: DataFrame, horizon: int = 6, base: float = 100.0) -> DataFrame:
     """An equal-weight index of all symbols, labelled `horizon` points ahead in one time order."""
     points = log_returns(series).groupBy("bar_time")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +46,8 @@ def overlap_sums(
     )
 
     def multiply(tiles: pa.Table) -> pa.Table:
-        row, members = pd.factorize(tiles[member].to_numpy(), sort=True)
-        column, moments = pd.factorize(tiles[moment].to_numpy())
+        members, row = _numbered(tiles[member])
+        moments, column = _numbered(tiles[moment])
         matrices = {}
         for name in {name for pair in products.values() for name in pair}:
             matrices[name] = np.zeros((len(members), len(moments)))
@@ -59,8 +59,7 @@ def overlap_sums(
         tile[row] = tiles["tile"].to_numpy()
         ours = np.add.outer(tile, tile) == tiles["low"][0].as_py() + tiles["high"][0].as_py()
         a, b = np.nonzero(np.triu(ours & (sums["n_common"] > 0), k=1))
-        names = pa.array(members, tiles[member].type)
-        couples = {"a": names.take(a), "b": names.take(b)}
+        couples = {"a": members.take(a), "b": members.take(b)}
         return pa.table({**couples, **{name: total[a, b] for name, total in sums.items()}})
 
     kind = rows.schema[member].dataType.simpleString()
@@ -72,3 +71,9 @@ def overlap_sums(
         .agg(*[F.sum(name).alias(name) for name in products])
         .withColumn("n_common", F.col("n_common").cast("long"))
     )
+
+
+def _numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values in order, and each value's place among them."""
+    distinct = pc.unique(values).sort()
+    return distinct, pc.index_in(values, distinct).to_numpy()

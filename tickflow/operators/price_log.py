@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import computed_once
 from tickflow.functions.numbers import is_finite, read_number, two_decimals
-from tickflow.functions.times import log_time_text, read_log_time
+from tickflow.functions.times import HOUR_S, log_time_text, read_log_time
+from tickflow.operators.series import Series
+from tickflow.schemas import PRICE_LOG_CSV, column_names
 
-HEADER = "timestamp,symbol,price"
+_FIELDS = column_names(PRICE_LOG_CSV)
+HEADER = ",".join(_FIELDS)
 
 # Two collectors agree within half a cent, which the log rounds away, plus half a percent.
 _AGREED_ABSOLUTE = 0.005
@@ -26,14 +29,15 @@ def log_entries(prices: DataFrame, time: str) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed fields of each line. Quotes mean nothing, so a stray one harms one line."""
-    price = F.when(F.size("fields") == 3, read_number(F.get("fields", 2)))
+    """Read each line as `PRICE_LOG_CSV`. Quotes mean nothing, so a stray one harms one line."""
+    field = {name: F.get("fields", at) for at, name in enumerate(_FIELDS)}
+    price = F.when(F.size("fields") == len(_FIELDS), read_number(field["price"]))
     return lines.select("*", computed_once(fields=F.split("line_text", ","))).select(
         "line_id",
         "line_text",
-        F.get("fields", 0).alias("logged_at"),
-        F.get("fields", 1).alias("symbol"),
-        computed_once(ts=read_log_time(F.get("fields", 0)), price=price),
+        field["timestamp"].alias("logged_at"),
+        field["symbol"].alias("symbol"),
+        computed_once(ts=read_log_time(field["timestamp"]), price=price),
     )
 
 
@@ -84,46 +88,47 @@ def newest_per_symbol(entries: DataFrame) -> DataFrame:
 
 
 def reconcile(entries: DataFrame, ticks: DataFrame, tolerance_s: int = 10) -> DataFrame:
-    """Compare each entry with its symbol's nearest tick, at most `tolerance_s` away.
-
-    Only the first tick of a second can be nearest. So the candidates for a stretch of time fit in
-    one short list, and every entry joins a single row.
-    """
-    stretch_s = 2 * tolerance_s + 1
-    second = F.col("second")
-    per_second = ticks.groupBy("symbol", F.unix_seconds("ts").alias("second")).agg(
-        F.min("msg_id").alias("msg_id"), F.min_by("price", "msg_id").alias("price")
-    )
-    in_reach = F.sequence(
-        F.floor((second - tolerance_s) / stretch_s), F.floor((second + tolerance_s) / stretch_s)
-    )
-    candidates = (
-        per_second.withColumn("stretch", F.explode(in_reach))
-        .groupBy("stretch", "symbol")
-        .agg(F.collect_list(F.struct("second", "msg_id", "price")).alias("ticks"))
+    """Compare each entry with its symbol's nearest tick, at most `tolerance_s` away."""
+    partners = _nearest_ticks(entries.select("symbol", "ts"), ticks, tolerance_s)
+    log_price, tick_price = F.col("log_price"), F.col("tick_price")
+    agrees = F.abs(log_price - tick_price) <= _AGREED_ABSOLUTE + _AGREED_RELATIVE * F.abs(tick_price)
+    verdict = F.when(tick_price.isNull(), "unmatched").when(agrees, "agrees").otherwise("differs")
+    return (
+        entries.withColumnRenamed("price", "log_price")
+        .join(partners, ["symbol", "ts"], "left")
+        .select("line_id", "log_price", "msg_id", "tick_price", verdict.alias("verdict"))
     )
 
-    def with_distance(tick: Column) -> Column:
-        return F.struct(F.abs(tick["second"] - second).alias("distance"), tick.alias("tick"))
 
-    nearest = F.array_min(F.transform("ticks", with_distance))
-    partner = F.when(F.col("nearest.distance") <= tolerance_s, F.col("nearest.tick"))
-    difference = F.abs(F.col("price") - partner["price"])
-    verdict = (
-        F.when(partner.isNull(), "unmatched")
-        .when(difference <= _AGREED_ABSOLUTE + _AGREED_RELATIVE * F.abs(partner["price"]), "agrees")
-        .otherwise("differs")
+def _nearest_ticks(asked: DataFrame, ticks: DataFrame, tolerance_s: int) -> DataFrame:
+    """The nearest tick for each asked symbol and second that has one; the earlier wins a tie.
+
+    Only the first tick of a second can be nearest, so the search runs on a timeline of seconds.
+    """
+    seconds = (
+        ticks.unionByName(asked, allowMissingColumns=True)
+        .groupBy("symbol", "ts")
+        .agg(
+            F.min("msg_id").alias("msg_id"),
+            F.min_by("price", "msg_id").alias("tick_price"),
+            F.bool_or(F.isnull("msg_id")).alias("is_asked"),
+        )
+        .withColumn("second", F.unix_seconds("ts"))
+    )
+    second = F.col("second")
+    timeline = Series.overlapping(
+        seconds, ["symbol"], ["second"], second, HOUR_S, before=tolerance_s, after=tolerance_s
     )
+    tick = F.when(F.isnotnull("msg_id"), F.struct("second", "msg_id", "tick_price"))
+    later_is_nearer = F.col("later.second") - second < second - F.col("earlier.second")
+    nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))
     return (
-        entries.withColumn("second", F.unix_seconds("ts"))
-        .withColumn("stretch", F.floor(second / stretch_s))
-        .join(candidates, ["symbol", "stretch"], "left")
-        .select("line_id", "price", computed_once(nearest=nearest))
-        .select(
-            "line_id",
-            F.col("price").alias("log_price"),
-            partner["msg_id"].alias("msg_id"),
-            partner["price"].alias("tick_price"),
-            verdict.alias("verdict"),
+        timeline.with_columns(
+            earlier=F.last(tick, ignorenulls=True).over(timeline.so_far),
+            later=F.first(tick, ignorenulls=True).over(timeline.window.rangeBetween(1, tolerance_s)),
         )
+        .own_rows()
+        .withColumn("tick", nearest)
+        .where(F.col("is_asked") & (F.abs(F.col("tick.second") - second) <= tolerance_s))
+        .select("symbol", "ts", "tick.msg_id", "tick.tick_price")
     )

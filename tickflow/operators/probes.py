@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import log_time_text
+from tickflow.functions.times import epoch_text, log_time_text, period_start
 
 
-def _expected_lines(probes: DataFrame) -> DataFrame:
-    line = F.concat_ws(",", log_time_text("sent_at"), "symbol", "price_text")
-    return probes.select("probe_id", line.alias("line_text"))
+def _expected_line() -> Column:
+    return F.concat_ws(",", log_time_text("sent_at"), "symbol", "price_text").alias("line_text")
+
+
+def _distinct_lines(probes: DataFrame) -> DataFrame:
+    """Made distinct before they are built, so that Spark can split a skewed join on them."""
+    sent = probes.select(period_start("sent_at", 1).alias("sent_at"), "symbol", "price_text")
+    return sent.distinct().select(_expected_line())
+
+
+def probe_messages(probes: DataFrame) -> DataFrame:
+    """The probes as messages for the topic."""
+    payload = F.concat_ws(",", epoch_text("sent_at"), "symbol", "price_text").cast("binary")
+    messages = probes.select("probe_id", "sent_at", "symbol", payload)
+    return messages.toDF("msg_id", "arrived_at", "msg_key", "payload")
 
 
 def deliveries(probes: DataFrame, lines: DataFrame) -> DataFrame:
     """For each probe, how often and where first its exact line stands in the log."""
-    expected = _expected_lines(probes)
     found = (
-        lines.join(expected.select("line_text").distinct(), "line_text", "semi")
+        lines.join(_distinct_lines(probes), "line_text", "semi")
         .groupBy("line_text")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
+    expected = probes.select("probe_id", _expected_line())
     return expected.join(found, "line_text", "left").select(
         "probe_id",
         F.zeroifnull("n_lines").alias("n_lines"),
@@ -31,8 +43,7 @@ def deliveries(probes: DataFrame, lines: DataFrame) -> DataFrame:
 
 def without_probes(lines: DataFrame, probes: DataFrame) -> DataFrame:
     """The log without any line that is exactly a probe's."""
-    probe_lines = _expected_lines(probes).select("line_text").distinct()
-    return lines.join(probe_lines, "line_text", "anti").select(*lines.columns)
+    return lines.join(_distinct_lines(probes), "line_text", "anti").select(*lines.columns)
 
 
 def log_tail(lines: DataFrame, probes: DataFrame, length: int = 10) -> DataFrame:

@@ -6,44 +6,72 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
+from tickflow.functions.statistics import share
 from tickflow.functions.trading import is_hit
 from tickflow.operators.decisions import RUN_AND_SYMBOL, decision_series
-from tickflow.operators.series import Series
+from tickflow.operators.series import BORROWED, Series
 
 _LEAST_PROBABILITY = 1e-15
 _WINDOWS_PER_SLICE = 20
 
 
 def running_accuracy(series: Series, window: int) -> DataFrame:
-    """For rows with an integer `hit`: their number `n`, and accuracy so far and of late.
-
-    The hits in the last `window` rows are the difference of two running totals, so the cost does
-    not depend on the window. `is_final` marks the end of a series.
-    """
+    """For rows with an integer `hit`: their number `n`, and accuracy so far and of late."""
     n = F.col("n")
     slices = series.summaries(n=F.count("*"), hits=F.sum("hit"))
     counted = series.with_carry(
         slices,
         n=F.zeroifnull(F.sum(n).over(series.earlier_slices)),
         hits=F.zeroifnull(F.sum("hits").over(series.earlier_slices)),
-        n_final=F.sum(n).over(series.all_slices),
     ).with_columns(
         n=n + F.count("*").over(series.so_far),
         hits=F.col("hits") + F.sum("hit").over(series.so_far),
     )
-    recent = Series.overlapping(
-        counted.own_rows(), series.keys, ["n"], n, _WINDOWS_PER_SLICE * window, window
+    recent = _by_number(counted.own_rows(), series.keys, window)
+    accuracy = {"acc_global": F.col("hits") / n, "acc_rolling": _rolling_share(recent, window)}
+    return recent.with_columns(**accuracy).own_rows()
+
+
+def accuracy_log(hits: DataFrame, window: int, log_every: int) -> DataFrame:
+    """For each symbol's rows, numbered by `n`: the accuracy at every log step and at the end.
+
+    Only the lines of the log, and one more per slice, are lined up per symbol.
+    """
+    recent = _by_number(hits, ["symbol"], window)
+    is_log_step, ends_slice = F.col("n") % log_every == 0, F.col("ends_slice")
+    lines = (
+        recent.with_columns(
+            hits=F.sum("hit").over(recent.so_far),
+            own_hits=F.sum(F.when(~F.col(BORROWED), F.col("hit"))).over(recent.so_far),
+            ends_slice=F.lead("n").over(recent.window).isNull(),
+        )
+        .with_columns(acc_rolling=_rolling_share(recent, window))
+        .own_rows()
+        .where(is_log_step | ends_slice)
+    )
+    log = Window.partitionBy("symbol").orderBy("n")
+    earlier = log.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hits = F.zeroifnull(F.sum(F.when(ends_slice, F.col("own_hits"))).over(earlier))
+    figures = named(
+        acc_global=(earlier_hits + F.col("own_hits")) / F.col("n"),
+        acc_rolling=F.col("acc_rolling"),
+        is_final=F.lead("n").over(log).isNull(),
     )
+    return lines.select("symbol", "n", *figures).where(is_log_step | F.col("is_final"))
+
+
+def _by_number(rows: DataFrame, keys: Sequence[str], window: int) -> Series:
+    return Series.overlapping(rows, keys, ["n"], F.col("n"), _WINDOWS_PER_SLICE * window, window)
+
+
+def _rolling_share(recent: Series, window: int) -> Column:
+    """The difference of two running totals of `hits`, so the window's length costs nothing."""
     recent_hits = F.col("hits") - F.lag("hits", window, 0).over(recent.window)
-    return recent.with_columns(
-        acc_global=F.col("hits") / n,
-        acc_rolling=recent_hits / F.least(n, F.lit(window)),
-        is_final=n == F.col("n_final"),
-    ).own_rows()
+    return recent_hits / F.least("n", F.lit(window))
 
 
 def decision_accuracy(decisions: DataFrame, window: int = 500) -> DataFrame:
@@ -89,6 +117,35 @@ def probability_scores(decisions: DataFrame) -> DataFrame:
     return area_under_curve(decisions, ["run_id"]).join(per_run, "run_id")
 
 
+def ensemble_scores(decisions: DataFrame) -> DataFrame:
+    """Whether the mean probability of runs with one horizon beats those runs on their own.
+
+    A row covers the bars that `n_runs` runs scored, each by its latest decision, and on whose
+    outcome they agree.
+    """
+    latest = [F.max_by(name, "decision_id").alias(name) for name in ("proba_up", "y_true")]
+    bar = ["horizon", "symbol", "bar_time"]
+    accuracy = share(is_hit("proba_up", "y_true"))
+    brier = F.avg(F.pow(F.col("proba_up") - F.col("y_true"), 2))
+    return (
+        decisions.groupBy(*bar, "run_id")
+        .agg(*latest)
+        .groupBy(*bar)
+        .agg(
+            *named(n_runs=F.count("*"), member_accuracy=accuracy, member_brier=brier),
+            *named(proba_up=F.avg("proba_up"), y_true=F.avg("y_true")),
+        )
+        .where((F.col("n_runs") > 1) & F.col("y_true").isin(0, 1))
+        # Rounding keeps the order of the sum from deciding an even chance.
+        .withColumn("proba_up", F.round("proba_up", 12))
+        .groupBy("horizon", "n_runs")
+        .agg(
+            *named(n_bars=F.count("*"), accuracy=accuracy, brier=brier),
+            *named(member_accuracy=F.avg("member_accuracy"), member_brier=F.avg("member_brier")),
+        )
+    )
+
+
 def calibration_table(decisions: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted chance against observed rises and returns, in equal bands of probability."""
     band = F.least(F.floor(bands * F.col("proba_up")), F.lit(bands - 1)).cast("int")

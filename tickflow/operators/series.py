@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import named
+from tickflow.functions.columns import named, named_sql
 from tickflow.functions.times import DAY_S, period_number
 from tickflow.sources.workspace import materialize
 
@@ -23,6 +25,11 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 
+def lags(column: str, count: int) -> dict[str, str]:
+    """For `Series.with_functions`: the `count` earlier values as `_lag1`, `_lag2` and so on."""
+    return {f"_lag{step}": f"lag({column}, {step})" for step in range(1, count + 1)}
+
+
 @dataclass(frozen=True)
 class Series:
     """One series per value of `keys`, in `order`, cut by the rising slice number in `SLICE`.
@@ -40,12 +47,12 @@ class Series:
         rows: DataFrame,
         keys: Sequence[str] = ("symbol",),
         order: Sequence[str] = ("bar_time",),
-    ) -> Series:
+    ) -> Self:
         """Cut by the day of `order[0]`; for rows whose number per day the clock limits."""
         return cls(rows.withColumn(SLICE, period_number(order[0], DAY_S)), keys, order)
 
     @classmethod
-    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    def by_range(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut into equally large slices; for raw events, of which one instant may hold many.
 
         Range bounds differ from one evaluation to the next, so the cut rows are materialized.
@@ -61,15 +68,17 @@ class Series:
         order: Sequence[str],
         position: Column,
         span: int,
-        reach: int,
-    ) -> Series:
-        """Cut every `span` of `position`, each slice borrowing the `reach` before it.
+        before: int,
+        after: int = 0,
+    ) -> Self:
+        """Cut every `span` of `position`, each slice borrowing so much `before` and `after` it.
 
         Where frames are measured in seconds or row numbers, a row knows by itself which slices
         need it, which saves the search of `with_neighbours`.
         """
         home = F.floor(position / span)
-        slices = F.explode(F.sequence(home, F.floor((position + reach) / span)))
+        first, last = F.floor((position - after) / span), F.floor((position + before) / span)
+        slices = F.explode(F.sequence(first, last))
         copies = rows.withColumn(SLICE, slices).withColumn(BORROWED, F.col(SLICE) != home)
         return cls(copies, keys, order)
 
@@ -78,60 +87,71 @@ class Series:
         """The columns that name a slice."""
         return [*self.keys, SLICE]
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of a slice, in order."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         """The rows of a slice up to the current one."""
         return self.window.rowsBetween(Window.unboundedPreceding, 0)
 
-    @property
+    @cached_property
     def all_slices(self) -> WindowSpec:
         """For a table with one row per slice: the slices of the same series."""
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         return slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    @property
+    @cached_property
     def earlier_slices(self) -> WindowSpec:
         """For a table with one row per slice: the slices before the current one."""
         return self.all_slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_columns(self, **columns: Column) -> Series:
-        """Add columns, typically functions over `window`."""
-        return replace(self, rows=self.rows.withColumns(columns))
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same slices with changed rows."""
+        return replace(self, rows=change(self.rows))
+
+    def select(self, *expressions: str) -> Self:
+        """Keep these SQL expressions, and the columns that slicing added."""
+        slicing = [name for name in self.rows.columns if name.startswith("_")]
+        return replace(self, rows=self.rows.selectExpr(*expressions, *slicing))
 
-    def where(self, condition: Column) -> Series:
+    def where(self, condition: Column) -> Self:
         """Keep the rows, own or borrowed, that meet the condition."""
         return replace(self, rows=self.rows.where(condition))
 
-    def with_lags(self, column: str, count: int) -> Series:
-        """Add the `count` values of `column` before each row as `_lag1`, `_lag2` and so on."""
-        # One SQL text per lag builds the plan much faster than as many chained Column calls.
-        keys, order = (", ".join(names) for names in (self.slice_keys, self.order))
-        lags = [
-            f"lag({column}, {step}) OVER (PARTITION BY {keys} ORDER BY {order}) AS _lag{step}"
-            for step in range(1, count + 1)
-        ]
-        return replace(self, rows=self.rows.selectExpr("*", *lags))
-
-    def map_slices(self, function: Callable[[pa.Table], pa.Table], schema: str) -> Series:
+    def with_columns(self, **columns: Column) -> Self:
+        """Add columns, typically functions over `window`."""
+        return replace(self, rows=self.rows.withColumns(columns))
+
+    def with_functions(self, **functions: str) -> Self:
+        """Add window functions given as SQL, such as `lag(ma1, 3)`, each over `window`."""
+        keys, order = ("`, `".join(names) for names in (self.slice_keys, self.order))
+        over = f"OVER (PARTITION BY `{keys}` ORDER BY `{order}`)"
+        added = named_sql(**{name: f"{call} {over}" for name, call in functions.items()})
+        return replace(self, rows=self.rows.selectExpr("*", *added))
+
+    def map_slices(self, function: Callable[[pa.Table], pa.Table], schema: str) -> Self:
         """Replace each slice, handed over unsorted, by the result of `function`."""
         slices = self.rows.groupBy(*self.slice_keys)
         return replace(self, rows=slices.applyInArrow(function, schema))
 
-    def materialized(self) -> Series:
+    def materialized(self) -> Self:
         """The same series, computed once for several uses."""
         return replace(self, rows=materialize(self.rows))
 
+    def without_neighbours(self) -> Self:
+        """Give the borrowed rows back."""
+        if BORROWED not in self.rows.columns:
+            return self
+        return replace(self, rows=self.rows.where(f"NOT {BORROWED}").drop(BORROWED))
+
     def own_rows(self) -> DataFrame:
         """Every row once, without the columns that slicing added."""
-        rows = self.rows.where(~F.col(BORROWED)) if BORROWED in self.rows.columns else self.rows
-        return rows.drop(SLICE, BORROWED)
+        return self.without_neighbours().rows.drop(SLICE)
 
-    def with_neighbours(self, before: int = 0, after: int = 0) -> Series:
+    def with_neighbours(self, before: int = 0, after: int = 0) -> Self:
         """Lend each slice the `before` rows preceding it and the `after` rows following it.
 
         Only rows near the ends of slices are lined up per key. A slice shorter than the reach
@@ -150,22 +170,25 @@ class Series:
             .drop("_borrowers")
             .repartition(*self.slice_keys)
         )
-        return replace(self, rows=rows.withColumn(BORROWED, F.lit(False)).unionByName(lent))
+        # Spark keeps needless aliases in a union's first branch, so the branches would differ
+        # below the shuffle. Renaming puts the aliases that it keeps above.
+        own = rows.toDF(*rows.columns).withColumn(BORROWED, F.lit(False))
+        return replace(self, rows=own.unionByName(lent))
 
     def summaries(self, **aggregates: Column) -> DataFrame:
         """One row per slice."""
         return self.rows.groupBy(*self.slice_keys).agg(*named(**aggregates))
 
-    def with_carry(self, summaries: DataFrame, **carried: Column) -> Series:
+    def with_carry(self, summaries: DataFrame, **carried: Column) -> Self:
         """Give each row values computed over `summaries`, typically over `earlier_slices`."""
         carry = summaries.select(*self.slice_keys, *named(**carried))
         return replace(self, rows=self.rows.join(carry, self.slice_keys))
 
-    def with_running_sums(self, **values: Column) -> Series:
+    def with_running_sums(self, **values: Column) -> Self:
         """Add sums from the start of the series up to and including each row."""
         return self._running(F.sum, lambda carry, own: F.zeroifnull(carry) + own, values)
 
-    def with_last_known(self, **values: Column) -> Series:
+    def with_last_known(self, **values: Column) -> Self:
         """Add the latest non-null value up to and including each row, however far back."""
         in_order = F.struct(*self.order)
         stamped = {
@@ -180,7 +203,7 @@ class Series:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
         values: dict[str, Column],
-    ) -> Series:
+    ) -> Self:
         totals = self.summaries(**{name: aggregate(value) for name, value in values.items()})
         carried = {f"_carry_{name}": aggregate(name).over(self.earlier_slices) for name in values}
         running = {

@@ -42,3 +42,8 @@ def compact_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series on a ten-second grid, the last mean carried across short outages."""
     return archive.fill_gaps(inputs.series(spark, data_dir))
+
+
+def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each symbol was recorded each day, which shows what to backfill."""
+    return archive.daily_coverage(inputs.series(spark, data_dir))

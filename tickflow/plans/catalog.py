@@ -10,6 +10,7 @@ from importlib import import_module, resources
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import plans
+from tickflow.jobs import Report, report
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +32,14 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def run_query(spark: SparkSession, name: str, data_dir: str) -> Report:
+    """Run a named query over a data folder."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+    return report(name, queries[name](spark, data_dir), query=name)
+
+
 def sql_files() -> dict[str, str]:
     """The text of every `.sql` file, by name."""
     return {

@@ -72,3 +72,24 @@ def recalibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement and results of each two runs on the bars that both scored."""
     return decisions.compare_runs(inputs.traded_decisions(spark, data_dir))
+
+
+def decision_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in each run's log, which tell how far its results can be trusted."""
+    logs = read_table(spark, data_dir, "decision_logs")
+    return decisions.log_faults(logs, read_table(spark, data_dir, "experiment_runs"))
+
+
+def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether averaging the runs that share a horizon predicts better than they do alone."""
+    return scoring.ensemble_scores(inputs.traded_decisions(spark, data_dir))
+
+
+def entry_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each run's result when trades open some time after their signal."""
+    return backtest.entry_delay_sweep(inputs.traded_decisions(spark, data_dir))
+
+
+def run_result_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 90% interval around each run's mean daily result, to tell skill from luck."""
+    return backtest.daily_result_intervals(inputs.traded_decisions(spark, data_dir))

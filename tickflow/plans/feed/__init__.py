@@ -47,3 +47,8 @@ def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five symbols with most ticks in each hour, which reveal runaway pollers."""
     return feed_quality.busiest_symbols(inputs.ticks(spark, data_dir))
+
+
+def lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks that each symbol's live bars would lose if they waited longer or less long."""
+    return feed_quality.lateness_losses(inputs.ticks(spark, data_dir))

@@ -9,6 +9,7 @@ from tickflow.operators.decisions import priced_decisions, usable_decisions
 from tickflow.operators.features import feature_table
 from tickflow.operators.ticks import parse_ticks
 from tickflow.sources.tables import read_table
+from tickflow.sources.workspace import materialize
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,11 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(series(spark, data_dir))
 
 
+def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table computed once, for the trainers that read it more often."""
+    return materialize(features(spark, data_dir))
+
+
 def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable logged predictions."""
     return usable_decisions(read_table(spark, data_dir, "decision_logs"))

@@ -14,7 +14,7 @@ from tickflow.operators.bars import mean_price
 from tickflow.operators.labels import training_rows
 from tickflow.plans import inputs
 from tickflow.settings import StreamSettings
-from tickflow.sources.csv_logs import PRICE_LOG_CSV, read_csv
+from tickflow.sources.csv_logs import read_csv
 from tickflow.sources.replay import Replay, batches_needed, replay, replay_table
 from tickflow.sources.tables import (
     BATCH,
@@ -42,7 +42,7 @@ def stream_price_log(spark: SparkSession, data_dir: str) -> DataFrame:
     output, stream = _locations(spark, "consumer")
     for messages in _messages(spark, data_dir):
         ticks.start_price_log(messages, output, f"{output}-quarantine", stream).awaitTermination()
-    return read_csv(spark, output, PRICE_LOG_CSV).toDF("logged_at", "symbol", "price_text")
+    return read_csv(spark, output, schemas.PRICE_LOG_CSV).toDF("logged_at", "symbol", "price_text")
 
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:

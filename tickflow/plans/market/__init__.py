@@ -47,3 +47,8 @@ def crossover_grid_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute stretches of all symbols, clustered by activity and trend."""
     return with_regimes(market.block_activity(inputs.series(spark, data_dir)))
+
+
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each symbol's movement is the market's, and so cannot be diversified away."""
+    return market.market_betas(inputs.series(spark, data_dir))

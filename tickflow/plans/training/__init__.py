@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.jobs import training as jobs
 from tickflow.jobs.chain import run_chain
 from tickflow.models import attribution, boosted, holdout, logistic, trainers
 from tickflow.operators.labels import training_rows
+from tickflow.operators.market import market_index
 from tickflow.plans import inputs
-from tickflow.settings import TradingSettings
+from tickflow.settings import MonitorSettings, TradingSettings
 from tickflow.sources.tables import table_path
 from tickflow.sources.workspace import materialize, new_folder
 
 
 def train_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a model per symbol that predicts each row, trades on it and then learns it."""
-    return jobs.train_trading(inputs.features(spark, data_dir), new_folder(spark, "runs")).table
+    features = inputs.stored_features(spark, data_dir)
+    return jobs.train_trading(features, new_folder(spark, "runs")).table
 
 
 def train_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall and rolling accuracy of online training, every thousand rows and at the end."""
-    return jobs.train_monitoring(inputs.features(spark, data_dir)).table
+    return jobs.train_monitoring(inputs.stored_features(spark, data_dir)).table
 
 
 def ticks_to_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,27 +32,39 @@ def ticks_to_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_chain(spark, table_path(data_dir, "tick_messages"), new_folder(spark, "chain")).table
 
 
-def online_model_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's stored online model: its weights and its scaler."""
-    features, output = inputs.features(spark, data_dir), new_folder(spark, "online-models")
-    return jobs.save_online_models(features, output).table.drop("learned_until")
+def online_model_state(
+    spark: SparkSession, data_dir: str, first_saved_at: str = "2024-01-01"
+) -> DataFrame:
+    """Each symbol's online model, saved once on the way and trained on from that saved state."""
+    features, folder = inputs.stored_features(spark, data_dir), new_folder(spark, "online-models")
+    earlier = features.where(F.col("bar_time") < F.to_timestamp(F.lit(first_saved_at)))
+    jobs.save_online_models(earlier, f"{folder}/first")
+    final = jobs.save_online_models(features, f"{folder}/final", saved=f"{folder}/first")
+    return final.table.drop("learned_until")
 
 
 def delayed_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Online training that learns a row only once its label could have been known."""
     without_peeking = TradingSettings(label_delay=TradingSettings.horizon)
-    decisions = trainers.trading_decisions(inputs.features(spark, data_dir), without_peeking)
+    decisions = trainers.trading_decisions(inputs.stored_features(spark, data_dir), without_peeking)
     return decisions.drop("ret_fwd")
 
 
 def horizon_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online trainer's results over a grid of label horizons and learning rates."""
-    return trainers.horizon_sweep(inputs.features(spark, data_dir))
+    return trainers.horizon_sweep(inputs.stored_features(spark, data_dir))
 
 
 def label_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much accuracy future columns would fake if they were left among the features."""
-    return trainers.leak_audit(inputs.features(spark, data_dir))
+    return trainers.leak_audit(inputs.stored_features(spark, data_dir))
+
+
+def market_index_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitoring trainer on the market index: whether the market as a whole is predictable."""
+    index = materialize(market_index(inputs.series(spark, data_dir)))
+    progress = jobs.train_monitoring(index, MonitorSettings(price_column="index_level")).table
+    return progress.drop("symbol")
 
 
 def fit_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ TICKER_RESPONSES = (
     "poll_id bigint, polled_at timestamp, symbol string, http_status int, body string"
 )
 PRICE_LOG = "line_id bigint, line_text string"
+PRICE_LOG_CSV = "timestamp string, symbol string, price string"
 SMOKE_PROBES = "probe_id bigint, sent_at timestamp, symbol string, price_text string"
 BARS = "bar_time timestamp, symbol string, ma1 double"
 RAW_BARS = f"{BARS}, file_id bigint"
@@ -43,14 +44,20 @@ FEATURES = (
 )
 FUTURE_COLUMNS = ("ma1_fwd3", "label_up3")
 FEATURE_COLUMNS = ("bar_time", "symbol", *FEATURES, *FUTURE_COLUMNS)
-FEATURE_TABLE = "bar_time timestamp, symbol string, " + ", ".join(
-    f"{name} {'int' if name in ('ma_cross', 'label_up3') else 'double'}"
-    for name in (*FEATURES, *FUTURE_COLUMNS)
+_FEATURE_FIELDS = "bar_time timestamp, symbol string, " + ", ".join(
+    f"{name} {'int' if name == 'ma_cross' else 'double'}" for name in FEATURES
 )
+FEATURE_TABLE = f"{_FEATURE_FIELDS}, ma1_fwd3 double, label_up3 int"
+TRAINING_ROWS = f"{_FEATURE_FIELDS}, ret_fwd double, label int, label_time timestamp"
 
 LABEL_COLUMNS = ("ma1_fwd", "ret_fwd", "label", "y")
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in a schema without nested types."""
+    return [field.split()[0] for field in schema.split(",")]
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:
     """Fail before any work starts if `rows` lacks a column that `purpose` needs."""
     missing = [name for name in names if name not in rows.columns]
@@ -61,9 +68,9 @@ def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None
         )
 
 
-def numeric_features(rows: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+def numeric_features(rows: DataFrame) -> list[str]:
     """The numeric columns that a model may see: no keys, labels or forward-looking values."""
-    barred = {"bar_time", "symbol", *FUTURE_COLUMNS, *LABEL_COLUMNS, *exclude}
+    barred = {"bar_time", "symbol", *FUTURE_COLUMNS, *LABEL_COLUMNS}
     return [
         field.name
         for field in rows.schema

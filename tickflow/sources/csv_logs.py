@@ -10,8 +10,6 @@ from tickflow import schemas
 from tickflow.session import prepare
 from tickflow.sources.tables import BATCH, read_parquet
 
-PRICE_LOG_CSV = "timestamp string, symbol string, price string"
-
 # Standard CSV that returns every text as it was: Spark would otherwise trim spaces when writing
 # and escape quotes with a backslash.
 _DIALECT = {
@@ -37,8 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def read_price_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log's lines: from a table of lines if the path ends in `.parquet`, else from text."""
-    if path.rstrip("/").endswith(".parquet"):
+    """The log's lines: from its CSV text, or from a Parquet table of them."""
+    if folders.holds_parquet(spark, path):
         return read_parquet(spark, path, schemas.PRICE_LOG)
     return read_lines(spark, path)
 

@@ -26,12 +26,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is named like a Parquet file, or is a folder with such a file in it."""
+    file_system, pattern = _locate(spark, f"{path}/*.parquet")
+    return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(pattern))
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
+def require_apart(spark: SparkSession, source: str, output: str) -> None:
+    """Fail if replacing `output` would touch `source`, because one lies in or is the other."""
+    located = (_locate(spark, path) for path in (source, output))
+    first, second = (f"{system.makeQualified(place).toString()}/" for system, place in located)
+    if first.startswith(second) or second.startswith(first):
+        raise ValueError(f"the output {output} needs a location apart from the input {source}")
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is absent, and return its path."""
     file_system, location = _locate(spark, path)

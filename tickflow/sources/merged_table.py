@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.sources import folders
-from tickflow.sources.tables import empty_table, read_parquet
+from tickflow.sources.tables import empty_table, parquet_writer, read_parquet
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -57,6 +57,11 @@ class MergedTable:
             return empty_table(self._spark, self._schema)
         return self._read(self._data).drop("period")
 
+    def read_periods_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that share a period with any of `rows`; no other file is opened."""
+        periods = [row[0] for row in rows.select(self._period).distinct().collect()]
+        return self._read(self._data).where(F.col("period").isin(periods)).drop("period")
+
     def exists(self) -> bool:
         """Whether a first merge has been completed."""
         return folders.exists(self._spark, self._first_change)
@@ -74,9 +79,7 @@ class MergedTable:
         elif not self._has(change_id):
             changes.persist()
             try:
-                touched = [row[0] for row in changes.select(self._period).distinct().collect()]
-                stored = self._read(self._data).where(F.col("period").isin(touched))
-                self._write_new(combine(stored.drop("period"), changes), self._staging)
+                self._write_new(combine(self.read_periods_of(changes), changes), self._staging)
             finally:
                 changes.unpersist()
             folders.write_note(self._spark, self._staged_change, change_id)
@@ -106,5 +109,5 @@ class MergedTable:
 
     @staticmethod
     def _write(rows: DataFrame, path: str, overwrite: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy("period").parquet(path)
+        writer = parquet_writer(rows).mode("overwrite").option("partitionOverwriteMode", overwrite)
+        writer.partitionBy("period").save(path)

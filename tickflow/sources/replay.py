@@ -64,7 +64,7 @@ class Replay:
             if folders.exists(self._spark, batch):
                 self._released += 1
                 folders.reveal(self._spark, batch, f"{self._inbox}/{self._released}")
-            yield stream_parquet(self._spark, self._inbox, rows.schema, recursiveFileLookup="true")
+            yield stream_parquet(self._spark, self._inbox, rows.schema)
 
     def _cut(self, rows: DataFrame, batches: int) -> DataFrame:
         """Give each row its `step`, so that the steps are about equally large."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
@@ -42,15 +42,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return prepare(spark).read.schema(schema).parquet(path).drop(BATCH)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, **options: str
-) -> DataFrame:
-    """A Parquet file or growing folder as a stream."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet file, or a growing folder with all that lies below it, as a stream."""
     if folders.is_file(spark, path):
         # A file source takes only folders and patterns.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return prepare(spark).readStream.schema(schema).options(**options).parquet(path)
+    return prepare(spark).readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +74,14 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer. Doubles rarely repeat; trying dictionaries on them doubles the time."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    plain = {f"parquet.enable.dictionary#{name}": "false" for name in doubles}
+    return rows.write.format("parquet").options(**plain)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at `path` and return it read back."""
-    rows.write.mode("overwrite").parquet(path)
+    parquet_writer(rows).mode("overwrite").save(path)
     return read_parquet(rows.sparkSession, path, rows.schema)

@@ -62,11 +62,11 @@ def start_bars(
     folders.make_folder(messages.sparkSession, output)
 
     def deliver(closed: DataFrame, batch_id: int) -> None:
-        sinks.write_parquet_batch(closed, output, batch_id)
+        sinks.write_batch(closed, output, batch_id)
         if debug_output == CONSOLE:
             closed.orderBy("bar_time", "symbol").show(truncate=False)
         elif debug_output:
-            sinks.write_batch(csv_writer(closed), debug_output, batch_id)
+            sinks.write_batch(closed, debug_output, batch_id, csv_writer)
 
     return sinks.for_each_batch(closed_bars(messages, bars), deliver, stream)
 

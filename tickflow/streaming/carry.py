@@ -45,24 +45,23 @@ class RecentBars:
     """The last `depth` bars of every symbol."""
 
     def __init__(self, spark: SparkSession, stream: StreamSettings, depth: int) -> None:
-        self._carried = CarriedRows(spark, stream, schemas.BARS)
+        self._carried = CarriedRows(spark, stream, f"{schemas.BARS}, age int")
         self._depth = depth
 
     def extend(self, bars: DataFrame, batch_id: int) -> DataFrame:
-        """The recent bars followed by these, which are marked `is_new`.
+        """These bars with `age` 0, and the recent ones before them with `age` 1, 2 and so on.
 
         A bar no newer than its symbol's latest one is left out: its time has been given out.
         """
-        bars = bars.select("bar_time", "symbol", "ma1", F.lit(True).alias("is_new"))
+        bars = bars.select("bar_time", "symbol", "ma1", F.lit(0).alias("age"))
         recent = self._carried.load(batch_id)
         if recent is not None:
-            latest = recent.groupBy("symbol").agg(F.max("bar_time").alias("latest"))
+            latest = recent.where("age = 1").selectExpr("symbol", "bar_time AS latest")
             is_newer = F.col("latest").isNull() | (F.col("bar_time") > F.col("latest"))
             newer = bars.join(latest, "symbol", "left").where(is_newer).drop("latest")
-            bars = newer.unionByName(recent.withColumn("is_new", F.lit(False)))
+            bars = newer.unionByName(recent)
 
         # Spark cuts each task's rows down to the depth before it shuffles them.
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-        kept = bars.withColumn("age", age).where(F.col("age") <= self._depth)
-        self._carried.save(kept.select("bar_time", "symbol", "ma1"), batch_id)
+        self._carried.save(bars.withColumn("age", age).where(F.col("age") <= self._depth), batch_id)
         return bars

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.trading import is_hit
-from tickflow.models.online import MODELS
-from tickflow.models.trainers import decisions_of, trading_model
+from tickflow.models.learner import MODELS
+from tickflow.models.online import not_learned
+from tickflow.models.stretches import Stretches
+from tickflow.models.trainers import decisions_of, learn_labelled
 from tickflow.operators.decisions import DECISION_ORDER, RUN_AND_SYMBOL, priced_decisions
 from tickflow.settings import StreamSettings, TradingSettings
 from tickflow.sources import folders
@@ -36,8 +38,9 @@ def start_decision_log(
     folders.make_folder(training_rows.sparkSession, output)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        training = trading_model(batch, trading, saved=models.load(batch_id))
-        sinks.write_parquet_batch(decisions_of(training, trading), output, batch_id)
+        saved = models.load(batch_id)
+        training = learn_labelled(Stretches.of(not_learned(batch, saved)), trading, saved)
+        sinks.write_batch(decisions_of(training, trading), output, batch_id)
         models.save(training.models(), batch_id)
 
     return sinks.for_each_batch(training_rows, learn, stream)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.functions.trading import signal
 from tickflow.models import logistic
 from tickflow.operators.archive import resolve
-from tickflow.operators.crossovers import crossover_events
+from tickflow.operators.crossovers import crossings
 from tickflow.operators.features import BARS_AFTER, BARS_BEFORE, LONG_BARS, all_feature_rows
 from tickflow.schemas import FEATURE_COLUMNS, FEATURES
 from tickflow.settings import BarSettings, StreamSettings, TradingSettings
@@ -37,23 +37,17 @@ def _follow_bars(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         series = resolve(batch) if "file_id" in batch.columns else batch
-        sinks.write_parquet_batch(derive(recent.extend(series, batch_id)), output, batch_id)
+        sinks.write_batch(derive(recent.extend(series, batch_id)), output, batch_id)
 
     return sinks.for_each_batch(bars, append, stream)
 
 
-def _decided_by_new_bars(rows: DataFrame, series: DataFrame, decided_at: str) -> DataFrame:
-    """The rows that earlier batches could not give out yet."""
-    first_new = series.where("is_new").groupBy("symbol").agg(F.min("bar_time").alias("first_new"))
-    return rows.join(first_new, "symbol").where(F.col(decided_at) >= F.col("first_new"))
-
-
 def start_features(stored_bars: DataFrame, output: str, stream: StreamSettings) -> StreamingQuery:
     """Append each bar's feature row once the later bars that label it have arrived."""
 
     def features(series: DataFrame) -> DataFrame:
-        completed = _decided_by_new_bars(all_feature_rows(series), series, "complete_at")
-        return completed.select(*FEATURE_COLUMNS).dropna()
+        waiting = all_feature_rows(series).where(F.col("age") <= BARS_AFTER)
+        return waiting.select(*FEATURE_COLUMNS).dropna()
 
     return _follow_bars(stored_bars, BARS_BEFORE + BARS_AFTER, features, output, stream)
 
@@ -64,7 +58,7 @@ def start_crossover_alerts(
     """Append an alert whenever a symbol's short average crosses its long one."""
 
     def alerts(series: DataFrame) -> DataFrame:
-        events = _decided_by_new_bars(crossover_events(series), series, "bar_time")
+        events = crossings(series).where(F.col("age") == 0)
         return events.select("symbol", "bar_time", "direction", "ma_short", "ma_long")
 
     return _follow_bars(closed_bars(messages, bars), LONG_BARS, alerts, output, stream)
@@ -82,13 +76,13 @@ def start_signals(
     fitted = logistic.load(messages.sparkSession, model)
     if fitted is None:
         raise ValueError(f"no model was fitted at {model}")
-    if unknown := sorted(set(fitted.features) - set(FEATURES)):
+    if unknown := sorted({term.feature for term in fitted.terms} - set(FEATURES)):
         raise ValueError(f"the model needs features that the stream lacks: {', '.join(unknown)}")
 
     def signals(series: DataFrame) -> DataFrame:
         return (
             all_feature_rows(series)
-            .where("is_new")
+            .where(F.col("age") == 0)
             .dropna(subset=list(FEATURES))
             .select("symbol", "bar_time", "ma1", fitted.probability().alias("proba_up"))
             .withColumn("signal", signal(threshold))

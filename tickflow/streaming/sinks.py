@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.settings import StreamSettings
-from tickflow.sources.tables import BATCH, empty_table
+from tickflow.sources import folders
+from tickflow.sources.tables import BATCH, empty_table, parquet_writer
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -44,16 +45,22 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_rows), stream)
 
 
-def write_batch(writer: DataFrameWriter, output: str, batch_id: int) -> None:
-    """Append a batch as a folder of its own, which a repeat of the batch replaces."""
-    writer.mode("overwrite").save(f"{output}/{BATCH}={batch_id}")
+def write_batch(
+    rows: DataFrame,
+    output: str,
+    batch_id: int,
+    writer: Callable[[DataFrame], DataFrameWriter] = parquet_writer,
+) -> None:
+    """Append a batch as a folder of its own.
 
-
-def write_parquet_batch(rows: DataFrame, output: str, batch_id: int) -> None:
-    """`write_batch` in Parquet."""
-    write_batch(rows.write.format("parquet"), output, batch_id)
+    A repeat of the batch replaces an unfinished folder and leaves a finished one alone, so that
+    a stream that follows `output` does not see the same rows again under new file names.
+    """
+    folder = f"{output}/{BATCH}={batch_id}"
+    if not folders.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        writer(rows).mode("overwrite").save(folder)
 
 
 def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """What `write_parquet_batch` appended, with the `batch` that wrote each row."""
+    """What `write_batch` appended, with the `batch` that wrote each row."""
     return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(output)

@@ -34,10 +34,10 @@ def start_price_log(
     folders.make_folder(messages.sparkSession, log)
 
     def append(decoded: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(csv_writer(log_entries(ticks.valid_ticks(decoded), "ts")), log, batch_id)
+        sinks.write_batch(log_entries(ticks.valid_ticks(decoded), "ts"), log, batch_id, csv_writer)
         rejected = ticks.rejected_messages(decoded)
         if not rejected.isEmpty():
-            sinks.write_parquet_batch(rejected, quarantine, batch_id)
+            sinks.write_batch(rejected, quarantine, batch_id)
 
     return sinks.for_each_batch(ticks.decode_messages(messages.drop("msg_key")), append, stream)
 
@@ -53,13 +53,26 @@ def start_late_ticks(
 def start_distinct_ticks(
     messages: DataFrame, output: str, stream: StreamSettings, bars: BarSettings = BarSettings()
 ) -> StreamingQuery:
-    """Store each on-time tick once, however often it was sent."""
+    """Store each on-time tick once, however often it was sent.
+
+    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so a tick that is
+    resent without end cannot flood one task. A tick is new if only this batch has seen it.
+    """
+    folders.make_folder(messages.sparkSession, output)
     # Spark drops a row that lies exactly on the watermark, which an on-time tick may do.
-    on_time = on_time_ticks(messages, bars, grace_s=1)
-    # Adding 0 turns -0.0 into 0.0, which the state store would tell apart.
-    numbers = [(F.col(name) + 0.0).alias(name) for name in ("epoch_s", "price")]
-    distinct = on_time.select("symbol", *numbers, "ts").dropDuplicates()
-    return sinks.append_to_parquet(distinct, output, stream)
+    new_ticks = (
+        on_time_ticks(messages, bars, grace_s=1)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("symbol", "epoch_s", "price", "ts")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch, output, batch_id)
+
+    return sinks.for_each_batch(new_ticks, append, stream, output_mode="update")
 
 
 def latest_prices(spark: SparkSession, output: str) -> MergedTable:
