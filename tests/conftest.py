@@ -8,33 +8,61 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests import odd_tables
-from tests.helpers import data_dir, plain, session_with, write_tables
+from tests.helpers import data_dir, plain, write_tables
 from tickflow.models.stretches import STRETCH_ROWS_SETTING
 from tickflow.plans.catalog import all_queries
 from tickflow.session import build_session
 from tickflow.sources.replay import BATCH_BYTES_SETTING
 from tickflow.sources.tables import table_path
 
+# The tests run thousands of tiny jobs, which these settings make several times cheaper.
+_FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.retainedJobs": "50",
+    "spark.ui.retainedStages": "50",
+}
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def first_session(tmp_path_factory):
     conf = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("tickflow tests", "local[*]", conf)
+    session = build_session("tickflow tests", "local[*]", conf | _FOR_TINY_JOBS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dirs(spark, tmp_path_factory):
+def spark(first_session):
+    return first_session
+
+
+@pytest.fixture(scope="session")
+def session_with(first_session):
+    """Make a session of its own, so that other tests never see its settings."""
+
+    def new_session(settings):
+        session = first_session.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return session
+
+    return new_session
+
+
+@pytest.fixture(scope="session")
+def data_dirs(first_session, tmp_path_factory):
     """The data folder behind each value of the `tables` parameter."""
     odd = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
     empty = write_tables(tmp_path_factory.mktemp("empty"))
@@ -47,19 +75,32 @@ def folder(data_dirs, tables):
 
 
 @pytest.fixture(scope="session")
-def running_queries(request, spark, data_dirs):
-    """Start the queries of all selected tests, several at a time: one alone leaves cores idle."""
+def sessions(first_session, session_with, data_dirs):
+    """The session for each value of `tables`. Odd tables are cut up as large ones would be."""
     topic_bytes = os.path.getsize(table_path(data_dirs["odd"], "tick_messages"))
-    in_pieces = session_with(spark, {STRETCH_ROWS_SETTING: 60, BATCH_BYTES_SETTING: topic_bytes // 3})
+    partitions = "spark.sql.shuffle.partitions"
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    pieces = {STRETCH_ROWS_SETTING: 150, BATCH_BYTES_SETTING: int(0.4 * topic_bytes)}
+    return {
+        "sample": first_session,
+        "odd": session_with({partitions: 4, coalescing: False}),
+        "odd_in_pieces": session_with({partitions: 2, **pieces}),
+        "empty": session_with({partitions: 2}),
+    }
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, sessions, data_dirs):
+    """Start the queries of a module's selected tests together: one alone leaves cores idle."""
     queries = all_queries()
 
     def run(query, tables):
-        session = in_pieces if tables == "odd_in_pieces" else spark
-        return plain(queries[query](session, data_dirs[tables]))
+        return plain(queries[query](sessions[tables], data_dirs[tables]))
 
-    selected = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    cases = dict.fromkeys((params["query"], params["tables"]) for params in selected)
-    with ThreadPoolExecutor(6) as pool:
+    in_module = (item for item in request.session.items if item.module is request.module)
+    tests = [item.callspec for item in in_module if "result" in item.fixturenames]
+    cases = dict.fromkeys((test.params["query"], test.params["tables"]) for test in tests)
+    with ThreadPoolExecutor(5) as pool:
         yield {case: pool.submit(run, *case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

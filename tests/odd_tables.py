@@ -119,12 +119,14 @@ def _messages(random: Random) -> list[tuple]:
     ticks += [(10 * step, "PEGGED", "1.50" if step % 40 else "1.5001") for step in range(150)]
     ticks += [(second, "SPARSE", 7) for second in (0, 30, 61, 121, 182, 900, 1320)]
     ticks += [(700, HOT, "4.1e4")] * 400
+    ticks += [(second, HOT, 1e6) for second in range(1, 1500, 37)]
     ticks += [(710, "ZERO", price) for price in ("0", "-0.0", "-3", " 2.675 ", "0.125", "1E3")]
     for symbol in ODD_SYMBOLS:
         ticks += [(500 + 9 * step, symbol, p) for step, p in enumerate(_walk(random, 0.3, 40))]
 
+    delays = [0.5] * 30 + [-20, 60, 119, 121, 4000]
     sent = [
-        (second + random.choice([0.5] * 30 + [-20, 60, 119, 121, 4000]), f"{epoch(second)},{symbol},{price}")
+        (second + random.choice(delays), f"{epoch(second)},{symbol},{price}")
         for second, symbol, price in ticks
     ]
     sent += [(800 + delay, f"{epoch(800)},EDGE,{delay}") for delay in (-1e-6, 0, 120, 120.000001)]
@@ -168,14 +170,16 @@ def _archive(random: Random) -> tuple[list[tuple], list[tuple]]:
         bars.append((datetime(2023, 12, 1) + timedelta(hours=17 * step), "RARE", price))
     levels = [2.0] * 40 + [2.5, 0.0, 3.0, -1.0, 4.0] + [2.0] * 30 + _walk(random, 2, 25)
     for step, price in enumerate(levels):
-        bars.append((datetime(2023, 12, 31, 23, 50) + timedelta(seconds=10.5 * step), "FLAT", price))
+        off_grid = datetime(2023, 12, 31, 23, 50) + timedelta(seconds=10.5 * step)
+        bars.append((off_grid, "FLAT", price))
     bars.append((datetime(2024, 6, 1), "ALONE", 1.0))
 
     bars.sort()
     stored = [(*bar, n // 25) for n, bar in enumerate(bars)]
     written = {file_id: time for time, _, _, file_id in stored}
     files = [(n, f"part-{n * 37 % 101:03}.parquet", 900, time) for n, time in written.items()]
-    files += [(200, "a.parquet", 466, at(0)), (201, "a.PARQUET", 9, at(0)), (202, "b.parquet", 9, at(0))]
+    files += [(200, "a.parquet", 466, at(0)), (201, "a.PARQUET", 9, at(0))]
+    files += [(202, "listed-without-rows.parquet", 9, at(0))]
 
     # File 300 is not listed. It fills gaps in, and replaces bars of, much older files.
     stored = [(*bar[:3], 300) if n % 190 == 100 else bar for n, bar in enumerate(stored)]
@@ -199,7 +203,8 @@ def _decisions(random: Random) -> list[tuple]:
             rows.append((run_id, time, symbol, proba_up, int(ret_fwd > 0), ret_fwd))
     good = rows[3]
     rows += [good] * 700 + [(3, at(0.5), "", 0.7, 0, 0.01)]
-    for place, odd in [(1, None), (2, None), (3, None), (3, math.nan), (3, 1.5), (4, 2), (5, math.inf)]:
+    faults = [(1, None), (2, None), (3, None), (3, math.nan), (3, 1.5), (4, 2), (5, math.inf)]
+    for place, odd in faults:
         rows.append((*good[:place], odd, *good[place + 1 :]))
     random.shuffle(rows)
     return [(2 * n, *row) for n, row in enumerate(rows)]

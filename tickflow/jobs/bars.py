@@ -71,8 +71,9 @@ def inspect_bar_folder(spark: SparkSession, source: str, files: int = 5) -> Repo
     chosen = archive.first_data_files(listing, files).collect()
     rows = empty_table(spark, f"file_name string, {schemas.BARS}")
     for file in chosen:
-        content = read_bar_folder(spark, file.file_id).withColumn("file_name", F.lit(file.file_name))
-        rows = rows.unionByName(archive.typed_bars(content), allowMissingColumns=True)
+        content = archive.typed_bars(read_bar_folder(spark, file.file_id))
+        named = content.withColumn("file_name", F.lit(file.file_name))
+        rows = rows.unionByName(named, allowMissingColumns=True)
     return report("inspect_bar_folder", rows, files=[file.file_name for file in chosen])
 
 

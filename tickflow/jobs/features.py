@@ -41,8 +41,8 @@ def update_features(
         raise ValueError("listing and written_before go together")
     loaded_files = folders.make_folder(spark, f"{output}/loaded_files")
     stored_bars = read_parquet(spark, source, schemas.RAW_BARS)
-    new_files = stored_bars.select("file_id").distinct()
-    new_files = new_files.join(read_parquet(spark, loaded_files, "file_id bigint"), "file_id", "anti")
+    loaded = read_parquet(spark, loaded_files, "file_id bigint")
+    new_files = stored_bars.select("file_id").distinct().join(loaded, "file_id", "anti")
     if listing:
         files = read_parquet(spark, listing, schemas.BAR_FILES)
         due = files.where(F.col("written_at") < F.to_timestamp(F.lit(written_before)))
@@ -51,9 +51,11 @@ def update_features(
 
     table = MergedTable(spark, output, feature_updates.STORED_FEATURES, month_start("bar_time"))
     table.recover()
-    n_new_files = new_files.count()
+    n_new_files, first_new = new_files.agg(F.count("*"), F.min("file_id")).first()
     if n_new_files:
-        new_bars = resolve(stored_bars.join(new_files, "file_id", "semi"))
+        # The bound lets the scan skip the older files.
+        recent_bars = stored_bars.where(F.col("file_id") >= first_new)
+        new_bars = resolve(recent_bars.join(new_files, "file_id", "semi"))
         _merge_bars(table, materialize(new_bars), folders.make_folder(spark, f"{output}/days"))
         # A stop before this line makes the next run merge these bars again, which changes nothing.
         new_files.write.mode("append").parquet(loaded_files)

@@ -21,8 +21,11 @@ def latest_price(spark: SparkSession, log: str) -> Report:
     """Look up the log's last price. A missing or empty log is reported as not found."""
     exists = folders.exists(spark, log)
     found = price_log.last_entry(read_price_log(spark, log)).collect() if exists else []
-    status = "found" if found else f"not found: the log is {'empty' if exists else 'missing'}"
-    return report("latest_price", small_table(spark, found, _LAST_ENTRY), bool(found), status=status)
+    entry = small_table(spark, found, _LAST_ENTRY)
+    if found:
+        return report("latest_price", entry, status="found", **found[0].asDict())
+    status = f"not found: the log is {'empty' if exists else 'missing'}"
+    return report("latest_price", entry, succeeded=False, status=status)
 
 
 def load_price_log(spark: SparkSession, log: str, output: str, quarantine: str) -> Report:

@@ -74,14 +74,18 @@ def save_online_models(
     return report("save_online_models", write_table(online.to_terms(trained, names), output))
 
 
-def fit_logistic(features: DataFrame, output: str, horizon: int = TradingSettings.horizon) -> Report:
+def fit_logistic(
+    features: DataFrame, output: str, horizon: int = TradingSettings.horizon
+) -> Report:
     """Fit one logistic model to all symbols and store it with its scaling and feature names."""
     model = logistic.fit(materialize(training_rows(features, horizon)))
     stored = logistic.save(features.sparkSession, model, output)
     return report("fit_logistic", stored, model is not None, rows=model.n if model else 0)
 
 
-def train_pooled(features: DataFrame, output: str, horizon: int = TradingSettings.horizon) -> Report:
+def train_pooled(
+    features: DataFrame, output: str, horizon: int = TradingSettings.horizon
+) -> Report:
     """Score every row with the shared monthly model, and store that model's final state."""
     scores, final_model = pooled.score_then_learn(training_rows(features, horizon))
     write_table(final_model, output)

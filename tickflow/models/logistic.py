@@ -24,7 +24,7 @@ from tickflow.sources.tables import read_parquet, small_table, write_table
 from tickflow.sources.workspace import materialize
 
 MODEL_TABLE = "term string, n bigint, mean_value double, std_value double, weight double"
-_FOLDS = "fold_year int, n_train bigint, intercept double, means array<double>, slopes array<double>"
+_FOLDS = "fold_year int, n_train bigint, intercept double, mean array<double>, slope array<double>"
 
 PENALTY = 0.005
 # The search ends once the gradient proves that no weight is further than this from the optimum.
@@ -82,7 +82,7 @@ def walk_forward(
         (year, m.n, m.intercept, [t.mean for t in m.terms], [t.slope for t in m.terms])
         for year, m in _fit_folds(examples, years, penalty).items()
     ]
-    effects = " + ".join(f"({name} - means[{at}]) * slopes[{at}]" for at, name in enumerate(features))
+    effects = " + ".join(f"({name} - mean[{at}]) * slope[{at}]" for at, name in enumerate(features))
     # The calendar bounds the models, at one a year.
     return (
         rows.join(F.broadcast(small_table(rows.sparkSession, folds, _FOLDS)), "fold_year")

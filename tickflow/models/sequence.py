@@ -1,8 +1,9 @@
 """A recurrent network over each symbol's recent feature rows, trained data-parallel.
 
-In every epoch each partition improves its own copy of the network on its examples, and the copies
-are averaged (McMahan et al., 2017). Rows are stored once; overlapping sequences are formed only
-inside the tasks, one batch at a time.
+In every epoch each Arrow batch of examples improves its own copy of the network, and the copies are
+averaged (McMahan et al., 2017). A batch has the same size however large the data is, so copies
+never drift too far apart to be averaged. Rows are stored once; the overlapping sequences are formed
+only inside the tasks.
 """
 
 from __future__ import annotations
@@ -68,7 +69,9 @@ def fit(rows: DataFrame, settings: SequenceSettings) -> np.ndarray | None:
     return parameters
 
 
-def predict(rows: DataFrame, parameters: np.ndarray | None, settings: SequenceSettings) -> DataFrame:
+def predict(
+    rows: DataFrame, parameters: np.ndarray | None, settings: SequenceSettings
+) -> DataFrame:
     """`proba_up` for each example of the held-out period; no rows without parameters."""
     if parameters is None:
         return empty_table(rows.sparkSession, _SCORES)
@@ -82,7 +85,9 @@ def predict(rows: DataFrame, parameters: np.ndarray | None, settings: SequenceSe
     return _choose(rows, is_held_out(settings.held_out_from)).mapInArrow(score, _SCORES)
 
 
-def save(spark: SparkSession, parameters: np.ndarray, settings: SequenceSettings, path: str) -> None:
+def save(
+    spark: SparkSession, parameters: np.ndarray, settings: SequenceSettings, path: str
+) -> None:
     """Store the network with its settings and feature names."""
     model = json.dumps(asdict(settings)), list(FEATURES), parameters.tolist()
     write_table(small_table(spark, [model], _SAVED), path)
@@ -117,23 +122,32 @@ def _examples(
 def _train_epoch(
     rows: DataFrame, start: np.ndarray, settings: SequenceSettings, epoch: int
 ) -> np.ndarray:
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        """Adam steps (Kingma and Ba, 2015) over the partition's examples."""
-        random = np.random.default_rng([settings.seed, epoch])
-        rate = settings.learning_rate / (1 + epoch) ** 0.5
-        parameters, drift, energy, steps, seen = start.copy(), 0.0, 0.0, 0, 0
+    def weighted_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for examples, sequences in _examples(batches, settings.earlier_rows):
             labels = examples["label"].to_numpy().astype(np.float32)
-            order = random.permutation(len(labels))
-            for part in np.array_split(order, max(1, len(order) // settings.batch_size)):
-                gradient = settings.network.gradient(parameters, sequences[:, part], labels[part])
-                drift = 0.9 * drift + 0.1 * gradient
-                energy = 0.999 * energy + 0.001 * gradient * gradient
-                steps += 1
-                spread = np.sqrt(energy / (1 - 0.999**steps)) + 1e-8
-                parameters -= rate * drift / (1 - 0.9**steps) / spread
-            seen += len(labels)
-        yield epoch, seen * np.append(parameters, 1.0)
-
-    weighted = sum_arrays(rows, improve)[epoch]
-    return weighted[:-1] / weighted[-1]
+            copy = _improved(start, sequences, labels, settings, epoch)
+            yield epoch, len(labels) * np.append(copy, 1.0)
+
+    total = sum_arrays(rows, weighted_copies)[epoch]
+    return total[:-1] / total[-1]
+
+
+def _improved(
+    parameters: np.ndarray,
+    sequences: np.ndarray,
+    labels: np.ndarray,
+    settings: SequenceSettings,
+    epoch: int,
+) -> np.ndarray:
+    """The parameters after Adam steps (Kingma and Ba, 2015) over these examples."""
+    order = np.random.default_rng([settings.seed, epoch]).permutation(len(labels))
+    parts = np.array_split(order, max(1, len(order) // settings.batch_size))
+    rate = settings.learning_rate / (1 + epoch) ** 0.5
+    drift = energy = 0.0
+    for step, part in enumerate(parts, start=1):
+        gradient = settings.network.gradient(parameters, sequences[:, part], labels[part])
+        drift = 0.9 * drift + 0.1 * gradient
+        energy = 0.999 * energy + 0.001 * gradient * gradient
+        spread = np.sqrt(energy / (1 - 0.999**step)) + 1e-8
+        parameters = parameters - rate * drift / (1 - 0.9**step) / spread
+    return parameters

@@ -30,7 +30,7 @@ DECISIONS = (
 
 
 def trading_model(
-    features: DataFrame, settings: TradingSettings = TradingSettings(), saved: DataFrame | None = None
+    features: DataFrame, settings: TradingSettings, saved: DataFrame | None = None
 ) -> OnlineTraining:
     """The trading trainer's pass over the features that the `saved` models have not learned."""
 

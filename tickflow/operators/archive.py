@@ -66,14 +66,11 @@ def resolve(stored: DataFrame) -> DataFrame:
     The latest file wins, then the greatest mean. Bars without `file_id` count as one file.
     """
     require_columns(stored, _BAR_TYPES, "a bar series")
+    copies = stored.where(_is_usable()).groupBy("bar_time", "symbol")
     if "file_id" not in stored.columns:
-        stored = stored.withColumn("file_id", F.lit(0).cast("long"))
-    return (
-        stored.where(_is_usable())
-        .groupBy("bar_time", "symbol")
-        .agg(F.max(F.struct("file_id", "ma1")).alias("winner"))
-        .select("bar_time", "symbol", "winner.ma1", "winner.file_id")
-    )
+        return copies.agg(F.max("ma1").alias("ma1"))
+    winners = copies.agg(F.max(F.struct("file_id", "ma1")).alias("winner"))
+    return winners.select("bar_time", "symbol", "winner.ma1", "winner.file_id")
 
 
 def resolve_with_counts(stored: DataFrame) -> DataFrame:

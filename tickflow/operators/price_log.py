@@ -91,7 +91,8 @@ def reconcile(entries: DataFrame, ticks: DataFrame, tolerance_s: int = 10) -> Da
     """Compare each entry with its symbol's nearest tick, at most `tolerance_s` away."""
     partners = _nearest_ticks(entries.select("symbol", "ts"), ticks, tolerance_s)
     log_price, tick_price = F.col("log_price"), F.col("tick_price")
-    agrees = F.abs(log_price - tick_price) <= _AGREED_ABSOLUTE + _AGREED_RELATIVE * F.abs(tick_price)
+    allowed = _AGREED_ABSOLUTE + _AGREED_RELATIVE * F.abs(tick_price)
+    agrees = F.abs(log_price - tick_price) <= allowed
     verdict = F.when(tick_price.isNull(), "unmatched").when(agrees, "agrees").otherwise("differs")
     return (
         entries.withColumnRenamed("price", "log_price")
@@ -120,12 +121,13 @@ def _nearest_ticks(asked: DataFrame, ticks: DataFrame, tolerance_s: int) -> Data
         seconds, ["symbol"], ["second"], second, HOUR_S, before=tolerance_s, after=tolerance_s
     )
     tick = F.when(F.isnotnull("msg_id"), F.struct("second", "msg_id", "tick_price"))
+    coming = timeline.window.rangeBetween(1, tolerance_s)
     later_is_nearer = F.col("later.second") - second < second - F.col("earlier.second")
     nearest = F.when(later_is_nearer, F.col("later")).otherwise(F.coalesce("earlier", "later"))
     return (
         timeline.with_columns(
             earlier=F.last(tick, ignorenulls=True).over(timeline.so_far),
-            later=F.first(tick, ignorenulls=True).over(timeline.window.rangeBetween(1, tolerance_s)),
+            later=F.first(tick, ignorenulls=True).over(coming),
         )
         .own_rows()
         .withColumn("tick", nearest)

@@ -1,6 +1,7 @@
 -- uses: traded_decisions
 WITH RECURSIVE signals AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY run_id, symbol ORDER BY bar_time, decision_id) AS place
+    SELECT *,
+        row_number() OVER (PARTITION BY run_id, symbol ORDER BY bar_time, decision_id) AS place
     FROM traded_decisions
     QUALIFY signal = 1
 ), taken AS (

@@ -2,7 +2,8 @@
 -- The isotonic fit at a bucket is the greatest, over all spans' starts up to it, of the least
 -- share among the spans that reach it.
 WITH buckets AS (
-    SELECT run_id, floor(1000 * proba_up)::INT AS bucket, count(*) AS n, sum(y_true)::BIGINT AS rises
+    SELECT run_id, floor(1000 * proba_up)::INT AS bucket, count(*) AS n,
+        sum(y_true)::BIGINT AS rises
     FROM usable_decisions GROUP BY ALL
 ), spans AS (
     SELECT b.*, a.bucket AS span_start, sum(b.rises) OVER span / sum(b.n) OVER span AS span_share

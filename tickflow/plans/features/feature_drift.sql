@@ -6,7 +6,8 @@ WITH long AS (
         round(unnest([ma1_pct, zscore_6, vol_20]), 7) AS x
     FROM build_features
 ), edges AS (
-    SELECT feature, list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS cuts
+    SELECT feature,
+        list_transform(range(1, 10), lambda k: sorted[(k * len(sorted) + 9) // 10]) AS cuts
     FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM long WHERE in_baseline GROUP BY feature)
 ), binned AS (
     SELECT *, len(list_filter(cuts, lambda cut: cut < x)) AS own_bin, unnest(range(10)) AS bin

@@ -33,7 +33,7 @@ def fetch_price_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV price log that the polled responses give, as text."""
     responses = table_path(data_dir, "ticker_responses")
     log = ingest.fetch_price_log(spark, responses, new_folder(spark, "price-log")).table
-    return log.toDF("logged_at", "symbol", "price_text").fillna({"symbol": ""})
+    return log.toDF("logged_at", "symbol", "price_text")
 
 
 def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ def _locations(spark: SparkSession, job: str) -> tuple[str, StreamSettings]:
     return f"{folder}/output", StreamSettings(progress=f"{folder}/progress")
 
 
-def _messages(spark: SparkSession, data_dir: str, batches: int | None = None) -> Iterator[DataFrame]:
+def _messages(
+    spark: SparkSession, data_dir: str, batches: int | None = None
+) -> Iterator[DataFrame]:
     return replay_table(spark, data_dir, "tick_messages", "arrived_at", batches)
 
 

@@ -15,6 +15,7 @@ WITH grid AS (
     WINDOW bars AS (PARTITION BY symbol, short_bars, long_bars ORDER BY bar_time)
 )
 SELECT symbol, short_bars, long_bars, count(exit_price) AS trades,
-    count(*) FILTER (exit_price > ma1) AS wins, coalesce(sum(exit_price / ma1 - 1 - 0.0001), 0) AS pnl
+    count(*) FILTER (exit_price > ma1) AS wins,
+    coalesce(sum(exit_price / ma1 - 1 - 0.0001), 0) AS pnl
 FROM exits
 GROUP BY symbol, short_bars, long_bars

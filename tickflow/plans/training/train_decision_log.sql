@@ -24,7 +24,8 @@ WITH RECURSIVE examples AS MATERIALIZED (
                         if(m.n > 0 AND sqrt(m.m2[i] / m.n) > 1e-9 * abs(m.mean[i]),
                             (v - m.mean[i]) / sqrt(m.m2[i] / m.n), 0))))) AS proba_up,
                     list_transform(x, lambda v, i: m.mean[i] + (v - m.mean[i]) / e.n) AS mean,
-                    list_transform(x, lambda v, i: m.m2[i] + pow(v - m.mean[i], 2) * m.n / e.n) AS m2
+                    list_transform(x, lambda v, i: m.m2[i] + pow(v - m.mean[i], 2) * m.n / e.n)
+                        AS m2
                 FROM models AS m JOIN examples AS e ON e.symbol = m.symbol AND e.n = m.n + 1
             )
         )

@@ -13,6 +13,9 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep compiled code across micro-batches and restarted streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streaming state outgrows the heap on a cluster; on one machine the default store is faster.
@@ -51,8 +54,8 @@ def object_store_conf(endpoint: str) -> dict[str, str]:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def prepare(spark: SparkSession) -> SparkSession:

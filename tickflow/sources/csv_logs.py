@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tickflow import schemas
 from tickflow.session import prepare
+from tickflow.sources import folders
 from tickflow.sources.tables import BATCH, read_parquet
 
 # Standard CSV that returns every text as it was: Spark would otherwise trim spaces when writing
@@ -29,9 +30,9 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A folder written by `csv_writer`."""
+    """A folder written by `csv_writer`. Logs hold no null texts, so a blank field is empty text."""
     reader = prepare(spark).read.schema(schema).options(multiLine="true", **_DIALECT)
-    return reader.csv(path).drop(BATCH)
+    return reader.csv(path).drop(BATCH).fillna("")
 
 
 def read_price_log(spark: SparkSession, path: str) -> DataFrame:

@@ -38,11 +38,16 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it, however the two are spelled."""
+    located = (_locate(spark, spelling) for spelling in (path, folder))
+    inner, outer = (f"{system.makeQualified(place).toString()}/" for system, place in located)
+    return inner.startswith(outer)
+
+
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
-    """Fail if replacing `output` would touch `source`, because one lies in or is the other."""
-    located = (_locate(spark, path) for path in (source, output))
-    first, second = (f"{system.makeQualified(place).toString()}/" for system, place in located)
-    if first.startswith(second) or second.startswith(first):
+    """Fail if replacing `output` would touch `source`."""
+    if lies_in(spark, source, output) or lies_in(spark, output, source):
         raise ValueError(f"the output {output} needs a location apart from the input {source}")
 
 

@@ -52,11 +52,11 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of bars or features with whatever columns it holds.
+    """The `.parquet` files in a folder of bars or features, with whatever columns they hold.
 
     A column `time` is taken for `bar_time`, so that archives written under that name still work.
     """
-    rows = prepare(spark).read.parquet(path).drop(BATCH)
+    rows = prepare(spark).read.parquet(path, pathGlobFilter="*.parquet").drop(BATCH)
     return rows if "bar_time" in rows.columns else rows.withColumnRenamed("time", "bar_time")
 
 

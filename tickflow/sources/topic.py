@@ -5,7 +5,8 @@ Both kinds take and give rows of `schemas.TICK_MESSAGES`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,12 @@ class KafkaTopic:
 
     servers: str
     name: str
+    options: dict[str, str] = field(default_factory=dict)
 
     @property
     def read_options(self) -> dict[str, str]:
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-        }
+        source = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return source | {"startingOffsets": "earliest"} | self.options
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_records(prepare(spark).read.load(format="kafka", **self.read_options))
@@ -56,18 +55,19 @@ class KafkaTopic:
         return from_records(prepare(spark).readStream.load(format="kafka", **self.read_options))
 
     def publish(self, messages: DataFrame) -> None:
-        writer = to_records(messages).write.format("kafka").option("topic", self.name)
+        writer = to_records(messages).write.format("kafka").options(topic=self.name, **self.options)
         writer.option("kafka.bootstrap.servers", self.servers).save()
 
 
 def open_topic(address: str) -> FolderTopic | KafkaTopic:
-    """The topic at `kafka://host:port[,host:port]/name`, or at a folder's path."""
+    """The topic at `kafka://host:port[,host:port]/name[?option=value]`, or at a folder's path."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    parts = urlsplit(address)
+    servers, name = parts.netloc, parts.path.strip("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, dict(parse_qsl(parts.query)))
 
 
 def from_records(records: DataFrame) -> DataFrame:

@@ -8,16 +8,20 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.session import is_local
+from tickflow.sources import folders
 
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's own checkpoint folder, which Spark makes inside the configured one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not is_local(spark):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (current and folders.lies_in(spark, current, configured)):
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tickflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tickflow-"))
     return context.getCheckpointDir()
 
 
