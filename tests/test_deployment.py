@@ -8,8 +8,8 @@ import pytest
 from tests.helpers import at, frame, tuples
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.features import feature_table
-from tickflow.operators.labels import training_rows
-from tickflow.plans import archive, experiments, feed
+from tickflow.operators.labels import monitoring_series, training_rows
+from tickflow.plans import archive, experiments, feed, inputs
 from tickflow.session import object_store_conf
 from tickflow.sources import topic
 from tickflow.sources.tables import read_bar_folder, table_path
@@ -39,6 +39,12 @@ def test_feature_code_is_small_enough_to_be_compiled(training, capsys):
     assert max(map(int, sizes)) < 8000
 
 
+def test_constraints_on_feature_rows_do_not_multiply(spark, data_dirs):
+    rows = monitoring_series(inputs.features(spark, data_dirs["odd"])).own_rows()
+    renamed = rows.withColumnsRenamed({name: f"new_{name}" for name in rows.columns[:12]})
+    assert renamed._jdf.queryExecution().analyzed().validConstraints().size() < 500
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, data_dirs, capsys):
     def plan_of(query):
         return final_plan(query(spark, data_dirs["odd"]), capsys)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ def named_sql(**expressions: str) -> list[str]:
     return [f"{expression} AS `{name}`" for name, expression in expressions.items()]
 
 
+def are_defined(numbers: Iterable[str]) -> Column:
+    """Whether none of these numeric columns is null or NaN.
+
+    `dropna` would leave the optimizer a single constraint on all the columns, which it doubles
+    for each one that is renamed later. For a feature row that exhausts the heap.
+    """
+    tests = (f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in numbers)
+    return F.expr(" AND ".join(tests))
+
+
 def computed_once(**columns: Column) -> Column:
     """Costly columns for a `select`, evaluated once per row however often they are used.
 

@@ -10,7 +10,7 @@ from tickflow.functions.times import month_start
 from tickflow.jobs import Report, first_rows, report
 from tickflow.operators import feature_updates
 from tickflow.operators.archive import resolve, typed_bars
-from tickflow.operators.features import feature_table
+from tickflow.operators.features import complete_rows, feature_table
 from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, replace_by
 from tickflow.sources.tables import read_bar_folder, read_parquet, write_table
@@ -59,8 +59,7 @@ def update_features(
         _merge_bars(table, materialize(new_bars), folders.make_folder(spark, f"{output}/days"))
         # A stop before this line makes the next run merge these bars again, which changes nothing.
         new_files.write.mode("append").parquet(loaded_files)
-    features = feature_updates.complete_rows(table.read())
-    return report("update_features", features, new_files=n_new_files)
+    return report("update_features", complete_rows(table.read()), new_files=n_new_files)
 
 
 def _merge_bars(table: MergedTable, new: DataFrame, day_counts: str) -> None:

@@ -25,11 +25,6 @@ def stored_rows(series: DataFrame) -> DataFrame:
     return all_feature_rows(series).select(*FEATURE_COLUMNS, "file_id")
 
 
-def complete_rows(stored: DataFrame) -> DataFrame:
-    """The feature table within `STORED_FEATURES`."""
-    return stored.select(*FEATURE_COLUMNS).dropna()
-
-
 def day_counts(series: DataFrame) -> DataFrame:
     """A series as rows of `DAY_COUNTS`."""
     return _with_day(series).groupBy(*_SYMBOL_DAY).agg(F.count("*").alias("n_bars"))

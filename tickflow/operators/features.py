@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import computed_apart, named_sql
+from tickflow.functions.columns import are_defined, computed_apart, named_sql
 from tickflow.functions.trading import is_above, relative_change
 from tickflow.operators.series import Series, lags
-from tickflow.schemas import FEATURE_COLUMNS
+from tickflow.schemas import FEATURE_COLUMNS, FEATURE_VALUES
 
 # Bars per frame, the current one included. The columns named 10 and 20 count the bars before it.
 NEAR_BARS = 6
@@ -26,8 +26,13 @@ BARS_AFTER = 3
 
 
 def feature_table(series: DataFrame) -> DataFrame:
+    """The feature table of bars that are unique per symbol and time."""
+    return complete_rows(all_feature_rows(series))
+
+
+def complete_rows(feature_rows: DataFrame) -> DataFrame:
     """The feature rows whose values are all defined."""
-    return all_feature_rows(series).selectExpr(*FEATURE_COLUMNS).dropna()
+    return feature_rows.selectExpr(*FEATURE_COLUMNS).where(are_defined(FEATURE_VALUES))
 
 
 def all_feature_rows(series: DataFrame) -> DataFrame:
@@ -47,7 +52,7 @@ def all_feature_rows(series: DataFrame) -> DataFrame:
     }
     others = [name for name in series.columns if name not in FEATURE_COLUMNS]
     rows = _with_frames(series).withColumns(features)
-    return rows.selectExpr(*FEATURE_COLUMNS, *others)
+    return computed_apart(rows.selectExpr(*FEATURE_COLUMNS, *others))
 
 
 def _with_frames(series: DataFrame) -> DataFrame:
@@ -74,7 +79,6 @@ def _with_frames(series: DataFrame) -> DataFrame:
         lagged.selectExpr("*", *named_sql(vol_20=_mean_absolute_change(LONG_BARS)))
         .transform(computed_apart)
         .selectExpr(*series.columns, "ma1_fwd3", "vol_20", *statistics)
-        .transform(computed_apart)
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.columns import named, named_sql
+from tickflow.functions.columns import are_defined, named, named_sql
 from tickflow.functions.times import plus_seconds
 from tickflow.operators.series import Series
 from tickflow.schemas import numeric_features, require_columns
@@ -120,8 +120,7 @@ def monitoring_series(
     else:
         series = cut(rows)
     labelled = series.with_columns(label=F.col(given_label or "label").try_cast("int"))
-    needed = ["label", *numeric_features(labelled.own_rows())]
-    return labelled.transform(lambda rows: rows.dropna(subset=needed))
+    return labelled.where(are_defined(["label", *numeric_features(labelled.own_rows())]))
 
 
 def _with_price_moves(series: Series, settings: MonitorSettings, derive_label: bool) -> Series:

@@ -108,10 +108,6 @@ class Series:
         """For a table with one row per slice: the slices before the current one."""
         return self.all_slices.rowsBetween(Window.unboundedPreceding, -1)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        """The same slices with changed rows."""
-        return replace(self, rows=change(self.rows))
-
     def select(self, *expressions: str) -> Self:
         """Keep these SQL expressions, and the columns that slicing added."""
         slicing = [name for name in self.rows.columns if name.startswith("_")]

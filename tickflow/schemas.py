@@ -43,7 +43,8 @@ FEATURES = (
     "ma_cross",
 )
 FUTURE_COLUMNS = ("ma1_fwd3", "label_up3")
-FEATURE_COLUMNS = ("bar_time", "symbol", *FEATURES, *FUTURE_COLUMNS)
+FEATURE_VALUES = (*FEATURES, *FUTURE_COLUMNS)
+FEATURE_COLUMNS = ("bar_time", "symbol", *FEATURE_VALUES)
 _FEATURE_FIELDS = "bar_time timestamp, symbol string, " + ", ".join(
     f"{name} {'int' if name == 'ma_cross' else 'double'}" for name in FEATURES
 )

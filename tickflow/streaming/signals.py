@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.columns import are_defined
 from tickflow.functions.trading import signal
 from tickflow.models import logistic
 from tickflow.operators.archive import resolve
 from tickflow.operators.crossovers import crossings
-from tickflow.operators.features import BARS_AFTER, BARS_BEFORE, LONG_BARS, all_feature_rows
-from tickflow.schemas import FEATURE_COLUMNS, FEATURES
+from tickflow.operators.features import (
+    BARS_AFTER,
+    BARS_BEFORE,
+    LONG_BARS,
+    all_feature_rows,
+    complete_rows,
+)
+from tickflow.schemas import FEATURES
 from tickflow.settings import BarSettings, StreamSettings, TradingSettings
 from tickflow.sources import folders
 from tickflow.streaming import sinks
@@ -46,8 +53,7 @@ def start_features(stored_bars: DataFrame, output: str, stream: StreamSettings)
     """Append each bar's feature row once the later bars that label it have arrived."""
 
     def features(series: DataFrame) -> DataFrame:
-        waiting = all_feature_rows(series).where(F.col("age") <= BARS_AFTER)
-        return waiting.select(*FEATURE_COLUMNS).dropna()
+        return complete_rows(all_feature_rows(series).where(F.col("age") <= BARS_AFTER))
 
     return _follow_bars(stored_bars, BARS_BEFORE + BARS_AFTER, features, output, stream)
 
@@ -83,7 +89,7 @@ def start_signals(
         return (
             all_feature_rows(series)
             .where(F.col("age") == 0)
-            .dropna(subset=list(FEATURES))
+            .where(are_defined(FEATURES))
             .select("symbol", "bar_time", "ma1", fitted.probability().alias("proba_up"))
             .withColumn("signal", signal(threshold))
         )
