@@ -15,7 +15,7 @@ from tickflow.session import build_session
 from tickflow.sources.replay import BATCH_BYTES_SETTING
 from tickflow.sources.tables import table_path
 
-# The tests run thousands of tiny jobs, which these settings make several times cheaper.
+# The tests run thousands of tiny jobs, for which the usual settings are too heavy.
 _FOR_TINY_JOBS = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

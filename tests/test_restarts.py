@@ -9,6 +9,7 @@ from tickflow import schemas
 from tickflow.jobs import bars as bar_jobs
 from tickflow.jobs import features, ingest
 from tickflow.models.trainers import DECISIONS
+from tickflow.plans import inputs
 from tickflow.settings import StreamSettings
 from tickflow.sources.csv_logs import read_csv
 from tickflow.sources.merged_table import MergedTable
@@ -106,11 +107,16 @@ def test_stopped_merge_is_finished_and_not_added_again(spark, tmp_path, monkeypa
     assert set(tmp_path.glob("data/period=1/*")) == untouched
 
 
-def test_loading_the_same_bar_files_again_changes_nothing(spark, odd, tmp_path):
-    source = table_path(odd, "raw_bars")
-    assert features.update_features(spark, source, str(tmp_path)).figures["new_files"] > 0
+def test_features_follow_the_live_bars_and_load_each_batch_once(spark, odd, tmp_path):
+    series = inputs.series(spark, odd)
+    source, output = f"{tmp_path}/bars", f"{tmp_path}/features"
+    for batch_id, arrived in enumerate(["year(bar_time) <> 2023", "year(bar_time) = 2023"]):
+        sinks.write_batch(series.where(arrived), source, batch_id)
+        update = features.update_features(spark, source, output)
+        assert update.figures["new_files"] == 1
+    assert_same_rows(update.table, from_sql("build_features", odd), {"zscore_6": 1e-6})
     files = set(tmp_path.rglob("*"))
-    assert features.update_features(spark, source, str(tmp_path)).figures["new_files"] == 0
+    assert features.update_features(spark, source, output).figures["new_files"] == 0
     assert set(tmp_path.rglob("*")) == files
 
 

@@ -13,7 +13,7 @@ from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.features import complete_rows, feature_table
 from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, replace_by
-from tickflow.sources.tables import read_bar_folder, read_parquet, write_table
+from tickflow.sources.tables import read_bar_archive, read_bar_folder, read_parquet, write_table
 from tickflow.sources.workspace import materialize
 
 
@@ -40,7 +40,7 @@ def update_features(
     if (listing is None) != (written_before is None):
         raise ValueError("listing and written_before go together")
     loaded_files = folders.make_folder(spark, f"{output}/loaded_files")
-    stored_bars = read_parquet(spark, source, schemas.RAW_BARS)
+    stored_bars = typed_bars(read_bar_archive(spark, source))
     loaded = read_parquet(spark, loaded_files, "file_id bigint")
     new_files = stored_bars.select("file_id").distinct().join(loaded, "file_id", "anti")
     if listing:

@@ -1,7 +1,7 @@
 """One logistic model for all symbols, fitted to the optimum, and its walk-forward evaluation.
 
-The features are few and nearly collinear. Newton's method therefore needs under ten passes over
-the rows where Spark's L-BFGS needs about a hundred, and all folds share the same passes.
+The features are few and nearly collinear, which makes Spark's L-BFGS crawl. Newton's method needs
+about six passes over the rows, and all folds share the same passes.
 """
 
 from __future__ import annotations

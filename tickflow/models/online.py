@@ -97,7 +97,8 @@ class OnlineTraining:
             is_open = F.col(SLICE) >= exact
             # The first trials run with the wrong scalers, so their Jacobians are of no use.
             better = self._improve(leading.where(is_open), starts.where(is_open), exact > 0)
-            starts = materialize(better.unionByName(starts.where(~is_open), True))
+            known = starts.where(~is_open)
+            starts = materialize(better.unionByName(known, allowMissingColumns=True))
             moving = starts.where((F.col(SLICE) > exact + 1) & (F.col("moved") > _SETTLED))
             if 0 < exact < last_stretch - 1 and moving.isEmpty():
                 break
@@ -105,7 +106,8 @@ class OnlineTraining:
 
     def _improve(self, rows: DataFrame, starts: DataFrame, use_jacobians: bool) -> DataFrame:
         """One pass: try all starts at once, then chain the outcomes of each symbol."""
-        try_out, as_trials, as_starts = self._learner.try_out, *map(_table_maker, (TRIALS, STARTS))
+        try_out = self._learner.try_out
+        as_trials, as_starts = _table_maker(TRIALS), _table_maker(STARTS)
         trials = self._per_stretch(
             rows, starts, lambda part, start: as_trials(try_out(part, start)), TRIALS
         )
@@ -121,6 +123,7 @@ class OnlineTraining:
         schema: str,
     ) -> DataFrame:
         keys = self._stretches.slice_keys
+        # Both sides may descend from the same tables; fresh columns keep their keys apart.
         starts = starts.toDF(*starts.columns)
         return rows.groupBy(*keys).cogroup(starts.groupBy(*keys)).applyInArrow(function, schema)
 

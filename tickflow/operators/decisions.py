@@ -80,6 +80,7 @@ def result_lines(decisions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def leaderboard(decisions: DataFrame, runs: DataFrame) -> DataFrame:
     """The result line of every run, also of one that logged nothing, ranked by what it earned."""
     lines = runs.select("run_id").join(result_lines(decisions, ["run_id"]), "run_id", "left")
+    # This window has no partitions, but it sees only one row per run.
     ranking = Window.orderBy(F.round("pnl", 9).desc(), "run_id")
     return lines.fillna(0, ["n", "trades", "pnl"]).withColumn("place", F.row_number().over(ranking))
 

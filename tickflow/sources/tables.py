@@ -56,7 +56,20 @@ def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
 
     A column `time` is taken for `bar_time`, so that archives written under that name still work.
     """
-    rows = prepare(spark).read.parquet(path, pathGlobFilter="*.parquet").drop(BATCH)
+    return _read_with_batches(spark, path).drop(BATCH)
+
+
+def read_bar_archive(spark: SparkSession, path: str) -> DataFrame:
+    """`read_bar_folder` with each row's `file_id`. A streaming job's batches count as files."""
+    rows = _read_with_batches(spark, path)
+    if "file_id" not in rows.columns:
+        rows = rows.withColumnRenamed(BATCH, "file_id")
+    schemas.require_columns(rows, ["file_id"], "following an archive")
+    return rows.withColumn("file_id", rows["file_id"].cast("long"))
+
+
+def _read_with_batches(spark: SparkSession, path: str) -> DataFrame:
+    rows = prepare(spark).read.parquet(path, pathGlobFilter="*.parquet")
     return rows if "bar_time" in rows.columns else rows.withColumnRenamed("time", "bar_time")
 
 
