@@ -7,8 +7,11 @@ import pytest
 
 from tests.helpers import at, frame, tuples
 from tickflow.operators.archive import resolve, typed_bars
+from tickflow.operators.bars import with_known_bar
 from tickflow.operators.features import feature_table
 from tickflow.operators.labels import monitoring_series, training_rows
+from tickflow.operators.price_log import reconcile
+from tickflow.operators.probes import without_probes
 from tickflow.plans import archive, experiments, feed, inputs
 from tickflow.session import object_store_conf
 from tickflow.sources import topic
@@ -54,6 +57,44 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dirs, capsys):
     assert "decision_id" not in plan_of(experiments.calibration_table)
 
 
+@pytest.fixture(scope="module")
+def half_copies(session_with):
+    """Rows that pass for ticks, log lines and probes. Every other one is the same observation."""
+    spark = session_with(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    return spark.range(20_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS msg_id",
+        "xxhash64(id) AS line_id",
+        "timestamp_seconds(id % 2 * id) AS ts",
+        "ts AS arrived_at",
+        "ts AS sent_at",
+        "string(id % 2) AS symbol",
+        "1D AS price",
+        "'1.00' AS price_text",
+        "string(ts) AS line_text",
+    )
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        with_known_bar,
+        lambda rows: reconcile(rows.select("line_id", "ts", "symbol", "price"), rows),
+        lambda rows: without_probes(rows.select("line_id", "line_text"), rows),
+    ],
+    ids=["with_known_bar", "reconcile", "without_probes"],
+)
+def test_a_hot_join_key_is_split_over_tasks(join, half_copies, capsys):
+    assert "skew=true" in final_plan(join(half_copies), capsys)
+
+
 def test_intermediate_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 

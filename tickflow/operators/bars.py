@@ -115,9 +115,9 @@ def bars_of_widths(
     return reduce(DataFrame.unionByName, map(bars, kinds))
 
 
-def exact_sum() -> Column:
-    """Aggregate: the sum of the prices at eight decimals, free of rounding noise."""
-    return F.try_sum(F.col("price").try_cast("decimal(38,8)"))
+def exact_price() -> Column:
+    """The price at eight decimals, whose sum `exact_sum` is free of rounding noise."""
+    return F.col("price").try_cast("decimal(38,8)")
 
 
 def exact_mean_price() -> Column:
@@ -133,9 +133,8 @@ def exact_mean_price() -> Column:
 def closed_bars(ticks: DataFrame, settings: BarSettings = MINUTE_BARS) -> DataFrame:
     """The bars that the live job would have given out after these ticks, with exact means."""
     on_time = ticks.where(is_on_time(settings))
-    panes = materialize(
-        _panes(on_time, settings, **_tick_totals(), exact_sum=exact_sum(), last_ts=F.max("ts"))
-    )
+    totals = {**_tick_totals(), "exact_sum": F.try_sum(exact_price()), "last_ts": F.max("ts")}
+    panes = materialize(_panes(on_time, settings, **totals))
     now = panes.select(F.max("last_ts")).scalar()
     bars = _slide(panes, settings, **_merged_totals(), exact_sum=F.try_sum("exact_sum"))
     closed = bars.where(plus_seconds("bar_time", settings.closes_after_s) <= now)
@@ -197,7 +196,7 @@ def with_known_bar(ticks: DataFrame, settings: BarSettings = MINUTE_BARS) -> Dat
     )
     bar = F.when(F.col("ma1").isNotNull(), F.struct(F.col("slot").alias("bar_time"), "ma1"))
     known = Series.by_day(timeline, order=["slot"]).with_last_known(bar=bar).own_rows()
-    return slotted.join(known.select("symbol", "slot", "bar"), ["symbol", "slot"]).select(
+    return slotted.join(known.select("symbol", "slot", "bar"), ["symbol", "slot"], "left").select(
         "msg_id", "symbol", "ts", "price", "bar.bar_time", "bar.ma1"
     )
 

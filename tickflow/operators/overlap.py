@@ -38,7 +38,7 @@ def overlap_sums(
     rows = materialize(rows.withColumn(PRESENT, F.lit(1.0)))
     n_tiles = F.ceil(F.count_distinct(member) / tile_members).alias("n_tiles")
     tiled = (
-        rows.join(rows.groupBy(*period).agg(n_tiles), list(period))
+        rows.join(rows.groupBy(*period).agg(n_tiles), list(period), "left")
         .withColumn("tile", F.pmod(F.xxhash64(member), "n_tiles"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})

@@ -38,7 +38,7 @@ def non_overlapping_trades(decisions: DataFrame) -> DataFrame:
     entries = ways.groupBy(*RUN_AND_SYMBOL).applyInArrow(_ways_taken, _ENTRIES)
     entered = signals.with_carry(
         entries, entry=F.col("position"), trades_before=F.col("trades_before")
-    )
+    ).where(F.isnotnull("entry"))
     return entered.map_slices(_trades_taken, _TRADES).rows
 
 

@@ -178,7 +178,8 @@ class Series:
     def with_carry(self, summaries: DataFrame, **carried: Column) -> Self:
         """Give each row values computed over `summaries`, typically over `earlier_slices`."""
         carry = summaries.select(*self.slice_keys, *named(**carried))
-        return replace(self, rows=self.rows.join(carry, self.slice_keys))
+        # An outer join keeps Spark from broadcasting the rows when it underestimates their size.
+        return replace(self, rows=self.rows.join(carry, self.slice_keys, "left"))
 
     def with_running_sums(self, **values: Column) -> Self:
         """Add sums from the start of the series up to and including each row."""

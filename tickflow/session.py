@@ -61,10 +61,18 @@ def is_local(spark: SparkSession) -> bool:
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session fit for the library; every reader calls this.
 
-    Dates and times written as text are UTC throughout. A one-machine session that never chose a
-    shuffle width gets one partition per core, since streaming state cannot be coalesced later.
+    Dates and times written as text are UTC throughout. Unless it chose otherwise, a one-machine
+    session gets a shuffle partition per core, since streaming state cannot be coalesced later, and
+    spreads even a few megabytes over its cores.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    if is_local(spark):
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.files.openCostInBytes": "1m",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        }
+        for key, value in local_defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
     return spark

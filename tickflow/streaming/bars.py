@@ -12,7 +12,7 @@ from tickflow.operators.bars import (
     add_bar_totals,
     bar_totals,
     exact_mean_price,
-    exact_sum,
+    exact_price,
     mean_price,
 )
 from tickflow.settings import BarSettings, StreamSettings
@@ -35,13 +35,15 @@ def closed_bars(messages: DataFrame, bars: BarSettings, exact: bool = False) ->
     With `exact`, means are decimal and so do not depend on the order in which ticks were added.
     """
     totals = {"n_ticks": F.count("*"), "price_sum": F.sum("price")}
+    on_time = on_time_ticks(messages, bars)
     if exact:
-        totals["exact_sum"] = exact_sum()
+        # Converted before each tick is copied into its bars.
+        on_time = on_time.withColumn("exact_price", exact_price())
+        totals["exact_sum"] = F.try_sum("exact_price")
     window = F.window("ts", f"{bars.width_s} seconds", f"{bars.slide_s} seconds")
     ma1 = exact_mean_price() if exact else mean_price()
     return (
-        on_time_ticks(messages, bars)
-        .groupBy(window, "symbol")
+        on_time.groupBy(window, "symbol")
         .agg(*named(**totals))
         .select(F.col("window.start").alias("bar_time"), "symbol", ma1)
     )
