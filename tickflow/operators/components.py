@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import store
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = store(edges.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)), "links")
     return edges
 
 

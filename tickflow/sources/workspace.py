@@ -34,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and keep them where the loss of an executor cannot touch them."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` as a Parquet table: readers prune its columns, and joins know its true size."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
