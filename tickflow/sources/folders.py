@@ -38,11 +38,15 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` in full, with its file system, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def lies_in(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or lies below it, however the two are spelled."""
-    located = (_locate(spark, spelling) for spelling in (path, folder))
-    inner, outer = (f"{system.makeQualified(place).toString()}/" for system, place in located)
-    return inner.startswith(outer)
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
