@@ -1,0 +1,37 @@
+"""Joining rows to a table when a single key may hold a large share of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key with this share of the rows is hot. There can be no more such keys than its inverse.
+_HOT_SHARE = 0.001
+_SALTS = 256
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join `rows` to a stored `table` that has few rows per key; `how` is left, inner or semi.
+
+    A table within the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast. Otherwise one
+    pass over `rows` finds the hot keys, whose rows are then dealt over many tasks by `spread_by`.
+    """
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
+    key = F.xxhash64(*keys)
+    hot = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    if not hot:
+        return rows.join(table, keys, how)
+    is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot)})")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, min(_SALTS, partitions)).otherwise(1).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
