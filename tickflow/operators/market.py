@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
 from tickflow.functions.statistics import correlation, share
-from tickflow.functions.times import MINUTE_S, period_start, seconds_between
+from tickflow.functions.times import MINUTE_S, month_start, period_start, seconds_between
 from tickflow.operators.archive import with_recent_bars
 from tickflow.operators.components import component_roots
 from tickflow.operators.overlap import PRESENT, overlap_sums
@@ -96,9 +96,8 @@ def autocorrelation(series: DataFrame, lags: int = 12, least_pairs: int = 30) ->
 def symbol_correlation(series: DataFrame, least_minutes: int = 5) -> DataFrame:
     """The correlation of minute returns for each two symbols that were recorded together."""
     on_the_minute = series.where(F.col("bar_time") == period_start("bar_time", MINUTE_S))
-    returns = log_returns(on_the_minute, MINUTE_S).withColumns(
-        {"day": F.to_date("bar_time"), "square": F.col("ret") * F.col("ret")}
-    )
+    added = named(month=month_start("bar_time"), day=F.to_date("bar_time"), square=F.pow("ret", 2))
+    returns = log_returns(on_the_minute, MINUTE_S).select("*", *added)
     products = {
         "sum_a": ("ret", PRESENT),
         "sum_b": (PRESENT, "ret"),
@@ -106,7 +105,7 @@ def symbol_correlation(series: DataFrame, least_minutes: int = 5) -> DataFrame:
         "sum_bb": (PRESENT, "square"),
         "sum_ab": ("ret", "ret"),
     }
-    sums = overlap_sums(returns, "symbol", ["day"], "bar_time", products)
+    sums = overlap_sums(returns, "symbol", ["month"], "bar_time", products, steps=["day"])
 
     def co_moment(x: str, y: str) -> Column:
         return F.col(f"sum_{x}{y}") - F.col(f"sum_{x}") * F.col(f"sum_{y}") / F.col("n_common")

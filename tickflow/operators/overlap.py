@@ -26,6 +26,7 @@ def overlap_sums(
     period: Sequence[str],
     moment: str,
     products: Mapping[str, tuple[str, str]],
+    steps: Sequence[str] = (),
     tile_members: int = 256,
 ) -> DataFrame:
     """One row per members `a` < `b` that have rows at a common `moment` of a common `period`.
@@ -33,6 +34,9 @@ def overlap_sums(
     `products` names each result and the columns, of `a` and of `b`, whose product it sums;
     `n_common` counts the moments. A member has at most one row per moment. A period with many
     members is split into tiles, so that no task holds more than about twice `tile_members`.
+
+    `steps` cut a period into matrices of bounded size. All steps of a tile meet in one task, which
+    adds them up before it shuffles, so a couple's sums travel once per period.
     """
     products = {"n_common": (PRESENT, PRESENT), **products}
     rows = materialize(rows.withColumn(PRESENT, F.lit(1.0)))
@@ -65,7 +69,8 @@ def overlap_sums(
     kind = rows.schema[member].dataType.simpleString()
     schema = f"a {kind}, b {kind}, " + ", ".join(f"{name} double" for name in products)
     return (
-        tiled.groupBy(*period, "low", "high")
+        tiled.repartition(*period, "low", "high")
+        .groupBy(*period, "low", "high", *steps)
         .applyInArrow(multiply, schema)
         .groupBy("a", "b")
         .agg(*[F.sum(name).alias(name) for name in products])

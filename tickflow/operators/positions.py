@@ -16,7 +16,7 @@ from tickflow.operators.decisions import RUN_AND_SYMBOL, decision_series
 from tickflow.operators.series import SLICE
 
 _SLICE_KEYS = [*RUN_AND_SYMBOL, SLICE]
-_ENTRY = f"run_id bigint, symbol string, {SLICE} int, position bigint"
+_ENTRY = f"run_id bigint, symbol string, {SLICE} bigint, position bigint"
 _WAYS = f"{_ENTRY}, trades bigint, free_from bigint"
 _ENTRIES = f"{_ENTRY}, trades_before bigint"
 _TRADES = (
@@ -25,13 +25,17 @@ _TRADES = (
 )
 
 
-def non_overlapping_trades(decisions: DataFrame) -> DataFrame:
-    """The signals taken when each trade blocks its run and symbol for the run's horizon."""
+def non_overlapping_trades(decisions: DataFrame, span: int = 50_000) -> DataFrame:
+    """The signals taken when each trade blocks its run and symbol for the run's horizon.
+
+    A slice covers `span` decisions, so no task is handed more signals than that at once.
+    """
     hold = F.greatest("horizon", F.lit(1)).alias("hold")
     signals = (
         decision_series(decisions, hold, "signal", "trade_pnl")
         .with_running_sums(position=F.lit(1))
         .where(F.col("signal") == 1)
+        .with_columns(**{SLICE: F.floor(F.col("position") / span)})
         .materialized()
     )
     ways = signals.map_slices(_ways_through, _WAYS).rows
