@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
 from tickflow.functions.statistics import share
-from tickflow.functions.times import month_start
+from tickflow.functions.times import DAY_S, month_start
 from tickflow.functions.trading import BASIS_POINTS
-from tickflow.operators.decisions import decision_series
+from tickflow.operators.decisions import RUN_AND_SYMBOL, decision_series
 from tickflow.operators.series import Series
 
 # How many different values a uniform draw can take.
@@ -92,26 +92,35 @@ def daily_result_intervals(
     )
 
 
-def entry_delay_sweep(decisions: DataFrame, delays: Sequence[int] = (0, 1, 3, 6, 18)) -> DataFrame:
-    """Each run's result if every trade were opened only so many decisions after its signal.
+def entry_delay_sweep(
+    decisions: DataFrame, delays_s: Sequence[int] = (0, 10, 30, 60, 180), patience_s: int = 60
+) -> DataFrame:
+    """Each run's result if every trade were opened only so many seconds after its signal's bar.
 
-    A bar closes 18 steps after its own time, so a result that needs delay 0 cannot be had live.
+    A bar closes 180 seconds after its own time, so a result that needs less cannot be had live. A
+    trade earns the return of the first scored bar from its moment on, by that bar's latest
+    decision, and lapses if there is none within `patience_s`.
     """
-    net_return = (F.col("ret_fwd") - F.col("fee_bps") / BASIS_POINTS).alias("net")
-    later = {f"net_{delay}": f"lead(net, {delay})" for delay in delays}
-    series = decision_series(decisions, "signal", net_return).with_neighbours(after=max(delays))
-    traded = [F.when(F.col("signal") == 1, F.col(name)) for name in later]
-    results = [
-        F.struct(*named(delay=F.lit(delay), trades=F.count(net), pnl=F.zeroifnull(F.sum(net))))
-        for delay, net in zip(delays, traded)
-    ]
-    return (
-        series.with_functions(**later)
-        .own_rows()
-        .groupBy("run_id")
-        .agg(F.array(*results).alias("results"))
-        .select("run_id", F.inline("results"))
+    net_return = F.col("ret_fwd") - F.col("fee_bps") / BASIS_POINTS
+    per_bar = named(signals=F.sum("signal"), net=F.max_by(net_return, "decision_id"))
+    second = F.unix_seconds("bar_time").alias("second")
+    bars = decisions.groupBy(*RUN_AND_SYMBOL, second).agg(*per_bar)
+    series = Series.overlapping(
+        bars, RUN_AND_SYMBOL, ["second"], F.col("second"), DAY_S, 0, max(delays_s) + patience_s
     )
+    later = {
+        f"net_{delay}": F.first("net").over(series.window.rangeBetween(delay, delay + patience_s))
+        for delay in delays_s
+    }
+
+    def result(delay: int, net: Column) -> Column:
+        trades = F.sum(F.when(net.isNotNull(), F.col("signals")).otherwise(0))
+        pnl = F.zeroifnull(F.sum(F.col("signals") * net))
+        return F.struct(*named(delay_s=F.lit(delay), trades=trades, pnl=pnl))
+
+    results = F.array(*map(result, delays_s, map(F.col, later))).alias("results")
+    runs = series.with_columns(**later).own_rows().groupBy("run_id").agg(results)
+    return runs.select("run_id", F.inline("results"))
 
 
 def _replay(decisions: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:

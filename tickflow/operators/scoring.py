@@ -64,6 +64,14 @@ def accuracy_log(hits: DataFrame, window: int, log_every: int) -> DataFrame:
     return lines.select("symbol", "n", *figures).where(is_log_step | F.col("is_final"))
 
 
+def accuracy_line(hits: DataFrame, window: int) -> DataFrame:
+    """One row for all symbols: `n`, and the share of hits among all and the last `window` rows."""
+    accuracy = F.zeroifnull(F.avg("hit"))
+    recent = hits.orderBy(F.desc("bar_time"), F.desc("symbol")).limit(window).select(accuracy)
+    totals = hits.agg(*named(n=F.count("*"), acc_global=accuracy))
+    return totals.withColumn("acc_rolling", recent.scalar())
+
+
 def _by_number(rows: DataFrame, keys: Sequence[str], window: int) -> Series:
     return Series.overlapping(rows, keys, ["n"], F.col("n"), _WINDOWS_PER_SLICE * window, window)
 
@@ -118,31 +126,37 @@ def probability_scores(decisions: DataFrame) -> DataFrame:
 
 
 def ensemble_scores(decisions: DataFrame) -> DataFrame:
-    """Whether the mean probability of runs with one horizon beats those runs on their own.
+    """Whether the mean probability of the runs with one horizon beats even the best of them.
 
-    A row covers the bars that `n_runs` runs scored, each by its latest decision, and on whose
-    outcome they agree.
+    A row sets one run beside the ensemble on the same bars: those that it shares with other runs,
+    each by its latest decision, and on whose outcome all agree. `is_best` marks the run of each
+    horizon on which the ensemble gains least; a negative `brier_gain` there speaks against it.
     """
     latest = [F.max_by(name, "decision_id").alias(name) for name in ("proba_up", "y_true")]
     bar = ["horizon", "symbol", "bar_time"]
-    accuracy = share(is_hit("proba_up", "y_true"))
-    brier = F.avg(F.pow(F.col("proba_up") - F.col("y_true"), 2))
+    peers = Window.partitionBy(*bar)
+    together = {
+        # Rounding keeps the order of the sum from deciding an even chance.
+        "mean": F.round(F.avg("proba_up").over(peers), 12),
+        "is_shared": (F.count("*").over(peers) > 1) & F.avg("y_true").over(peers).isin(0, 1),
+    }
+    figures = named(
+        n_bars=F.count("*"),
+        accuracy=share(is_hit("mean", "y_true")),
+        brier=F.avg(F.pow(F.col("mean") - F.col("y_true"), 2)),
+        member_accuracy=share(is_hit("proba_up", "y_true")),
+        member_brier=F.avg(F.pow(F.col("proba_up") - F.col("y_true"), 2)),
+    )
+    by_gain = Window.partitionBy("horizon").orderBy(F.round("brier_gain", 12), "run_id")
     return (
         decisions.groupBy(*bar, "run_id")
         .agg(*latest)
-        .groupBy(*bar)
-        .agg(
-            *named(n_runs=F.count("*"), member_accuracy=accuracy, member_brier=brier),
-            *named(proba_up=F.avg("proba_up"), y_true=F.avg("y_true")),
-        )
-        .where((F.col("n_runs") > 1) & F.col("y_true").isin(0, 1))
-        # Rounding keeps the order of the sum from deciding an even chance.
-        .withColumn("proba_up", F.round("proba_up", 12))
-        .groupBy("horizon", "n_runs")
-        .agg(
-            *named(n_bars=F.count("*"), accuracy=accuracy, brier=brier),
-            *named(member_accuracy=F.avg("member_accuracy"), member_brier=F.avg("member_brier")),
-        )
+        .withColumns(together)
+        .where("is_shared")
+        .groupBy("horizon", "run_id")
+        .agg(*figures)
+        .withColumn("brier_gain", F.col("member_brier") - F.col("brier"))
+        .withColumn("is_best", F.row_number().over(by_gain) == 1)
     )
 
 

@@ -81,7 +81,7 @@ def decision_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether averaging the runs that share a horizon predicts better than they do alone."""
+    """Whether averaging the runs that share a horizon predicts better than the best of them."""
     return scoring.ensemble_scores(inputs.traded_decisions(spark, data_dir))
 
 

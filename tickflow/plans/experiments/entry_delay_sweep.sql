@@ -1,10 +1,14 @@
 -- uses: traded_decisions
-WITH delayed AS (
-    SELECT run_id, delay, signal, lead(ret_fwd, delay) OVER in_order - fee_bps / 10000 AS net
-    FROM (SELECT *, unnest([0, 1, 3, 6, 18]) AS delay FROM traded_decisions)
-    WINDOW in_order AS (PARTITION BY run_id, symbol, delay ORDER BY bar_time, decision_id)
+WITH bars AS (
+    SELECT run_id, symbol, floor(epoch(bar_time)) AS at_s, sum(signal) AS signals,
+        arg_max(ret_fwd - fee_bps / 10000, decision_id) AS net
+    FROM traded_decisions
+    GROUP BY run_id, symbol, at_s
+), orders AS (
+    SELECT run_id, symbol, signals, delay_s, at_s + delay_s AS due_s
+    FROM (SELECT *, unnest([0, 10, 30, 60, 180]) AS delay_s FROM bars)
 )
-SELECT run_id, delay, count(net) FILTER (signal = 1) AS trades,
-    coalesce(sum(net) FILTER (signal = 1), 0) AS pnl
-FROM delayed
-GROUP BY run_id, delay
+SELECT o.run_id, delay_s, sum(if(at_s <= due_s + 60, o.signals, 0))::BIGINT AS trades,
+    sum(if(at_s <= due_s + 60, o.signals * net, 0)) AS pnl
+FROM orders o ASOF LEFT JOIN bars b ON o.run_id = b.run_id AND o.symbol = b.symbol AND due_s <= at_s
+GROUP BY o.run_id, delay_s
