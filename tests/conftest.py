@@ -11,8 +11,8 @@ from tests import odd_tables
 from tests.helpers import data_dir, plain, write_tables
 from tickflow.models.stretches import STRETCH_ROWS_SETTING
 from tickflow.plans.catalog import all_queries
+from tickflow.plans.live import INTAKE_SETTING
 from tickflow.session import build_session
-from tickflow.sources.replay import BATCH_BYTES_SETTING
 from tickflow.sources.tables import table_path
 
 # The tests run thousands of tiny jobs, for which the usual settings are too heavy.
@@ -80,7 +80,7 @@ def sessions(first_session, session_with, data_dirs):
     topic_bytes = os.path.getsize(table_path(data_dirs["odd"], "tick_messages"))
     partitions = "spark.sql.shuffle.partitions"
     coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
-    pieces = {STRETCH_ROWS_SETTING: 150, BATCH_BYTES_SETTING: int(0.4 * topic_bytes)}
+    pieces = {STRETCH_ROWS_SETTING: 150, INTAKE_SETTING: int(0.4 * topic_bytes)}
     return {
         "sample": first_session,
         "odd": session_with({partitions: 4, coalescing: False}),

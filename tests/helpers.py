@@ -24,6 +24,8 @@ START = datetime(2025, 3, 10, 23, 50)
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -44,7 +44,8 @@ def test_a_probe_travels_from_the_topic_to_the_log_and_is_purged(run, tmp_path):
     run("stream-price-log", messages=topic, log=log, **places)
     texts = {file.read_text() for file in log.rglob("*.csv")}
     assert texts == {"timestamp,symbol,price\n2025-03-10 23:50:00,PROBE,123.45\n"}
-    assert run("latest-price", log=log)["status"] == "found"
+    served = run("latest-price", log=log)
+    assert (served["status"], served["symbol"], served["price"]) == ("found", "PROBE", 123.45)
     assert run("check-probes", log=log, sent_probes=probes)["missing"] == 0
 
     assert run("purge-probes", log=log, sent_probes=probes, output=purged)["removed"] == 1
@@ -73,12 +74,45 @@ def test_untyped_archive_is_cleaned_turned_into_features_and_traded_on(run, tmp_
     cleaned = run("clean-bars", source=raw, output=clean)
     assert (cleaned["rows_before"], cleaned["rows_after"], len(cleaned["sample"])) == (43, 40, 10)
     earliest = run("build-features", source=clean, output=features)["earliest"]
-    assert [row["bar_time"] for row in earliest] == [str(at(10 * n)) for n in range(1, 11)]
+    assert [row["time"] for row in earliest] == [str(at(10 * n)) for n in range(1, 11)]
     settings = {"horizon": 2, "threshold": 0.57, "fee_bps": 2.5, "started_at": "2025-01-02 03:04"}
     result = run("train-trading", features=features, logs=tmp_path, **settings)
     assert (result["n"], result["folder"]) == (34, f"{tmp_path}/run_20250102_030400_th57_bps2.5")
 
 
+@pytest.fixture
+def time_archive(tmp_path):
+    stored = [(at(10 * n), "A", 100.0 + n % 7) for n in range(60)]
+    (tmp_path / "raw").mkdir()
+    for name, rows in {"bars": stored, "empty": []}.items():
+        table = arrow_table(rows, "time timestamp, symbol string, ma1 double")
+        pq.write_table(table, tmp_path / f"raw/{name}.parquet")
+    return tmp_path / "raw"
+
+
+def test_an_archive_with_a_time_column_is_streamed(run, spark, time_archive, tmp_path):
+    places = {"output": tmp_path / "features", "progress": tmp_path / "progress"}
+    run("stream-features", stored_bars=time_archive, **places)
+    assert spark.read.parquet(str(places["output"])).count() == 56
+    spark.range(1).write.parquet(f"{tmp_path}/no-bars")
+    with pytest.raises(ValueError, match="missing column"):
+        run("stream-features", stored_bars=tmp_path / "no-bars", **places)
+
+
+def test_the_monitoring_chain_keeps_the_name_time_and_reports_its_result(run, time_archive, tmp_path):
+    places = {"clean_output": tmp_path / "clean", "feature_output": tmp_path / "features"}
+    settings = {"time_column": "time", "rolling_window": 10}
+    line = run("monitor-archive", source=time_archive, **places, **settings)
+    assert list(line.values())[:4] == [60, 60, 56, 50]
+    for pattern in ("clean/*.parquet", "features/bar_month=2025-03/*.parquet"):
+        assert pq.read_schema(next(tmp_path.glob(pattern))).names[:3] == ["time", "symbol", "ma1"]
+
+    log = tmp_path / "log"
+    result = run("train-monitoring", features=tmp_path / "features", save_to=log, **settings)
+    (final,) = pq.read_table(log).select(["n", "acc_global", "acc_rolling"]).to_pylist()
+    assert result == pytest.approx(final) and result.items() <= line.items()
+
+
 def test_each_run_is_exported_to_its_own_folder_and_replaced(run, data_dirs, tmp_path):
     logs, runs = (table_path(data_dirs["odd"], n) for n in ("decision_logs", "experiment_runs"))
     for _ in range(2):
@@ -102,7 +136,7 @@ def test_live_job_keeps_taking_in_messages(spark, tmp_path, capsys):
     topic, output = FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/bars"
     topic.publish(frame(spark, [message(1, 7, "A", 2)], schemas.TICK_MESSAGES))
     stream = StreamSettings(f"{tmp_path}/progress", live=True, trigger_s=1)
-    query = start_bars(topic.stream(spark), output, stream, debug_output=CONSOLE)
+    query = start_bars(topic.stream(spark, stream), output, stream, debug_output=CONSOLE)
     try:
         while query.isActive and not query.lastProgress:
             time.sleep(0.1)

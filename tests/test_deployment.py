@@ -4,16 +4,20 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import at, frame, tuples
+from tests.helpers import assert_same_rows, at, frame, from_sql, tuples
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.bars import with_known_bar
 from tickflow.operators.features import feature_table
 from tickflow.operators.labels import monitoring_series, training_rows
+from tickflow.operators.positions import non_overlapping_trades
 from tickflow.operators.price_log import reconcile
 from tickflow.operators.probes import without_probes
-from tickflow.plans import archive, experiments, feed, inputs
+from tickflow.operators.series import Series
+from tickflow.plans import archive, experiments, feed, inputs, market
 from tickflow.session import object_store_conf
+from tickflow.settings import StreamSettings
 from tickflow.sources import topic
 from tickflow.sources.tables import read_bar_folder, table_path
 from tickflow.sources.workspace import new_folder
@@ -123,6 +127,39 @@ def test_topic_addresses():
         topic.open_topic("kafka://a:1")
 
 
+def test_a_kafka_stream_takes_a_bounded_number_of_records(spark):
+    kafka = topic.open_topic("kafka://a:1/ticks")
+    assert kafka.stream_options(spark, StreamSettings("", intake_records=7))["maxOffsetsPerTrigger"] == "7"
+    assert "maxOffsetsPerTrigger" in kafka.stream_options(spark, StreamSettings(""))
+
+
+def test_reading_leaves_the_callers_tuning_alone(session_with, data_dirs):
+    spark = session_with({})
+    before = spark.conf.getAll
+    inputs.ticks(spark, data_dirs["odd"])
+    assert spark.conf.getAll == before
+
+
+def test_trades_are_picked_from_slices_of_a_fixed_size(spark, data_dirs, monkeypatch):
+    map_slices, sizes = Series.map_slices, []
+
+    def measuring(series, *arguments):
+        sizes.append(series.summaries(n=F.count("*")).select(F.max("n")).first()[0])
+        return map_slices(series, *arguments)
+
+    monkeypatch.setattr(Series, "map_slices", measuring)
+    trades = non_overlapping_trades(inputs.traded_decisions(spark, data_dirs["odd"]), span=4)
+    assert_same_rows(trades, from_sql("non_overlapping_trades", data_dirs["odd"]))
+    assert sizes and max(sizes) <= 4
+
+
+def test_days_of_a_month_are_added_up_before_pair_sums_are_shuffled(spark, data_dirs, capsys):
+    plan = final_plan(market.symbol_correlation(spark, data_dirs["odd"]), capsys)
+    above, _, below = plan.partition("FlatMapGroupsInArrow")
+    assert "partial_sum" in above.rpartition("Exchange")[2]
+    assert re.findall(r"(\w+)#", re.search(r"Exchange.*", below)[0]) == ["month", "low", "high"]
+
+
 def test_kafka_records_become_messages_and_back(spark):
     records = [(b"A", b"1,A,2", partition, 7, at(0)) for partition in (0, 1)]
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"

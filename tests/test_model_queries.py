@@ -11,6 +11,7 @@ from tests.helpers import assert_same_values, from_sql, of_query, to_pandas, wri
 from tickflow.schemas import FEATURES
 
 ON_BOTH = pytest.mark.parametrize("tables", ["sample", "odd"])
+ALSO_IN_PIECES = pytest.mark.parametrize("tables", ["sample", "odd", "odd_in_pieces"])
 KEY = ["symbol", "bar_time"]
 
 
@@ -58,17 +59,63 @@ def test_each_year_is_scored_by_the_labels_known_before_it(training, result):
     assert_same_values(result, pd.concat(folds), {"proba_up": 1e-4})
 
 
-@pytest.mark.parametrize("tables", ["sample", "odd", "odd_in_pieces"])
-@of_query("stream_live_signals")
-def test_live_bars_are_scored_by_the_archives_model(folder, training, result, tmp_path):
+@ON_BOTH
+@of_query("promote_model_versions")
+def test_a_version_is_promoted_only_if_it_beats_the_serving_one(training, result):
+    def loss(model, rows):
+        return -np.log(np.maximum(np.abs(1 - rows.label - model.predict(rows)), 1e-15)).mean()
+
+    quarter = training.bar_time.dt.to_period("Q")
+    tested = training[quarter == training.label_time.dt.to_period("Q")]
+    versions, champion, champion_version = [], None, None
+    for period, rows in tested.groupby(quarter):
+        known = training[training.label_time < period.start_time]
+        if known.label.nunique() == 2:
+            model, version = brute_force.BatchModel(known), len(versions) + 1
+            own, rival = loss(model, rows), champion and loss(champion, rows)
+            promoted = champion is None or own < rival
+            figures = len(known), len(rows), own, champion_version, rival, promoted
+            versions.append((period.start_time.date(), version, *figures))
+            if promoted:
+                champion, champion_version = model, version
+    noise = dict.fromkeys(["candidate_loss", "champion_loss"], 1e-5)
+    assert_same_values(result, pd.DataFrame(versions, columns=result.column_names), noise)
+
+
+@pytest.fixture
+def live_rows(folder, tmp_path):
+    """The feature rows of the bars that the topic closes."""
     bars = brute_force.exact_closed_bars(folder)
     # Three more bars per symbol let the feature query complete every real one.
     end, symbols = max(bar[0] for bar in bars), {bar[1] for bar in bars}
     padding = [(end + timedelta(days), symbol, 1.0, 0) for symbol in symbols for days in (1, 2, 3)]
     live = from_sql("build_features", write_tables(tmp_path, raw_bars=bars + padding))
-    rows = to_pandas(live, *KEY)
-    chances = brute_force.BatchModel(training).predict(rows)
-    expected = rows.assign(proba_up=chances, signal=(chances >= 0.6).astype(int))
+    return to_pandas(live, *KEY)
+
+
+@ALSO_IN_PIECES
+@of_query("stream_trading_bot")
+def test_the_bot_learns_each_row_just_before_the_sixth_after_it(training, live_rows, result):
+    ret_fwd = live_rows.groupby("symbol").ma1.shift(-6) / live_rows.ma1.replace(0, np.nan) - 1
+    rows = live_rows.assign(ret_fwd=ret_fwd, label=np.sign(ret_fwd).clip(0), proba_up=np.nan)
+    for symbol, series in rows.groupby("symbol"):
+        model, archive = brute_force.OnlineModel(len(FEATURES)), training[training.symbol == symbol]
+        for lesson in zip(archive[list(FEATURES)].to_numpy(float), archive.label):
+            model.learn(*lesson)
+        x, labels, chances = series[list(FEATURES)].to_numpy(float), series.label.to_numpy(), []
+        for at in range(len(x)):
+            if at >= 6 and not np.isnan(labels[at - 6]):
+                model.learn(x[at - 6], labels[at - 6])
+            chances.append(model.predict(x[at]))
+        rows.loc[series.index, "proba_up"] = chances
+    assert_same_values(result, brute_force.with_trades(rows), {"proba_up": 1e-6})
+
+
+@ALSO_IN_PIECES
+@of_query("stream_live_signals")
+def test_live_bars_are_scored_by_the_archives_model(training, live_rows, result):
+    chances = brute_force.BatchModel(training).predict(live_rows)
+    expected = live_rows.assign(proba_up=chances, signal=(chances >= 0.6).astype(int))
     assert_same_values(result, expected, {"proba_up": 1e-4})
 
 

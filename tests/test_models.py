@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import START, assert_same_rows, assert_same_values, frame, to_pandas, tuples
+from tests.helpers import (
+    START,
+    assert_same_rows,
+    assert_same_values,
+    frame,
+    from_sql,
+    to_pandas,
+    tuples,
+)
 from tickflow.models import boosted, sequence
 from tickflow.models.attribution import Condition, Leaf
 from tickflow.models.online import OnlineTraining
@@ -17,6 +25,7 @@ from tickflow.models.recurrent import Network
 from tickflow.models.stretches import STRETCH_ROWS_SETTING, Stretches
 from tickflow.models.trainers import training_progress
 from tickflow.plans.features import training_rows
+from tickflow.schemas import FEATURES, TRAINING_ROWS
 from tickflow.settings import MonitorSettings
 from tickflow.sources.workspace import materialize
 
@@ -44,6 +53,20 @@ def test_forty_stretches_settle_in_a_few_passes_on_the_sequential_result(session
     assert len(passes) <= 8
 
 
+def test_the_real_features_settle_in_few_passes(session_with, data_dirs, monkeypatch):
+    passes, improve = [], OnlineTraining._improve
+    monkeypatch.setattr(OnlineTraining, "_improve", lambda *a: passes.append(1) or improve(*a))
+    stored = to_pandas(from_sql("training_rows", data_dirs["sample"]), "symbol", "bar_time")
+    # All symbols' rows as one series: jumps between their prices make it hard to settle.
+    hot = stored.assign(symbol="HOT", bar_time=START + stored.index * timedelta(minutes=30))
+    spark = session_with({STRETCH_ROWS_SETTING: len(hot) // 25})
+    stretches = Stretches.of(materialize(spark.createDataFrame(hot, TRAINING_ROWS)))
+    predictions = OnlineTraining(stretches, FEATURES).predictions().drop("n_learned")
+    assert_same_values(predictions, brute_force.with_online_predictions(hot), {"proba_up": 1e-8})
+    print("PASSES", len(passes))
+    assert len(passes) <= 8
+
+
 def test_progress_steps_and_rolling_window_are_settings(spark):
     rows = noisy_rows(spark, 700)
     progress = training_progress(rows, MonitorSettings(rolling_window=9, log_every=50))
@@ -86,6 +109,20 @@ def test_network_gradient_matches_finite_differences():
     np.testing.assert_allclose(network.gradient(parameters, sequences, labels), expected, atol=1e-8)
 
 
+def test_the_network_depends_neither_on_held_out_rows_nor_on_arrow_batches(session_with, data_dirs):
+    def parameters(batch_rows, change):
+        spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        rows = spark.createDataFrame(from_sql("training_rows", data_dirs["odd"]), TRAINING_ROWS)
+        settings = sequence.SequenceSettings(epochs=2, examples_per_copy=20)
+        return sequence.fit(sequence.scaled_rows(change(rows)), settings).astype(np.float32)
+
+    known = "year(label_time) < 2024"
+    whole = parameters(7, lambda rows: rows)
+    fewer = parameters(10_000, lambda rows: rows.where(known))
+    other = parameters(33, lambda rows: rows.withColumn("zscore_6", F.expr(f"if({known}, zscore_6, 0)")))
+    assert (whole == fewer).all() and (whole == other).all()
+
+
 def test_saved_network_comes_back_with_its_settings(spark, tmp_path):
     settings = sequence.SequenceSettings(cells=3)
     parameters = settings.network.initial(seed=2)

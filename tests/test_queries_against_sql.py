@@ -6,7 +6,7 @@ from tests.helpers import assert_same_rows, from_sql
 from tickflow.plans.catalog import all_queries, sql_files
 
 STATED = sorted(all_queries().keys() & sql_files().keys())
-CUT_UP = [name for name in STATED if name.startswith(("stream_", "train_"))]
+CUT_UP = [name for name in STATED if name.startswith(("stream_", "train_", "ticks_to_price"))]
 CASES = [
     *[(name, "odd_in_pieces") for name in CUT_UP],
     *[(name, tables) for name in STATED for tables in ("sample", "odd", "empty")],

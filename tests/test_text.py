@@ -13,7 +13,8 @@ from tickflow.functions.numbers import two_decimals
 from tickflow.functions.times import epoch_text
 from tickflow.operators.responses import parse_responses, tick_messages
 from tickflow.operators.ticks import decode_messages, parse_ticks
-from tickflow.sources.csv_logs import csv_writer, read_csv, read_lines
+from tickflow.sources.csv_logs import csv_writer, read_csv
+from tickflow.sources.price_logs import read_lines
 
 
 def test_two_decimals_round_the_exact_binary_value(spark):

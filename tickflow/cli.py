@@ -17,10 +17,17 @@ from tickflow import schemas
 from tickflow.jobs import Report, bars, chain, experiments, features, ingest, price_log, training
 from tickflow.plans import catalog
 from tickflow.session import build_session, object_store_conf
-from tickflow.sources.tables import read_bar_folder, read_parquet, stream_parquet, write_table
+from tickflow.settings import StreamSettings
+from tickflow.sources.tables import (
+    read_bar_folder,
+    read_parquet,
+    stream_bar_folder,
+    stream_parquet,
+    write_table,
+)
 from tickflow.sources.topic import open_topic
 from tickflow.streaming import bars as live_bars
-from tickflow.streaming import feeds, learning, signals, ticks
+from tickflow.streaming import feeds, learning, signals, ticks, trading
 
 Job = Callable[..., Report | StreamingQuery]
 
@@ -34,6 +41,8 @@ COMMANDS: dict[str, Job] = {
     "send-probes": price_log.send_probes,
     "check-probes": price_log.check_probes,
     "purge-probes": price_log.purge_probes,
+    "serve-price": price_log.serve_price,
+    "smoke-test": price_log.smoke_test,
     "backfill-bars": bars.backfill_bars,
     "repair-bars": bars.repair_bars,
     "inspect-bars": bars.inspect_bar_folder,
@@ -45,11 +54,13 @@ COMMANDS: dict[str, Job] = {
     "train-monitoring": training.train_monitoring,
     "save-online-models": training.save_online_models,
     "fit-logistic": training.fit_logistic,
+    "promote-models": training.promote_models,
     "train-pooled": training.train_pooled,
     "train-boosted": training.train_boosted,
     "train-sequence": training.train_sequence,
     "export-decisions": experiments.export_decisions,
     "run-chain": chain.run_chain,
+    "monitor-archive": chain.monitor_archive,
     "stream-price-log": ticks.start_price_log,
     "stream-late-ticks": ticks.start_late_ticks,
     "stream-distinct-ticks": ticks.start_distinct_ticks,
@@ -61,6 +72,9 @@ COMMANDS: dict[str, Job] = {
     "stream-features": signals.start_features,
     "stream-crossover-alerts": signals.start_crossover_alerts,
     "stream-signals": signals.start_signals,
+    "stream-paper-trades": trading.start_paper_trades,
+    "stream-trading-bot": trading.start_trading_bot,
+    "bot-decisions": trading.bot_decisions,
     "stream-decision-log": learning.start_decision_log,
     "stream-run-monitor": learning.start_run_monitor,
     "query": catalog.run_query,
@@ -70,9 +84,11 @@ COMMANDS: dict[str, Job] = {
 _READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "features": read_bar_folder,
     "runs": partial(read_parquet, schema=schemas.EXPERIMENT_RUNS),
-    "messages": lambda spark, address: open_topic(address).stream(spark),
+}
+_STREAMS: dict[str, Callable[..., DataFrame]] = {
+    "messages": lambda spark, address, stream: open_topic(address).stream(spark, stream),
     "responses": partial(stream_parquet, schema=schemas.TICKER_RESPONSES),
-    "stored_bars": partial(stream_parquet, schema=schemas.RAW_BARS),
+    "stored_bars": stream_bar_folder,
     "training_rows": partial(stream_parquet, schema=schemas.TRAINING_ROWS),
     "decisions": partial(stream_parquet, schema=schemas.DECISION_LOGS),
 }
@@ -146,6 +162,10 @@ def _call(target: Callable, options: Namespace, spark: SparkSession) -> Any:
         if is_dataclass(kind):
             return _call(kind, options, spark)
         given = getattr(options, name)
-        return _READERS[name](spark, given) if kind is DataFrame else given
+        if kind is not DataFrame:
+            return given
+        if name in _STREAMS:
+            return _STREAMS[name](spark, given, stream=_call(StreamSettings, options, spark))
+        return _READERS[name](spark, given)
 
     return target(**{name: value(name, kind) for name, kind, _ in _parameters(target)})

@@ -11,10 +11,17 @@ from tickflow.operators import archive
 from tickflow.operators import bars as bar_operators
 from tickflow.operators.ticks import parse_ticks
 from tickflow.session import prepare
-from tickflow.settings import BarSettings
+from tickflow.settings import BarColumns, BarSettings
 from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, update_by
-from tickflow.sources.tables import empty_table, read_bar_folder, read_parquet, write_table
+from tickflow.sources.tables import (
+    empty_table,
+    read_bar_folder,
+    read_parquet,
+    read_stored_bars,
+    with_bar_names,
+    write_table,
+)
 from tickflow.sources.topic import open_topic
 from tickflow.sources.workspace import materialize
 
@@ -45,11 +52,17 @@ def repair_bars(
     return report("repair_bars", bar_operators.repaired_bars(table.read()))
 
 
-def clean_bars(spark: SparkSession, source: str, output: str) -> Report:
-    """Type the stored bars, drop incomplete and repeated rows, and replace the clean table."""
+def clean_bars(
+    spark: SparkSession, source: str, output: str, columns: BarColumns = BarColumns()
+) -> Report:
+    """Type the stored bars, drop incomplete and repeated rows, and replace the clean table.
+
+    The columns keep the names that they are stored under.
+    """
     folders.require_apart(spark, source, output)
-    stored = read_bar_folder(spark, source)
-    cleaned = write_table(archive.clean(stored), output)
+    stored = read_stored_bars(spark, source)
+    cleaned = archive.clean(with_bar_names(stored, columns))
+    cleaned = write_table(cleaned.withColumnsRenamed(columns.stored_names(stored.columns)), output)
     return report(
         "clean_bars",
         cleaned,

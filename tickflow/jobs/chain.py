@@ -1,12 +1,14 @@
-"""The whole chain, from tick messages to a result line per symbol."""
+"""Whole chains of jobs, from tick messages or stored bars down to a result line."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from tickflow.jobs import Report, report
+from tickflow.jobs.bars import clean_bars
+from tickflow.jobs.features import build_features
 from tickflow.jobs.ingest import quarantine_messages
-from tickflow.jobs.training import write_decision_log
+from tickflow.jobs.training import train_monitoring, write_decision_log
 from tickflow.models.trainers import trading_decisions
 from tickflow.operators.archive import clean, resolve
 from tickflow.operators.bars import closed_bars
@@ -14,10 +16,15 @@ from tickflow.operators.decisions import result_lines
 from tickflow.operators.features import feature_table
 from tickflow.operators.ticks import parse_ticks
 from tickflow.schemas import BARS, column_names, require_columns
-from tickflow.settings import BarSettings, TradingSettings
-from tickflow.sources.tables import write_table
+from tickflow.settings import BarSettings, MonitorSettings, TradingSettings
+from tickflow.sources.tables import small_table, write_table
 from tickflow.sources.topic import open_topic
 
+_MONITOR_RESULT = (
+    "rows_raw bigint, rows_clean bigint, rows_features bigint, "
+    "n bigint, acc_global double, acc_rolling double"
+)
+
 
 def run_chain(
     spark: SparkSession,
@@ -39,3 +46,23 @@ def run_chain(
     features = write_table(feature_table(resolve(cleaned)), f"{output}/features")
     decisions = write_decision_log(trading_decisions(features, trading), f"{output}/decisions")
     return report("run_chain", result_lines(decisions, ["symbol"]))
+
+
+def monitor_archive(
+    spark: SparkSession,
+    source: str,
+    clean_output: str,
+    feature_output: str,
+    monitor: MonitorSettings = MonitorSettings(),
+) -> Report:
+    """Clean a bar folder, derive its features and run the monitoring trainer on them.
+
+    Each stage reads the folder that the one before replaced, under the archive's own column names.
+    The result is one line: the rows of each stage, and the trainer's accuracy over all symbols.
+    """
+    cleaned = clean_bars(spark, source, clean_output, monitor).figures
+    features = build_features(spark, clean_output, feature_output, monitor).table
+    result = train_monitoring(features, monitor).figures
+    line = cleaned["rows_before"], cleaned["rows_after"], features.count(), *result.values()
+    table = small_table(spark, [line], _MONITOR_RESULT)
+    return report("monitor_archive", table, **dict(zip(table.columns, line)))

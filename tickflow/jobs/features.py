@@ -11,18 +11,32 @@ from tickflow.jobs import Report, first_rows, report
 from tickflow.operators import feature_updates
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.features import complete_rows, feature_table
+from tickflow.settings import BarColumns
 from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, replace_by
-from tickflow.sources.tables import read_bar_archive, read_bar_folder, read_parquet, write_table
+from tickflow.sources.tables import (
+    read_bar_archive,
+    read_parquet,
+    read_stored_bars,
+    with_bar_names,
+    write_by_month,
+)
 from tickflow.sources.workspace import materialize
 
 
-def build_features(spark: SparkSession, source: str, output: str) -> Report:
-    """Derive the feature table from stored bars and replace the feature folder."""
+def build_features(
+    spark: SparkSession, source: str, output: str, columns: BarColumns = BarColumns()
+) -> Report:
+    """Derive the feature table from stored bars and replace the feature folder, month by month.
+
+    Time, symbol and price keep the names that they are stored under.
+    """
     folders.require_apart(spark, source, output)
-    series = resolve(typed_bars(read_bar_folder(spark, source)))
-    features = write_table(feature_table(series), output)
-    earliest = first_rows(features.orderBy("bar_time", "symbol"))
+    stored = read_stored_bars(spark, source)
+    names = columns.stored_names(stored.columns)
+    derived = feature_table(resolve(typed_bars(with_bar_names(stored, columns))))
+    features = write_by_month(derived.withColumnsRenamed(names), names["bar_time"], output)
+    earliest = first_rows(features.orderBy(names["bar_time"], names["symbol"]))
     return report("build_features", features, earliest=earliest)
 
 

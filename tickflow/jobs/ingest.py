@@ -10,7 +10,8 @@ from tickflow.jobs import Report, report
 from tickflow.operators import history, probes, ticks
 from tickflow.operators.price_log import log_entries, readable_lines
 from tickflow.operators.responses import has_price, parse_responses, tick_messages
-from tickflow.sources.csv_logs import csv_writer, read_csv, read_price_log
+from tickflow.sources import price_logs
+from tickflow.sources.csv_logs import read_csv
 from tickflow.sources.merged_table import MergedTable, update_by
 from tickflow.sources.tables import read_parquet, write_table
 from tickflow.sources.topic import open_topic
@@ -24,10 +25,10 @@ def _keep_and_count(rows: DataFrame, wanted: Column) -> tuple[DataFrame, Observa
 
 
 def fetch_price_log(spark: SparkSession, responses: str, log: str) -> Report:
-    """Append the price of every good response to the CSV log; skip and count failed polls."""
-    parsed = parse_responses(read_parquet(spark, responses, schemas.TICKER_RESPONSES))
-    good, counts = _keep_and_count(parsed, has_price())
-    csv_writer(log_entries(good, "polled_at")).mode("append").save(log)
+    """Append each good response's price to the CSV log, in order; skip and count failed polls."""
+    polls = price_logs.in_order(read_parquet(spark, responses, schemas.TICKER_RESPONSES), "poll_id")
+    good, counts = _keep_and_count(parse_responses(polls), has_price())
+    price_logs.append_entries(log_entries(good, "polled_at"), log)
     return report("fetch_price_log", read_csv(spark, log, schemas.PRICE_LOG_CSV), **counts.get)
 
 
@@ -63,7 +64,7 @@ def merge_price_history(
         polls = parse_responses(read_parquet(spark, responses, schemas.TICKER_RESPONSES))
         parts.append(history.per_second(polls.where(has_price()), "poll", "polled_at", "poll_id"))
     if log:
-        lines = read_price_log(spark, log)
+        lines = price_logs.read_records(spark, log)
         if sent_probes:
             sent = read_parquet(spark, sent_probes, schemas.SMOKE_PROBES)
             lines = probes.without_probes(lines, sent)

@@ -2,35 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.jobs import Report, report
 from tickflow.operators import price_log, probes
-from tickflow.sources import folders
-from tickflow.sources.csv_logs import read_price_log
+from tickflow.settings import StreamSettings
+from tickflow.sources import folders, price_logs
 from tickflow.sources.tables import read_parquet, small_table, write_table
 from tickflow.sources.topic import open_topic
 from tickflow.sources.workspace import materialize
+from tickflow.streaming.ticks import start_price_log
 
 _LAST_ENTRY = "logged_at string, symbol string, price double"
 
 
 def latest_price(spark: SparkSession, log: str) -> Report:
-    """Look up the log's last price. A missing or empty log is reported as not found."""
-    exists = folders.exists(spark, log)
-    found = price_log.last_entry(read_price_log(spark, log)).collect() if exists else []
-    entry = small_table(spark, found, _LAST_ENTRY)
-    if found:
-        return report("latest_price", entry, status="found", **found[0].asDict())
-    status = f"not found: the log is {'empty' if exists else 'missing'}"
-    return report("latest_price", entry, succeeded=False, status=status)
+    """Look up the log's last price. A missing or empty log is reported as not found.
+
+    Only the newest append is read, unless it holds no price.
+    """
+    status = "not found: the log is missing"
+    for part in (f"{log}/append={price_logs.last_append(spark, log)}", log):
+        if not folders.exists(spark, part):
+            continue
+        status = "not found: the log is empty"
+        for place, *entry in price_log.last_entry(price_logs.placed_records(spark, part)).collect():
+            served = small_table(spark, [entry], _LAST_ENTRY)
+            figures = dict(zip(served.columns, entry), file=getattr(place, "file", log))
+            return report("latest_price", served, status="found", **figures)
+    return report("latest_price", small_table(spark, [], _LAST_ENTRY), False, status=status)
+
+
+def serve_price(messages: DataFrame, log: str, quarantine: str, stream: StreamSettings) -> Report:
+    """Append the topic's new ticks to the log, and then look up its last price."""
+    _catch_up(messages, log, quarantine, stream)
+    return latest_price(messages.sparkSession, log)
 
 
 def load_price_log(spark: SparkSession, log: str, output: str, quarantine: str) -> Report:
     """Store the log's readable lines as typed rows with repeats marked, and set the rest aside."""
-    lines = read_price_log(spark, log)
+    lines = price_logs.read_records(spark, log)
     set_aside = write_table(price_log.unreadable_lines(lines), quarantine)
     entries = write_table(price_log.mark_repeats(price_log.readable_lines(lines)), output)
     return report("load_price_log", entries, quarantined=set_aside.count())
@@ -38,23 +51,92 @@ def load_price_log(spark: SparkSession, log: str, output: str, quarantine: str)
 
 def send_probes(spark: SparkSession, sent_probes: str, topic: str) -> Report:
     """Publish test ticks to the topic, for `check_probes` to look for in the log."""
-    messages = probes.probe_messages(read_parquet(spark, sent_probes, schemas.SMOKE_PROBES))
+    messages = probes.probe_messages(_probes(spark, sent_probes))
     open_topic(topic).publish(messages)
     return report("send_probes", messages, sent=messages.count())
 
 
-def check_probes(spark: SparkSession, log: str, sent_probes: str) -> Report:
-    """Tell for each probe whether it reached the log. Succeeds only if all did."""
-    sent = read_parquet(spark, sent_probes, schemas.SMOKE_PROBES)
-    deliveries = materialize(probes.deliveries(sent, read_price_log(spark, log)))
+def check_probes(
+    spark: SparkSession, log: str, sent_probes: str, after_append: str | None = None
+) -> Report:
+    """Tell for each probe whether it reached the log. Succeeds only if all did.
+
+    With `after_append`, only the lines of later appends count, and are numbered from 1.
+    """
+    lines = price_logs.placed_lines(spark, log)
+    if after_append:
+        lines = lines.where(F.col("line_id.append") > after_append)
+    deliveries = probes.deliveries(_probes(spark, sent_probes), price_logs.numbered(lines))
+    deliveries = materialize(deliveries)
     total, missing = deliveries.agg(F.count("*"), F.count_if(~F.col("delivered"))).first()
     return report("check_probes", deliveries, missing == 0, probes=total, missing=missing)
 
 
-def purge_probes(spark: SparkSession, log: str, sent_probes: str, output: str) -> Report:
-    """Write the log without its probe lines to a new location, keeping line positions."""
-    folders.require_apart(spark, log, output)
-    lines = read_price_log(spark, log)
-    sent = read_parquet(spark, sent_probes, schemas.SMOKE_PROBES)
-    purged = write_table(probes.without_probes(lines, sent), output)
-    return report("purge_probes", purged, removed=lines.count() - purged.count())
+def purge_probes(
+    spark: SparkSession, log: str, sent_probes: str, output: str | None = None
+) -> Report:
+    """Write the log without its probe lines to `output`, keeping its kind and its order.
+
+    Without `output`, the appends that hold a probe are rewritten where they are. Writers can go on
+    appending to a purged CSV log.
+    """
+    lines, sent = price_logs.placed_lines(spark, log), _probes(spark, sent_probes)
+    before = lines.count()
+    if output is None:
+        _purge_in_place(lines, sent, log)
+    else:
+        folders.require_apart(spark, log, output)
+        if folders.holds_parquet(spark, log):
+            write_table(probes.without_probes(lines, sent), output)
+        else:
+            price_logs.write_appends(probes.without_probes(lines, sent), output, whole=True)
+    purged = price_logs.placed_lines(spark, output or log)
+    return report("purge_probes", purged, removed=before - purged.count())
+
+
+def smoke_test(
+    spark: SparkSession,
+    sent_probes: str,
+    topic: str,
+    log: str,
+    quarantine: str,
+    stream: StreamSettings,
+) -> Report:
+    """Send test ticks through the topic into a working log, and take them out again.
+
+    Succeeds only if every probe arrived in this run. Their lines, old and new, go in any case.
+    """
+    last_append = price_logs.last_append(spark, log)
+    send_probes(spark, sent_probes, topic)
+    try:
+        _catch_up(open_topic(topic).stream(spark, stream), log, quarantine, stream)
+        checked = check_probes(spark, log, sent_probes, last_append)
+    finally:
+        purged = purge_probes(spark, folders.make_folder(spark, log), sent_probes)
+    figures = checked.figures | purged.figures
+    return report("smoke_test", checked.table, checked.succeeded, **figures)
+
+
+def _probes(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, schemas.SMOKE_PROBES)
+
+
+def _catch_up(messages: DataFrame, log: str, quarantine: str, stream: StreamSettings) -> None:
+    if stream.live:
+        raise ValueError("this job reports once it has caught up, so it cannot run live")
+    start_price_log(messages, log, quarantine, stream).awaitTermination()
+
+
+def _purge_in_place(lines: DataFrame, sent: DataFrame, log: str) -> None:
+    if folders.holds_parquet(lines.sparkSession, log):
+        raise ValueError(f"{log} is a table, so it can only be purged to another location")
+    lines = lines.withColumn("append", F.col("line_id.append"))
+    found = probes.only_probes(lines, sent).groupBy("append").agg(F.min("line_id").alias("line_id"))
+    found = materialize(found)
+    if not found.where("append = ''").isEmpty():
+        raise ValueError(f"{log} has probes in files from elsewhere; purge it to another location")
+    kept = materialize(probes.without_probes(lines.join(found, "append", "semi"), sent))
+    # An append is replaced only if something is written to it.
+    emptied = found.join(kept.select("append").distinct(), "append", "anti")
+    headers = emptied.withColumn("line_text", F.lit(price_logs.HEADER))
+    price_logs.write_appends(kept.unionByName(headers), log, whole=False)

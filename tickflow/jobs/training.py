@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tickflow.functions.times import iso_text
 from tickflow.functions.trading import signal
 from tickflow.jobs import Report, report
-from tickflow.models import boosted, holdout, logistic, online, pooled, sequence, trainers
+from tickflow.models import boosted, holdout, logistic, online, pooled, registry, sequence, trainers
 from tickflow.operators.decisions import result_figures
 from tickflow.operators.labels import training_rows
+from tickflow.operators.scoring import accuracy_line, accuracy_log
 from tickflow.schemas import numeric_features
 from tickflow.settings import MonitorSettings, TradingSettings
 from tickflow.sources import folders
 from tickflow.sources.csv_logs import csv_writer, read_csv, run_name
 from tickflow.sources.tables import read_parquet, write_table
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import materialize, store
 
 
 def train_trading(
@@ -50,9 +51,11 @@ def write_decision_log(decisions: DataFrame, folder: str) -> DataFrame:
 
 
 def train_monitoring(features: DataFrame, monitor: MonitorSettings = MonitorSettings()) -> Report:
-    """Learn online and report overall and rolling accuracy at every log step."""
-    progress = trainers.training_progress(features, monitor)
-    return report("train_monitoring", progress, **asdict(monitor))
+    """Learn online, log the accuracy at every step, and report the result line of all symbols."""
+    hits = materialize(trainers.monitored_hits(features, monitor))
+    progress = accuracy_log(hits, monitor.rolling_window, monitor.log_every)
+    result = accuracy_line(hits, monitor.rolling_window).first()
+    return report("train_monitoring", progress, **result.asDict())
 
 
 def save_online_models(
@@ -78,11 +81,24 @@ def fit_logistic(
     features: DataFrame, output: str, horizon: int = TradingSettings.horizon
 ) -> Report:
     """Fit one logistic model to all symbols and store it with its scaling and feature names."""
-    model = logistic.fit(materialize(training_rows(features, horizon)))
+    model = logistic.fit(store(training_rows(features, horizon), "training-rows"))
     stored = logistic.save(features.sparkSession, model, output)
     return report("fit_logistic", stored, model is not None, rows=model.n if model else 0)
 
 
+def promote_models(
+    features: DataFrame, output: str, horizon: int = TradingSettings.horizon
+) -> Report:
+    """Register a logistic model for each new quarter, and promote it if it beats the serving one.
+
+    Scoring jobs load the champion from `output`/serving.
+    """
+    versions = registry.register(store(training_rows(features, horizon), "training-rows"), output)
+    champion = registry.serving(versions)
+    table = registry.as_table(features.sparkSession, versions)
+    return report("promote_models", table, bool(champion), serving=champion and champion.version)
+
+
 def train_pooled(
     features: DataFrame, output: str, horizon: int = TradingSettings.horizon
 ) -> Report:
@@ -119,7 +135,7 @@ def train_sequence(
     horizon: int = TradingSettings.horizon,
 ) -> Report:
     """Train and store the recurrent network, then score the held-out period."""
-    rows = sequence.sequence_rows(training_rows(features, horizon), network)
+    rows = sequence.scaled_rows(training_rows(features, horizon))
     parameters = sequence.fit(rows, network)
     if parameters is not None:
         sequence.save(features.sparkSession, parameters, network, output)

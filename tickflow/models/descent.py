@@ -37,7 +37,7 @@ class Moments:
         between = apart * apart * (self.n * share)
         return Moments(n, self.mean + apart * share, self.squares + other.squares + between)
 
-    def __getitem__(self, index: slice | int) -> Moments:
+    def __getitem__(self, index: slice | int | np.ndarray) -> Moments:
         return Moments(self.n[index], self.mean[index], self.squares[index])
 
     @property

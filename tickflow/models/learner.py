@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import count
 from typing import Any
 
 import numpy as np
@@ -22,7 +23,7 @@ _MODEL = f"struct<scaler: {_MOMENTS}, weights: array<array<double>>, learned_unt
 # A null model has learned nothing. `moved` is how far the last pass shifted a start's weights.
 MODELS = f"symbol string, model {_MODEL}"
 STARTS = f"{MODELS}, {SLICE} bigint, moved double"
-TRIALS = f"{STARTS}, reached {_MODEL}, seen {_MOMENTS}, jacobians array<array<array<double>>>"
+TRIALS = f"{STARTS}, reached {_MODEL}, jacobians array<array<array<double>>>"
 
 # Few enough rows for the intermediate arrays to stay in the processor's cache.
 _CHUNK_ROWS = 2048
@@ -86,6 +87,11 @@ class Learner:
     heads: tuple[Head, ...]
     ahead: int = 0
 
+    @property
+    def label(self) -> str:
+        """The column without which a row is no lesson."""
+        return self.heads[0].label
+
     def predict(self, rows: pa.Table, start: pa.Table, keep: Sequence[str]) -> pa.Table:
         """The `keep` columns, the number of rows learned by then, and each head's probability.
 
@@ -93,49 +99,54 @@ class Learner:
         """
         rows, x = self._in_order(rows)
         model = self._starting_model(start)
-        borrowed = rows[BORROWED].to_numpy().sum() if BORROWED in rows.column_names else 0
-
-        n_learned = np.zeros(len(rows), np.int64)
-        chances = np.full((len(self.heads), len(rows)), 0.5)
-        first = self.ahead
-        for chunk in self._learn(rows, x[: len(rows) - borrowed], model):
-            part = slice(first, first + len(chunk.inputs[0]))
-            known = slice(len(x[part]))
-            z = chunk.scalers[known].scale(x[part])
-            n_learned[part] = chunk.scalers.n[known]
-            chances[:, part] = sigmoid(np.einsum("hrt,rt->hr", chunk.weights[:, known], z))
-            first = part.stop
-
-        result = rows.select(keep).append_column("n_learned", [n_learned])
+        is_lesson = rows[self.label].is_valid().to_numpy()
+        if BORROWED in rows.column_names:
+            is_lesson = is_lesson & ~rows[BORROWED].to_numpy()
+        learned = np.append(np.zeros(self.ahead + 1, np.int64), is_lesson.cumsum())[: len(rows)]
+
+        chances = np.empty((len(self.heads), len(rows)))
+        chances[:, learned == 0] = sigmoid(model.weights @ model.scaler.scale(x[learned == 0]).T)
+        lessons = rows.select(list({head.label for head in self.heads})).filter(is_lesson)
+        for first, chunk in zip(count(0, _CHUNK_ROWS), self._learn(lessons, x[is_lesson], model)):
+            part = slice(*np.searchsorted(learned, [first, first + _CHUNK_ROWS], "right"))
+            steps = learned[part] - first
+            z = chunk.scalers[steps].scale(x[part])
+            chances[:, part] = sigmoid(np.einsum("hrt,rt->hr", chunk.weights[:, steps], z))
+
+        result = rows.select(keep).append_column("n_learned", [model.scaler.n + learned])
         for head, chance in zip(self.heads, chances):
             result = result.append_column(head.output, [chance])
         return result.slice(self.ahead if model.scaler.n else 0)
 
     def finish(self, rows: pa.Table, start: pa.Table) -> list[Record]:
         """The model at the end of the stretch, as a row of `STARTS`."""
-        rows, x = self._in_order(rows)
+        lessons, x = self._in_order(rows.filter(rows[self.label].is_valid()))
         model = self._starting_model(start)
-        for chunk in self._learn(rows, x, model):
-            model = replace(chunk.end, learned_until=rows["bar_time"][-1].as_py())
+        for chunk in self._learn(lessons, x, model):
+            model = replace(chunk.end, learned_until=lessons["bar_time"][-1].as_py())
         return [_key(rows, start) | {"model": model.stored()}]
 
+    def first_guesses(self, stretches: pa.Table) -> list[Record]:
+        """Rows of `STARTS` for one symbol, given the moments that each stretch has `seen`."""
+        model, starts = self._starting_model(stretches), []
+        for stretch in stretches.sort_by(SLICE).to_pylist():
+            starts.append(stretch | {"model": model.stored()})
+            if seen := stretch["seen"]:
+                model = _Model(model.scaler + _moments(seen), model.weights, stretch["until"])
+        return starts
+
     def try_out(self, rows: pa.Table, start: pa.Table) -> list[Record]:
-        """A row of `TRIALS`: where this start leads, and how that end would follow another."""
+        """A row of `TRIALS`: where these lessons lead, and how that end follows the start."""
         rows, x = self._in_order(rows)
         model = reached = self._starting_model(start)
         jacobians = [np.eye(len(self.features) + 1) for _ in self.heads]
         for chunk in self._learn(rows, x, model):
-            reached = replace(chunk.end, learned_until=rows["bar_time"][-1].as_py())
+            reached = chunk.end
             for at, head in enumerate(self.heads):
                 step = sensitivity(chunk.inputs[at], chunk.weights[at], head.rate)
                 jacobians[at] = step @ jacobians[at]
-        outcome = {
-            "model": model.stored(),
-            "reached": reached.stored(),
-            "seen": _stored(Moments.of(x)),
-            "jacobians": np.array(jacobians).tolist(),
-        }
-        return [_key(rows, start) | outcome]
+        outcome = {"reached": reached.stored(), "jacobians": np.array(jacobians).tolist()}
+        return [_key(rows, start) | {"model": model.stored()} | outcome]
 
     def _in_order(self, rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
         times = rows["bar_time"].to_numpy()
@@ -173,23 +184,18 @@ def _key(rows: pa.Table, start: pa.Table) -> Record:
     return (rows if len(rows) else start).select(["symbol", SLICE]).slice(0, 1).to_pylist()[0]
 
 
-def next_starts(trials: pa.Table, use_jacobians: bool) -> list[Record]:
-    """Better starts for one symbol's stretches: each gets the end of the one before.
+def next_starts(trials: pa.Table) -> list[Record]:
+    """Better starts for one symbol's stretches: each gets the end weights of the one before.
 
-    The first trial's start must be exact. With `use_jacobians`, an end is first moved to where
-    its stretch's own new start would have taken it.
+    The first trial's start must be exact. An end is first moved to where its stretch's own new
+    start would have taken it.
     """
     in_order = trials.sort_by(SLICE).to_pylist()
-    model = _Model.read(in_order[0]["model"])
-    starts = []
+    weights, starts = np.array(in_order[0]["model"]["weights"]), []
     for trial in in_order:
-        miss = model.weights - trial["model"]["weights"]
-        starts.append(trial | {"model": model.stored(), "moved": float(np.abs(miss).max())})
-        reached = _Model.read(trial["reached"])
-        shift = np.einsum("hij,hj->hi", trial["jacobians"], miss) if use_jacobians else 0
-        model = _Model(
-            model.scaler + _moments(trial["seen"]),
-            reached.weights + np.nan_to_num(shift, posinf=0, neginf=0),
-            reached.learned_until if trial["seen"]["n"] else model.learned_until,
-        )
+        miss = weights - trial["model"]["weights"]
+        better = trial["model"] | {"weights": weights.tolist()}
+        starts.append(trial | {"model": better, "moved": float(np.abs(miss).max())})
+        shift = np.einsum("hij,hj->hi", trial["jacobians"], miss)
+        weights = trial["reached"]["weights"] + np.nan_to_num(shift, posinf=0, neginf=0)
     return starts

@@ -21,7 +21,7 @@ from tickflow.models.learner import INTERCEPT
 from tickflow.models.sums import as_matrix, sum_arrays
 from tickflow.schemas import FEATURES
 from tickflow.sources.tables import read_parquet, small_table, write_table
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import store
 
 MODEL_TABLE = "term string, n bigint, mean_value double, std_value double, weight double"
 _FOLDS = "fold_year int, n_train bigint, intercept double, mean array<double>, slope array<double>"
@@ -68,19 +68,19 @@ def fit(
 
     There is no model unless both labels occur. `rows` are read several times.
     """
-    return _fit_folds(rows.select(F.lit(0).alias("era"), "label", *features), [1], penalty).get(1)
+    return fit_folds(rows.select(F.lit(0).alias("era"), "label", *features), [1], penalty).get(1)
 
 
 def walk_forward(
     training: DataFrame, features: Sequence[str] = FEATURES, penalty: float = PENALTY
 ) -> DataFrame:
     """Score each year with a model fitted to the labels that were known when the year began."""
-    rows = materialize(training.withColumn("fold_year", F.year("bar_time")))
+    rows = store(training.withColumn("fold_year", F.year("bar_time")), "training-rows")
     years = [row.fold_year for row in rows.select("fold_year").distinct().collect()]
     examples = rows.select(F.year("label_time").alias("era"), "label", *features)
     folds = [
         (year, m.n, m.intercept, [t.mean for t in m.terms], [t.slope for t in m.terms])
-        for year, m in _fit_folds(examples, years, penalty).items()
+        for year, m in fit_folds(examples, years, penalty).items()
     ]
     effects = " + ".join(f"({name} - mean[{at}]) * slope[{at}]" for at, name in enumerate(features))
     # The calendar bounds the models, at one a year.
@@ -110,7 +110,9 @@ def load(spark: SparkSession, path: str) -> LogisticModel | None:
     return LogisticModel(intercept.n, terms, intercept.weight)
 
 
-def _fit_folds(examples: DataFrame, folds: list[int], penalty: float) -> dict[int, LogisticModel]:
+def fit_folds(
+    examples: DataFrame, folds: list[int], penalty: float = PENALTY
+) -> dict[int, LogisticModel]:
     """For rows of `era`, `label` and features: a model per fold, fitted to the eras before it."""
     if penalty <= 0:
         raise ValueError("penalty must be positive, or there may be no single optimum")

@@ -1,10 +1,11 @@
 """Online logistic regression per symbol: predict each row, then learn from it.
 
 Each step depends on the one before, yet no task ever takes a whole long series. A series is cut
-into stretches that are learned in parallel from guessed starting weights. Each also reports how
-its end depends on its start, which lets Newton's method correct all the guesses at once (multiple
-shooting). A few passes reproduce sequential learning to rounding error, however many stretches
-there are; at worst each pass settles one more stretch. Short series take a single pass.
+into stretches that are learned in parallel. Their starting scalers come exactly from an
+aggregate, and their starting weights are guessed. Each stretch also reports how its end depends on
+its start, which lets Newton's method correct all the guesses at once (multiple shooting). A few
+passes reproduce sequential learning to rounding error; at worst each pass settles one more stretch.
+A short series is one stretch, whose start needs no guess.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from tickflow.models.learner import (
 from tickflow.models.stretches import IS_LAST, Stretches
 from tickflow.operators.series import SLICE
 from tickflow.sources.tables import empty_table
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import cached, materialize
 
 MODEL_TERMS = (
     "symbol string, term string, n bigint, weight double, mean_value double, std_value double, "
@@ -46,7 +47,8 @@ class OnlineTraining:
     """One pass of every symbol's model over its rows, in order of `bar_time`.
 
     With a `delay`, a row is learned only directly before the row that many later is predicted.
-    `saved` holds models to go on from, as `models` returns them.
+    `saved` holds models to go on from, as `models` returns them. A row that lacks the first head's
+    label is predicted but not learned.
     """
 
     def __init__(
@@ -63,11 +65,9 @@ class OnlineTraining:
             raise ValueError("saved models do not hold the rows that a delay left unlearned")
         self._stretches = stretches
         self._learner = Learner(tuple(features), tuple(heads), ahead=max(delay - 1, 0))
-        self._starts = saved.withColumn(SLICE, F.lit(0).cast("long"))
-        if stretches.calendar is not None:
-            numbers = stretches.calendar.select("symbol", SLICE).distinct()
-            settled = self._settle(numbers.join(saved, "symbol", "left")).drop("moved")
-            self._starts = self._starts.join(numbers, "symbol", "anti").unionByName(settled)
+        numbers = stretches.calendar.select("symbol", SLICE).distinct()
+        whole = saved.join(numbers, "symbol", "anti").withColumn(SLICE, F.lit(0).cast("long"))
+        self._starts = whole.unionByName(self._settle(numbers.join(saved, "symbol", "left")))
 
     def predictions(self, *keep: str) -> DataFrame:
         """Each row's key and `keep` columns, the rows learned before it, and each head's output."""
@@ -91,29 +91,42 @@ class OnlineTraining:
 
     def _settle(self, starts: DataFrame) -> DataFrame:
         """Find the model at the start of every stretch, given that of each symbol's first."""
-        last_stretch = starts.select(F.max(SLICE)).first()[0] or 0
-        leading = materialize(self._stretches.rows.where(~F.col(IS_LAST)))
-        for exact in range(last_stretch):
-            is_open = F.col(SLICE) >= exact
-            # The first trials run with the wrong scalers, so their Jacobians are of no use.
-            better = self._improve(leading.where(is_open), starts.where(is_open), exact > 0)
-            known = starts.where(~is_open)
-            starts = materialize(better.unionByName(known, allowMissingColumns=True))
-            moving = starts.where((F.col(SLICE) > exact + 1) & (F.col("moved") > _SETTLED))
-            if 0 < exact < last_stretch - 1 and moving.isEmpty():
-                break
-        return starts
-
-    def _improve(self, rows: DataFrame, starts: DataFrame, use_jacobians: bool) -> DataFrame:
+        last_stretch = self._stretches.calendar.select(F.max(SLICE)).first()[0] or 0
+        keys, columns = self._stretches.slice_keys, starts.columns
+        lessons = self._stretches.rows.where(~F.col(IS_LAST)).dropna(subset=self._learner.label)
+        # Laid out once for all passes.
+        with cached(lessons.repartition(*keys).sortWithinPartitions(*keys, "bar_time")) as leading:
+            for exact in range(last_stretch):
+                starts = starts if exact else self._with_scalers(leading, starts)
+                is_open = F.col(SLICE) >= exact
+                better = self._improve(leading.where(is_open), starts.where(is_open))
+                starts = materialize(better.unionByName(starts.where(~is_open)))
+                moving = starts.where((F.col(SLICE) > exact) & (F.col("moved") > _SETTLED))
+                if exact < last_stretch - 1 and moving.isEmpty():
+                    break
+        return starts.select(*columns)
+
+    def _with_scalers(self, leading: DataFrame, starts: DataFrame) -> DataFrame:
+        """First guesses: the weights that the symbol starts with, and each stretch's true scaler."""
+        first_guesses, as_starts = self._learner.first_guesses, _table_maker(STARTS)
+        n, keys = F.count("*"), self._stretches.slice_keys
+        moments = named(
+            n=n,
+            mean=F.array(*map(F.avg, self._learner.features)),
+            squares=F.array(*(F.var_pop(name) * n for name in self._learner.features)),
+        )
+        seen = leading.groupBy(*keys).agg(*named(seen=F.struct(*moments), until=F.max("bar_time")))
+        by_symbol = starts.join(seen, keys, "left").groupBy("symbol")
+        return materialize(by_symbol.applyInArrow(lambda s: as_starts(first_guesses(s)), STARTS))
+
+    def _improve(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
         """One pass: try all starts at once, then chain the outcomes of each symbol."""
         try_out = self._learner.try_out
         as_trials, as_starts = _table_maker(TRIALS), _table_maker(STARTS)
         trials = self._per_stretch(
             rows, starts, lambda part, start: as_trials(try_out(part, start)), TRIALS
         )
-        return trials.groupBy("symbol").applyInArrow(
-            lambda tried: as_starts(next_starts(tried, use_jacobians)), STARTS
-        )
+        return trials.groupBy("symbol").applyInArrow(lambda t: as_starts(next_starts(t)), STARTS)
 
     def _per_stretch(
         self,
@@ -137,9 +150,17 @@ def not_learned(rows: DataFrame, saved: DataFrame | None) -> DataFrame:
     """The rows that are newer than the last one that their symbol's saved model has learned."""
     if saved is None:
         return rows
-    until = F.col("learned_until")
-    joined = rows.join(saved.select("symbol", "model.learned_until"), "symbol", "left")
-    return joined.where(until.isNull() | (F.col("bar_time") > until)).select(*rows.columns)
+    return with_learned_until(rows, saved).where(~is_learned()).select(*rows.columns)
+
+
+def with_learned_until(rows: DataFrame, saved: DataFrame) -> DataFrame:
+    """Add the time of the last row that the symbol's saved model has learned."""
+    return rows.join(saved.select("symbol", "model.learned_until"), "symbol", "left")
+
+
+def is_learned() -> Column:
+    """Whether a row `with_learned_until` is no newer than that."""
+    return F.coalesce(F.col("bar_time") <= F.col("learned_until"), F.lit(False))
 
 
 def to_terms(models: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,8 +1,9 @@
 """A recurrent network over each symbol's recent feature rows, trained data-parallel.
 
-In every epoch each Arrow batch of examples improves its own copy of the network, and the copies are
-averaged (McMahan et al., 2017). A batch has the same size however large the data is, so copies
-never drift too far apart to be averaged. Rows are stored once; the overlapping sequences are formed
+In every epoch each group of examples improves its own copy of the network, and the copies are
+averaged (McMahan et al., 2017). A group has the same size however large the data is, so copies
+never drift too far apart to be averaged. The training rows are laid out by themselves, so neither
+held-out rows nor session settings can move a group's borders. The overlapping sequences are formed
 only inside the tasks.
 """
 
@@ -38,6 +39,7 @@ class SequenceSettings:
     earlier_rows: int = 20
     cells: int = 8
     epochs: int = 4
+    examples_per_copy: int = 8192
     batch_size: int = 128
     learning_rate: float = 0.02
     seed: int = 7
@@ -48,19 +50,25 @@ class SequenceSettings:
         return Network(len(FEATURES), self.cells)
 
 
-def sequence_rows(training: DataFrame, settings: SequenceSettings) -> DataFrame:
-    """Scaled rows, laid out so that every row marked `is_example` directly follows its history."""
+def scaled_rows(training: DataFrame) -> DataFrame:
+    """Training rows as `fit` and `predict` take them: scaled, and computed once."""
     scaled = [value.cast("float").alias(name) for name, value in scale_free_features().items()]
-    rows = materialize(training.select("symbol", "bar_time", "label", "label_time", *scaled))
+    return materialize(training.select("symbol", "bar_time", "label", "label_time", *scaled))
+
+
+def _laid_out(rows: DataFrame, settings: SequenceSettings, wanted: Column) -> DataFrame:
+    """Rows in which every `chosen` one, a `wanted` example, directly follows its history."""
     series = Series.by_day(rows).with_neighbours(before=settings.earlier_rows)
     laid_out = in_fixed_order(series.rows, rows.count(), series.slice_keys, "bar_time")
     has_history = F.row_number().over(series.window) > settings.earlier_rows
-    return materialize(laid_out.withColumn("is_example", has_history & ~F.col(BORROWED)))
+    chosen = (has_history & ~F.col(BORROWED) & wanted).alias("chosen")
+    return materialize(laid_out.select("symbol", "bar_time", "label", chosen, *FEATURES))
 
 
 def fit(rows: DataFrame, settings: SequenceSettings) -> np.ndarray | None:
     """The parameters learned before the held-out period; None unless both labels occur there."""
-    known = _choose(rows, is_known_before(settings.held_out_from)).drop("symbol", "bar_time")
+    known = rows.where(is_known_before(settings.held_out_from))
+    known = _laid_out(known, settings, F.lit(True)).drop("symbol", "bar_time")
     if not known.where("chosen").agg(F.min("label") < F.max("label")).first()[0]:
         return None
     parameters = settings.network.initial(settings.seed)
@@ -77,12 +85,12 @@ def predict(
         return empty_table(rows.sparkSession, _SCORES)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for examples, sequences in _examples(batches, settings.earlier_rows):
+        for examples, sequences in _examples(batches, settings):
             chance = settings.network.predict(parameters.astype(np.float32), sequences)
             keys = examples.select(["symbol", "bar_time", "label"])
             yield keys.append_column("proba_up", pa.array(chance, pa.float64()))
 
-    return _choose(rows, is_held_out(settings.held_out_from)).mapInArrow(score, _SCORES)
+    return _laid_out(rows, settings, is_held_out(settings.held_out_from)).mapInArrow(score, _SCORES)
 
 
 def save(
@@ -101,29 +109,33 @@ def load(spark: SparkSession, path: str) -> tuple[np.ndarray, SequenceSettings]:
     return np.array(model.parameters), SequenceSettings(**json.loads(model.settings))
 
 
-def _choose(rows: DataFrame, condition: Column) -> DataFrame:
-    chosen = (F.col("is_example") & condition).alias("chosen")
-    return rows.select("symbol", "bar_time", "label", chosen, *FEATURES)
-
-
 def _examples(
-    batches: Iterator[pa.RecordBatch], earlier_rows: int
+    batches: Iterator[pa.RecordBatch], settings: SequenceSettings
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Per batch: its chosen rows and their sequences, which may reach into the batch before."""
+    """The chosen rows and their sequences, `examples_per_copy` at a time whatever the batches."""
+    earlier_rows, size = settings.earlier_rows, settings.examples_per_copy
     values = np.zeros((earlier_rows, len(FEATURES)), np.float32)
+    waiting, sequences = [], np.zeros((earlier_rows + 1, 0, len(FEATURES)), np.float32)
     for batch in batches:
         arrived = np.column_stack([batch[name].to_numpy() for name in FEATURES])
         values = np.vstack([values[len(values) - earlier_rows :], arrived])
         chosen = np.flatnonzero(batch["chosen"].to_numpy(zero_copy_only=False))
-        if len(chosen):
-            yield batch.take(chosen), values[np.add.outer(np.arange(earlier_rows + 1), chosen)]
+        examples = pa.concat_batches([*waiting, batch.take(chosen)])
+        steps = np.add.outer(np.arange(earlier_rows + 1), chosen)
+        sequences = np.concatenate([sequences, values[steps]], axis=1)
+        while len(examples) >= size:
+            yield examples[:size], sequences[:, :size]
+            examples, sequences = examples[size:], sequences[:, size:]
+        waiting = [examples]
+    if sequences.size:
+        yield waiting[0], sequences
 
 
 def _train_epoch(
     rows: DataFrame, start: np.ndarray, settings: SequenceSettings, epoch: int
 ) -> np.ndarray:
     def weighted_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-        for examples, sequences in _examples(batches, settings.earlier_rows):
+        for examples, sequences in _examples(batches, settings):
             labels = examples["label"].to_numpy().astype(np.float32)
             copy = _improved(start, sequences, labels, settings, epoch)
             yield epoch, len(labels) * np.append(copy, 1.0)

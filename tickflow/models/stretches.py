@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.series import SLICE, Series
-from tickflow.sources.tables import write_table
-from tickflow.sources.workspace import new_folder
+from tickflow.sources.workspace import store
 
 STRETCH_ROWS_SETTING = "spark.tickflow.online.stretchRows"
 _STRETCH_ROWS = 200_000
@@ -23,34 +22,21 @@ class Stretches(Series):
     """A series per symbol, in slices of whole days that are numbered from 0 and about equally long.
 
     `IS_LAST` marks the rows of a symbol's last stretch. `calendar` gives the stretch of each day
-    for the symbols that need several; it is None if every symbol fits in one.
+    for the symbols that need several; any other symbol is the single stretch 0.
     """
 
-    calendar: DataFrame | None = None
+    calendar: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = ("bar_time",)) -> Stretches:
         """Cut stored rows. They are counted first, so they should be cheap to read again."""
         limit = int(rows.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS)))
-        if rows.groupBy("symbol").count().where(F.col("count") > limit).isEmpty():
-            whole = {SLICE: F.lit(0).cast("long"), IS_LAST: F.lit(True)}
-            return cls(rows.withColumns(whole), ["symbol"], order)
-
         days = Series.by_day(rows)
         # Spark knows a stored table's size, and broadcasts the calendar only if that is small.
-        calendar = write_table(_calendar(days, limit), new_folder(rows.sparkSession, "stretches"))
+        calendar = store(_calendar(days, limit), "stretches")
         cut = days.rows.withColumnRenamed(SLICE, "_day").join(calendar, ["symbol", "_day"], "left")
         return cls(cut.drop("_day").fillna({SLICE: 0, IS_LAST: True}), ["symbol"], order, calendar)
 
-    @property
-    def slice_keys(self) -> list[str]:
-        """The columns that name a stretch."""
-        return list(self.keys) if self.calendar is None else super().slice_keys
-
-    def with_neighbours(self, before: int = 0, after: int = 0) -> Stretches:
-        """Lend rows across the cuts, if there are any."""
-        return self if self.calendar is None else super().with_neighbours(before, after)
-
 
 def _calendar(days: Series, limit: int) -> DataFrame:
     rows_before = F.zeroifnull(F.sum("n").over(days.earlier_slices))

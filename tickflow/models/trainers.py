@@ -66,14 +66,19 @@ def trading_decisions(
     return decisions_of(trading_model(features, settings), settings).drop("n_learned")
 
 
-def training_progress(
-    features: DataFrame, settings: MonitorSettings = MonitorSettings()
-) -> DataFrame:
-    """The monitoring trainer: each symbol's accuracy at every log step and at its end."""
+def monitored_hits(features: DataFrame, settings: MonitorSettings = MonitorSettings()) -> DataFrame:
+    """The monitoring trainer: whether each row, the `n`-th of its symbol, was a `hit`."""
     series = labels.monitoring_series(features, settings, Stretches.of)
     predictions = OnlineTraining(series, numeric_features(series.own_rows())).predictions("label")
     outcome = named(n=F.col("n_learned") + 1, hit=is_hit("proba_up", "label").cast("int"))
-    hits = predictions.select("symbol", *outcome)
+    return predictions.select("bar_time", "symbol", *outcome)
+
+
+def training_progress(
+    features: DataFrame, settings: MonitorSettings = MonitorSettings()
+) -> DataFrame:
+    """Each symbol's accuracy at every log step of the monitoring trainer, and at its end."""
+    hits = monitored_hits(features, settings)
     return accuracy_log(hits, settings.rolling_window, settings.log_every)
 
 

@@ -99,7 +99,8 @@ def monitoring_series(
     A column `label` or `y` is used as it is; otherwise the label is whether the price is higher
     `horizon` rows later. Time and symbol come back as `bar_time` and `symbol`.
     """
-    require_columns(features, [settings.time_column], "training")
+    time = settings.stored_names(features.columns)["bar_time"]
+    require_columns(features, [time], "training")
     given_label = next((name for name in ("label", "y") if name in features.columns), None)
     if given_label is None:
         require_columns(features, [settings.price_column], "deriving a label")
@@ -107,9 +108,9 @@ def monitoring_series(
     has_symbol = settings.symbol_column in features.columns
     symbol = F.col(settings.symbol_column) if has_symbol else F.lit(ONLY_SYMBOL)
     rows = features.select(
-        F.col(settings.time_column).cast("timestamp").alias("bar_time"),
+        F.col(time).cast("timestamp").alias("bar_time"),
         symbol.cast("string").alias("symbol"),
-        *features.drop(settings.time_column, settings.symbol_column, "bar_time", "symbol").columns,
+        *features.drop(time, settings.symbol_column, "bar_time", "symbol").columns,
     ).dropna(subset=["bar_time", "symbol"])
     if not numeric_features(rows):
         raise ValueError("training needs at least one numeric feature column")

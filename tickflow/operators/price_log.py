@@ -10,9 +10,9 @@ from tickflow.functions.numbers import is_finite, read_number, two_decimals
 from tickflow.functions.times import HOUR_S, log_time_text, read_log_time
 from tickflow.operators.series import Series
 from tickflow.schemas import PRICE_LOG_CSV, column_names
+from tickflow.sources.price_logs import HEADER
 
 _FIELDS = column_names(PRICE_LOG_CSV)
-HEADER = ",".join(_FIELDS)
 
 # Two collectors agree within half a cent, which the log rounds away, plus half a percent.
 _AGREED_ABSOLUTE = 0.005
@@ -29,10 +29,16 @@ def log_entries(prices: DataFrame, time: str) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
-    """Read each line as `PRICE_LOG_CSV`. Quotes mean nothing, so a stray one harms one line."""
+    """Read each line as `PRICE_LOG_CSV`. Quotes mean nothing, so a stray one harms one line.
+
+    Where a reader that knew the dialect has given a line's `fields`, those are used.
+    """
+    given = ["given"] if "fields" in lines.columns else []
+    fields = F.coalesce(*given, F.split("line_text", ","))
     field = {name: F.get("fields", at) for at, name in enumerate(_FIELDS)}
     price = F.when(F.size("fields") == len(_FIELDS), read_number(field["price"]))
-    return lines.select("*", computed_once(fields=F.split("line_text", ","))).select(
+    split = lines.withColumnRenamed("fields", "given").select("*", computed_once(fields=fields))
+    return split.select(
         "line_id",
         "line_text",
         field["timestamp"].alias("logged_at"),
@@ -73,7 +79,8 @@ def mark_repeats(entries: DataFrame) -> DataFrame:
 def last_entry(lines: DataFrame) -> DataFrame:
     """The last line, in file order, that ends in a price; its other fields are not checked."""
     priced = _split_lines(lines).where(is_finite("price"))
-    return priced.orderBy(F.desc("line_id")).limit(1).select("logged_at", "symbol", "price")
+    last = priced.orderBy(F.desc("line_id")).limit(1)
+    return last.select("line_id", "logged_at", "symbol", "price")
 
 
 def newest_per_symbol(entries: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def probe_messages(probes: DataFrame) -> DataFrame:
 def deliveries(probes: DataFrame, lines: DataFrame) -> DataFrame:
     """For each probe, how often and where first its exact line stands in the log."""
     found = (
-        lines.join(_distinct_lines(probes), "line_text", "semi")
+        only_probes(lines, probes)
         .groupBy("line_text")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
     )
@@ -41,6 +41,11 @@ def deliveries(probes: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def only_probes(lines: DataFrame, probes: DataFrame) -> DataFrame:
+    """The lines that are exactly a probe's."""
+    return lines.join(_distinct_lines(probes), "line_text", "semi")
+
+
 def without_probes(lines: DataFrame, probes: DataFrame) -> DataFrame:
     """The log without any line that is exactly a probe's."""
     return lines.join(_distinct_lines(probes), "line_text", "anti").select(*lines.columns)

@@ -75,6 +75,11 @@ def is_on_time(settings: BarSettings = BarSettings()) -> Column:
     return delay_s().between(0, settings.lateness_s)
 
 
+def on_time_ticks(messages: DataFrame, settings: BarSettings = BarSettings()) -> DataFrame:
+    """The ticks among raw messages that live jobs work with."""
+    return parse_ticks(messages).where(is_on_time(settings))
+
+
 def mistimed_ticks(ticks: DataFrame, settings: BarSettings = BarSettings()) -> DataFrame:
     """The ticks that live bars leave out, as `late` or `early`."""
     reason = F.when(delay_s() < 0, "early").otherwise("late").alias("reason")

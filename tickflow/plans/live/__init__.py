@@ -2,172 +2,213 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
-from tickflow.jobs.training import fit_logistic
+from tickflow.jobs.price_log import serve_price
+from tickflow.jobs.training import fit_logistic, save_online_models
 from tickflow.models.trainers import DECISIONS
 from tickflow.operators.bars import mean_price
 from tickflow.operators.labels import training_rows
 from tickflow.plans import inputs
 from tickflow.settings import StreamSettings
+from tickflow.sources import price_logs
 from tickflow.sources.csv_logs import read_csv
-from tickflow.sources.replay import Replay, batches_needed, replay, replay_table
+from tickflow.sources.replay import Replay, replay
 from tickflow.sources.tables import (
     BATCH,
+    TABLE_SCHEMAS,
     empty_table,
     read_parquet,
     read_table,
     table_path,
     write_table,
 )
-from tickflow.sources.workspace import new_folder
-from tickflow.streaming import bars, feeds, learning, signals, sinks, ticks
+from tickflow.sources.workspace import new_folder, scratch_folder
+from tickflow.streaming import bars, feeds, learning, signals, sinks, ticks, trading
+
+# The session setting that gives these queries their `StreamSettings.intake_bytes`.
+INTAKE_SETTING = "spark.tickflow.stream.intakeBytes"
+
+ARRIVAL_ORDER = {
+    "tick_messages": ("arrived_at", "msg_id"),
+    "ticker_responses": ("polled_at", "poll_id"),
+    "raw_bars": ("bar_time", "symbol"),
+    "decision_logs": ("decision_id",),
+}
+_STOP_AT = "2025-03-11 00:00:00"
 
 
 def _locations(spark: SparkSession, job: str) -> tuple[str, StreamSettings]:
-    folder = new_folder(spark, job)
-    return f"{folder}/output", StreamSettings(progress=f"{folder}/progress")
+    folder, intake = new_folder(spark, job), int(spark.conf.get(INTAKE_SETTING, "0"))
+    return f"{folder}/output", StreamSettings(f"{folder}/progress", intake_bytes=intake or None)
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, stream: StreamSettings, *order: str
+) -> AbstractContextManager[Replay]:
+    path, schema = table_path(data_dir, table), TABLE_SCHEMAS[table]
+    return replay(spark, path, schema, order or ARRIVAL_ORDER[table], stream)
 
 
-def _messages(
-    spark: SparkSession, data_dir: str, batches: int | None = None
-) -> Iterator[DataFrame]:
-    return replay_table(spark, data_dir, "tick_messages", "arrived_at", batches)
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    start: Callable[..., StreamingQuery],
+    table: str = "tick_messages",
+    **options: object,
+) -> str:
+    """Let a job catch up with one table, and return where its output lies."""
+    output, stream = _locations(spark, start.__name__.removeprefix("start_"))
+    with _replay(spark, data_dir, table, stream) as rows:
+        start(rows.release(), output=output, stream=stream, **options).awaitTermination()
+    return output
 
 
 def stream_price_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV price log that the topic's consumer writes, as text."""
-    output, stream = _locations(spark, "consumer")
-    for messages in _messages(spark, data_dir):
-        ticks.start_price_log(messages, output, f"{output}-quarantine", stream).awaitTermination()
-    return read_csv(spark, output, schemas.PRICE_LOG_CSV).toDF("logged_at", "symbol", "price_text")
+    log, stream = _locations(spark, "consumer")
+    with _replay(spark, data_dir, "tick_messages", stream) as topic:
+        ticks.start_price_log(topic.release(), log, f"{log}-quarantine", stream).awaitTermination()
+    return read_csv(spark, log, schemas.PRICE_LOG_CSV).toDF("logged_at", "symbol", "price_text")
+
+
+def ticks_to_price_lookup(spark: SparkSession, data_dir: str, stop_at: str = _STOP_AT) -> DataFrame:
+    """The price service end to end: the log's entries in order, and those that a lookup served.
+
+    The consumer stops once, before the first message that arrived at `stop_at` or later, and the
+    last price is looked up after each of its two runs.
+    """
+    log, stream = _locations(spark, "price-service")
+    messages = read_table(spark, data_dir, "tick_messages")
+    later = messages.where(F.col("arrived_at") >= F.to_timestamp(F.lit(stop_at)))
+    first_later = later.select(F.min("msg_id")).first()[0]
+    before_stop = "true" if first_later is None else f"msg_id < {first_later}"
+    with _replay(spark, data_dir, "tick_messages", stream, "msg_id") as topic:
+        lookups = [
+            serve_price(topic.release(part), log, f"{log}-quarantine", stream)
+            for part in (before_stop, f"NOT ({before_stop})")
+        ]
+
+    served_from = [lookup.figures["file"] for lookup in lookups if lookup.succeeded]
+    ends_file = F.col("line_id") == F.max("line_id").over(Window.partitionBy("file"))
+    fields = (F.get("fields", at) for at in range(3))
+    entries = price_logs.read_records(spark, log)
+    logged = entries.select("line_id", *fields, ends_file & F.col("file").isin(served_from))
+    return logged.toDF("entry_no", "logged_at", "symbol", "price_text", "served")
 
 
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed one-minute means, one every ten seconds, that the live job appends."""
-    output, stream = _locations(spark, "live-bars")
-    for messages in _messages(spark, data_dir):
-        bars.start_bars(messages, output, stream, debug_output=f"{output}-debug").awaitTermination()
+    output = _run(spark, data_dir, bars.start_bars, debug_output=new_folder(spark, "debug-bars"))
     return read_parquet(spark, output, schemas.BARS)
 
 
-def stream_bars_restart(
-    spark: SparkSession, data_dir: str, stop_at: str = "2025-03-11 00:00:00"
-) -> DataFrame:
+def stream_bars_restart(spark: SparkSession, data_dir: str, stop_at: str = _STOP_AT) -> DataFrame:
     """The live bars with the job stopped once and resumed, and the run that wrote each."""
     output, stream = _locations(spark, "resumed-bars")
-    topic = read_table(spark, data_dir, "tick_messages")
-    batches = batches_needed(spark, table_path(data_dir, "tick_messages"))
-    arrivals = Replay(spark, "arrived_at")
 
-    def run(arrived: DataFrame) -> DataFrame:
-        for messages in arrivals.release(arrived, batches):
-            bars.start_bars(messages, output, stream).awaitTermination()
+    def run(messages: DataFrame) -> DataFrame:
+        bars.start_bars(messages, output, stream).awaitTermination()
         return sinks.read_batches(spark, output, schemas.BARS)
 
-    before_stop = F.col("arrived_at") < F.to_timestamp(F.lit(stop_at))
-    stopped_after = run(topic.where(before_stop)).select(F.max(BATCH)).first()[0]
+    with _replay(spark, data_dir, "tick_messages", stream) as topic:
+        first = run(topic.release(f"arrived_at < TIMESTAMP '{stop_at}'"))
+        stopped_after = first.select(F.max(BATCH)).first()[0]
+        both = run(topic.release(f"arrived_at >= TIMESTAMP '{stop_at}'"))
     run_no = F.when(F.col(BATCH) <= stopped_after, 1).otherwise(2)
-    return run(topic.where(~before_stop)).withColumn("run_no", run_no).drop(BATCH)
+    return both.withColumn("run_no", run_no).drop(BATCH)
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that the live bar job drops for being late or early."""
-    output, stream = _locations(spark, "late-ticks")
-    for messages in _messages(spark, data_dir):
-        ticks.start_late_ticks(messages, output, stream).awaitTermination()
-    return read_parquet(spark, output, ticks.MISTIMED_TICKS)
+    return read_parquet(spark, _run(spark, data_dir, ticks.start_late_ticks), ticks.MISTIMED_TICKS)
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each on-time tick once, however often it was resent."""
-    output, stream = _locations(spark, "distinct-ticks")
-    for messages in _messages(spark, data_dir):
-        ticks.start_distinct_ticks(messages, output, stream).awaitTermination()
+    output = _run(spark, data_dir, ticks.start_distinct_ticks)
     return read_parquet(spark, output, ticks.DISTINCT_TICKS)
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current prices, kept up to date from the topic."""
-    output, stream = _locations(spark, "latest-prices")
-    for messages in _messages(spark, data_dir):
-        ticks.start_latest_prices(messages, output, stream).awaitTermination()
-    return ticks.latest_prices(spark, output).read()
+    return ticks.latest_prices(spark, _run(spark, data_dir, ticks.start_latest_prices)).read()
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live bar table that includes open bars and is corrected by late ticks."""
-    output, stream = _locations(spark, "open-bars")
-    for messages in _messages(spark, data_dir):
-        bars.start_open_bars(messages, output, stream).awaitTermination()
-    totals = bars.open_bars(spark, output).read()
+    totals = bars.open_bars(spark, _run(spark, data_dir, bars.start_open_bars)).read()
     return totals.select("symbol", "bar_time", "n_ticks", mean_price(), "updated_at")
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken stretch of a symbol's feed that has ended."""
-    output, stream = _locations(spark, "sessions")
-    for messages in _messages(spark, data_dir):
-        feeds.start_sessions(messages, output, stream).awaitTermination()
-    return read_parquet(spark, output, feeds.SESSIONS)
+    return read_parquet(spark, _run(spark, data_dir, feeds.start_sessions), feeds.SESSIONS)
 
 
 def stream_compare_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic beside the polled responses, for each minute that both streams have passed."""
     output, stream = _locations(spark, "compared-feeds")
-    tables = ("tick_messages", "ticker_responses")
-    batches = max(batches_needed(spark, table_path(data_dir, name)) for name in tables)
-    polls = replay_table(spark, data_dir, "ticker_responses", "polled_at", batches)
-    for messages, responses in zip(_messages(spark, data_dir, batches), polls):
-        feeds.start_comparison(messages, responses, output, stream).awaitTermination()
+    with (
+        _replay(spark, data_dir, "tick_messages", stream) as topic,
+        _replay(spark, data_dir, "ticker_responses", stream) as polls,
+    ):
+        feeds.start_comparison(topic.release(), polls.release(), output, stream).awaitTermination()
     return read_parquet(spark, output, feeds.COMPARED_MINUTES)
 
 
 def stream_crossover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each crossing of the moving averages of the live bars."""
-    output, stream = _locations(spark, "alerts")
-    for messages in _messages(spark, data_dir):
-        signals.start_crossover_alerts(messages, output, stream).awaitTermination()
+    output = _run(spark, data_dir, signals.start_crossover_alerts)
     return read_parquet(spark, output, signals.ALERTS)
 
 
+def stream_paper_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger of trading each crossover alert at the first price after it was known."""
+    return trading.paper_ledger(spark, _run(spark, data_dir, trading.start_paper_trades)).read()
+
+
 def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table, derived while the archive's bars arrive."""
-    output, stream = _locations(spark, "live-features")
-    for stored_bars in replay_table(spark, data_dir, "raw_bars", "bar_time"):
-        signals.start_features(stored_bars, output, stream).awaitTermination()
+    output = _run(spark, data_dir, signals.start_features, "raw_bars")
     return read_parquet(spark, output, schemas.FEATURE_TABLE)
 
 
 def stream_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online trainer's decisions when its rows arrive as a stream."""
     output, stream = _locations(spark, "live-training")
-    source = f"{output}-training-rows"
-    stored = write_table(training_rows(inputs.features(spark, data_dir)), source)
-    for rows in replay(spark, source, stored.schema, "bar_time"):
-        learning.start_decision_log(rows, output, stream).awaitTermination()
+    with scratch_folder(spark, "training-rows") as source:
+        stored = write_table(training_rows(inputs.features(spark, data_dir)), source)
+        with replay(spark, source, stored.schema, ARRIVAL_ORDER["raw_bars"], stream) as rows:
+            learning.start_decision_log(rows.release(), output, stream).awaitTermination()
     return read_parquet(spark, output, DECISIONS).drop("ret_fwd")
 
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and results per run and symbol, kept up to date as decisions are logged."""
-    output, stream = _locations(spark, "run-monitor")
     runs = read_table(spark, data_dir, "experiment_runs")
-    for decisions in replay_table(spark, data_dir, "decision_logs", "decision_id"):
-        learning.start_run_monitor(decisions, runs, output, stream).awaitTermination()
+    output = _run(spark, data_dir, learning.start_run_monitor, "decision_logs", runs=runs)
     return learning.run_figures(spark, output)
 
 
 def stream_live_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading signals for the live bars, from a model fitted to the archive."""
-    output, stream = _locations(spark, "signals")
-    model = f"{output}-model"
+    model = new_folder(spark, "signal-model")
     if not fit_logistic(inputs.features(spark, data_dir), model).succeeded:
         return empty_table(spark, signals.SIGNALS)
-    for messages in _messages(spark, data_dir):
-        signals.start_signals(messages, model, output, stream).awaitTermination()
+    output = _run(spark, data_dir, signals.start_signals, model=model)
     return read_parquet(spark, output, signals.SIGNALS)
+
+
+def stream_trading_bot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live bot's signals and their outcomes, its models going on from the archive's."""
+    models = new_folder(spark, "bot-models")
+    save_online_models(inputs.stored_features(spark, data_dir), models)
+    output = _run(spark, data_dir, trading.start_trading_bot, models=models)
+    return trading.bot_decisions(spark, output).table

@@ -77,6 +77,12 @@ def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistic.walk_forward(training_rows(inputs.features(spark, data_dir)))
 
 
+def promote_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A logistic model per quarter, and whether it beat the serving one on that quarter's rows."""
+    registry = new_folder(spark, "model-registry")
+    return jobs.promote_models(inputs.features(spark, data_dir), registry).table
+
+
 def pooled_online_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of one model that all symbols share and that is updated monthly."""
     return jobs.train_pooled(inputs.features(spark, data_dir), new_folder(spark, "pooled")).table

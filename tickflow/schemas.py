@@ -45,11 +45,11 @@ FEATURES = (
 FUTURE_COLUMNS = ("ma1_fwd3", "label_up3")
 FEATURE_VALUES = (*FEATURES, *FUTURE_COLUMNS)
 FEATURE_COLUMNS = ("bar_time", "symbol", *FEATURE_VALUES)
-_FEATURE_FIELDS = "bar_time timestamp, symbol string, " + ", ".join(
+FEATURE_ROWS = "bar_time timestamp, symbol string, " + ", ".join(
     f"{name} {'int' if name == 'ma_cross' else 'double'}" for name in FEATURES
 )
-FEATURE_TABLE = f"{_FEATURE_FIELDS}, ma1_fwd3 double, label_up3 int"
-TRAINING_ROWS = f"{_FEATURE_FIELDS}, ret_fwd double, label int, label_time timestamp"
+FEATURE_TABLE = f"{FEATURE_ROWS}, ma1_fwd3 double, label_up3 int"
+TRAINING_ROWS = f"{FEATURE_ROWS}, ret_fwd double, label int, label_time timestamp"
 
 LABEL_COLUMNS = ("ma1_fwd", "ret_fwd", "label", "y")
 

@@ -19,7 +19,7 @@ _DEFAULTS = {
 }
 
 # Streaming state outgrows the heap on a cluster; on one machine the default store is faster.
-_CLUSTER_STATE_STORE = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,12 +33,20 @@ def build_session(
     """A session with the library's defaults; `conf` overrides them."""
     builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if not is_local(spark):
-        for key, value in _CLUSTER_STATE_STORE.items():
-            spark.conf.set(key, spark.conf.get(key, value))
+    for key, value in (_one_machine(spark) if is_local(spark) else ROCKSDB_STATE).items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
     return spark
 
 
+def _one_machine(spark: SparkSession) -> dict[str, str]:
+    """A shuffle partition per core, and even a few megabytes spread over all cores."""
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    }
+
+
 def object_store_conf(endpoint: str) -> dict[str, str]:
     """Settings that point `s3a://` paths at an S3-compatible store.
 
@@ -59,20 +67,6 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Make any session fit for the library; every reader calls this.
-
-    Dates and times written as text are UTC throughout. Unless it chose otherwise, a one-machine
-    session gets a shuffle partition per core, since streaming state cannot be coalesced later, and
-    spreads even a few megabytes over its cores.
-    """
+    """Set the one thing that results depend on, the zone UTC; every reader calls this."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    if is_local(spark):
-        local_defaults = {
-            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-            "spark.sql.files.openCostInBytes": "1m",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-        }
-        for key, value in local_defaults.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
     return spark

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
+_TIME_NAMES = ("bar_time", "time")
+
 
 @dataclass(frozen=True)
 class BarSettings:
@@ -47,16 +50,29 @@ class TradingSettings:
 
 
 @dataclass(frozen=True)
-class MonitorSettings:
+class BarColumns:
+    """What the columns of stored bars are called. `bar_time` and `time` stand for each other."""
+
+    time_column: str = "bar_time"
+    symbol_column: str = "symbol"
+    price_column: str = "ma1"
+
+    def stored_names(self, columns: Collection[str]) -> dict[str, str]:
+        """For a table with these `columns`: its name for each of the library's three."""
+        aliases = _TIME_NAMES if self.time_column in _TIME_NAMES else ()
+        present = (name for name in (self.time_column, *aliases) if name in columns)
+        time = next(present, self.time_column)
+        return {"bar_time": time, "symbol": self.symbol_column, "ma1": self.price_column}
+
+
+@dataclass(frozen=True)
+class MonitorSettings(BarColumns):
     """The monitoring trainer: its input columns, its label and how it reports progress.
 
     `keep_unlabelled_tail` gives the last `horizon` rows of a series label 0 instead of dropping
     them, for comparison with logs that were made that way.
     """
 
-    time_column: str = "bar_time"
-    symbol_column: str = "symbol"
-    price_column: str = "ma1"
     horizon: int = 3
     rolling_window: int = 500
     log_every: int = 1000
@@ -72,9 +88,17 @@ class StreamSettings:
     """Where a streaming job keeps its progress, and whether it keeps running.
 
     A live job takes in new rows every `trigger_s` seconds. Otherwise it stops once it has caught
-    up, and a later start goes on from there.
+    up, and a later start goes on from there. One trigger takes at most `intake_bytes` of files or
+    `intake_records` from Kafka, by default in step with the cores; the rest waits for the next.
     """
 
     progress: str
     live: bool = False
     trigger_s: int = 10
+    intake_bytes: int | None = None
+    intake_records: int | None = None
+
+    @property
+    def set_aside(self) -> str:
+        """The table of rows that came after the results that they belong to had been given out."""
+        return f"{self.progress}/set_aside"

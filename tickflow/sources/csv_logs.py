@@ -1,15 +1,13 @@
-"""The CSV logs: prices and decisions."""
+"""The CSV dialect of the price and decision logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickflow import schemas
 from tickflow.session import prepare
-from tickflow.sources import folders
-from tickflow.sources.tables import BATCH, read_parquet
+from tickflow.sources.tables import BATCH
 
 # Standard CSV that returns every text as it was: Spark would otherwise trim spaces when writing
 # and escape quotes with a backslash.
@@ -21,48 +19,20 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_ROW_BITS = 33
-
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV files, one per task, each with a header."""
     return rows.write.format("csv").options(**_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A folder written by `csv_writer`. Logs hold no null texts, so a blank field is empty text."""
-    reader = prepare(spark).read.schema(schema).options(multiLine="true", **_DIALECT)
-    return reader.csv(path).drop(BATCH).fillna("")
-
-
-def read_price_log(spark: SparkSession, path: str) -> DataFrame:
-    """The log's lines: from its CSV text, or from a Parquet table of them."""
-    if folders.holds_parquet(spark, path):
-        return read_parquet(spark, path, schemas.PRICE_LOG)
-    return read_lines(spark, path)
+def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader of what `csv_writer` wrote."""
+    return prepare(spark).read.schema(schema).options(multiLine="true", **_DIALECT)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file or folder as `line_id` and `line_text`, older files first.
-
-    Ids rise in file order and have gaps. Only the list of file splits is sorted, never the lines.
-    """
-    lines = (
-        prepare(spark)
-        .read.text(path)
-        .select(
-            F.col("value").alias("line_text"),
-            (F.monotonically_increasing_id() % 2**_ROW_BITS).alias("row_in_task"),
-            "_metadata.file_modification_time",
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-        )
-    )
-    split = ["file_modification_time", "file_path", "file_block_start"]
-    split_no = F.row_number().over(Window.orderBy(*split)).cast("long")
-    splits = lines.select(*split).distinct().withColumn("split_no", split_no)
-    line_id = F.shiftleft("split_no", _ROW_BITS) + F.col("row_in_task")
-    return lines.join(splits, split).select(line_id.alias("line_id"), "line_text")
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder written by `csv_writer`. Logs hold no null texts, so a blank field is empty text."""
+    return csv_reader(spark, schema).csv(path).drop(BATCH, "append").fillna("")
 
 
 def run_name(started_at: Column, threshold: Column, fee_bps: Column) -> Column:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -32,6 +35,23 @@ def holds_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or bool(file_system.globStatus(pattern))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    # Joined in the JVM, since each path fetched by itself would cost a round trip.
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return re.split(r",(?=[\w+.-]+:/)", joined) if joined else []
+
+
+def set_modified(spark: SparkSession, path: str, epoch_s: int) -> None:
+    """Give a file this modification time; fails on a store that does not let it be set."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, 1000 * epoch_s, -1)
+    if file_system.getFileStatus(location).getModificationTime() != 1000 * epoch_s:
+        raise OSError(f"the file system of {path} does not keep a given modification time")
+
+
 def size_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _locate(spark, path)
@@ -83,11 +103,28 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """The content of a file made by `write_note`, or None if there is none."""
+    text = read_text(spark, path)
+    return None if text is None else json.loads(text)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a fresh name below `parent`, and remove just that folder afterwards."""
+    path = make_folder(spark, f"{parent}/{purpose}-{uuid4().hex}")
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickflow.sources import folders
 from tickflow.sources.tables import empty_table, parquet_writer, read_parquet
+from tickflow.sources.workspace import cached
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -31,6 +32,11 @@ def update_by(*keys: str) -> Combine:
     return combine
 
 
+def bucket_of(*keys: str, buckets: int = 32) -> Column:
+    """In place of a period, for a table without a time: a change then rewrites only its buckets."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 class MergedTable:
     """A table under `path`/data, divided by the calendar `period` of its rows.
 
@@ -77,11 +83,8 @@ class MergedTable:
             self._write_new(combine(self.read(), changes), self._data)
             folders.write_note(self._spark, self._first_change, change_id)
         elif not self._has(change_id):
-            changes.persist()
-            try:
+            with cached(changes):
                 self._write_new(combine(self.read_periods_of(changes), changes), self._staging)
-            finally:
-                changes.unpersist()
             folders.write_note(self._spark, self._staged_change, change_id)
             self._publish(change_id)
 

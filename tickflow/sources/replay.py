@@ -1,78 +1,62 @@
-"""Playing a stored table back as a stream, in time order and in batches the cluster can hold."""
+"""Playing stored rows back as a stream, in a given order.
+
+A file source takes its files oldest first and as many per trigger as the intake allows. So the rows
+are copied once into small files whose ages follow their order, and one running query does the rest.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickflow.settings import StreamSettings
 from tickflow.sources import folders
-from tickflow.sources.tables import TABLE_SCHEMAS, read_parquet, stream_parquet, table_path
-from tickflow.sources.workspace import new_folder
-
-BATCH_BYTES_SETTING = "spark.tickflow.replay.batchBytes"
-_BATCH_BYTES_PER_CORE = 16 * 2**20
-
-
-def batches_needed(spark: SparkSession, path: str) -> int:
-    """Into how many batches a stored table must be cut to stay within the size of a batch."""
-    default = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
-    return max(1, math.ceil(folders.size_bytes(spark, path) / batch_bytes))
-
-
-def replay(
-    spark: SparkSession, path: str, schema: StructType | str, time: str, batches: int | None = None
-) -> Iterator[DataFrame]:
-    """Yield a Parquet table's stream once per batch; let a job catch up with it each time.
-
-    A table that fits in one batch is streamed from where it lies.
-    """
-    batches = batches or batches_needed(spark, path)
-    if batches == 1:
-        yield stream_parquet(spark, path, schema)
-    else:
-        yield from Replay(spark, time).release(read_parquet(spark, path, schema), batches)
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, time: str, batches: int | None = None
-) -> Iterator[DataFrame]:
-    """`replay` for one of the named tables of a data folder."""
-    return replay(spark, table_path(data_dir, name), TABLE_SCHEMAS[name], time, batches)
+from tickflow.sources.tables import intake_bytes, read_parquet, stream_parquet
+from tickflow.sources.workspace import scratch_folder
 
 
 class Replay:
-    """A stream fed with stored rows in order of `time`. Rows of equal time arrive together."""
-
-    def __init__(self, spark: SparkSession, time: str) -> None:
-        self._spark = spark
-        self._time = time
-        self._inbox = folders.make_folder(spark, new_folder(spark, "replay"))
-        self._released = 0
-
-    def release(self, rows: DataFrame, batches: int = 1) -> Iterator[DataFrame]:
-        """Add `rows` to the stream in this many steps, yielding the stream after each."""
-        waiting = new_folder(self._spark, "replay-batches")
-        self._cut(rows, batches).write.partitionBy("step").parquet(waiting)
-        for step in range(batches):
-            batch = f"{waiting}/step={step}"
-            if folders.exists(self._spark, batch):
-                self._released += 1
-                folders.reveal(self._spark, batch, f"{self._inbox}/{self._released}")
-            yield stream_parquet(self._spark, self._inbox, rows.schema)
-
-    def _cut(self, rows: DataFrame, batches: int) -> DataFrame:
-        """Give each row its `step`, so that the steps are about equally large."""
-        timed = rows.withColumn("_at", F.coalesce(F.col(self._time).cast("double"), F.lit(0.0)))
-        shares = [step / batches for step in range(1, batches)]
-        cuts = timed.approxQuantile("_at", shares, 0.1 / batches) if shares else []
-        if not cuts:
-            return rows.withColumn("step", F.lit(0))
-        splits = [-math.inf, *sorted(set(cuts)), math.inf]
-        stepped = Bucketizer(splits=splits, inputCol="_at", outputCol="step").transform(timed)
-        return stepped.select(*rows.columns, F.col("step").cast("int")).hint("rebalance", "step")
+    """A Parquet table whose rows are released, all at once or in parts, to a `stream`."""
+
+    def __init__(
+        self, table: DataFrame, order: Sequence[str], files: int, inbox: str, stream: StreamSettings
+    ) -> None:
+        self._table = table
+        self._order = order
+        self._files = files
+        self._inbox = inbox
+        self._clock_s = int(time.time())
+        self.stream = stream_parquet(table.sparkSession, inbox, table.schema, stream)
+
+    def release(self, condition: str = "true") -> DataFrame:
+        """Add the rows that meet this SQL condition, while no query runs, and return the stream.
+
+        Rows that are equal in the order always arrive together.
+        """
+        spark, folder = self._table.sparkSession, f"{self._inbox}/{self._clock_s}"
+        rows = self._table.where(condition)
+        rows.repartitionByRange(self._files, *self._order).write.parquet(folder)
+        for file in sorted(folders.matching(spark, f"{folder}/part-*"), key=lambda f: (len(f), f)):
+            self._clock_s += 1
+            folders.set_modified(spark, file, self._clock_s)
+        return self.stream
+
+
+@contextmanager
+def replay(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    order: Sequence[str],
+    stream: StreamSettings,
+) -> Iterator[Replay]:
+    """A `Replay` with a file per core in each trigger's intake. The copy goes when it is left."""
+    triggers = max(1, math.ceil(folders.size_bytes(spark, path) / intake_bytes(spark, stream)))
+    files = triggers * spark.sparkContext.defaultParallelism
+    with scratch_folder(spark, "replay") as inbox:
+        yield Replay(read_parquet(spark, path, schema), order, files, inbox, stream)

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickflow import schemas
 from tickflow.session import prepare
+from tickflow.settings import BarColumns, StreamSettings
 from tickflow.sources import folders
 
 TABLE_SCHEMAS = {
@@ -26,6 +28,10 @@ TABLE_SCHEMAS = {
 # The partition column under which streaming jobs store each micro-batch.
 BATCH = "batch"
 
+_MONTH = "bar_month"
+_BAR_NAMES = schemas.column_names(schemas.BARS)
+_INTAKE_PER_CORE = 16 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
@@ -42,35 +48,74 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return prepare(spark).read.schema(schema).parquet(path).drop(BATCH)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A Parquet file, or a growing folder with all that lies below it, as a stream."""
+def intake_bytes(spark: SparkSession, stream: StreamSettings) -> int:
+    """How much of a folder's files one trigger may take."""
+    return stream.intake_bytes or _INTAKE_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, stream: StreamSettings
+) -> DataFrame:
+    """A Parquet file, or a growing folder with all that lies below it, oldest files first."""
     if folders.is_file(spark, path):
         # A file source takes only folders and patterns.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return prepare(spark).readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    reader = prepare(spark).readStream.option("maxBytesPerTrigger", intake_bytes(spark, stream))
+    return reader.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The `.parquet` files in a folder of bars or features, with whatever columns they hold.
+def stream_bar_folder(spark: SparkSession, path: str, stream: StreamSettings) -> DataFrame:
+    """A growing folder of bars, whose time is called `bar_time` or `time`.
 
-    A column `time` is taken for `bar_time`, so that archives written under that name still work.
+    The files that are already there decide the types, and must have a time, `symbol` and `ma1`.
     """
-    return _read_with_batches(spark, path).drop(BATCH)
+    fields = {field.name: field for field in StructType.fromDDL(f"{schemas.RAW_BARS}, time timestamp")}
+    if folders.is_file(spark, path) or any(
+        folders.matching(spark, f"{path}/{pattern}.parquet") for pattern in ("*", "*/*")
+    ):
+        stored = read_stored_bars(spark, path)
+        schemas.require_columns(with_bar_names(stored), _BAR_NAMES, "following an archive")
+        fields |= {field.name: field for field in stored.schema if field.name in fields}
+    bars = stream_parquet(spark, path, StructType(list(fields.values())), stream)
+    time = F.coalesce(*(F.col(name).try_cast("timestamp") for name in ("bar_time", "time")))
+    return bars.withColumn("bar_time", time).drop("time")
+
+
+def read_stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The `.parquet` files in a folder of bars or features, with whatever columns they hold."""
+    return _read_with_batches(spark, path).drop(BATCH, _MONTH)
+
+
+def with_bar_names(stored: DataFrame, columns: BarColumns = BarColumns()) -> DataFrame:
+    """Call the stored time, symbol and price `bar_time`, `symbol` and `ma1`."""
+    names = columns.stored_names(stored.columns)
+    return stored.withColumnsRenamed({theirs: ours for ours, theirs in names.items()})
+
+
+def read_bar_folder(spark: SparkSession, path: str) -> DataFrame:
+    """`read_stored_bars`, with a column `time` taken for `bar_time`."""
+    return with_bar_names(read_stored_bars(spark, path))
 
 
 def read_bar_archive(spark: SparkSession, path: str) -> DataFrame:
-    """`read_bar_folder` with each row's `file_id`. A streaming job's batches count as files."""
-    rows = _read_with_batches(spark, path)
+    """`read_bar_folder` with each row's `file_id`.
+
+    A streaming job's batches count as files, once they are finished.
+    """
+    # Listed before the data, so that a batch which is finished in between waits for the next read.
+    marks = folders.matching(spark, f"{path}/{BATCH}=*/_SUCCESS")
+    rows = with_bar_names(_read_with_batches(spark, path))
     if "file_id" not in rows.columns:
+        schemas.require_columns(rows.withColumnRenamed(BATCH, "file_id"), ["file_id"], "an archive")
+        finished = [mark.split("/")[-2].removeprefix(f"{BATCH}=") for mark in marks]
+        rows = rows.where(f"{BATCH} IN ({', '.join(finished) or 'NULL'})")
         rows = rows.withColumnRenamed(BATCH, "file_id")
-    schemas.require_columns(rows, ["file_id"], "following an archive")
     return rows.withColumn("file_id", rows["file_id"].cast("long"))
 
 
 def _read_with_batches(spark: SparkSession, path: str) -> DataFrame:
-    rows = prepare(spark).read.parquet(path, pathGlobFilter="*.parquet")
-    return rows if "bar_time" in rows.columns else rows.withColumnRenamed("time", "bar_time")
+    return prepare(spark).read.parquet(path, pathGlobFilter="*.parquet")
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -98,3 +143,14 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at `path` and return it read back."""
     parquet_writer(rows).mode("overwrite").save(path)
     return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def write_by_month(rows: DataFrame, time: str, path: str) -> DataFrame:
+    """`write_table` with a folder `bar_month=yyyy-MM` per month, so that readers can skip dates."""
+    spark, dated = rows.sparkSession, rows.withColumn(_MONTH, F.date_format(time, "yyyy-MM"))
+    writer = parquet_writer(dated.hint("rebalance", _MONTH)).partitionBy(_MONTH)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    if not folders.matching(spark, f"{path}/{_MONTH}=*"):
+        # Without a row there would be no file to tell readers the columns.
+        return write_table(empty_table(spark, rows.schema), path)
+    return read_parquet(spark, path, rows.schema).drop(_MONTH)

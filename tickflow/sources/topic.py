@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.session import prepare
+from tickflow.settings import StreamSettings
 from tickflow.sources.tables import read_parquet, stream_parquet
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+_RECORDS_PER_CORE = 500_000
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return read_parquet(spark, self.path, schemas.TICK_MESSAGES)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, schemas.TICK_MESSAGES)
+    def stream(self, spark: SparkSession, stream: StreamSettings) -> DataFrame:
+        return stream_parquet(spark, self.path, schemas.TICK_MESSAGES, stream)
 
     def publish(self, messages: DataFrame) -> None:
         messages.write.mode("append").parquet(self.path)
@@ -51,8 +53,13 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_records(prepare(spark).read.load(format="kafka", **self.read_options))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return from_records(prepare(spark).readStream.load(format="kafka", **self.read_options))
+    def stream_options(self, spark: SparkSession, stream: StreamSettings) -> dict[str, str]:
+        intake = stream.intake_records or _RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+        return {"maxOffsetsPerTrigger": str(intake)} | self.read_options
+
+    def stream(self, spark: SparkSession, stream: StreamSettings) -> DataFrame:
+        reader = prepare(spark).readStream.format("kafka")
+        return from_records(reader.options(**self.stream_options(spark, stream)).load())
 
     def publish(self, messages: DataFrame) -> None:
         writer = to_records(messages).write.format("kafka").options(topic=self.name, **self.options)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.columns import named
+from tickflow.functions.times import period_start, plus_seconds
 from tickflow.operators import ticks
 from tickflow.operators.bars import (
     add_bar_totals,
@@ -20,7 +21,7 @@ from tickflow.sources import folders
 from tickflow.sources.csv_logs import csv_writer
 from tickflow.sources.merged_table import MergedTable
 from tickflow.streaming import sinks
-from tickflow.streaming.ticks import on_time_ticks
+from tickflow.streaming.watermarks import WatermarkedTicks
 
 CONSOLE = "console"
 
@@ -29,13 +30,19 @@ _BAR_TOTALS = (
 )
 
 
-def closed_bars(messages: DataFrame, bars: BarSettings, exact: bool = False) -> DataFrame:
+def ticks_for_bars(messages: DataFrame, bars: BarSettings) -> WatermarkedTicks:
+    """The ticks that bars are made of. One comes too late once the first of its bars has ended."""
+    first_end = plus_seconds(period_start("ts", bars.slide_s), bars.slide_s)
+    return WatermarkedTicks(messages, bars, expires_at=first_end)
+
+
+def closed_bars(source: WatermarkedTicks, exact: bool = False) -> DataFrame:
     """The stream of sliding mean bars, each given out once the watermark has passed its end.
 
     With `exact`, means are decimal and so do not depend on the order in which ticks were added.
     """
     totals = {"n_ticks": F.count("*"), "price_sum": F.sum("price")}
-    on_time = on_time_ticks(messages, bars)
+    on_time, bars = source.ticks(), source.bars
     if exact:
         # Converted before each tick is copied into its bars.
         on_time = on_time.withColumn("exact_price", exact_price())
@@ -70,7 +77,8 @@ def start_bars(
         elif debug_output:
             sinks.write_batch(closed, debug_output, batch_id, csv_writer)
 
-    return sinks.for_each_batch(closed_bars(messages, bars), deliver, stream)
+    source = ticks_for_bars(messages, bars)
+    return source.for_each_result(closed_bars(source), deliver, stream)
 
 
 def open_bars(spark: SparkSession, output: str) -> MergedTable:

@@ -12,27 +12,36 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.settings import StreamSettings
 from tickflow.sources import folders
-from tickflow.sources.tables import read_parquet, write_table
+from tickflow.sources.tables import empty_table, read_parquet, write_table
+from tickflow.streaming import sinks
 
 
 class CarriedRows:
     """Two folders used in turn, so that a repeated batch still finds the rows it began with."""
 
-    def __init__(self, spark: SparkSession, stream: StreamSettings, schema: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        stream: StreamSettings,
+        schema: str,
+        name: str = "carried",
+        at_first: DataFrame | None = None,
+    ) -> None:
         self._spark = spark
+        self._at_first = empty_table(spark, schema) if at_first is None else at_first
         self._schema = schema
-        self._slots = [f"{stream.progress}/carried/{slot}" for slot in ("a", "b")]
+        self._slots = [f"{stream.progress}/{name}/{slot}" for slot in ("a", "b")]
 
-    def load(self, batch_id: int) -> DataFrame | None:
-        """What the latest earlier batch saved, or None at the stream's start."""
+    def load(self, batch_id: int) -> DataFrame:
+        """What the latest earlier batch saved; at the stream's start, `at_first` or no rows."""
         slot = self._slot_before(batch_id)
-        return read_parquet(self._spark, slot, self._schema) if slot else None
+        return read_parquet(self._spark, slot, self._schema) if slot else self._at_first
 
     def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Keep `rows` for the next batch."""
+        """Keep the schema's columns of `rows` for the next batch."""
         in_use = self._slot_before(batch_id)
         slot = next(slot for slot in self._slots if slot != in_use)
-        write_table(rows, slot)
+        write_table(rows.select(*self._at_first.columns), slot)
         folders.write_note(self._spark, f"{slot}/_batch", batch_id)
 
     def _slot_before(self, batch_id: int) -> str | None:
@@ -46,20 +55,19 @@ class RecentBars:
 
     def __init__(self, spark: SparkSession, stream: StreamSettings, depth: int) -> None:
         self._carried = CarriedRows(spark, stream, f"{schemas.BARS}, age int")
+        self._stream = stream
         self._depth = depth
 
     def extend(self, bars: DataFrame, batch_id: int) -> DataFrame:
         """These bars with `age` 0, and the recent ones before them with `age` 1, 2 and so on.
 
-        A bar no newer than its symbol's latest one is left out: its time has been given out.
+        A bar no newer than its symbol's latest one is set aside: its time has been given out.
         """
-        bars = bars.select("bar_time", "symbol", "ma1", F.lit(0).alias("age"))
         recent = self._carried.load(batch_id)
-        if recent is not None:
-            latest = recent.where("age = 1").selectExpr("symbol", "bar_time AS latest")
-            is_newer = F.col("latest").isNull() | (F.col("bar_time") > F.col("latest"))
-            newer = bars.join(latest, "symbol", "left").where(is_newer).drop("latest")
-            bars = newer.unionByName(recent)
+        latest = recent.where("age = 1").selectExpr("symbol", "bar_time AS latest")
+        bars = bars.select("bar_time", "symbol", "ma1").join(latest, "symbol", "left")
+        newer = sinks.without(bars, F.col("bar_time") <= F.col("latest"), self._stream, batch_id)
+        bars = recent.unionByName(newer.drop("latest").withColumn("age", F.lit(0)))
 
         # Spark cuts each task's rows down to the depth before it shuffles them.
         age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))

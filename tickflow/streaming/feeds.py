@@ -1,23 +1,36 @@
-"""Watching the feeds while they arrive."""
+"""Watching the feeds while they arrive.
+
+Both jobs carry their open groups between batches in a table. The newest row of a feed is always in
+an open group, so that table also holds each feed's clock, and a restart cannot set it back.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickflow.functions.columns import named
+from tickflow.functions.times import MINUTE_S, period_number, period_start, plus_seconds
 from tickflow.operators.responses import has_price, parse_responses
+from tickflow.operators.ticks import on_time_ticks
 from tickflow.settings import BarSettings, StreamSettings
+from tickflow.sources import folders
+from tickflow.sources.tables import BATCH, write_table
+from tickflow.sources.workspace import materialize
 from tickflow.streaming import sinks
-from tickflow.streaming.ticks import on_time_ticks
+from tickflow.streaming.carry import CarriedRows
 
-SESSIONS = "symbol string, first_ts timestamp, last_ts timestamp, n_ticks bigint, mean_price double"
+_SESSION = "symbol string, first_ts timestamp, last_ts timestamp, n_ticks bigint"
+SESSIONS = f"{_SESSION}, mean_price double"
 COMPARED_MINUTES = (
     "symbol string, minute_start timestamp, "
     "n_ticks bigint, tick_mean double, n_polls bigint, poll_mean double"
 )
-
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_OPEN_MINUTES = (
+    "symbol string, minute_start timestamp, feed string, n bigint, total double, last_ts timestamp"
+)
+_FEEDS = ("tick", "poll")
 
 
 def start_sessions(
@@ -27,21 +40,48 @@ def start_sessions(
     bars: BarSettings = BarSettings(),
     silence_s: int = 60,
 ) -> StreamingQuery:
-    """Report each unbroken stretch of a symbol's feed once a longer silence has ended it."""
-    # A busy symbol then reaches the shuffle as one session per task instead of as its ticks.
-    messages.sparkSession.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-    sessions = (
-        on_time_ticks(messages, bars)
-        .groupBy("symbol", F.session_window("ts", f"{silence_s} seconds"))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_ticks"),
-            F.avg("price").alias("mean_price"),
-        )
-        .drop("session_window")
+    """Report each unbroken stretch of a symbol's feed once a longer silence has ended it.
+
+    In the very second in which a session ends, a tick at the limit of lateness can still prolong
+    it. Such sessions stand in the output's batch -1, which is replaced, until they are appended.
+    """
+    spark = messages.sparkSession
+    carried = CarriedRows(spark, stream, f"{_SESSION}, price_sum double")
+    folders.make_folder(spark, output)
+    ends_at = plus_seconds("last_ts", silence_s + bars.lateness_s)
+
+    def report(ticks: DataFrame, batch_id: int) -> None:
+        still_open = carried.load(batch_id)
+        overtaken = plus_seconds("ts", bars.lateness_s) < _clock(still_open, F.max("last_ts"))
+        ticks = sinks.without(ticks, overtaken, stream, batch_id)
+        sessions = materialize(_merge_sessions(ticks, still_open, silence_s))
+        now = _clock(sessions, F.max("last_ts"))
+        mean = (F.col("price_sum") / F.col("n_ticks")).alias("mean_price")
+        reported = sessions.select("*", mean).drop("price_sum")
+        sinks.write_batch(reported.where(ends_at < now), output, batch_id)
+        write_table(reported.where(ends_at == now), f"{output}/{BATCH}=-1")
+        carried.save(sessions.where(ends_at >= now), batch_id)
+
+    return sinks.for_each_batch(on_time_ticks(messages, bars), report, stream)
+
+
+def _merge_sessions(ticks: DataFrame, still_open: DataFrame, silence_s: int) -> DataFrame:
+    """Ticks are first summed per period of `silence_s`, within which no session can end."""
+    totals = named(
+        first_ts=F.min("first_ts"),
+        last_ts=F.max("last_ts"),
+        n_ticks=F.sum("n_ticks"),
+        price_sum=F.sum("price_sum"),
     )
-    return sinks.append_to_parquet(sessions, output, stream)
+    singles = ticks.select("symbol", "ts", "ts", F.lit(1), "price").toDF(*still_open.columns)
+    periods = singles.groupBy("symbol", period_number("first_ts", silence_s).alias("period"))
+    pieces = periods.agg(*totals).drop("period").unionByName(still_open)
+
+    in_order = Window.partitionBy("symbol").orderBy("first_ts")
+    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("begins", F.col("first_ts") > plus_seconds(reached, silence_s))
+    numbered = marked.withColumn("session", F.count_if("begins").over(in_order))
+    return numbered.groupBy("symbol", "session").agg(*totals).drop("session")
 
 
 def start_comparison(
@@ -51,27 +91,43 @@ def start_comparison(
     stream: StreamSettings,
     bars: BarSettings = BarSettings(),
 ) -> StreamingQuery:
-    """Set the topic beside the polled responses, per symbol and minute.
+    """Set the topic beside the polled responses, for each symbol and minute that both have passed."""
+    carried = CarriedRows(messages.sparkSession, stream, _OPEN_MINUTES)
+    folders.make_folder(messages.sparkSession, output)
 
-    The two streams are united rather than joined: one aggregate holds both sides, and its
-    watermark is that of the slower stream.
-    """
-    topic = on_time_ticks(messages, bars).select("symbol", "ts", F.col("price").alias("tick"))
-    polled = (
-        parse_responses(responses)
-        .where(has_price())
-        .select("symbol", F.col("polled_at").alias("ts"), F.col("price").alias("poll"))
-        .withWatermark("ts", f"{bars.lateness_s} seconds")
-    )
-    minutes = (
-        topic.unionByName(polled, allowMissingColumns=True)
-        .groupBy("symbol", F.window("ts", "1 minute").alias("minute_start"))
-        .agg(
-            F.count("tick").alias("n_ticks"),
-            F.avg("tick").alias("tick_mean"),
-            F.count("poll").alias("n_polls"),
-            F.avg("poll").alias("poll_mean"),
-        )
-        .withColumn("minute_start", F.col("minute_start.start"))
-    )
-    return sinks.append_to_parquet(minutes, output, stream)
+    def of_feed(feed: str, value: Column) -> Column:
+        return F.max(F.when(F.col("feed") == feed, value))
+
+    def is_closed(minutes: DataFrame) -> Column:
+        ticked, polled = (of_feed(feed, F.col("last_ts")) for feed in _FEEDS)
+        slower = _clock(minutes, F.when(ticked <= polled, ticked).when(polled < ticked, polled))
+        closes_at = plus_seconds("minute_start", MINUTE_S + bars.lateness_s)
+        return F.coalesce(closes_at <= slower, F.lit(False))
+
+    def compare(prices: DataFrame, batch_id: int) -> None:
+        still_open = carried.load(batch_id)
+        prices = sinks.without(prices, is_closed(still_open), stream, batch_id)
+        singles = prices.select("symbol", "minute_start", "feed", F.lit(1), "price", "ts")
+        totals = named(n=F.sum("n"), total=F.sum("total"), last_ts=F.max("last_ts"))
+        groups = still_open.union(singles).groupBy("symbol", "minute_start", "feed")
+        minutes = materialize(groups.agg(*totals))
+
+        closed, figures = is_closed(minutes), {}
+        for feed in _FEEDS:
+            figures[f"n_{feed}s"] = F.zeroifnull(of_feed(feed, F.col("n")))
+            figures[f"{feed}_mean"] = of_feed(feed, F.col("total") / F.col("n"))
+        compared = minutes.where(closed).groupBy("symbol", "minute_start").agg(*named(**figures))
+        sinks.write_batch(compared, output, batch_id)
+        carried.save(minutes.where(~closed), batch_id)
+
+    ticks = on_time_ticks(messages, bars).selectExpr("'tick' AS feed", "symbol", "ts", "price")
+    polls = parse_responses(responses).where(has_price())
+    prices = ticks.union(polls.selectExpr("'poll'", "symbol", "polled_at", "price"))
+    timed = prices.withColumn("minute_start", period_start("ts", MINUTE_S))
+    return sinks.for_each_batch(timed, compare, stream)
+
+
+def _clock(groups: DataFrame, time: Column) -> Column:
+    """An aggregate time of these groups as a literal; null if there is none."""
+    micros = groups.select(F.unix_micros(time)).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))

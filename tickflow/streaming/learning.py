@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.trading import is_hit
 from tickflow.models.learner import MODELS
-from tickflow.models.online import not_learned
+from tickflow.models.online import is_learned, with_learned_until
 from tickflow.models.stretches import Stretches
 from tickflow.models.trainers import decisions_of, learn_labelled
 from tickflow.operators.decisions import DECISION_ORDER, RUN_AND_SYMBOL, priced_decisions
 from tickflow.settings import StreamSettings, TradingSettings
 from tickflow.sources import folders
-from tickflow.sources.merged_table import MergedTable
+from tickflow.sources.merged_table import MergedTable, bucket_of
 from tickflow.streaming import sinks
 from tickflow.streaming.carry import CarriedRows
 
@@ -31,7 +31,10 @@ def start_decision_log(
     stream: StreamSettings,
     trading: TradingSettings = TradingSettings(),
 ) -> StreamingQuery:
-    """Predict and learn labelled rows as they arrive, keeping each symbol's model for good."""
+    """Predict and learn labelled rows as they arrive, keeping each symbol's model for good.
+
+    A row no newer than the last that its symbol has learned is set aside.
+    """
     if trading.label_delay > 1:
         raise ValueError("a stream of labelled rows is learned without delay")
     models = CarriedRows(training_rows.sparkSession, stream, MODELS)
@@ -39,18 +42,23 @@ def start_decision_log(
 
     def learn(batch: DataFrame, batch_id: int) -> None:
         saved = models.load(batch_id)
-        training = learn_labelled(Stretches.of(not_learned(batch, saved)), trading, saved)
+        fresh = sinks.without(with_learned_until(batch, saved), is_learned(), stream, batch_id)
+        training = learn_labelled(Stretches.of(fresh.select(*batch.columns)), trading, saved)
         sinks.write_batch(decisions_of(training, trading), output, batch_id)
         models.save(training.models(), batch_id)
 
     return sinks.for_each_batch(training_rows, learn, stream)
 
 
+def _run_totals(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, output, _RUN_TOTALS, bucket_of(*RUN_AND_SYMBOL))
+
+
 def run_figures(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of the table that `start_run_monitor` keeps."""
     recent_hits = F.size(F.filter("latest", lambda decision: decision["hit"]))
     return (
-        MergedTable(spark, output, _RUN_TOTALS)
+        _run_totals(spark, output)
         .read()
         .withColumn("acc_global", F.col("hits") / F.col("n"))
         .withColumn("acc_rolling", recent_hits / F.size("latest"))
@@ -66,7 +74,7 @@ def start_run_monitor(
     rolling_window: int = 500,
 ) -> StreamingQuery:
     """Keep totals and the latest outcomes per run and symbol. Decisions may come in any order."""
-    table = MergedTable(decisions.sparkSession, output, _RUN_TOTALS)
+    table = _run_totals(decisions.sparkSession, output)
 
     def newest(outcomes: Column) -> Column:
         return F.slice(F.sort_array(outcomes, asc=False), 1, rolling_window).alias("latest")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.functions.columns import are_defined
 from tickflow.functions.trading import signal
 from tickflow.models import logistic
-from tickflow.operators.archive import resolve
+from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.crossovers import crossings
 from tickflow.operators.features import (
     BARS_AFTER,
@@ -20,33 +20,38 @@ from tickflow.operators.features import (
     all_feature_rows,
     complete_rows,
 )
-from tickflow.schemas import FEATURES
+from tickflow.schemas import BARS, FEATURES, column_names, require_columns
 from tickflow.settings import BarSettings, StreamSettings, TradingSettings
 from tickflow.sources import folders
 from tickflow.streaming import sinks
-from tickflow.streaming.bars import closed_bars
+from tickflow.streaming.bars import closed_bars, ticks_for_bars
 from tickflow.streaming.carry import RecentBars
 
 ALERTS = "symbol string, bar_time timestamp, direction string, ma_short double, ma_long double"
 SIGNALS = "symbol string, bar_time timestamp, ma1 double, proba_up double, signal int"
 
 
-def _follow_bars(
-    bars: DataFrame,
+def new_feature_rows(series: DataFrame) -> DataFrame:
+    """The backward-looking features of a batch's own bars, where all of them are defined."""
+    return all_feature_rows(series).where(F.col("age") == 0).where(are_defined(FEATURES))
+
+
+def new_alerts(series: DataFrame) -> DataFrame:
+    """The crossings at a batch's own bars."""
+    return crossings(series).where(F.col("age") == 0).select(*column_names(ALERTS))
+
+
+def _appender(
+    spark: SparkSession,
     depth: int,
     derive: Callable[[DataFrame], DataFrame],
     output: str,
     stream: StreamSettings,
-) -> StreamingQuery:
+) -> sinks.BatchHandler:
     """Append what `derive` makes of each batch of bars together with the `depth` before them."""
-    recent = RecentBars(bars.sparkSession, stream, depth)
-    folders.make_folder(bars.sparkSession, output)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        series = resolve(batch) if "file_id" in batch.columns else batch
-        sinks.write_batch(derive(recent.extend(series, batch_id)), output, batch_id)
-
-    return sinks.for_each_batch(bars, append, stream)
+    recent = RecentBars(spark, stream, depth)
+    folders.make_folder(spark, output)
+    return lambda bars, n: sinks.write_batch(derive(recent.extend(bars, n)), output, n)
 
 
 def start_features(stored_bars: DataFrame, output: str, stream: StreamSettings) -> StreamingQuery:
@@ -55,19 +60,19 @@ def start_features(stored_bars: DataFrame, output: str, stream: StreamSettings)
     def features(series: DataFrame) -> DataFrame:
         return complete_rows(all_feature_rows(series).where(F.col("age") <= BARS_AFTER))
 
-    return _follow_bars(stored_bars, BARS_BEFORE + BARS_AFTER, features, output, stream)
+    require_columns(stored_bars, column_names(BARS), "deriving features")
+    append = _appender(stored_bars.sparkSession, BARS_BEFORE + BARS_AFTER, features, output, stream)
+    typed = typed_bars(stored_bars)
+    return sinks.for_each_batch(typed, lambda bars, n: append(resolve(bars), n), stream)
 
 
 def start_crossover_alerts(
     messages: DataFrame, output: str, stream: StreamSettings, bars: BarSettings = BarSettings()
 ) -> StreamingQuery:
     """Append an alert whenever a symbol's short average crosses its long one."""
-
-    def alerts(series: DataFrame) -> DataFrame:
-        events = crossings(series).where(F.col("age") == 0)
-        return events.select("symbol", "bar_time", "direction", "ma_short", "ma_long")
-
-    return _follow_bars(closed_bars(messages, bars), LONG_BARS, alerts, output, stream)
+    append = _appender(messages.sparkSession, LONG_BARS, new_alerts, output, stream)
+    source = ticks_for_bars(messages, bars)
+    return source.for_each_result(closed_bars(source), append, stream)
 
 
 def start_signals(
@@ -86,13 +91,9 @@ def start_signals(
         raise ValueError(f"the model needs features that the stream lacks: {', '.join(unknown)}")
 
     def signals(series: DataFrame) -> DataFrame:
-        return (
-            all_feature_rows(series)
-            .where(F.col("age") == 0)
-            .where(are_defined(FEATURES))
-            .select("symbol", "bar_time", "ma1", fitted.probability().alias("proba_up"))
-            .withColumn("signal", signal(threshold))
-        )
-
-    closed = closed_bars(messages, bars, exact=True)
-    return _follow_bars(closed, BARS_BEFORE, signals, output, stream)
+        scored = new_feature_rows(series).withColumn("proba_up", fitted.probability())
+        return scored.withColumn("signal", signal(threshold)).select(*column_names(SIGNALS))
+
+    append = _appender(messages.sparkSession, BARS_BEFORE, signals, output, stream)
+    source = ticks_for_bars(messages, bars)
+    return source.for_each_result(closed_bars(source, exact=True), append, stream)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickflow.settings import StreamSettings
 from tickflow.sources import folders
 from tickflow.sources.tables import BATCH, empty_table, parquet_writer
+from tickflow.sources.workspace import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_log = logging.getLogger("tickflow")
+
 
 def _start(writer: DataStreamWriter, stream: StreamSettings) -> StreamingQuery:
     writer = writer.option("checkpointLocation", f"{stream.progress}/query")
@@ -26,23 +31,37 @@ def append_to_parquet(rows: DataFrame, output: str, stream: StreamSettings) -> S
     return _start(rows.writeStream.format("parquet").option("path", output), stream)
 
 
-def for_each_batch(
-    rows: DataFrame, handle: BatchHandler, stream: StreamSettings, output_mode: str = "append"
+def for_every_batch(
+    rows: DataFrame, handle: BatchHandler, stream: StreamSettings, output_mode: str
 ) -> StreamingQuery:
-    """Give every batch that has rows to `handle`, computed once however often it is used."""
+    """Give every batch to `handle`, even an empty one, and not yet computed."""
     # A stateful stream's own session has adaptive execution turned off. The union moves each
     # batch to the caller's session, where skewed joins and writes are split.
     nothing = empty_table(rows.sparkSession, rows.schema)
+    writer = rows.writeStream.outputMode(output_mode)
+    return _start(writer.foreachBatch(lambda batch, n: handle(nothing.union(batch), n)), stream)
+
+
+def for_each_batch(
+    rows: DataFrame, handle: BatchHandler, stream: StreamSettings, output_mode: str = "append"
+) -> StreamingQuery:
+    """Give each batch that has rows to `handle`, computed once however often it is used."""
 
     def handle_rows(batch: DataFrame, batch_id: int) -> None:
-        batch = nothing.unionByName(batch).persist()
-        try:
+        with cached(batch):
             if batch.count():
                 handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
-    return _start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_rows), stream)
+    return for_every_batch(rows, handle_rows, stream, output_mode)
+
+
+def without(rows: DataFrame, too_late: Column, stream: StreamSettings, batch_id: int) -> DataFrame:
+    """The rows that are not `too_late`. The others are counted in the log and set aside."""
+    too_late = F.coalesce(too_late, F.lit(False))
+    if count := rows.where(too_late).count():
+        write_batch(rows.where(too_late), stream.set_aside, batch_id)
+        _log.warning("batch %d: %d rows came out of order; see %s", batch_id, count, stream.set_aside)
+    return rows.where(~too_late)
 
 
 def write_batch(

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickflow.operators import ticks
 from tickflow.operators.price_log import log_entries
 from tickflow.settings import BarSettings, StreamSettings
-from tickflow.sources import folders
-from tickflow.sources.csv_logs import csv_writer
-from tickflow.sources.merged_table import MergedTable, replace_by
+from tickflow.sources import folders, price_logs
+from tickflow.sources.merged_table import MergedTable, bucket_of, replace_by
 from tickflow.streaming import sinks
+from tickflow.streaming.watermarks import WatermarkedTicks
 
 MISTIMED_TICKS = (
     "msg_id bigint, symbol string, ts timestamp, price double, delay_s double, reason string"
@@ -21,25 +21,24 @@ DISTINCT_TICKS = "symbol string, epoch_s double, price double, ts timestamp"
 _LATEST_PRICES = "symbol string, msg_id bigint, ts timestamp, price double, n_ticks bigint"
 
 
-def on_time_ticks(messages: DataFrame, bars: BarSettings, grace_s: int = 0) -> DataFrame:
-    """The on-time ticks, with a watermark that none of them can fall behind."""
-    on_time = ticks.parse_ticks(messages).where(ticks.is_on_time(bars))
-    return on_time.withWatermark("ts", f"{bars.lateness_s + grace_s} seconds")
-
-
 def start_price_log(
     messages: DataFrame, log: str, quarantine: str, stream: StreamSettings
 ) -> StreamingQuery:
-    """Append every valid message to the CSV price log, and set the others aside."""
+    """Append every valid message to the CSV price log, in order, and set the others aside."""
     folders.make_folder(messages.sparkSession, log)
 
     def append(decoded: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(log_entries(ticks.valid_ticks(decoded), "ts"), log, batch_id, csv_writer)
+        valid = ticks.valid_ticks(decoded).select("msg_id", "ts", "symbol", "price")
+        entries = log_entries(price_logs.in_order(valid, "msg_id"), "ts")
+        price_logs.append_entries(entries, log, receipt=f"{stream.progress}/appends/{batch_id}")
         rejected = ticks.rejected_messages(decoded)
         if not rejected.isEmpty():
             sinks.write_batch(rejected, quarantine, batch_id)
 
-    return sinks.for_each_batch(ticks.decode_messages(messages.drop("msg_key")), append, stream)
+    # A batch is cached, and only the rejected messages still need their bytes.
+    payload = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    decoded = ticks.decode_messages(messages.drop("msg_key")).withColumn("payload", payload)
+    return sinks.for_each_batch(decoded, append, stream)
 
 
 def start_late_ticks(
@@ -60,8 +59,9 @@ def start_distinct_ticks(
     """
     folders.make_folder(messages.sparkSession, output)
     # Spark drops a row that lies exactly on the watermark, which an on-time tick may do.
+    source = WatermarkedTicks(messages, bars, expires_at=F.col("ts"), grace_s=1)
     new_ticks = (
-        on_time_ticks(messages, bars, grace_s=1)
+        source.ticks()
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("symbol", "epoch_s", "price", "ts")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -72,12 +72,12 @@ def start_distinct_ticks(
     def append(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(batch, output, batch_id)
 
-    return sinks.for_each_batch(new_ticks, append, stream, output_mode="update")
+    return source.for_each_result(new_ticks, append, stream, output_mode="update")
 
 
 def latest_prices(spark: SparkSession, output: str) -> MergedTable:
     """The table that `start_latest_prices` keeps."""
-    return MergedTable(spark, output, _LATEST_PRICES)
+    return MergedTable(spark, output, _LATEST_PRICES, bucket_of("symbol"))
 
 
 def start_latest_prices(messages: DataFrame, output: str, stream: StreamSettings) -> StreamingQuery:
