@@ -21,6 +21,7 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
 <form><p>Sign up <button>Go</button></form><blockquote>1 < 2</blockquote>Tail
 <section id="comments"><article><p>A reader's very long opinion on all this.</article></section>
 </article></main><aside>More</aside></div><footer>Imprint</footer>"""
+REPLIES = "<div><a>Someone</a> wrote a reply of some length</div>" * 4
 
 
 @pytest.mark.parametrize(
@@ -30,6 +31,10 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
         ("", ""),
         ("just  text", "just text"),
         ("<nav>only furniture</nav>", ""),
+        ("<ul><li><a>only</a><li><a>links</a></ul>", ""),
+        ("<div class=content-sidebar-wrap><main>kept</main><div>aside</div></div>", "kept"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
+        (f"<div id=content><p>{'story ' * 9}.</div><div>{REPLIES}</div>", f"{'story ' * 9}."),
         ("<p>a<p><b>b<br><p>c</p></div></b>", "a|b|c"),
         ("<P>a</P><SCRIPT>never closed <p>b", "a"),
         ("<p>a</p><!-- never closed <p>b", "a"),
@@ -38,7 +43,7 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><
         ("<div><div><p>first part</div><div><p>second part</div></div>", "first part|second part"),
         ("<article><h1>T</h1><div><div><p>nested body</div></div></article>", "T|nested body"),
         ("<p>&lt;b&gt;&amp;amp; &#x1F642; &#" + "9" * 5000 + ";", "<b>&amp; 🙂 �"),
-        ("<div>x" * 20_000, "|".join("x" * 19_937)),
+        ("<div>" * 20_000 + "deep" + "</div><p>x" * 9, "deep" + "|x" * 9),
         ("<p>" + "<b>x" * 50_000 + "</i>" * 50_000, "x" * 50_000),
     ],
     ids=lambda value: value[:20],

@@ -37,7 +37,9 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-# A class that starts like `has-sidebar` describes the layout around an element.
+# A name made of these words alone, like `post-body`, marks content.
+_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
+# A name like `has-sidebar` describes the layout around an element.
 _LAYOUT_WORDS = frozenset("has no with without".split())
 # A path names at most this many levels; deeper elements count as their ancestor.
 _PATH_LEVELS = 64
@@ -53,6 +55,15 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+class Marks(NamedTuple):
+    """What a start tag says about its element. `step` is its name in a path."""
+
+    step: str
+    furniture: bool = False
+    header: bool = False
+    content: bool = False
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """An element and what it inherits. `path` joins the tags and classes of the blocks above."""
@@ -61,10 +72,10 @@ class Element:
     parent: Element | None
     path: str = ""
     level: int = 0
+    named_content: bool = False
     furniture: bool = False
     in_article: bool = False
     in_header: bool = False
-    in_link: bool = False
     form_level: int = 0
 
     def containers(self) -> list[Element]:
@@ -115,7 +126,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         if text and not self._open[-1].furniture:
             self._texts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
-            self._linked += len(text) * self._open[-1].in_link
+            self._linked += len(text) if self._open_tags["a"] else 0
 
     def end_block(self) -> None:
         element, text = self._open_blocks[-1], " ".join("".join(self._texts).split())
@@ -134,18 +145,22 @@ class _Page:
         if tag in _VOID or (tag not in _BLOCKS and attributes.endswith("/")):
             return
         outer, above = self._open[-1], self._open_blocks[-1]
-        step, furniture, header = _describe(tag, attributes)
+        # Within code, a class like `comment` only picks a colour.
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        marks = _marks(tag, "" if in_code else attributes)
         named = tag in _BLOCKS and outer.level < _PATH_LEVELS
+        # Whatever its wrappers are called, the main element is not furniture.
+        inherited = outer.furniture and tag != "main"
         element = Element(
             tag,
-            above.parent if above.parent and above.level == above.parent.level else above,
-            f"{outer.path}/{step}" if named else outer.path,
-            outer.level + named,
-            outer.furniture or furniture or (header and not outer.in_article),
-            outer.in_article or tag in ("article", "main"),
-            outer.in_header or header,
-            outer.in_link or tag == "a",
-            outer.level + 1 if tag == "form" else outer.form_level,
+            parent=above.parent if above.parent and above.level == above.parent.level else above,
+            path=f"{outer.path}/{marks.step}" if named else outer.path,
+            level=outer.level + named,
+            named_content=marks.content,
+            furniture=inherited or marks.furniture or (marks.header and not outer.in_article),
+            in_article=outer.in_article or tag in ("article", "main"),
+            in_header=outer.in_header or marks.header,
+            form_level=outer.level + 1 if tag == "form" else outer.form_level,
         )
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -167,21 +182,23 @@ class _Page:
                 return
 
 
-def _describe(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's step in a path, whether it is furniture, and whether it is a header."""
+def _marks(tag: str, attributes: str) -> Marks:
     if not attributes:
-        return tag, tag in _FURNITURE_TAGS, tag == "header"
+        return Marks(tag, tag in _FURNITURE_TAGS, tag == "header")
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "").split()
-    words = set()
-    # A heading's id is often made from its text, and an article's classes from its topics.
-    if tag not in _HEADINGS and tag != "main":
-        for name in [*classes, values.get("id", ""), values.get("role", "")]:
-            parts = [part.lower() for part in _NAME_WORD.findall(name)]
-            if _LAYOUT_WORDS.isdisjoint(parts):
-                words.update(parts[:1] if tag == "article" else parts)
+    # A heading's id is often made from its text.
+    given = [*classes, values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")]
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in given]
+    names = [name for name in names if name and _LAYOUT_WORDS.isdisjoint(name)]
+    # An element is what its first name says. Further classes of content often list its topics.
+    content = tag == "main" or any(_CONTENT_WORDS.issuperset(name) for name in names[:1])
+    words = {word for name in names if len(name) == 1 or not content for word in name}
+
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    header = tag == "header" or ("header" in words and tag not in _HEADINGS)
     # Numbers in a class tend to differ from page to page of one layout.
-    step = ".".join([tag, *(re.sub(r"[0-9/]+", "", name)[:40] for name in classes[:1])])
-    return step, furniture, tag == "header" or "header" in words
+    labels = [*classes, *(["-".join(names[0])] if content and names else [])]
+    step = ".".join([tag, *(re.sub(r"[0-9/]+", "", label)[:40] for label in labels[:1])])
+    return Marks(step, furniture, header, content)

@@ -14,16 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.columns import named
 from tickflow.llm import batches
-from tickflow.llm.html_blocks import Block, read_blocks
+from tickflow.llm.html_blocks import Block, Element, read_blocks
 from tickflow.llm.joins import lookup
 from tickflow.llm.words import text_or_empty
 from tickflow.sources.workspace import store
 
 # What a block's score is still worth to the next container further out.
-_FADE = 0.7
-# How much more a container is trusted when its tag says that it holds the content.
-_TAG_WEIGHTS = {"article": 4.0, "main": 1.3}
+_FADE = 0.6
+# How much more a container is trusted if it is an `article`, or is named like content.
+_ARTICLE_WEIGHT = 4.0
+_NAMED_WEIGHT = 1.5
+# Linked text counts against a container, and a headline is worth this many more characters.
+_LINK_COST = 1.5
+_HEADLINE_WORTH = 100
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -51,7 +56,7 @@ def extract(pages: DataFrame, paths: DataFrame) -> DataFrame:
     """Per row: `page_id`, `url` and the `text` under the first of its host's `paths` that it has.
 
     A page with none of them, or with no url, uses its own best container. Blocks are joined by an
-    empty line. A null or empty page, or one that is all furniture, has an empty text.
+    empty line. A null or empty page, or one that is all furniture and links, has an empty text.
     """
 
     def cut(joined: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,21 +67,26 @@ def extract(pages: DataFrame, paths: DataFrame) -> DataFrame:
                 kept = some.select(["page_id", "url"])
                 yield kept.append_column("text", pa.array(texts, pa.string()))
 
-    named = pages.select("page_id", "url")
-    hosted = pages.select(*named.columns, text_or_empty("html").alias("html"), _host().alias("host"))
-    schema = named.withColumn("text", F.lit(None).cast("string")).schema
+    hosted = pages.select("page_id", "url", *named(html=text_or_empty("html"), host=_host()))
+    schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
     return lookup(hosted, paths, ["host"], "page_id").mapInArrow(cut, schema)
 
 
 def best_path(blocks: list[Block]) -> str | None:
-    """The path with the most unlinked text close below it. Ties go to the first on the page."""
-    scores: Counter[str] = Counter()
-    for block in blocks:
-        worth = len(block.text) - 0.9 * block.linked
-        for container in block.element.containers():
-            scores[container.path] += worth * _TAG_WEIGHTS.get(container.tag, 1)
+    """The path of the container with the most prose close below it; of equal ones, the first."""
+    scores: Counter[Element] = Counter()
+    for text, linked, element in blocks:
+        worth = len(text) - _LINK_COST * linked + _HEADLINE_WORTH * (element.tag == "h1")
+        for container in element.containers():
+            scores[container] += worth * _weight(container)
             worth *= _FADE
-    return max(scores, key=scores.get, default=None)
+    return next((best.path for best, score in scores.most_common(1) if score > 0), None)
+
+
+def _weight(container: Element) -> float:
+    if container.tag == "article":
+        return _ARTICLE_WEIGHT
+    return _NAMED_WEIGHT if container.named_content else 1.0
 
 
 def main_text(html: str, winners: list[str] | None = None) -> str:
@@ -85,7 +95,8 @@ def main_text(html: str, winners: list[str] | None = None) -> str:
     for path in winners or []:
         if text := _text_under(blocks, path):
             return text
-    return _text_under(blocks, best_path(blocks) or "")
+    own = best_path(blocks)
+    return "" if own is None else _text_under(blocks, own)
 
 
 def _text_under(blocks: list[Block], path: str) -> str:
