@@ -53,6 +53,9 @@ def spanning_links(keys: DataFrame, distance: int, node_keys: int = 50_000) -> D
         large = pairs.where(F.col("size") > node_keys)
         if large.isEmpty():
             break
+        crowded = _sides(large).select("turn", "prefix").distinct()
+        below = lookup(_with_prefix(leaves, depth), crowded, ["turn", "prefix"], "key", "semi")
+        leaves = store(below.drop("prefix"), "trie-leaves")
         step = min(_STRIDE, _BITS - depth)
         depth += step
         pairs = _child_pairs(large, _nodes(leaves, depth), step, int(budgets[depth]))
@@ -89,11 +92,14 @@ def _child_pairs(pairs: DataFrame, children: DataFrame, step: int, budget: int)
     return kept.select("turn", left, right, size).toDF("turn", "left", "right", "size")
 
 
+def _sides(pairs: DataFrame) -> DataFrame:
+    prefix = F.explode(F.array_distinct(F.array("left", "right"))).alias("prefix")
+    return pairs.select("turn", "left", "right", prefix)
+
+
 def _members(leaves: DataFrame, pairs: DataFrame, depth: int) -> DataFrame:
     """The keys below either node of each pair."""
-    prefix = F.explode(F.array_distinct(F.array("left", "right"))).alias("prefix")
-    sides = pairs.select("turn", "left", "right", prefix)
-    members = lookup(_with_prefix(leaves, depth), sides, ["turn", "prefix"], "key", "inner")
+    members = lookup(_with_prefix(leaves, depth), _sides(pairs), ["turn", "prefix"], "key", "inner")
     return members.withColumn("depth", F.lit(depth))
 
 

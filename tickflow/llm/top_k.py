@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.columns import named
 from tickflow.llm.vectors import is_finite, matrix, row_products
 from tickflow.sources.workspace import store
 
@@ -28,6 +29,8 @@ _COORDINATE_COSINE = 0.85
 _FOCUS_COORDINATES = 4
 # Every bound is widened by this much, so that rounding never prunes a result.
 _SLACK = 1e-6
+# The greatest lengths of at most this many runs of shards are broadcast.
+_MOST_LIMITS = 65_536
 _LONG = np.iinfo(np.int64)
 
 
@@ -77,7 +80,7 @@ def search(
     kth = F.when(F.count("*") >= k, F.min("score")).alias("floor")
     bounded = asked.join(first.groupBy("query_id").agg(kth), "query_id", "left")
     bounded = bounded.withColumn("floor", F.coalesce("floor", F.lit(_LONG.min)))
-    others = meet(_visits(bounded, shards), shards.where("shard > 0"))
+    others = meet(_visits(bounded, shards, count), shards.where("shard > 0"))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = first.unionByName(others).select("query_id", rank.alias("rank"), "vec_id", "score")
@@ -90,16 +93,16 @@ def _measured(rows: DataFrame) -> DataFrame:
     return rows.select(*columns, F.sqrt(square).alias("length")).dropna()
 
 
-def _visits(bounded: DataFrame, shards: DataFrame) -> DataFrame:
+def _visits(bounded: DataFrame, shards: DataFrame, count: int) -> DataFrame:
     """A row for each query and later shard whose longest vector could reach the query's floor."""
-    longest = shards.groupBy("shard").agg(F.max("length").alias("length")).toArrow().sort_by("shard")
-    numbers = np.append(0, longest["shard"].to_numpy())
-    limits = bounded.sparkSession.sparkContext.broadcast((numbers, longest["length"].to_numpy()))
+    runs = shards.groupBy(F.floor(F.col("shard") / math.ceil(count / _MOST_LIMITS)))
+    limits = runs.agg(*named(last=F.max("shard"), length=F.max("length"))).toArrow().sort_by("last")
+    shared = bounded.sparkSession.sparkContext.broadcast(limits)
 
     def last_shard(floors: pa.Array, lengths: pa.Array) -> pa.Array:
-        shard_numbers, shard_lengths = limits.value
         needed = _needed_lengths(floors.to_numpy(), lengths.to_numpy())
-        return pa.array(shard_numbers[np.searchsorted(-shard_lengths, -needed, "right")], pa.int32())
+        reached = np.searchsorted(-shared.value["length"].to_numpy(), -needed, "right")
+        return pa.array(np.append(0, shared.value["last"].to_numpy())[reached], pa.int32())
 
     last = F.arrow_udf(last_shard, "int").asNondeterministic()("floor", "length")
     going_on = bounded.withColumn("last", last).where("last > 0")

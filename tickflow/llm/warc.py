@@ -40,6 +40,8 @@ _RECORDS = (
 )
 # Pages sampled for each range border. More make the ranges more even.
 _SAMPLES_PER_SHARD = 16
+# Beyond this many, shards grow instead. That bounds the sample and the broadcast borders.
+_MOST_SHARDS = 200_000
 # About what the headers add to a record.
 _HEADER_BYTES = 512
 
@@ -136,8 +138,10 @@ def _revisits(index: DataFrame, layout: Layout) -> DataFrame:
 
 def _shard_borders(index: DataFrame, shard_bytes: int) -> np.ndarray:
     """The first id of each shard but the first. Pages are sampled by hash, in step with size."""
-    spacing = max(shard_bytes // _SAMPLES_PER_SHARD, 1)
-    drawn = F.pmod(F.xxhash64("page_id"), F.lit(spacing)) < F.col("bytes") + _HEADER_BYTES
+    size = F.col("bytes").cast("long") + _HEADER_BYTES
+    total = index.select(F.zeroifnull(F.sum(size))).first()[0]
+    spacing = max(shard_bytes, total // _MOST_SHARDS) // _SAMPLES_PER_SHARD + 1
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(spacing)) < size
     sample = index.where(drawn).select("page_id").dropna().distinct().toArrow()
     return np.sort(sample["page_id"].to_numpy())[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
 
