@@ -32,6 +32,15 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
         gaps += [20] * (20 not in gaps)
 
 
+def test_packing_the_unfilled_sequences_again_nears_the_lower_bound():
+    lengths = -np.sort(-(np.random.default_rng(1).lognormal(6.4, 1, 20_000) % 4096 + 1).astype(int))
+    sequences, offsets = packing.settled_places(lengths, 4096).T
+    ends = np.zeros(sequences.max() + 1, int)
+    np.maximum.at(ends, sequences, offsets + lengths)
+    assert (ends == np.bincount(sequences, lengths)).all() and ends.max() == 4096
+    assert len(set(sequences)) <= math.ceil(lengths.sum() / 4096) + 1
+
+
 def test_a_piece_that_cannot_fit_is_refused():
     with pytest.raises(ValueError, match="21 tokens"):
         list(packing.sum_of_squares([21], 20))

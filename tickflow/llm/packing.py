@@ -61,7 +61,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> Da
     def place(group: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         group = group.sort_by(order)
-        placed = np.array(list(sum_of_squares(group["length"].to_pylist(), capacity)))
+        placed = settled_places(group["length"].to_numpy(), capacity)
         sequences = placed[:, 0] * groups + group["group"][0].as_py()
         return pa.table({"n": group["n"], "sequence_id": sequences, "offset": placed[:, 1]})
 
@@ -80,6 +80,22 @@ def sequences(packed: DataFrame) -> DataFrame:
     return columns.toDF("sequence_id", "doc_ids", "offsets", "token_ids")
 
 
+def settled_places(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """A row (sequence, offset) for each length.
+
+    The gaps that the rule keeps in stock are waste once the pieces run out. So the sequences that
+    are not full are emptied and packed again by the same rule, for as long as that saves one.
+    """
+    places = np.array(list(sum_of_squares(lengths.tolist(), capacity)))
+    while len(unfilled := np.flatnonzero(np.bincount(places[:, 0], lengths) % capacity)):
+        loose = np.isin(places[:, 0], unfilled)
+        again = np.array(list(sum_of_squares(lengths[loose].tolist(), capacity)))
+        if again[:, 0].max() + 1 >= len(unfilled):
+            break
+        places[loose] = np.column_stack([unfilled[again[:, 0]], again[:, 1]])
+    return places
+
+
 def sum_of_squares(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
     """The sequence and offset of each length in turn. Of equal choices the tightest wins."""
     counts = np.zeros(capacity + 1)
