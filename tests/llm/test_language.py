@@ -27,7 +27,8 @@ def model(spark):
 
 def features(word: str, length: int) -> list[str]:
     padded = word if length < 2 else f" {word} "
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    grams = [padded[at : at + length] for at in range(len(padded) - length + 1)]
+    return grams if length else [word]
 
 
 def plain_verdict(text: str | None, least_share: float) -> tuple[str, float]:
@@ -42,7 +43,8 @@ def plain_verdict(text: str | None, least_share: float) -> tuple[str, float]:
     totals = dict.fromkeys(["en", "de", "ru"], 0.0)
     for word in words_of(text or ""):
         for length in (0, 4, 3, 2, 1):
-            known = [f for f in features(word, length) if any(f in taught[x, length] for x in totals)]
+            learned = {feature for lang in totals for feature in taught[lang, length]}
+            known = [feature for feature in features(word, length) if feature in learned]
             for lang in totals:
                 shares = (taught[lang, length].count(f) / len(taught[lang, length]) for f in known)
                 totals[lang] += sum(math.log(s or least_share / 10) / len(known) for s in shares)
@@ -54,7 +56,8 @@ def plain_verdict(text: str | None, least_share: float) -> tuple[str, float]:
 
 
 def test_scores_equal_a_plain_back_off(spark, model):
-    texts = ["THE Cat!", "hundekatze", "кошками", "q", "ж", "other und", "mat,katze", *ODD_TEXTS[:-1]]
+    texts = ["THE Cat!", "hundekatze", "кошками", "q", "ж", "other und", "mat,katze"]
+    texts += ODD_TEXTS[:-1]
     found = tuples(language.identify(numbered(spark, texts, "verdict", "score"), model), "doc_id")
     for (_, lang, score), text in zip(found, texts, strict=True):
         expected, posterior = plain_verdict(text, least_share=15 / 4_000_000)
@@ -80,7 +83,8 @@ def test_the_model_keeps_to_its_size(spark):
 
 def test_filter_keeps_rows_whole_and_repeated(spark, model):
     rows = [(1, "the cat", "x"), (1, "the cat", "x"), (None, "hund", None), (3, "1 2", "x")]
-    docs = frame(spark, [*rows, (4, "ж", "x"), (5, None, "x")], "doc_id long, text string, score string")
+    rows += [(4, "ж", "x"), (5, None, "x")]
+    docs = frame(spark, rows, "doc_id long, text string, score string")
     assert tuples(language.keep_identified(docs, model)) == rows[:3]
 
 

@@ -57,8 +57,9 @@ def laid_out(story: str, teasers: str, number: int) -> str:
 
 
 def test_a_host_outvotes_the_page_whose_story_is_short(spark):
-    usual = [(n, f"http://WWW.a.test:80/{n}", laid_out("long story " * 9, "tease", n)) for n in range(9)]
-    short = laid_out("Brief.", "many teasers " * 9, 77)
+    teasers, story = ("many teasers " * 9).strip(), ("long story " * 9).strip()
+    usual = [(n, f"http://WWW.a.test:80/{n}", laid_out(story, "tease", n)) for n in range(9)]
+    short = laid_out("Brief.", teasers, 77)
     others = [
         (10, "https://a.test/short", short),
         (11, "https://b.test/short", short),
@@ -70,7 +71,6 @@ def test_a_host_outvotes_the_page_whose_story_is_short(spark):
     ]
     pages = with_clashes(frame(spark, usual + others, PAGES), "host", "paths", "text", "path")
     found = tuples(main_text.extract(pages, main_text.host_paths(pages)), "page_id")
-    teasers, story = ("many teasers " * 9).strip(), ("long story " * 9).strip()
     expected = ["kept", "kept", *[story] * 9, "Brief.", teasers, teasers, "another layout", ""]
     assert [text for *_, text in found] == expected
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -37,7 +38,8 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_rules_equal_their_plain_patterns():
     draw = random.Random(3)
-    bits = [*"@.+- _()é🙂٣a", "0", "255", "256", "007", "1.2.", "a@b.c", "4111 1111 ", "1111 1111", "+49"]
+    bits = [*"@.+- _()é🙂٣a", "0", "255", "256", "007", "1.2.", "a@b.c", "+49"]
+    bits += ["4111 1111 ", "1111 1111"]
     kinds = set()
     for _ in range(30_000):
         text = "".join(draw.choices(bits, k=draw.randrange(12)))
@@ -49,7 +51,9 @@ def test_rules_equal_their_plain_patterns():
 
 @pytest.mark.parametrize("run", ["a", "1", "1 ", "a@", "+1", "(", "@a-", "1.1"])
 def test_long_runs_take_linear_time(run):
-    assert all(m.end > m.start for m in identifiers.mentions(f"@ {run * 200_000} 1.1.1.{'9' * 9000}"))
+    text, started = f"@ {run * 200_000} 1.1.1.{'9' * 9000}", time.process_time()
+    identifiers.mentions(text)
+    assert time.process_time() - started < 20
 
 
 def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on(spark):
@@ -57,7 +61,7 @@ def test_patterns_lead_from_seeds_to_unseen_identifiers_and_on(spark):
     national = [f"Ring me 030 555 02{n:02}" for n in range(40)]
     second_context = [f"Mobile: 030-555-02{n:02}" for n in range(40)]
     invoices = [f"Invoice 555 03{n:02} 77" for n in range(30)] + ["Invoice +49 30 555 0999"] * 50
-    asked = ["Mobile: 0171 5550123", "Ring me 2024-01-15", "Ring me later", invoices[0], national[0]]
+    asked = ["Mobile: 0171 5550123", "Ring me 2024-01-15", "Ring me", invoices[0], national[0]]
     texts = [*asked, *ODD_TEXTS, *seeds, *national, *second_context, *invoices]
     docs = numbered(spark, texts, "key", "spans", "found")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -29,9 +31,9 @@ def empty_folder(tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
+def test_empty_tables_give_empty_results(spark, empty_folder):
+    every_query = [
+        corpus_pipeline.run,
         queries.document_languages,
         queries.token_round_trip,
         queries.page_texts,
@@ -42,11 +44,9 @@ def empty_folder(tmp_path_factory):
         queries.document_likelihoods,
         queries.similar_embeddings,
         queries.nearest_embeddings,
-        corpus_pipeline.run,
-    ],
-)
-def test_empty_tables_give_empty_results(spark, empty_folder, query):
-    assert query(spark, empty_folder).collect() == []
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        assert not any(pool.map(lambda query: query(spark, empty_folder).collect(), every_query))
 
 
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
@@ -65,14 +65,16 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
         assert docs.dtypes == before.dtypes
         kept.append({row[0]: row[:5] for row in tuples(docs)})
     identified, distinct, redacted = kept
-    assert {row[0] for row in rows} <= identified.keys() and not {1002, 2000, 2001} & identified.keys()
+    assert {row[0] for row in rows} <= identified.keys()
+    assert identified.keys().isdisjoint({1002, 2000, 2001})
     assert distinct.keys() & {long_id, 1000, 1001, None} == {long_id}
     assert redacted.keys() == distinct.keys() and docs.count() == len(redacted)
     assert redacted[1003] == (1003, "the of and [EMAIL]", None, None, 18)
     assert all(row == distinct[n] for n, row in redacted.items() if "[" not in row[1])
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, "")
-    assert sorted(tuples(pieces.where("piece = 0").select("doc_id"))) == [(n,) for n in sorted(redacted)]
+    firsts = tuples(pieces.where("piece = 0").select("doc_id"))
+    assert sorted(doc_id for (doc_id,) in firsts) == sorted(redacted)
 
 
 def test_a_hot_key_is_dealt_over_tasks(session_with):

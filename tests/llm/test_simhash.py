@@ -35,7 +35,8 @@ def plain_groups(keys: list[int], distance: int) -> list[int]:
 
 def test_fingerprints_of_odd_texts(spark):
     found = numbered(spark, ODD_TEXTS).select("doc_id", simhash.fingerprint("text"))
-    assert [key % 2**64 for _, key in sorted(tuples(found))] == list(map(plain_fingerprint, ODD_TEXTS))
+    unsigned = [key % 2**64 for _, key in sorted(tuples(found))]
+    assert unsigned == list(map(plain_fingerprint, ODD_TEXTS))
 
 
 @pytest.mark.parametrize("distance, node_keys", [(4, 50_000), (4, 25), (0, 50_000), (9, 50_000)])
@@ -51,19 +52,21 @@ def test_groups_equal_brute_force(spark, distance, node_keys):
     for _ in range(20):
         keys.append(flipped(keys[-1], distance))
     rows = [(at, key - (key >> 63 << 64)) for at, key in enumerate(keys)]
-    grouped = simhash.group(frame(spark, rows, "doc_id long, fingerprint long"), distance, node_keys)
+    marked = frame(spark, rows, "doc_id long, fingerprint long")
+    grouped = simhash.group(marked, distance, node_keys)
     assert [row[2] for row in sorted(tuples(grouped))] == plain_groups(keys, distance)
 
 
 def test_query_equals_brute_force(spark):
     keys = list(map(plain_fingerprint, sample_texts()))
-    expected = [(n, f"{key:016x}", g) for n, (key, g) in enumerate(zip(keys, plain_groups(keys, 4)))]
+    expected = [(n, f"{keys[n]:016x}", group) for n, group in enumerate(plain_groups(keys, 4))]
     assert sorted(tuples(queries.similar_documents(spark, data_dir("sf0.001")))) == expected
 
 
 def test_one_row_of_each_group_stays(spark):
     long = max(sample_texts(), key=len)
-    rows = [(3, long), (2, f"{long} more"), (5, "alone"), (5, "alone"), (7, None), (8, ""), (None, "x")]
-    docs = with_clashes(frame(spark, rows, "doc_id long, text string"), "row", "place", "fingerprint")
+    rows = [(3, long), (2, f"{long} more"), *[(5, "alone")] * 2, (7, None), (8, ""), (None, "x")]
+    docs = frame(spark, rows, "doc_id long, text string")
+    docs = with_clashes(docs, "row", "place", "fingerprint")
     kept = tuples(simhash.drop_near_duplicates(docs), "doc_id")
     assert kept == [(*rows[at], "clash", "clash", "clash") for at in (1, 2, 4)]

@@ -21,10 +21,13 @@ def clustered(seed: int, count: int, width: int, noise: float) -> np.ndarray:
     draw = np.random.default_rng(seed)
     centres = draw.normal(size=(count // 4, width))
     chosen = draw.integers(len(centres), size=count) * (np.arange(count) % 3 > 0)
-    return (centres[chosen] + noise * draw.normal(size=(count, width))) * draw.lognormal(size=(count, 1))
+    points = centres[chosen] + noise * draw.normal(size=(count, width))
+    return points * draw.lognormal(size=(count, 1))
 
 
-@pytest.mark.parametrize("width, cosine, tile_rows", [(64, 0.98, 2048), (20, 0.98, 40), (3, 0.9, 60)])
+@pytest.mark.parametrize(
+    "width, cosine, tile_rows", [(64, 0.98, 2048), (20, 0.98, 40), (3, 0.9, 60)]
+)
 def test_links_equal_brute_force(spark, width, cosine, tile_rows):
     points = clustered(width, 500, width, noise=0.15)
     points[400:430] = points[0]
@@ -90,4 +93,5 @@ def test_quantizing_floors_and_refuses_unusable_vectors(spark):
 def test_search_query_equals_brute_force(spark):
     rows = [(n, [math.floor(1024 * x) for x in vector]) for n, vector, _ in sample("embeddings")]
     found = queries.nearest_embeddings(spark, data_dir("sf0.001"))
-    assert sorted(tuples(found)) == plain_search([row for row in rows if row[0] % 100 == 0], rows, 10)
+    asked = [row for row in rows if row[0] % 100 == 0]
+    assert sorted(tuples(found)) == plain_search(asked, rows, 10)

@@ -24,7 +24,7 @@ ODD_PAGES = [
     (None, "http://copy.test/", COPIED),
     (73, None, None),
     (74, "", ""),
-    (75, "http://a.test/é x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (75, "http://a.test/é x\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n"),
     (76, "http://long.test/", "".join(map(str, range(500_000)))),
 ]
 
@@ -53,7 +53,8 @@ def test_round_trip(spark, rows, archive):
         return page_id, *kept[:2], len(payload), hashlib.sha1(payload).hexdigest(), kept[2]
 
     found = tuples(warc.read(spark, str(archive)))
-    assert Counter((n, *rest) for n, _, *rest in found) == Counter(expected(n, h) for n, _, h in rows)
+    written = Counter(expected(page_id, html) for page_id, _, html in rows)
+    assert Counter((page_id, *rest) for page_id, _, *rest in found) == written
     urls = {row[0]: row[1] for row in found}
     assert (urls[0], urls[73]) == (rows[0][1], "about:blank")
     assert urls[75] == "http://a.test/%C3%A9%20x%0D%0AWARC-Type:%20revisit"

@@ -61,7 +61,8 @@ def _suffix(length: int) -> Column:
 
 def _parents(children: DataFrame, length: int) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("zeros", "ones", "log_pw"))
-    nodes = _with_estimate(children.groupBy(_suffix(length).alias("context"), "decision").agg(*sums))
+    siblings = children.groupBy(_suffix(length).alias("context"), "decision")
+    nodes = _with_estimate(siblings.agg(*sums))
     gap = F.abs(F.col("log_pe") - F.col("log_pw"))
     weighted = F.greatest("log_pe", "log_pw") + F.log1p(F.exp(-gap)) - math.log(2)
     return nodes.withColumn("log_pw", weighted)

@@ -104,7 +104,8 @@ def score_texts(
 def _add_rare(scored: DataFrame, words: DataFrame, grams: DataFrame) -> DataFrame:
     """Complete each row's sums with the words and grams that were not broadcast."""
     totals = scored
-    for key, table, names in [("word", words, ["n_known", "base_score"]), ("gram", grams, ["score"])]:
+    models = ("word", words, ["n_known", "base_score"]), ("gram", grams, ["score"])
+    for key, table, names in models:
         rare = scored.select("row", F.explode(f"rare_{key}s").alias(key)).join(table, key)
         sums = rare.groupBy("row").agg(*(F.sum(name).alias(f"rare_{name}") for name in names))
         added = {name: F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in names}

@@ -107,13 +107,13 @@ def learn_instances(mentions: DataFrame, settings: Bootstrap) -> DataFrame:
 
 
 def _reliable_patterns(edges: DataFrame, known: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Both sides are reduced by aggregates, so neither a common word nor a copied text is hot."""
-    of_kind = {kind: F.when(F.col("kind") == kind, F.col("confidence")) for kind in identifiers.KINDS}
-    by_instance = known.groupBy("instance").agg(*(F.max(c).alias(k) for k, c in of_kind.items()))
-    graph = lookup(edges, by_instance, ["instance"], "pattern")
+    """Each `pattern` and `kind` with its `confidence`, where that is high enough."""
+    kinds = list(identifiers.KINDS)
+    of_kind = (F.max(F.when(F.col("kind") == k, F.col("confidence"))).alias(k) for k in kinds)
+    graph = lookup(edges, known.groupBy("instance").agg(*of_kind), ["instance"], "pattern")
     size = F.count("*") + settings.doubt
-    scored = graph.groupBy("pattern").agg(*((F.sum(kind) / size).alias(kind) for kind in of_kind))
-    per_kind = scored.unpivot("pattern", list(of_kind), "kind", "confidence")
+    scored = graph.groupBy("pattern").agg(*((F.sum(kind) / size).alias(kind) for kind in kinds))
+    per_kind = scored.unpivot("pattern", kinds, "kind", "confidence")
     return per_kind.where(F.col("confidence") >= settings.least_confidence)
 
 

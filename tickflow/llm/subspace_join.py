@@ -106,21 +106,19 @@ def _rotation(width: int) -> np.ndarray:
 
 
 def _cells(distinct: DataFrame, cosine: float, tile_rows: int) -> DataFrame:
-    """A row per vector, block and cell. `guest` has a bit for each axis along which it was moved."""
+    """A row per vector, block and cell. `guest` has a bit for each axis that it moved along."""
     crowding = F.log(F.count("*") / tile_rows) / -math.log(_AXIS_SHARE)
     axes = F.least(F.greatest(F.ceil(crowding), F.lit(0)), F.lit(_BLOCK)).alias("axes")
-    sized = lookup(distinct, store(distinct.groupBy("label").agg(axes), "labels"), ["label"], "node")
+    labels = store(distinct.groupBy("label").agg(axes), "labels")
+    sized = lookup(distinct, labels, ["label"], "node")
 
     def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotations: dict[int, np.ndarray] = {}
         for batch in rows:
             widths = np.diff(batches.offsets_of(batch["embedding"]))
             for width in np.unique(widths).tolist():
-                if width not in rotations:
-                    rotations = {width: _rotation(width)}
-                alike = batch.filter(widths == width)
-                for first in range(0, len(alike), _PAIRS_AT_ONCE):
-                    yield from _place(alike[first : first + _PAIRS_AT_ONCE], rotations[width], cosine)
+                alike, rotation = batch.filter(widths == width), _rotation(width)
+                for some in batches.slices(alike["embedding"]):
+                    yield from _place(alike[some], rotation, cosine)
 
     added = "point array<short>, width int, block int, cell long, guest int"
     return sized.mapInArrow(place, f"{sized.drop('axes').schema.toNullable().toDDL()}, {added}")
@@ -146,11 +144,9 @@ def _place(rows: pa.RecordBatch, rotation: np.ndarray, cosine: float) -> Iterato
             cells = np.append(cells << 8 | own & 255, (cells << 8 | (own + 1) & 255)[moved])
             guests = np.append(guests, guests[moved] | 1 << axis)
             members = np.append(members, members[moved])
-        placed = rows.take(members)
         width, number = np.full((len(members), 2), (len(rotation), block), np.int32).T
-        for name, values in {"width": width, "block": number, "cell": cells, "guest": guests}.items():
-            placed = placed.append_column(name, pa.array(values))
-        yield placed
+        columns = [*rows.take(members).columns, width, number, cells, guests]
+        yield pa.record_batch(columns, [*rows.column_names, "width", "block", "cell", "guest"])
 
 
 def _tiles(cells: DataFrame, tile_rows: int) -> DataFrame:
@@ -191,7 +187,7 @@ def _candidates(rows: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.
         near = slice(first, first + _ROWS_AT_ONCE)
         ahead = slice(first, np.searchsorted(swept[:, -1], swept[near][-1, -1] + reach, "right"))
         distances = squares[near, None] + squares[ahead] - 2 * swept[near] @ swept[ahead].T
-        left, right = (order[first + side] for side in np.nonzero(np.triu(distances <= reach**2, 1)))
+        left, right = order[first + np.argwhere(np.triu(distances <= reach**2, 1)).T]
         here = (guests[left] & guests[right] == 0) & ((parts[left] != parts[right]) | one_part)
         pairs = np.stack([left[here], right[here]])
         for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
