@@ -99,7 +99,7 @@ def test_an_archive_with_a_time_column_is_streamed(run, spark, time_archive, tmp
         run("stream-features", stored_bars=tmp_path / "no-bars", **places)
 
 
-def test_the_monitoring_chain_keeps_the_name_time_and_reports_its_result(run, time_archive, tmp_path):
+def test_the_monitoring_chain_keeps_the_name_time_and_has_a_result(run, time_archive, tmp_path):
     places = {"clean_output": tmp_path / "clean", "feature_output": tmp_path / "features"}
     settings = {"time_column": "time", "rolling_window": 10}
     line = run("monitor-archive", source=time_archive, **places, **settings)

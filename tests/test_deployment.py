@@ -129,7 +129,8 @@ def test_topic_addresses():
 
 def test_a_kafka_stream_takes_a_bounded_number_of_records(spark):
     kafka = topic.open_topic("kafka://a:1/ticks")
-    assert kafka.stream_options(spark, StreamSettings("", intake_records=7))["maxOffsetsPerTrigger"] == "7"
+    options = kafka.stream_options(spark, StreamSettings("", intake_records=7))
+    assert options["maxOffsetsPerTrigger"] == "7"
     assert "maxOffsetsPerTrigger" in kafka.stream_options(spark, StreamSettings(""))
 
 

@@ -63,7 +63,6 @@ def test_the_real_features_settle_in_few_passes(session_with, data_dirs, monkeyp
     stretches = Stretches.of(materialize(spark.createDataFrame(hot, TRAINING_ROWS)))
     predictions = OnlineTraining(stretches, FEATURES).predictions().drop("n_learned")
     assert_same_values(predictions, brute_force.with_online_predictions(hot), {"proba_up": 1e-8})
-    print("PASSES", len(passes))
     assert len(passes) <= 8
 
 
@@ -119,7 +118,8 @@ def test_the_network_depends_neither_on_held_out_rows_nor_on_arrow_batches(sessi
     known = "year(label_time) < 2024"
     whole = parameters(7, lambda rows: rows)
     fewer = parameters(10_000, lambda rows: rows.where(known))
-    other = parameters(33, lambda rows: rows.withColumn("zscore_6", F.expr(f"if({known}, zscore_6, 0)")))
+    changed = F.expr(f"if({known}, zscore_6, 0)")
+    other = parameters(33, lambda rows: rows.withColumn("zscore_6", changed))
     assert (whole == fewer).all() and (whole == other).all()
 
 

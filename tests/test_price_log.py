@@ -46,7 +46,8 @@ def test_the_last_message_is_served_after_an_append_by_many_tasks(spark, serve,
     messages = [message(n, 5000 - n, "A", n) for n in range(3000)]
     assert serve([*messages[::-1], (9000, at(0), None, b"\xff broken")])["price"] == 2999
     assert len(list(tmp_path.glob("log/*/*.csv"))) == 3
-    assert [text.rpartition(",")[2] for text in texts(spark, log)] == [f"{n}.00" for n in range(3000)]
+    prices = [text.rpartition(",")[2] for text in texts(spark, log)]
+    assert prices == [f"{n}.00" for n in range(3000)]
     set_aside = spark.read.parquet(f"{tmp_path}/bad").select("msg_id", "payload", "reason")
     assert tuples(set_aside) == [(9000, b"\xff broken", "encoding")]
     assert serve([(9001, at(0), None, b"")])["price"] == 2999
@@ -57,9 +58,11 @@ def test_quoted_symbols_survive_lookups_and_purges(spark, serve, log, tmp_path,
     symbols = [*AWKWARD[:2], "PROBE", *AWKWARD[2:], AWKWARD[0]]
     assert serve([message(n, 0, s, 1.5) for n, s in enumerate(symbols)])["symbol"] == AWKWARD[0]
     polls = [(1, at(9), "a,b", 200, '{"price":"2"}')]
-    tables = write_tables(tmp_path, smoke_probes=[(1, at(0), "PROBE", "1.50")], ticker_responses=polls)
+    sent = [(1, at(0), "PROBE", "1.50")]
+    tables = write_tables(tmp_path, smoke_probes=sent, ticker_responses=polls)
     purged, probes = log if in_place else f"{log}-purged", table_path(tables, "smoke_probes")
-    assert jobs.purge_probes(spark, log, probes, None if in_place else purged).figures["removed"] == 1
+    outcome = jobs.purge_probes(spark, log, probes, None if in_place else purged)
+    assert outcome.figures["removed"] == 1
 
     ingest.fetch_price_log(spark, table_path(tables, "ticker_responses"), purged)
     assert jobs.latest_price(spark, purged).figures["symbol"] == "a,b"
@@ -75,7 +78,8 @@ def test_smoke_test_counts_only_new_lines_and_always_purges(spark, log, tmp_path
     places = f"{tmp_path}/topic", log, f"{tmp_path}/bad", StreamSettings(f"{tmp_path}/progress")
     outcome = jobs.smoke_test(spark, table_path(tables, "smoke_probes"), *places)
     assert outcome.succeeded == (not lost)
-    assert outcome.figures == {"probes": 1 + len(lost), "missing": len(lost), "removed": 2 + len(lost)}
+    counts = {"probes": 1, "missing": 0, "removed": 2}
+    assert outcome.figures == {name: count + len(lost) for name, count in counts.items()}
     assert texts(spark, log) == [old[0], old[2], *old[3 + len(lost) :]]
 
 

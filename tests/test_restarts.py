@@ -1,22 +1,15 @@
-"""Jobs that are stopped at the worst moment, or simply run again, lose and repeat nothing."""
+"""Batch jobs that are stopped at the worst moment, or run again, lose and repeat nothing."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, from_sql, tuples
-from tickflow import schemas
 from tickflow.jobs import bars as bar_jobs
-from tickflow.jobs import features, ingest, training
-from tickflow.models.trainers import DECISIONS
-from tickflow.operators.bars import mean_price
-from tickflow.plans import inputs, live
-from tickflow.session import ROCKSDB_STATE
-from tickflow.settings import StreamSettings
-from tickflow.sources.csv_logs import read_csv
+from tickflow.jobs import features, ingest
+from tickflow.plans import inputs
 from tickflow.sources.merged_table import MergedTable
-from tickflow.sources.tables import read_parquet, read_table, stream_parquet, table_path
-from tickflow.streaming import bars, feeds, learning, signals, sinks, ticks, trading
+from tickflow.sources.tables import table_path
+from tickflow.streaming import sinks
 
 
 class StopError(Exception):
@@ -33,146 +26,6 @@ def odd(data_dirs):
     return data_dirs["odd"]
 
 
-@pytest.fixture
-def messages(spark, odd):
-    return read_table(spark, odd, "tick_messages")
-
-
-@pytest.fixture
-def run_with_a_stop(monkeypatch, tmp_path):
-    """Run a job in two steps, killing it when the second is written but not yet committed."""
-    for_every_batch, killed = sinks.for_every_batch, set()
-
-    def dying(rows, handle, *more):
-        def handle_and_die_once(batch, batch_id):
-            handle(batch, batch_id)
-            if batch_id not in killed:
-                killed.add(batch_id)
-                raise StopError
-
-        return for_every_batch(rows, handle_and_die_once, *more)
-
-    def run(start, rows, time="arrived_at", **options):
-        output, stream = f"{tmp_path}/output", StreamSettings(f"{tmp_path}/progress")
-        moment = F.col(time).cast("double")
-        is_early = moment <= rows.select(F.median(moment)).first()[0]
-        rows.where(is_early).write.parquet(f"{tmp_path}/inbox/early")
-        arrivals = stream_parquet(rows.sparkSession, f"{tmp_path}/inbox", rows.schema, stream)
-        start(arrivals, output=output, stream=stream, **options).awaitTermination()
-
-        rows.where(~is_early).write.parquet(f"{tmp_path}/inbox/late")
-        with monkeypatch.context() as patch:
-            patch.setattr(sinks, "for_every_batch", dying)
-            while True:
-                try:
-                    start(arrivals, output=output, stream=stream, **options).awaitTermination()
-                except StreamingQueryException as error:
-                    assert "StopError" in str(error)
-                else:
-                    assert killed
-                    return output
-
-    return run
-
-
-def test_live_bars_and_their_debugging_copy_with_state_in_rocksdb(
-    session_with, odd, run_with_a_stop, tmp_path
-):
-    spark, debug = session_with({"spark.sql.shuffle.partitions": 2, **ROCKSDB_STATE}), tmp_path / "d"
-    messages = read_table(spark, odd, "tick_messages")
-    output = run_with_a_stop(bars.start_bars, messages, debug_output=str(debug))
-    assert_same_rows(read_parquet(spark, output, schemas.BARS), from_sql("stream_bars", odd))
-    assert_same_rows(read_csv(spark, str(debug), schemas.BARS), from_sql("stream_bars", odd))
-    assert list(tmp_path.glob("progress/query/state/**/*.changelog"))
-
-
-@pytest.mark.parametrize(
-    "start, schema, query",
-    [
-        (ticks.start_distinct_ticks, ticks.DISTINCT_TICKS, "stream_dedup_ticks"),
-        (ticks.start_late_ticks, ticks.MISTIMED_TICKS, "stream_late_ticks"),
-        (feeds.start_sessions, feeds.SESSIONS, "stream_feed_sessions"),
-        (signals.start_crossover_alerts, signals.ALERTS, "stream_crossover_alerts"),
-    ],
-    ids=["distinct", "late", "sessions", "alerts"],
-)
-def test_appended_tables(spark, odd, messages, run_with_a_stop, start, schema, query):
-    stored = read_parquet(spark, run_with_a_stop(start, messages), schema)
-    assert_same_rows(stored, from_sql(query, odd))
-
-
-def test_price_log(spark, odd, messages, run_with_a_stop):
-    def start(arrivals, output, stream):
-        return ticks.start_price_log(arrivals, output, f"{output}-bad", stream)
-
-    log = run_with_a_stop(start, messages)
-    logged = read_csv(spark, log, schemas.PRICE_LOG_CSV).toDF("logged_at", "symbol", "price_text")
-    assert_same_rows(logged, from_sql("stream_price_log", odd))
-    rejected = spark.read.parquet(f"{log}-bad").select("msg_id", "reason", "n_bytes")
-    assert_same_rows(rejected, from_sql("quarantine_messages", odd))
-
-
-def test_compared_feeds(spark, odd, messages, run_with_a_stop):
-    def start(arrivals, output, stream):
-        polls = table_path(odd, "ticker_responses")
-        responses = stream_parquet(spark, polls, schemas.TICKER_RESPONSES, stream)
-        return feeds.start_comparison(arrivals, responses, output, stream)
-
-    stored = read_parquet(spark, run_with_a_stop(start, messages), feeds.COMPARED_MINUTES)
-    assert_same_rows(stored, from_sql("stream_compare_feeds", odd))
-
-
-def test_latest_prices(spark, odd, messages, run_with_a_stop):
-    table = ticks.latest_prices(spark, run_with_a_stop(ticks.start_latest_prices, messages))
-    assert_same_rows(table.read(), from_sql("stream_latest_prices", odd))
-
-
-def test_open_bars(spark, odd, messages, run_with_a_stop):
-    totals = bars.open_bars(spark, run_with_a_stop(bars.start_open_bars, messages)).read()
-    means = totals.select("symbol", "bar_time", "n_ticks", mean_price(), "updated_at")
-    assert_same_rows(means, from_sql("stream_upsert_bars", odd))
-
-
-def test_paper_trades(spark, odd, messages, run_with_a_stop):
-    ledger = trading.paper_ledger(spark, run_with_a_stop(trading.start_paper_trades, messages))
-    assert_same_rows(ledger.read(), from_sql("stream_paper_trades", odd))
-
-
-def test_run_monitor(spark, odd, run_with_a_stop):
-    logged, runs = (read_table(spark, odd, name) for name in ("decision_logs", "experiment_runs"))
-    output = run_with_a_stop(learning.start_run_monitor, logged, "decision_id", runs=runs)
-    assert_same_rows(learning.run_figures(spark, output), from_sql("stream_run_monitor", odd))
-
-
-def test_live_signals(spark, odd, messages, run_with_a_stop, tmp_path):
-    training.fit_logistic(inputs.features(spark, odd), f"{tmp_path}/model")
-    output = run_with_a_stop(signals.start_signals, messages, model=f"{tmp_path}/model")
-    stored = read_parquet(spark, output, signals.SIGNALS)
-    assert_same_rows(stored, live.stream_live_signals(spark, odd), {"proba_up": 1e-6})
-
-
-def test_trading_bot_learns_no_row_twice(spark, odd, messages, run_with_a_stop, tmp_path):
-    training.save_online_models(inputs.stored_features(spark, odd), f"{tmp_path}/models")
-    output = run_with_a_stop(trading.start_trading_bot, messages, models=f"{tmp_path}/models")
-    decisions = trading.bot_decisions(spark, output)
-    assert_same_rows(decisions.table, live.stream_trading_bot(spark, odd), {"proba_up": 1e-9})
-    settled = decisions.table.dropna().agg(F.count("*"), F.sum("signal"), F.sum("trade_pnl")).first()
-    assert [decisions.figures[name] for name in ("n", "trades", "pnl")] == pytest.approx(list(settled))
-
-
-def test_live_features(spark, odd, run_with_a_stop):
-    output = run_with_a_stop(signals.start_features, read_table(spark, odd, "raw_bars"), "bar_time")
-    stored = read_parquet(spark, output, schemas.FEATURE_TABLE)
-    assert_same_rows(stored, from_sql("build_features", odd), {"zscore_6": 1e-6})
-
-
-def test_live_training(spark, odd, run_with_a_stop):
-    rows = spark.createDataFrame(from_sql("training_rows", odd), schemas.TRAINING_ROWS)
-    output = run_with_a_stop(learning.start_decision_log, rows, "bar_time")
-    stored = read_parquet(spark, output, DECISIONS).drop("ret_fwd")
-    assert_same_rows(stored, from_sql("stream_decision_log", odd), {"proba_up": 1e-6})
-
-
 def test_stopped_merge_is_finished_and_not_added_again(spark, tmp_path, monkeypatch):
     schema = "day int, total bigint"
     table = MergedTable(spark, str(tmp_path), schema, F.col("day"))

@@ -39,9 +39,10 @@ def test_the_chain_quarantines_original_bytes_and_can_be_run_again(spark, odd, t
     first, second = (plain(chain.run_chain(spark, topic, str(tmp_path)).table) for _ in range(2))
     assert_same_rows(second, first)
     kept = spark.read.parquet(f"{tmp_path}/quarantine")
-    assert_same_rows(kept.select("msg_id", "reason", "n_bytes"), from_sql("quarantine_messages", odd))
-    sent = read_table(spark, odd, "tick_messages")
-    assert set(tuples(kept.select("msg_id", "payload"))) < set(tuples(sent.select("msg_id", "payload")))
+    reasons = kept.select("msg_id", "reason", "n_bytes")
+    assert_same_rows(reasons, from_sql("quarantine_messages", odd))
+    sent = read_table(spark, odd, "tick_messages").select("msg_id", "payload")
+    assert set(tuples(kept.select(*sent.columns))) < set(tuples(sent))
 
 
 @pytest.mark.parametrize(
@@ -57,7 +58,8 @@ def test_a_second_run_replaces_the_first(spark, odd, tmp_path, job, table):
 
 def test_the_producer_counts_what_it_skips(spark, odd, tmp_path):
     published = ingest.publish_ticks(spark, table_path(odd, "ticker_responses"), str(tmp_path))
-    written, polls = len(from_sql("publish_tick_messages", odd)), read_table(spark, odd, "ticker_responses")
+    written = len(from_sql("publish_tick_messages", odd))
+    polls = read_table(spark, odd, "ticker_responses")
     assert published.figures == {"written": written, "skipped": polls.count() - written}
 
 
@@ -92,7 +94,7 @@ def test_a_model_with_other_features_is_refused_by_the_stream(spark, tmp_path):
         start_signals(messages, f"{tmp_path}/model", f"{tmp_path}/signals", stream)
 
 
-def test_versions_are_registered_once_and_the_champion_can_be_loaded(spark, odd, features, tmp_path):
+def test_versions_are_registered_once_and_the_champion_is_served(spark, odd, features, tmp_path):
     def promote(rows):
         outcome = training.promote_models(rows, str(tmp_path))
         return outcome, {file: file.stat().st_mtime_ns for file in tmp_path.glob("versions/*.json")}

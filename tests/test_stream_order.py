@@ -60,11 +60,16 @@ def test_one_query_takes_a_replay_in_order_and_the_copy_goes(spark, tmp_path):
     assert not folders.exists(spark, copy)
 
 
-def test_feeds_are_compared_whichever_side_arrives_after_a_stop(spark, deliver, output, stream, tmp_path):
+def test_either_feed_may_arrive_alone_after_a_stop(spark, deliver, output, stream, tmp_path):
     messages = [message(n, 10 * n, "A", n) for n in range(120)]
     polls = [(n, at(10 * n), "A", 200, f'{{"price":"{n}"}}') for n in range(120)]
     failed = [(500, at(1300), "A", None, None)]
-    steps = [(messages[:40], polls[:80], 4), (messages[40:], [], 11), ([], polls[80:], 17), ([], failed, 17)]
+    steps = [
+        (messages[:40], polls[:80], 4),
+        (messages[40:], [], 11),
+        ([], polls[80:], 17),
+        ([], failed, 17),
+    ]
     for some_messages, some_polls, closed in steps:
         sources = deliver(some_messages), deliver(some_polls, schemas.TICKER_RESPONSES)
         feeds.start_comparison(*sources, output, stream).awaitTermination()
@@ -85,8 +90,10 @@ def test_a_tick_at_the_limit_prolongs_a_session_that_had_just_ended(spark, deliv
     assert sessions_after(message(4, 241, "B", 1)) == [("A", at(0), at(60), 2, 2)]
 
 
-@pytest.mark.parametrize("start", [bars.start_bars, ticks.start_distinct_ticks, feeds.start_sessions])
-def test_ticks_of_a_lagging_file_are_counted_and_set_aside(spark, deliver, output, stream, start, caplog):
+@pytest.mark.parametrize(
+    "start", [bars.start_bars, ticks.start_distinct_ticks, feeds.start_sessions]
+)
+def test_lagging_ticks_are_counted_and_set_aside(spark, deliver, output, stream, start, caplog):
     ahead = [message(n, 10 * n, "A", 1) for n in range(120)]
     lagging = [message(200 + n, 10 * n, "B", 1) for n in range(120)]
     with caplog.at_level(logging.WARNING, "tickflow"):

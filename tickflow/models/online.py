@@ -107,7 +107,7 @@ class OnlineTraining:
         return starts.select(*columns)
 
     def _with_scalers(self, leading: DataFrame, starts: DataFrame) -> DataFrame:
-        """First guesses: the weights that the symbol starts with, and each stretch's true scaler."""
+        """First guesses: the symbol's starting weights, and each stretch's true scaler."""
         first_guesses, as_starts = self._learner.first_guesses, _table_maker(STARTS)
         n, keys = F.count("*"), self._stretches.slice_keys
         moments = named(

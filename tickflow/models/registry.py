@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import date
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,8 @@ def load_versions(spark: SparkSession, registry: str) -> list[Version]:
     versions: list[Version] = []
     while note := folders.read_note(spark, f"{registry}/versions/{len(versions) + 1}.json"):
         terms = [Term(**term) for term in note["model"]["terms"]]
-        versions.append(Version(**note | {"model": LogisticModel(**note["model"] | {"terms": terms})}))
+        model = LogisticModel(**note["model"] | {"terms": terms})
+        versions.append(Version(**note | {"model": model}))
     return versions
 
 
@@ -109,8 +111,7 @@ def serving(versions: list[Version]) -> Version | None:
 
 def as_table(spark: SparkSession, versions: list[Version]) -> DataFrame:
     """A row of `VERSIONS` for each."""
-    rows = [tuple(getattr(version, name) for name in column_names(VERSIONS)) for version in versions]
-    return small_table(spark, rows, VERSIONS)
+    return small_table(spark, list(map(attrgetter(*column_names(VERSIONS)), versions)), VERSIONS)
 
 
 def _quarter(time: Column | str) -> Column:
@@ -125,8 +126,8 @@ def _summed_losses(tests: DataFrame, models: list[LogisticModel]) -> dict[int, n
 
     def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for rows in map(as_matrix, batches):
-            effects = np.column_stack([(rows[:, 2:] - m) @ slope for m, slope in zip(means, slopes)])
-            against = (effects + intercepts) * (1 - 2 * rows[:, 1:2])
+            effects = [(rows[:, 2:] - mean) @ slope for mean, slope in zip(means, slopes)]
+            against = (np.column_stack(effects) + intercepts) * (1 - 2 * rows[:, 1:2])
             losses = np.minimum(np.logaddexp(0, against), _GREATEST_LOSS)
             for quarter in np.unique(rows[:, 0]):
                 yield int(quarter), losses[rows[:, 0] == quarter].sum(axis=0)

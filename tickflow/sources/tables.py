@@ -70,7 +70,8 @@ def stream_bar_folder(spark: SparkSession, path: str, stream: StreamSettings) ->
 
     The files that are already there decide the types, and must have a time, `symbol` and `ma1`.
     """
-    fields = {field.name: field for field in StructType.fromDDL(f"{schemas.RAW_BARS}, time timestamp")}
+    usual = StructType.fromDDL(f"{schemas.RAW_BARS}, time timestamp")
+    fields = {field.name: field for field in usual}
     if folders.is_file(spark, path) or any(
         folders.matching(spark, f"{path}/{pattern}.parquet") for pattern in ("*", "*/*")
     ):

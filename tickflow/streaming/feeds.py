@@ -91,7 +91,7 @@ def start_comparison(
     stream: StreamSettings,
     bars: BarSettings = BarSettings(),
 ) -> StreamingQuery:
-    """Set the topic beside the polled responses, for each symbol and minute that both have passed."""
+    """Set the topic beside the polled responses, per symbol and minute that both have passed."""
     carried = CarriedRows(messages.sparkSession, stream, _OPEN_MINUTES)
     folders.make_folder(messages.sparkSession, output)
 

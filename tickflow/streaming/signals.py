@@ -41,7 +41,7 @@ def new_alerts(series: DataFrame) -> DataFrame:
     return crossings(series).where(F.col("age") == 0).select(*column_names(ALERTS))
 
 
-def _appender(
+def _follower(
     spark: SparkSession,
     depth: int,
     derive: Callable[[DataFrame], DataFrame],
@@ -61,7 +61,7 @@ def start_features(stored_bars: DataFrame, output: str, stream: StreamSettings)
         return complete_rows(all_feature_rows(series).where(F.col("age") <= BARS_AFTER))
 
     require_columns(stored_bars, column_names(BARS), "deriving features")
-    append = _appender(stored_bars.sparkSession, BARS_BEFORE + BARS_AFTER, features, output, stream)
+    append = _follower(stored_bars.sparkSession, BARS_BEFORE + BARS_AFTER, features, output, stream)
     typed = typed_bars(stored_bars)
     return sinks.for_each_batch(typed, lambda bars, n: append(resolve(bars), n), stream)
 
@@ -70,7 +70,7 @@ def start_crossover_alerts(
     messages: DataFrame, output: str, stream: StreamSettings, bars: BarSettings = BarSettings()
 ) -> StreamingQuery:
     """Append an alert whenever a symbol's short average crosses its long one."""
-    append = _appender(messages.sparkSession, LONG_BARS, new_alerts, output, stream)
+    append = _follower(messages.sparkSession, LONG_BARS, new_alerts, output, stream)
     source = ticks_for_bars(messages, bars)
     return source.for_each_result(closed_bars(source), append, stream)
 
@@ -94,6 +94,6 @@ def start_signals(
         scored = new_feature_rows(series).withColumn("proba_up", fitted.probability())
         return scored.withColumn("signal", signal(threshold)).select(*column_names(SIGNALS))
 
-    append = _appender(messages.sparkSession, BARS_BEFORE, signals, output, stream)
+    append = _follower(messages.sparkSession, BARS_BEFORE, signals, output, stream)
     source = ticks_for_bars(messages, bars)
     return source.for_each_result(closed_bars(source, exact=True), append, stream)

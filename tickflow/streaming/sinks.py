@@ -26,11 +26,6 @@ def _start(writer: DataStreamWriter, stream: StreamSettings) -> StreamingQuery:
     return writer.trigger(availableNow=True).start()
 
 
-def append_to_parquet(rows: DataFrame, output: str, stream: StreamSettings) -> StreamingQuery:
-    """Append each row exactly once to a Parquet folder."""
-    return _start(rows.writeStream.format("parquet").option("path", output), stream)
-
-
 def for_every_batch(
     rows: DataFrame, handle: BatchHandler, stream: StreamSettings, output_mode: str
 ) -> StreamingQuery:
@@ -60,7 +55,7 @@ def without(rows: DataFrame, too_late: Column, stream: StreamSettings, batch_id:
     too_late = F.coalesce(too_late, F.lit(False))
     if count := rows.where(too_late).count():
         write_batch(rows.where(too_late), stream.set_aside, batch_id)
-        _log.warning("batch %d: %d rows came out of order; see %s", batch_id, count, stream.set_aside)
+        _log.warning("batch %d: %d rows out of order, see %s", batch_id, count, stream.set_aside)
     return rows.where(~too_late)
 
 
@@ -80,6 +75,11 @@ def write_batch(
         writer(rows).mode("overwrite").save(folder)
 
 
+def appender(output: str) -> BatchHandler:
+    """A handler that appends each batch as it is."""
+    return lambda rows, batch_id: write_batch(rows, output, batch_id)
+
+
 def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """What `write_batch` appended, with the `batch` that wrote each row."""
     return spark.read.schema(f"{schema}, {BATCH} bigint").parquet(output)

@@ -45,8 +45,9 @@ def start_late_ticks(
     messages: DataFrame, output: str, stream: StreamSettings, bars: BarSettings = BarSettings()
 ) -> StreamingQuery:
     """Keep the ticks that live bars leave out for being late or early."""
+    folders.make_folder(messages.sparkSession, output)
     mistimed = ticks.mistimed_ticks(ticks.parse_ticks(messages), bars)
-    return sinks.append_to_parquet(mistimed, output, stream)
+    return sinks.for_each_batch(mistimed, sinks.appender(output), stream)
 
 
 def start_distinct_ticks(
@@ -68,11 +69,7 @@ def start_distinct_ticks(
         .where("is_new")
         .drop("is_new")
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, output, batch_id)
-
-    return source.for_each_result(new_ticks, append, stream, output_mode="update")
+    return source.for_each_result(new_ticks, sinks.appender(output), stream, output_mode="update")
 
 
 def latest_prices(spark: SparkSession, output: str) -> MergedTable:
