@@ -34,8 +34,7 @@ _STEPS = 2**14
 # The width of a cell, in ranges, and about what share of a cell is left by one more axis.
 _CELL_RANGES = 2
 _AXIS_SHARE = 0.45
-_ROWS_AT_ONCE = 256
-_PAIRS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 128
 _CELL = ["label", "width", "block", "cell"]
 
 
@@ -163,37 +162,41 @@ def _join_tile(rows: pa.Table, cosine: float) -> pa.Table:
     vectors, copies = _scaled(rows["embedding"]), rows["copies"].to_numpy()
     squares = row_products(vectors, vectors)
     forest, links = Forest(len(rows)), np.zeros(len(rows), np.int64)
-    for left, right in _candidates(rows, cosine):
-        products = row_products(vectors[left], vectors[right])
-        close = products / np.sqrt(squares[left] * squares[right]) >= cosine
-        left, right = left[close], right[close]
-        forest.link(left, right)
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
+    for left, right, close in _candidates(rows, cosine):
+        lengths = np.sqrt(np.outer(squares[left], squares[right]))
+        close &= vectors[left] @ vectors[right].T / lengths >= cosine
+        links[left] += close @ copies[right]
+        links[right] += copies[left] @ close
+        new_left, new_right = np.nonzero(close & (forest.roots[left, None] != forest.roots[right]))
+        forest.link(left[new_left], right[new_right])
     found = {"node": rows["node"], "root": rows["node"].take(forest.roots), "links": links}
     return pa.table(found).filter(links > 0)
 
 
-def _candidates(rows: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs that this tile owns, by a sweep along the block's last coordinate."""
+def _candidates(rows: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Sweep along the block's last coordinate. Yields rows, partners, and which pairs count."""
     points = matrix(rows["point"]).astype(np.float64).reshape(len(rows), -1, _BLOCK)
     block, reach = rows["block"][0].as_py(), _range(cosine, points.shape[1])
     guests, parts = rows["guest"].to_numpy(), rows["part"].to_numpy()
+    squares = row_products(points, points)
+
+    def in_range(left: np.ndarray, right: np.ndarray, at: int) -> np.ndarray:
+        overlaps = 2 * points[left, at] @ points[right, at].T
+        overlaps -= squares[right, at]
+        return overlaps >= squares[left, at, None] - reach**2
+
+    along = points[:, block, -1]
+    order = np.argsort(along)
+    low, high = (order[parts[order] == rows[side][0].as_py()] for side in ("low", "high"))
     one_part = rows["low"][0] == rows["high"][0]
-    order = np.argsort(points[:, block, -1])
-    swept = points[order, block]
-    squares = row_products(swept, swept)
-    for first in range(0, len(rows), _ROWS_AT_ONCE):
-        near = slice(first, first + _ROWS_AT_ONCE)
-        ahead = slice(first, np.searchsorted(swept[:, -1], swept[near][-1, -1] + reach, "right"))
-        distances = squares[near, None] + squares[ahead] - 2 * swept[near] @ swept[ahead].T
-        left, right = order[first + np.argwhere(np.triu(distances <= reach**2, 1)).T]
-        here = (guests[left] & guests[right] == 0) & ((parts[left] != parts[right]) | one_part)
-        pairs = np.stack([left[here], right[here]])
-        for start in range(0, pairs.shape[1], _PAIRS_AT_ONCE):
-            left, right = pairs[:, start : start + _PAIRS_AT_ONCE]
-            for earlier in range(block):
-                gaps = points[left, earlier] - points[right, earlier]
-                unclaimed = row_products(gaps, gaps) > reach**2
-                left, right = left[unclaimed], right[unclaimed]
-            yield left, right
+    for first in range(0, len(low), _ROWS_AT_ONCE):
+        left = low[first : first + _ROWS_AT_ONCE]
+        start, stop = np.searchsorted(along[high], along[left[[0, -1]]] + [-reach, reach + 1])
+        right = high[first if one_part else start : stop]
+        ours = in_range(left, right, block) & (guests[left, None] & guests[right] == 0)
+        ours = np.triu(ours, 1) if one_part else ours
+        has_right, has_left = ours.any(axis=1), ours.any(axis=0)
+        left, right, ours = left[has_right], right[has_left], ours[has_right][:, has_left]
+        for earlier in range(block):
+            ours &= ~in_range(left, right, earlier)
+        yield left, right, ours
