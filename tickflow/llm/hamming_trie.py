@@ -28,7 +28,7 @@ _BITS = 64
 # Levels that Spark descends at once below a pair of nodes that is too large.
 _STRIDE = 4
 # Node pairs that a task expands at once.
-_FRONTIER = 2**16
+_FRONTIER = 2**15
 _PAIR = ["turn", "depth", "left", "right"]
 
 
@@ -125,8 +125,7 @@ def _forest_links(rows: pa.RecordBatch, budgets: np.ndarray) -> pa.RecordBatch:
     firsts = _run_starts(rows, _PAIR)
     lasts = np.append(firsts[1:], len(rows)) - 1
     forest = Forest(len(rows))
-    for left, right in trie.close_leaves(trie.top[firsts], trie.top[lasts], budgets):
-        forest.link(left, right)
+    trie.link_close_keys(trie.top[firsts], trie.top[lasts], budgets, forest)
     linked = np.flatnonzero(forest.roots != np.arange(len(rows)))
     ends = [rows["node"].take(linked), rows["node"].take(forest.roots[linked])]
     return pa.record_batch(ends, ["node", "root"])
@@ -157,21 +156,28 @@ class _Tries:
             self._zero[forks], self._one[forks] = zero, one
             first[forks], last[forks] = first[zero], last[one]
             self.top[first[forks]] = self.top[last[forks]] = forks
-        self._path = keys[first]
+        self._first, self._last, self._path = first, last, keys[first]
 
-    def close_leaves(
-        self, left: np.ndarray, right: np.ndarray, budgets: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Walk down from these node pairs, depth first, to the pairs of keys within budget."""
+    def link_close_keys(
+        self, left: np.ndarray, right: np.ndarray, budgets: np.ndarray, forest: Forest
+    ) -> None:
+        """Walk down from these node pairs, depth first, and link the keys that are within budget.
+
+        Two nodes whose keys are all in one tree already are left alone, so that the walk through
+        a dense cluster ends long before it has seen every pair.
+        """
         depth, zero, one = self._depth, self._zero, self._one
-        stack = [(left, right)]
+        stack, trees = [(left, right)], self._trees(forest)
         while stack:
             left, right = stack.pop()
             level = np.minimum(depth[left], depth[right])
             differing = (self._path[left] ^ self._path[right]) >> (_BITS - level).astype(np.uint64)
-            alive = np.bitwise_count(differing) <= budgets[level]
+            is_open = (trees[left] < 0) | (trees[left] != trees[right])
+            alive = is_open & (np.bitwise_count(differing) <= budgets[level])
             arrived = alive & (level == _BITS)
-            yield left[arrived], right[arrived]
+            if arrived.any():
+                forest.link(left[arrived], right[arrived])
+                trees = self._trees(forest)
 
             left, right = left[alive & ~arrived], right[alive & ~arrived]
             alone = left[left == right]
@@ -182,3 +188,8 @@ class _Tries:
             right = np.concatenate([zero[alone], one[alone], one[alone], lower, lower])
             for start in range(0, len(left), _FRONTIER):
                 stack.append((left[start : start + _FRONTIER], right[start : start + _FRONTIER]))
+
+    def _trees(self, forest: Forest) -> np.ndarray:
+        """For each node, the root that all its keys have in the forest, or -1 if they differ."""
+        changes = np.cumsum(np.diff(forest.roots, prepend=0) != 0)
+        return np.where(changes[self._first] == changes[self._last], forest.roots[self._first], -1)
