@@ -80,6 +80,13 @@ def test_prose_is_cheaper_than_its_reverse_and_odd_texts_are_counted_exactly(spa
     assert found[0][-1] < 3 < 5 < found[1][-1]
 
 
+def test_a_text_of_many_megabytes_is_scored_whole(spark):
+    texts = ["ab cd " * count for count in (10, 11, 1_500_000)]
+    found = sorted(tuples(lm_scoring.score_texts(numbered(spark, texts), F.col("doc_id") > 0, 2)))
+    ten, eleven, long = (row[6] for row in found)
+    assert long == pytest.approx(ten + (1_500_000 - 10) * (eleven - ten), rel=1e-9)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     scored = lm_scoring.score_texts(numbered(spark, ["ab c"]), F.lit(True), depth=1)
     bits = pytest.approx(-40 * math.log10(2)), pytest.approx(8)

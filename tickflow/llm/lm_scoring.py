@@ -27,6 +27,8 @@ from tickflow.sources.workspace import store
 _BORDER = 0xFF
 # A longer word is known by its digest, which bounds the size of every key.
 _LONGEST_WORD = 64
+# Grams that are spelled out at once, however long a text is.
+_WINDOW = 2 * batches.SLICE_SIZE
 _PARTS = (
     "struct<n_tokens: long, n_bytes: long, n_known: long, base_score: double, score: double, "
     "rare_words: array<string>, rare_grams: array<long>>"
@@ -126,18 +128,21 @@ def _tokens(plain: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(tokens.offsets, pc.replace_with_mask(words, is_long, digests))
 
 
-def _grams(plain: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of every byte and end, and the offsets of the texts among them."""
+def _grams(plain: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The gram of every byte and end, a window at a time, with the texts' offsets in the window."""
     offsets = batches.offsets_of(plain)
     data = np.insert(batches.bytes_of(plain), offsets[1:], _BORDER)
     offsets = offsets + np.arange(len(offsets))
     padded = np.append(np.full(7, _BORDER, np.uint8), data)
-    grams = np.ndarray(len(data), ">u8", padded, strides=1).astype(np.uint64)
-    for place in range(depth):
-        near_start = offsets[:-1][np.diff(offsets) > place] + place
-        grams[near_start] |= np.uint64(2**64 - 256 ** (place + 1))
-    grams &= np.uint64(256 ** (depth + 1) - 1)
-    return grams.view(np.int64), offsets
+    eight_bytes = np.ndarray(len(data), ">u8", padded, strides=1)
+    for first in range(0, len(data), _WINDOW):
+        grams = eight_bytes[first : first + _WINDOW].astype(np.uint64)
+        for place in range(depth):
+            early = offsets[:-1][np.diff(offsets) > place] + place - first
+            early = early[(early >= 0) & (early < len(grams))]
+            grams[early] |= np.uint64(2**64 - 256 ** (place + 1))
+        grams &= np.uint64(256 ** (depth + 1) - 1)
+        yield grams.view(np.int64), np.clip(offsets - first, 0, len(grams))
 
 
 def _count(texts: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -150,9 +155,10 @@ def _count(texts: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBat
                 words, seen = _tokens(plain).flatten().value_counts().flatten()
                 no_grams = pa.nulls(len(seen), pa.int64())
                 yield pa.record_batch([words, no_grams, seen, pc.multiply(seen, weight)], names)
-                grams, seen = pa.array(_grams(plain, depth)[0]).value_counts().flatten()
-                no_words = pa.nulls(len(seen), pa.string())
-                yield pa.record_batch([no_words, grams, seen, pc.multiply(seen, weight)], names)
+                for window, _ in _grams(plain, depth):
+                    grams, seen = pa.array(window).value_counts().flatten()
+                    no_words = pa.nulls(len(seen), pa.string())
+                    yield pa.record_batch([no_words, grams, seen, pc.multiply(seen, weight)], names)
 
 
 class _CommonScorer:
@@ -173,21 +179,23 @@ class _CommonScorer:
         coded, word_offsets = tokens.flatten().dictionary_encode(), batches.offsets_of(tokens)
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         word_places = self._words.get_indexer(distinct)[coded.indices.to_numpy()]
-        grams, gram_offsets = _grams(plain, self._depth)
-        gram_places = self._grams.get_indexer(grams)
+        rare_words = np.flatnonzero(word_places < 0)
+
+        score, rare_grams, rare_offsets = 0, [], 0
+        for grams, offsets in _grams(plain, self._depth):
+            places = self._grams.get_indexer(grams)
+            score += batches.run_sums(self._gram_scores[places], offsets)
+            rare_grams.append(grams[places < 0])
+            rare_offsets += np.searchsorted(np.flatnonzero(places < 0), offsets)
         parts = {
             "n_tokens": np.diff(word_offsets),
-            "n_bytes": np.diff(gram_offsets),
+            "n_bytes": np.diff(batches.offsets_of(plain)) + 1,
             "n_known": batches.run_sums(self._known[word_places], word_offsets).astype(np.int64),
             "base_score": batches.run_sums(self._word_scores[word_places], word_offsets),
-            "score": batches.run_sums(self._gram_scores[gram_places], gram_offsets),
-            "rare_words": _not_found(tokens.flatten(), word_places, word_offsets),
-            "rare_grams": _not_found(pa.array(grams), gram_places, gram_offsets),
+            "score": score,
+            "rare_words": pa.ListArray.from_arrays(
+                np.searchsorted(rare_words, word_offsets), tokens.flatten().take(rare_words)
+            ),
+            "rare_grams": pa.ListArray.from_arrays(rare_offsets, np.concatenate(rare_grams)),
         }
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
-
-
-def _not_found(keys: pa.Array, places: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    missing = np.flatnonzero(places < 0)
-    firsts = np.searchsorted(missing, offsets).astype(np.int32)
-    return pa.ListArray.from_arrays(firsts, keys.take(missing))
