@@ -29,6 +29,18 @@ ODD_PAGES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def spark(session_with):
+    """Partitions are not merged, so a shard that reached several tasks would show."""
+    return session_with(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 5,
+        }
+    )
+
+
 @pytest.fixture(scope="module")
 def rows():
     return sample("pages") + ODD_PAGES

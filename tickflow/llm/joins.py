@@ -18,6 +18,7 @@ def lookup(
     A table within the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast. Otherwise one
     pass over `rows` finds the hot keys, whose rows are then dealt over many tasks by `spread_by`.
     """
+    table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     if _fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     key = F.xxhash64(*keys)

@@ -19,7 +19,8 @@ _LETTER, _PUNCTUATION = 1, 2
 
 def text_or_empty(text: Column | str) -> Column:
     """A text that is never null; bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    column = F.col(text) if isinstance(text, str) else text
+    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
