@@ -16,10 +16,10 @@ from tickflow.sources.workspace import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are not mostly of one learned language.
 
-    The model is learned from these documents. A null `lang` only keeps a row from teaching it, but
-    with no labelled row at all, nothing can be identified. Repeated rows share their fate.
+    The model is learned from these documents, and a null `lang` only keeps a row from teaching it.
+    With no labelled row at all, every text with a letter stays. Repeated rows share their fate.
     """
-    return language.keep_identified(docs, queries.language_model(docs))
+    return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
