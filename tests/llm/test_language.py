@@ -91,3 +91,5 @@ def test_filter_keeps_rows_whole_and_repeated(spark, model):
 def test_without_lessons_every_text_is_undetermined(spark):
     model = language.train(frame(spark, [], DOCUMENTS))
     assert tuples(language.identify(numbered(spark, ["cat"]), model)) == [(0, "und", 0.0)]
+    kept = language.keep_identified(numbered(spark, ["cat", "1", None]), model)
+    assert tuples(kept) == [(0, "cat")]

@@ -79,9 +79,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, above: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose score is `above` this; by default one language must outweigh all
-    others together. Texts that are `und` always go.
+    """The rows, unchanged, that have a letter and a score `above` this.
+
+    By default one language must outweigh all others together. A model that knows no language has
+    no grounds to reject a text with a letter.
     """
+    if not model.languages:
+        return docs.where(text_or_empty("text").rlike(r"\p{L}"))
     return docs.where(_verdict(docs.sparkSession, model)["score"] > max(above, 0))
 
 

@@ -39,11 +39,6 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-def language_model(docs: DataFrame) -> language.LanguageModel:
-    """The model learned from the three quarters of `docs` that are not held out."""
-    return language.train(docs.where(~_language_holdout()))
-
-
 def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens of each document and its end, in pieces that fit a training sequence."""
     file = _tokenizer_file(tokenizer_dir, "word_bpe_49k.json")
@@ -56,7 +51,7 @@ def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The `held_out` ones show how far it can be trusted."""
     docs = read(spark, data_dir, "documents")
-    predicted = language.identify(docs, language_model(docs))
+    predicted = language.identify(docs, language.train(docs.where(~_language_holdout())))
     return predicted.select("doc_id", _language_holdout().alias("held_out"), "lang_pred", "score")
 
 
