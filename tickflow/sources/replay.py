@@ -19,6 +19,9 @@ from tickflow.sources import folders
 from tickflow.sources.tables import intake_bytes, read_parquet, stream_parquet
 from tickflow.sources.workspace import scratch_folder
 
+# Smaller files would be mostly footer, and use up the intake with it.
+_LEAST_FILE = 2**18
+
 
 class Replay:
     """A Parquet table whose rows are released, all at once or in parts, to a `stream`."""
@@ -56,7 +59,8 @@ def replay(
     stream: StreamSettings,
 ) -> Iterator[Replay]:
     """A `Replay` with a file per core in each trigger's intake. The copy goes when it is left."""
-    triggers = max(1, math.ceil(folders.size_bytes(spark, path) / intake_bytes(spark, stream)))
-    files = triggers * spark.sparkContext.defaultParallelism
+    intake = intake_bytes(spark, stream)
+    triggers = max(1, math.ceil(folders.size_bytes(spark, path) / intake))
+    files = triggers * min(spark.sparkContext.defaultParallelism, math.ceil(intake / _LEAST_FILE))
     with scratch_folder(spark, "replay") as inbox:
         yield Replay(read_parquet(spark, path, schema), order, files, inbox, stream)
