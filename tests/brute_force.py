@@ -105,6 +105,10 @@ class BatchModel:
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         return sigmoid(self._inputs(rows) @ self.weights)
 
+    def chance_of_label(self, rows: pd.DataFrame) -> np.ndarray:
+        """Not taken from `1 - predict`, which has no digits left where a rise seems certain."""
+        return sigmoid(self._inputs(rows) @ self.weights * (2 * rows.label.to_numpy() - 1))
+
     def _inputs(self, rows: pd.DataFrame) -> np.ndarray:
         z = standardise(rows[list(FEATURES)].to_numpy(float), self.mean, self.deviation)
         return np.column_stack([z, np.ones(len(z))])

@@ -63,7 +63,7 @@ def test_each_year_is_scored_by_the_labels_known_before_it(training, result):
 @of_query("promote_model_versions")
 def test_a_version_is_promoted_only_if_it_beats_the_serving_one(training, result):
     def loss(model, rows):
-        return -np.log(np.maximum(np.abs(1 - rows.label - model.predict(rows)), 1e-15)).mean()
+        return -np.log(np.maximum(model.chance_of_label(rows), 1e-15)).mean()
 
     quarter = training.bar_time.dt.to_period("Q")
     tested = training[quarter == training.label_time.dt.to_period("Q")]
