@@ -65,9 +65,7 @@ class OnlineTraining:
             raise ValueError("saved models do not hold the rows that a delay left unlearned")
         self._stretches = stretches
         self._learner = Learner(tuple(features), tuple(heads), ahead=max(delay - 1, 0))
-        numbers = stretches.calendar.select("symbol", SLICE).distinct()
-        whole = saved.join(numbers, "symbol", "anti").withColumn(SLICE, F.lit(0).cast("long"))
-        self._starts = whole.unionByName(self._settle(numbers.join(saved, "symbol", "left")))
+        self._starts = self._settle(saved)
 
     def predictions(self, *keep: str) -> DataFrame:
         """Each row's key and `keep` columns, the rows learned before it, and each head's output."""
@@ -89,22 +87,25 @@ class OnlineTraining:
         )
         return ends.groupBy("symbol").agg(F.max_by("model", SLICE).alias("model"))
 
-    def _settle(self, starts: DataFrame) -> DataFrame:
+    def _settle(self, saved: DataFrame) -> DataFrame:
         """Find the model at the start of every stretch, given that of each symbol's first."""
-        last_stretch = self._stretches.calendar.select(F.max(SLICE)).first()[0] or 0
-        keys, columns = self._stretches.slice_keys, starts.columns
-        lessons = self._stretches.rows.where(~F.col(IS_LAST)).dropna(subset=self._learner.label)
+        stretches, keys = self._stretches, self._stretches.slice_keys
+        firsts = saved.withColumn(SLICE, F.lit(0).cast("long"))
+        if not stretches.last:
+            return firsts
+        numbers = stretches.calendar.select(*keys).distinct()
+        lessons = stretches.rows.where(~F.col(IS_LAST)).dropna(subset=self._learner.label)
         # Laid out once for all passes.
         with cached(lessons.repartition(*keys).sortWithinPartitions(*keys, "bar_time")) as leading:
-            for exact in range(last_stretch):
-                starts = starts if exact else self._with_scalers(leading, starts)
+            starts = self._with_scalers(leading, numbers.join(saved, "symbol", "left"))
+            for exact in range(stretches.last):
                 is_open = F.col(SLICE) >= exact
                 better = self._improve(leading.where(is_open), starts.where(is_open))
                 starts = materialize(better.unionByName(starts.where(~is_open)))
-                moving = starts.where((F.col(SLICE) > exact) & (F.col("moved") > _SETTLED))
-                if exact < last_stretch - 1 and moving.isEmpty():
+                moving = starts.where((F.col(SLICE) > exact + 1) & (F.col("moved") > _SETTLED))
+                if exact < stretches.last - 1 and moving.isEmpty():
                     break
-        return starts.select(*columns)
+        return firsts.unionByName(starts.where(F.col(SLICE) > 0).select(*firsts.columns))
 
     def _with_scalers(self, leading: DataFrame, starts: DataFrame) -> DataFrame:
         """First guesses: the symbol's starting weights, and each stretch's true scaler."""

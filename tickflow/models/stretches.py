@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tickflow.operators.series import SLICE, Series
@@ -22,20 +22,29 @@ class Stretches(Series):
     """A series per symbol, in slices of whole days that are numbered from 0 and about equally long.
 
     `IS_LAST` marks the rows of a symbol's last stretch. `calendar` gives the stretch of each day
-    for the symbols that need several; any other symbol is the single stretch 0.
+    for the symbols that need several; any other symbol is the single stretch 0. No stretch has a
+    number above `last`.
     """
 
     calendar: DataFrame
+    last: int
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = ("bar_time",)) -> Stretches:
         """Cut stored rows. They are counted first, so they should be cheap to read again."""
         limit = int(rows.sparkSession.conf.get(STRETCH_ROWS_SETTING, str(_STRETCH_ROWS)))
         days = Series.by_day(rows)
+        numbers = Observation()
+        listed = _calendar(days, limit).observe(numbers, F.zeroifnull(F.max(SLICE)).alias("last"))
         # Spark knows a stored table's size, and broadcasts the calendar only if that is small.
-        calendar = store(_calendar(days, limit), "stretches")
+        calendar = store(listed.where("is_cut").drop("is_cut"), "stretches")
         cut = days.rows.withColumnRenamed(SLICE, "_day").join(calendar, ["symbol", "_day"], "left")
-        return cls(cut.drop("_day").fillna({SLICE: 0, IS_LAST: True}), ["symbol"], order, calendar)
+        numbered = cut.drop("_day").fillna({SLICE: 0, IS_LAST: True})
+        return cls(numbered, ["symbol"], order, calendar, numbers.get["last"])
+
+    def lenders(self, rows: DataFrame) -> DataFrame:
+        """A symbol's only stretch has no neighbour, and need not be sorted a second time."""
+        return rows.where((F.col(SLICE) > 0) | ~F.col(IS_LAST))
 
 
 def _calendar(days: Series, limit: int) -> DataFrame:
@@ -46,7 +55,6 @@ def _calendar(days: Series, limit: int) -> DataFrame:
         .withColumn("filled", F.floor(rows_before / limit))
         .withColumn("stretch", stretch)
         .withColumn("last", F.max("stretch").over(days.all_slices))
-        .where(F.col("last") > 0)
-        .select("symbol", SLICE, "stretch", F.col("stretch") == F.col("last"))
-        .toDF("symbol", "_day", SLICE, IS_LAST)
+        .selectExpr("symbol", SLICE, "stretch", "stretch = last", "last > 0")
+        .toDF("symbol", "_day", SLICE, IS_LAST, "is_cut")
     )

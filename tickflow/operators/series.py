@@ -157,7 +157,7 @@ class Series:
         rows = self.rows.repartition(*self.slice_keys)
         near_start = F.row_number().over(self.window) <= after
         near_end = F.lead(SLICE, before).over(self.window).isNull()
-        ends = rows.withColumn(BORROWED, near_start | near_end).where(BORROWED)
+        ends = self.lenders(rows).withColumn(BORROWED, near_start | near_end).where(BORROWED)
 
         in_reach = Window.partitionBy(*self.keys).orderBy(*self.order).rowsBetween(-after, before)
         lent = (
@@ -171,6 +171,10 @@ class Series:
         own = rows.toDF(*rows.columns).withColumn(BORROWED, F.lit(False))
         return replace(self, rows=own.unionByName(lent))
 
+    def lenders(self, rows: DataFrame) -> DataFrame:
+        """The rows of the slices that may have a neighbour."""
+        return rows
+
     def summaries(self, **aggregates: Column) -> DataFrame:
         """One row per slice."""
         return self.rows.groupBy(*self.slice_keys).agg(*named(**aggregates))
