@@ -94,7 +94,7 @@ def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     scorer = batches.per_worker(spark, _Scorer, model.languages, model.features)
     return batches.over_slices(
-        lambda texts: scorer.value.judge(texts),
+        lambda texts: scorer.value.classify(texts),
         text_or_empty("text"),
         "struct<lang_pred: string, score: double>",
     )
@@ -179,7 +179,7 @@ class _Scorer:
         self._grams = _Gains(features, "gram", languages)
         self._gram_index = pd.Index(self._grams.keys.to_numpy())
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def classify(self, texts: pa.Array) -> pa.StructArray:
         tokens = split_words(texts)
         coded = tokens.flatten().dictionary_encode()
         codes, offsets = coded.indices.to_numpy(), batches.offsets_of(tokens)
