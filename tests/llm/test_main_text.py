@@ -35,6 +35,8 @@ REPLIES = "<div><a>Someone</a> wrote a reply of some length</div>" * 4
         ("<div class=content-sidebar-wrap><main>kept</main><div>aside</div></div>", "kept"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         (f"<div id=content><p>{'story ' * 9}.</div><div>{REPLIES}</div>", f"{'story ' * 9}."),
+        ("<article><p>the story</p><article>a reply</article></article>", "the story"),
+        (f"<article><h2>T</h2>{'<div>' * 5}<div class=text>deep</article>", "T|deep"),
         ("<p>a<p><b>b<br><p>c</p></div></b>", "a|b|c"),
         ("<P>a</P><SCRIPT>never closed <p>b", "a"),
         ("<p>a</p><!-- never closed <p>b", "a"),

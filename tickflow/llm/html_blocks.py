@@ -32,10 +32,11 @@ _ENDS = {
 # Tags, and words of a class, id or role, that mark page furniture.
 _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad adbox ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
+    "cookies dialog footer gdpr masthead menu menubar modal nav navbar navigation newsletter "
+    "notice notification pagination popup promo related replies reply share sidebar sidenav social "
+    "sponsor sponsored subscribe topbar topnav widget".split()
 )
 # A name made of these words alone, like `post-body`, marks content.
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -66,7 +67,11 @@ class Marks(NamedTuple):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element and what it inherits. `path` joins the tags and classes of the blocks above."""
+    """An element and what it inherits. `path` joins the tags and classes of the blocks above.
+
+    `inset_level` is that of the innermost form, or article within an article, around it. The text
+    of such an inset does not belong to the containers further out.
+    """
 
     tag: str
     parent: Element | None
@@ -76,7 +81,7 @@ class Element:
     furniture: bool = False
     in_article: bool = False
     in_header: bool = False
-    form_level: int = 0
+    inset_level: int = 0
 
     def containers(self) -> list[Element]:
         """The elements around this one that could hold an article, innermost first."""
@@ -85,7 +90,7 @@ class Element:
             if element.tag in _CONTAINERS and element.level > element.parent.level:
                 found.append(element)
             element = element.parent
-        return [*found, element]
+        return [outer for outer in (*found, element) if outer.level >= self.inset_level]
 
 
 class Block(NamedTuple):
@@ -151,6 +156,7 @@ class _Page:
         named = tag in _BLOCKS and outer.level < _PATH_LEVELS
         # Whatever its wrappers are called, the main element is not furniture.
         inherited = outer.furniture and tag != "main"
+        is_inset = tag == "form" or (tag == "article" and self._open_tags[tag])
         element = Element(
             tag,
             parent=above.parent if above.parent and above.level == above.parent.level else above,
@@ -160,7 +166,7 @@ class _Page:
             furniture=inherited or marks.furniture or (marks.header and not outer.in_article),
             in_article=outer.in_article or tag in ("article", "main"),
             in_header=outer.in_header or marks.header,
-            form_level=outer.level + 1 if tag == "form" else outer.form_level,
+            inset_level=outer.level + 1 if is_inset else outer.inset_level,
         )
         self._open.append(element)
         self._open_tags[tag] += 1

@@ -23,9 +23,11 @@ from tickflow.sources.workspace import store
 
 # What a block's score is still worth to the next container further out.
 _FADE = 0.6
-# How much more a container is trusted if it is an `article`, or is named like content.
+# How far a container is trusted: an `article`, however deep its text lies; one that is named like
+# content; and a form.
 _ARTICLE_WEIGHT = 4.0
 _NAMED_WEIGHT = 1.5
+_FORM_WEIGHT = 0.1
 # Linked text counts against a container, and a headline is worth this many more characters.
 _LINK_COST = 1.5
 _HEADLINE_WORTH = 100
@@ -77,16 +79,17 @@ def best_path(blocks: list[Block]) -> str | None:
     scores: Counter[Element] = Counter()
     for text, linked, element in blocks:
         worth = len(text) - _LINK_COST * linked + _HEADLINE_WORTH * (element.tag == "h1")
-        for container in element.containers():
-            scores[container] += worth * _weight(container)
-            worth *= _FADE
+        for distance, container in enumerate(element.containers()):
+            scores[container] += worth * _weight(container, distance)
     return next((best.path for best, score in scores.most_common(1) if score > 0), None)
 
 
-def _weight(container: Element) -> float:
+def _weight(container: Element, distance: int) -> float:
     if container.tag == "article":
         return _ARTICLE_WEIGHT
-    return _NAMED_WEIGHT if container.named_content else 1.0
+    if container.tag == "form":
+        return _FORM_WEIGHT * _FADE**distance
+    return (_NAMED_WEIGHT if container.named_content else 1) * _FADE**distance
 
 
 def main_text(html: str, winners: list[str] | None = None) -> str:
@@ -100,12 +103,12 @@ def main_text(html: str, winners: list[str] | None = None) -> str:
 
 
 def _text_under(blocks: list[Block], path: str) -> str:
-    """Forms within the container are left out; one that wraps the whole page is harmless."""
+    """Insets within the container are left out; a form that wraps the whole page is harmless."""
     level, start = path.count("/"), f"{path}/"
     return "\n\n".join(
         text
         for text, _, element in blocks
-        if f"{element.path}/".startswith(start) and element.form_level <= level
+        if f"{element.path}/".startswith(start) and element.inset_level <= level
     )
 
 
