@@ -8,8 +8,9 @@ first spreads the variance evenly, so that no block is blind.
 A block's range join runs over a grid, with as many axes as the label's size calls for. A vector
 goes to its own cell and, along each axis, to the next if that is within range. A pair belongs to
 the first block in which it is in range, and there to the lowest cell that both reach, so it is
-verified and counted once. Crowded cells are cut into tiles. Tasks return counts and a spanning
-forest, never pairs.
+verified and counted once. Crowded cells are cut into tiles. Only a block's own coordinates go to
+its tiles, and a whole vector follows just where it has a candidate. Tasks return counts and a
+spanning forest, never pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ _CELL_RANGES = 2
 _AXIS_SHARE = 0.45
 _ROWS_AT_ONCE = 128
 _CELL = ["label", "width", "block", "cell"]
+_TILE = [*_CELL, "low", "high"]
+_LINKS = "node long, root long, links long"
 
 
 def near_duplicates(vectors: DataFrame, cosine: float = 0.98, tile_rows: int = 2048) -> DataFrame:
@@ -62,16 +65,15 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, tile_rows: int = 2
     keyed = store(keyed, "vectors")
     merged = F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")
     distinct = keyed.dropna(subset="key").groupBy("key", "label", "embedding").agg(*merged)
-    distinct = store(distinct, "distinct-vectors")
+    point = batches.over_slices(_rotated_points, F.col("embedding"), "array<short>")
+    distinct = store(distinct.withColumn("point", point), "distinct-vectors")
 
-    def join_tile(rows: pa.Table) -> pa.Table:
-        return _join_tile(rows, cosine)
-
-    tiles = _tiles(_cells(distinct.drop("key"), cosine, tile_rows), tile_rows)
-    found = tiles.groupBy(*_CELL, "low", "high").applyInArrow(
-        join_tile, "node long, root long, links long"
+    tiles = _tiles(_cells(distinct, cosine, tile_rows), tile_rows)
+    suspects = tiles.groupBy(*_TILE).applyInArrow(
+        lambda rows: _suspects(rows, cosine), tiles.drop("point").schema
     )
-    found = store(found, "vector-links")
+    whole = suspects.join(distinct.drop("key", "label"), "node").groupBy(*_TILE)
+    found = store(whole.applyInArrow(lambda rows: _verify(rows, cosine), _LINKS), "vector-links")
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = distinct.select("key", "node", "copies").join(degrees, "node", "left")
     groups = store(with_components(nodes, found.select("node", "root")), "vector-groups")
@@ -86,8 +88,9 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, tile_rows: int = 2
     )
 
 
-def _range(cosine: float, blocks: int) -> int:
+def _range(cosine: float, width: int) -> int:
     """A block's share of the distance, in steps, with room for what rounding can add."""
+    blocks = math.ceil(width / _BLOCK)
     return math.ceil(_STEPS * math.sqrt((2 - 2 * cosine) / blocks) + math.sqrt(_BLOCK)) + 1
 
 
@@ -104,38 +107,47 @@ def _rotation(width: int) -> np.ndarray:
     return (rotation * np.sign(np.diag(triangle)))[:width]
 
 
+def _rotated_points(vectors: pa.Array) -> pa.Array:
+    """Each vector's direction, rotated and rounded to steps."""
+    widths = np.diff(batches.offsets_of(vectors))
+    sizes = -(-widths // _BLOCK) * _BLOCK
+    steps = np.zeros(sizes.sum(), np.int16)
+    for width in np.unique(widths).tolist():
+        scaled = _scaled(vectors.filter(widths == width))
+        unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        steps[np.repeat(widths == width, sizes)] = np.rint(unit @ _rotation(width) * _STEPS).ravel()
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)), steps)
+
+
 def _cells(distinct: DataFrame, cosine: float, tile_rows: int) -> DataFrame:
-    """A row per vector, block and cell. `guest` has a bit for each axis that it moved along."""
+    """A row per vector, block and cell, with that block's coordinates as its `point`.
+
+    `guest` has a bit for each axis along which the vector has moved from its own cell.
+    """
     crowding = F.log(F.count("*") / tile_rows) / -math.log(_AXIS_SHARE)
     axes = F.least(F.greatest(F.ceil(crowding), F.lit(0)), F.lit(_BLOCK)).alias("axes")
     labels = store(distinct.groupBy("label").agg(axes), "labels")
-    sized = lookup(distinct, labels, ["label"], "node")
+    points = distinct.select("label", "node", F.size("embedding").alias("width"), "point")
+    sized = lookup(points, labels, ["label"], "node")
 
     def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            widths = np.diff(batches.offsets_of(batch["embedding"]))
+            widths = batch["width"].to_numpy()
             for width in np.unique(widths).tolist():
-                alike, rotation = batch.filter(widths == width), _rotation(width)
-                for some in batches.slices(alike["embedding"]):
-                    yield from _place(alike[some], rotation, cosine)
-
-    added = "point array<short>, width int, block int, cell long, guest int"
-    return sized.mapInArrow(place, f"{sized.drop('axes').schema.toNullable().toDDL()}, {added}")
-
-
-def _place(rows: pa.RecordBatch, rotation: np.ndarray, cosine: float) -> Iterator[pa.RecordBatch]:
-    scaled = _scaled(rows["embedding"])
-    unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-    points = np.rint(unit @ rotation * _STEPS).astype(np.int64)
-    blocks = points.shape[1] // _BLOCK
-    reach, axes = _range(cosine, blocks), rows["axes"].to_numpy()
-    listed = pa.FixedSizeListArray.from_arrays(points.astype(np.int16).ravel(), points.shape[1])
-    rows = rows.drop_columns("axes").append_column("point", listed.cast(pa.list_(pa.int16())))
-    for block in range(blocks):
+                yield from _place(batch.filter(widths == width), _range(cosine, width))
+
+    kept = sized.drop("axes", "point").schema.toNullable().toDDL()
+    return sized.mapInArrow(place, f"{kept}, point array<short>, block int, cell long, guest int")
+
+
+def _place(rows: pa.RecordBatch, reach: int) -> Iterator[pa.RecordBatch]:
+    points = matrix(rows["point"]).reshape(len(rows), -1, _BLOCK)
+    axes, rows = rows["axes"].to_numpy(), rows.drop_columns(["axes", "point"])
+    for block in range(points.shape[1]):
         members = np.arange(len(rows))
         cells, guests = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int32)
         for axis in range(axes.max()):
-            gridded, along = axes[members] > axis, points[members, block * _BLOCK + axis]
+            gridded, along = axes[members] > axis, points[members, block, axis].astype(np.int64)
             own, within = np.divmod(along, _CELL_RANGES * reach)
             # A byte per axis. Far cells that share a number only make a larger group.
             own = np.where(gridded, own, 0)
@@ -143,9 +155,11 @@ def _place(rows: pa.RecordBatch, rotation: np.ndarray, cosine: float) -> Iterato
             cells = np.append(cells << 8 | own & 255, (cells << 8 | (own + 1) & 255)[moved])
             guests = np.append(guests, guests[moved] | 1 << axis)
             members = np.append(members, members[moved])
-        width, number = np.full((len(members), 2), (len(rotation), block), np.int32).T
-        columns = [*rows.take(members).columns, width, number, cells, guests]
-        yield pa.record_batch(columns, [*rows.column_names, "width", "block", "cell", "guest"])
+        offsets = _BLOCK * np.arange(len(members) + 1)
+        coordinates = pa.ListArray.from_arrays(offsets, points[members, block].ravel())
+        added = [coordinates, np.full(len(members), block, np.int32), cells, guests]
+        names = [*rows.column_names, "point", "block", "cell", "guest"]
+        yield pa.record_batch([*rows.take(members).columns, *added], names)
 
 
 def _tiles(cells: DataFrame, tile_rows: int) -> DataFrame:
@@ -155,10 +169,19 @@ def _tiles(cells: DataFrame, tile_rows: int) -> DataFrame:
     dealt = lookup(cells, crowded, _CELL, "node").fillna({"parts": 1})
     dealt = dealt.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    sides = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return met.withColumns(sides).drop("parts", "other")
+
 
+def _suspects(rows: pa.Table, cosine: float) -> pa.Table:
+    """The members of a tile that have another within range."""
+    has_candidate = np.zeros(len(rows), bool)
+    for left, right, _ in _candidates(rows, cosine):
+        has_candidate[left] = has_candidate[right] = True
+    return rows.drop_columns("point").filter(has_candidate)
 
-def _join_tile(rows: pa.Table, cosine: float) -> pa.Table:
+
+def _verify(rows: pa.Table, cosine: float) -> pa.Table:
     vectors, copies = _scaled(rows["embedding"]), rows["copies"].to_numpy()
     squares = row_products(vectors, vectors)
     forest, links = Forest(len(rows)), np.zeros(len(rows), np.int64)
@@ -174,9 +197,13 @@ def _join_tile(rows: pa.Table, cosine: float) -> pa.Table:
 
 
 def _candidates(rows: pa.Table, cosine: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Sweep along the block's last coordinate. Yields rows, partners, and which pairs count."""
+    """Sweep along the block's last coordinate. Yields rows, partners, and which pairs count.
+
+    Where the points are whole, pairs that an earlier block has in range do not count.
+    """
     points = matrix(rows["point"]).astype(np.float64).reshape(len(rows), -1, _BLOCK)
-    block, reach = rows["block"][0].as_py(), _range(cosine, points.shape[1])
+    block = min(rows["block"][0].as_py(), points.shape[1] - 1)
+    reach = _range(cosine, rows["width"][0].as_py())
     guests, parts = rows["guest"].to_numpy(), rows["part"].to_numpy()
     squares = row_products(points, points)
 
