@@ -7,13 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, frame, from_sql, tuples
+from tickflow.models.online import with_learned_until
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.bars import with_known_bar
 from tickflow.operators.features import feature_table
 from tickflow.operators.labels import monitoring_series, training_rows
 from tickflow.operators.positions import non_overlapping_trades
 from tickflow.operators.price_log import reconcile
-from tickflow.operators.probes import without_probes
+from tickflow.operators.probes import only_probes, without_probes
 from tickflow.operators.series import Series
 from tickflow.plans import archive, experiments, feed, inputs, market
 from tickflow.session import object_store_conf
@@ -92,8 +93,13 @@ def half_copies(session_with):
         with_known_bar,
         lambda rows: reconcile(rows.select("line_id", "ts", "symbol", "price"), rows),
         lambda rows: without_probes(rows.select("line_id", "line_text"), rows),
+        lambda rows: only_probes(rows.select("line_id", "line_text"), rows),
+        lambda rows: with_learned_until(
+            rows.selectExpr("msg_id", "line_text AS symbol"),
+            rows.selectExpr("string(msg_id) AS symbol", "struct(ts AS learned_until) AS model"),
+        ),
     ],
-    ids=["with_known_bar", "reconcile", "without_probes"],
+    ids=["with_known_bar", "reconcile", "without_probes", "only_probes", "with_learned_until"],
 )
 def test_a_hot_join_key_is_split_over_tasks(join, half_copies, capsys):
     assert "skew=true" in final_plan(join(half_copies), capsys)
