@@ -30,6 +30,7 @@ def health(
     decoded = decode_messages(messages).withColumns(
         {
             "period_start": period_start("arrived_at", period_s),
+            "payload": F.when(valid, F.col("payload")),
             "symbol": F.when(valid, F.col("symbol")),
             "ts": F.when(valid, F.timestamp_seconds(F.floor("epoch_s"))),
         }
@@ -40,26 +41,27 @@ def health(
         "n_late": F.count_if(delay_s() > settings.lateness_s),
         "n_early": F.count_if(delay_s() < 0),
     }
-    traffic = (
-        decoded.groupBy("period_start", "symbol")
-        .agg(*named(**counts, delay_s=F.max(delay_s())))
-        .groupBy("period_start")
-        .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.count("symbol").alias("n_symbols"),
-            F.max("delay_s").alias("max_delay_s"),
+    # One scan feeds two groupings. Counting where payloads first appear spares joining every
+    # message to its original.
+    groups = decoded.groupingSets(
+        [["period_start", "symbol"], ["payload"]], "period_start", "symbol", "payload"
+    ).agg(
+        *named(
+            **counts,
+            delay_s=F.max(delay_s()),
+            first_arrival=F.min_by("arrived_at", "msg_id"),
+            is_traffic=F.grouping("payload") == 1,
         )
     )
-    # Counting where payloads first appear spares joining every message to its original.
-    originals = (
-        decoded.where(valid)
-        .groupBy("payload")
-        .agg(F.min_by("period_start", "msg_id").alias("period_start"))
-        .groupBy("period_start")
-        .agg(F.count("*").alias("n_original"))
+    is_traffic = F.col("is_traffic")
+    periods = groups.groupBy(period_start("first_arrival", period_s).alias("period_start")).agg(
+        *[F.sum(F.when(is_traffic, F.col(name))).alias(name) for name in counts],
+        F.count("symbol").alias("n_symbols"),
+        F.count("payload").alias("n_original"),
+        F.max(F.when(is_traffic, F.col("delay_s"))).alias("max_delay_s"),
     )
-    n_resent = F.col("n_messages") - F.col("n_invalid") - F.zeroifnull("n_original")
-    return traffic.join(originals, "period_start", "left").select(
+    n_resent = F.col("n_messages") - F.col("n_invalid") - F.col("n_original")
+    return periods.select(
         "period_start",
         "n_messages",
         "n_invalid",
