@@ -1,6 +1,7 @@
 """What a cluster run relies on: shared folders, connectors and the shape of the plans."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, frame, from_sql, tuples
 from tickflow.models.online import with_learned_until
+from tickflow.operators import components
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.bars import with_known_bar
 from tickflow.operators.features import feature_table
+from tickflow.operators.joins import lookup
 from tickflow.operators.labels import monitoring_series, training_rows
 from tickflow.operators.positions import non_overlapping_trades
 from tickflow.operators.price_log import reconcile
@@ -105,6 +108,37 @@ def test_a_hot_join_key_is_split_over_tasks(join, half_copies, capsys):
     assert "skew=true" in final_plan(join(half_copies), capsys)
 
 
+def test_a_hot_key_is_dealt_over_tasks(session_with):
+    spark = session_with(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    )
+    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 > 0, 7, id)"))
+    table = spark.range(0, 9000, 7).selectExpr("id AS key", "-id AS value")
+    joined = lookup(rows, table, ["key"], "id")
+    assert sorted(tuples(joined)) == sorted(tuples(rows.join(table, "key", "left")))
+    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 4000
+
+
+@pytest.mark.parametrize(
+    "star, edge",
+    [
+        (components._large_star, ["id + 9000 AS node", "if(id % 2 = 0, 0, id) AS root"]),
+        (components._small_star, ["if(id % 2 = 0, 0, id) + 9000 AS node", "id AS root"]),
+    ],
+    ids=["large_star", "small_star"],
+)
+def test_the_links_of_a_hub_are_split_over_tasks(star, edge, half_copies):
+    edges = half_copies.sparkSession.range(9000, numPartitions=8).selectExpr(*edge)
+    # The rows are fetched whole, since Spark would count them without joining at all.
+    placed = tuples(star(edges).select("*", F.spark_partition_id()))
+    sizes = Counter(task for *_, task in placed).values()
+    assert sum(sizes) == 9000 and max(sizes) < 9000 / 3
+
+
+def test_feed_health_reads_the_topic_once(spark, data_dirs, capsys):
+    assert final_plan(feed.feed_health(spark, data_dirs["odd"]), capsys).count("FileScan") == 1
+
+
 def test_intermediate_data_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_folder(spark, "anything")
 

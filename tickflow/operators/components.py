@@ -1,7 +1,8 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 The number of passes grows with the logarithm of a component's size, not with its longest chain,
-and a node's neighbours are only ever aggregated or joined, never gathered in one place.
+and a node's neighbours are only ever aggregated or joined, never gathered in one place. All links
+of a large component end up at its root, so the joins deal the links of such hubs over many tasks.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.operators.joins import lookup
 from tickflow.sources.workspace import store
 
 
@@ -21,14 +23,15 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = store(edges.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)), "links")
+        for star in (_large_star, _small_star):
+            edges = store(star(edges).distinct(), "links")
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node that it knows."""
     least = edges.groupBy("node").agg(F.min("root")).toDF("root", "least")
-    joined = edges.join(least, "root", "left")
+    joined = lookup(edges, least, ["root"], "node")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
@@ -36,7 +39,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its lesser neighbours, to the least of those."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(least, "node").select(node, "least").toDF("node", "root").distinct()
+    joined = lookup(edges, least, ["node"], "root", "inner")
+    return joined.select(node, "least").toDF("node", "root")
 
 
 def _are_stars(edges: DataFrame) -> bool:
