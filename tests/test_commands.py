@@ -80,6 +80,14 @@ def test_untyped_archive_is_cleaned_turned_into_features_and_traded_on(run, tmp_
     assert (result["n"], result["folder"]) == (34, f"{tmp_path}/run_20250102_030400_th57_bps2.5")
 
 
+def test_the_earliest_features_are_gathered_across_months(run, tmp_path):
+    times = [at(7 * 86_400 * week) for week in range(30)]
+    stored = [(time, "A", 100.0 + week % 7) for week, time in enumerate(times)]
+    pq.write_table(arrow_table(stored, schemas.BARS), tmp_path / "bars.parquet")
+    figures = run("build-features", source=tmp_path / "bars.parquet", output=tmp_path / "features")
+    assert [row["bar_time"] for row in figures["earliest"]] == list(map(str, times[1:11]))
+
+
 @pytest.fixture
 def time_archive(tmp_path):
     stored = [(at(10 * n), "A", 100.0 + n % 7) for n in range(60)]

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+SHOWN_ROWS = 10
+
 _log = logging.getLogger("tickflow")
 
 
@@ -26,6 +28,6 @@ def report(job: str, table: DataFrame, succeeded: bool = True, **figures: Any) -
     return Report(table, figures, succeeded)
 
 
-def first_rows(rows: DataFrame, count: int = 10) -> list[dict[str, Any]]:
+def first_rows(rows: DataFrame, count: int = SHOWN_ROWS) -> list[dict[str, Any]]:
     """A few rows to show in a report."""
     return [row.asDict() for row in rows.take(count)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
 from tickflow.functions.times import month_start
-from tickflow.jobs import Report, first_rows, report
+from tickflow.jobs import SHOWN_ROWS, Report, first_rows, report
 from tickflow.operators import feature_updates
 from tickflow.operators.archive import resolve, typed_bars
 from tickflow.operators.features import complete_rows, feature_table
@@ -16,6 +18,7 @@ from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, replace_by
 from tickflow.sources.tables import (
     read_bar_archive,
+    read_months,
     read_parquet,
     read_stored_bars,
     with_bar_names,
@@ -36,8 +39,10 @@ def build_features(
     names = columns.stored_names(stored.columns)
     derived = feature_table(resolve(typed_bars(with_bar_names(stored, columns))))
     features = write_by_month(derived.withColumnsRenamed(names), names["bar_time"], output)
-    earliest = first_rows(features.orderBy(names["bar_time"], names["symbol"]))
-    return report("build_features", features, earliest=earliest)
+    order = names["bar_time"], names["symbol"]
+    months = read_months(spark, output, features.schema)
+    earliest = (row for month in months for row in first_rows(month.orderBy(*order)))
+    return report("build_features", features, earliest=list(islice(earliest, SHOWN_ROWS)))
 
 
 def update_features(

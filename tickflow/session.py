@@ -39,11 +39,15 @@ def build_session(
 
 
 def _one_machine(spark: SparkSession) -> dict[str, str]:
-    """A shuffle partition per core, and even a few megabytes spread over all cores."""
+    """A shuffle partition per core, and even a few megabytes spread over all cores.
+
+    Folders are listed directly: a job for that pays only where other machines can help.
+    """
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
 
 

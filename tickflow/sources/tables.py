@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -155,3 +155,9 @@ def write_by_month(rows: DataFrame, time: str, path: str) -> DataFrame:
         # Without a row there would be no file to tell readers the columns.
         return write_table(empty_table(spark, rows.schema), path)
     return read_parquet(spark, path, rows.schema).drop(_MONTH)
+
+
+def read_months(spark: SparkSession, path: str, schema: StructType) -> Iterator[DataFrame]:
+    """The months that `write_by_month` stored, oldest first. Each is opened only when asked for."""
+    for month in sorted(folders.matching(spark, f"{path}/{_MONTH}=*")):
+        yield read_parquet(spark, month, schema)
