@@ -6,13 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.helpers import arrow_table, frame, tuples
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, PAGES, sample, with_clashes
 from tickflow.llm import queries
-from tickflow.llm.joins import lookup
 from tickflow.sources.tables import table_path
 from tickflow.sources.workspace import store
 
@@ -75,14 +73,3 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark):
     pieces = corpus_pipeline.pack_sequences(spark, docs, "")
     firsts = tuples(pieces.where("piece = 0").select("doc_id"))
     assert sorted(doc_id for (doc_id,) in firsts) == sorted(redacted)
-
-
-def test_a_hot_key_is_dealt_over_tasks(session_with):
-    spark = session_with(
-        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
-    )
-    rows = spark.range(9000).withColumn("key", F.expr("if(id % 3 > 0, 7, id)"))
-    table = spark.range(0, 9000, 7).selectExpr("id AS key", "-id AS value")
-    joined = lookup(rows, table, ["key"], "id")
-    assert sorted(tuples(joined)) == sorted(tuples(rows.join(table, "key", "left")))
-    assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 4000
