@@ -65,6 +65,17 @@ def test_sequences_hold_every_token_once_across_many_tasks(spark):
     assert len(built) <= 1.03 * sum(len(ids) + 1 for _, ids in rows) / 16
 
 
+@pytest.mark.parametrize("crowded_id", [None, 7])
+def test_rows_that_share_an_id_are_dealt_over_all_tasks(spark, crowded_id):
+    rows = [(crowded_id if at % 3 == 0 else at, 0, 4) for at in range(6000)]
+    pieces = with_clashes(frame(spark, rows, "doc_id long, piece int, length long"), "key")
+    packed = packing.pack(pieces, 16, pieces_per_task=500).select("sequence_id", "offset")
+    places = set(tuples(packed))
+    # The twelve tasks number their sequences in turn.
+    per_task = Counter(sequence % 12 for sequence, _ in places)
+    assert len(places) == len(rows) and max(per_task.values()) < 600
+
+
 def test_query_cuts_the_library_ids_and_wastes_little(spark):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")), []
     for doc_id, text in enumerate(sample_texts()):

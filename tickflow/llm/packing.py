@@ -17,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm import batches
+from tickflow.operators.joins import lookup
 from tickflow.sources.workspace import store
 
 _PIECES = "array<struct<piece: int, start: long, length: long, token_ids: binary>>"
+# At most this many rows that share an id and a piece number are dealt to a task together.
+_MOST_REPEATS = 100
 
 
 def cut_pieces(docs: DataFrame, ids: Column, capacity: int, end_id: int) -> DataFrame:
@@ -50,8 +53,8 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> Da
 
     Other columns are kept, unless they bear those two names. Pieces are dealt by hash into groups
     of about `pieces_per_task`, which all see the same mix of lengths, and only their lengths enter
-    the packer. The result does not depend on how the input is partitioned. Repeated rows and rows
-    without an id are placed like any other.
+    the packer. Repeated rows and rows without an id are placed like any other. The result does not
+    depend on how the input is partitioned, unless over a hundred documents share an id or lack one.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("n"))
@@ -66,11 +69,21 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_task: int = 100_000) -> Da
         return pa.table({"n": group["n"], "sequence_id": sequences, "offset": placed[:, 1]})
 
     lengths = numbered.select("n", "row.doc_id", "row.piece", "row.length")
-    dealt = lengths.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = _deal(lengths, groups)
     places = dealt.groupBy("group").applyInArrow(place, "n long, sequence_id long, offset long")
     return numbered.join(places, "n").select("row.*", "sequence_id", "offset")
 
 
+def _deal(lengths: DataFrame, groups: int) -> DataFrame:
+    """Add each piece's `group`: by its id, or by its stored row number `n` if many share the id."""
+    keyed = lengths.withColumn("key", F.xxhash64("doc_id", "piece"))
+    repeats = keyed.groupBy("key").agg(F.count("*").alias("repeats"))
+    crowded = store(repeats.where(F.col("repeats") > _MOST_REPEATS), "crowded-ids")
+    lot = F.when(F.col("repeats").isNull(), F.col("key")).otherwise(F.xxhash64("n"))
+    group = F.pmod(lot, F.lit(groups)).alias("group")
+    return lookup(keyed, crowded, ["key"], "n").select(*lengths.columns, group)
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """The packed pieces put together: `sequence_id`, `doc_ids`, their `offsets` and `token_ids`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids"))).alias("parts")
