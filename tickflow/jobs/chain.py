@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickflow.jobs import Report, report
 from tickflow.jobs.bars import clean_bars
 from tickflow.jobs.features import build_features
-from tickflow.jobs.ingest import quarantine_messages
 from tickflow.jobs.training import train_monitoring, write_decision_log
 from tickflow.models.trainers import trading_decisions
 from tickflow.operators.archive import clean, resolve
 from tickflow.operators.bars import closed_bars
 from tickflow.operators.decisions import result_lines
 from tickflow.operators.features import feature_table
-from tickflow.operators.ticks import parse_ticks
+from tickflow.operators.ticks import decode_messages, rejected_messages, valid_ticks
 from tickflow.schemas import BARS, column_names, require_columns
 from tickflow.settings import BarSettings, MonitorSettings, TradingSettings
 from tickflow.sources.tables import small_table, write_table
 from tickflow.sources.topic import open_topic
+from tickflow.sources.workspace import scratch_folder
 
 _MONITOR_RESULT = (
     "rows_raw bigint, rows_clean bigint, rows_features bigint, "
@@ -38,9 +39,7 @@ def run_chain(
     Every stage checks its input's columns, replaces its own folder under `output` and is read
     back by the next. A run after a stop at any stage therefore gives the same tables.
     """
-    quarantine_messages(spark, topic, f"{output}/quarantine")
-    ticks = parse_ticks(open_topic(topic).read(spark))
-    closed = write_table(closed_bars(ticks, bars), f"{output}/bars")
+    closed = _store_bars_and_quarantine(spark, topic, output, bars)
     require_columns(closed, column_names(BARS), "cleaning")
     cleaned = write_table(clean(closed), f"{output}/clean_bars")
     features = write_table(feature_table(resolve(cleaned)), f"{output}/features")
@@ -48,6 +47,18 @@ def run_chain(
     return report("run_chain", result_lines(decisions, ["symbol"]))
 
 
+def _store_bars_and_quarantine(
+    spark: SparkSession, topic: str, output: str, bars: BarSettings
+) -> DataFrame:
+    """Read and parse the topic once, so that both tables cover the same messages while it grows."""
+    decoded = decode_messages(open_topic(topic).read(spark)).drop("msg_key")
+    slim = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    with scratch_folder(spark, "decoded") as folder:
+        stored = write_table(slim, f"{folder}/messages")
+        write_table(rejected_messages(stored), f"{output}/quarantine")
+        return write_table(closed_bars(valid_ticks(stored), bars), f"{output}/bars")
+
+
 def monitor_archive(
     spark: SparkSession,
     source: str,
