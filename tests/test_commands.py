@@ -112,7 +112,7 @@ def test_the_monitoring_chain_keeps_the_name_time_and_has_a_result(run, time_arc
     settings = {"time_column": "time", "rolling_window": 10}
     line = run("monitor-archive", source=time_archive, **places, **settings)
     assert list(line.values())[:4] == [60, 60, 56, 50]
-    for pattern in ("clean/*.parquet", "features/bar_month=2025-03/*.parquet"):
+    for pattern in ("clean/bar_month=2025-03/*.parquet", "features/bar_month=2025-03/*.parquet"):
         assert pq.read_schema(next(tmp_path.glob(pattern))).names[:3] == ["time", "symbol", "ma1"]
 
     log = tmp_path / "log"

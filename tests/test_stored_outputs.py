@@ -1,6 +1,7 @@
 """What jobs leave on storage beside their result, and what a second run makes of it."""
 
 import json
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,26 @@ def test_the_chain_quarantines_original_bytes_and_can_be_run_again(spark, odd, t
     assert set(tuples(kept.select(*sent.columns))) < set(tuples(sent))
 
 
+def test_the_clean_table_is_stored_by_month(spark, odd, tmp_path):
+    bars.clean_bars(spark, table_path(odd, "raw_bars"), str(tmp_path))
+    times = from_sql("clean_bars", odd)["bar_time"].to_pylist()
+    stored = tuples(spark.read.parquet(str(tmp_path)).groupBy("bar_month").count())
+    assert dict(stored) == Counter(f"{time:%Y-%m}" for time in times)
+
+
+def test_bars_without_a_time_are_cleaned_too(spark, tmp_path):
+    source, rows = f"{tmp_path}/raw", [("A", 1.0), ("A", 1.0), ("B", None)]
+    spark.createDataFrame(rows, "symbol string, ma1 double").write.parquet(source)
+    assert tuples(bars.clean_bars(spark, source, f"{tmp_path}/clean").table) == rows[:1]
+
+
 @pytest.mark.parametrize(
-    "job, table", [(bars.compact_bars, "raw_bars"), (bars.backfill_bars, "tick_messages")]
+    "job, table",
+    [
+        (bars.compact_bars, "raw_bars"),
+        (bars.clean_bars, "raw_bars"),
+        (bars.backfill_bars, "tick_messages"),
+    ],
 )
 def test_a_second_run_replaces_the_first(spark, odd, tmp_path, job, table):
     def stored():

@@ -20,6 +20,7 @@ from tickflow.sources.tables import (
     read_parquet,
     read_stored_bars,
     with_bar_names,
+    write_by_month,
     write_table,
 )
 from tickflow.sources.topic import open_topic
@@ -57,12 +58,16 @@ def clean_bars(
 ) -> Report:
     """Type the stored bars, drop incomplete and repeated rows, and replace the clean table.
 
-    The columns keep the names that they are stored under.
+    The columns keep the names that they are stored under. Bars with a time are stored by month.
     """
     folders.require_apart(spark, source, output)
     stored = read_stored_bars(spark, source)
-    cleaned = archive.clean(with_bar_names(stored, columns))
-    cleaned = write_table(cleaned.withColumnsRenamed(columns.stored_names(stored.columns)), output)
+    names = columns.stored_names(stored.columns)
+    kept = archive.clean(with_bar_names(stored, columns)).withColumnsRenamed(names)
+    if names["bar_time"] in kept.columns:
+        cleaned = write_by_month(kept, names["bar_time"], output)
+    else:
+        cleaned = write_table(kept, output)
     return report(
         "clean_bars",
         cleaned,
