@@ -84,6 +84,21 @@ def test_search_among_few_uneven_and_huge_vectors(spark):
     assert sorted(tuples(found)) == plain_search(rows[:-1], rows, 10)
 
 
+def test_shards_that_every_query_prunes_are_not_copied(spark, monkeypatch):
+    def counted(visits, probes):
+        copies = copies_for(visits, probes)
+        copied.append(copies.count())
+        return copies
+
+    copied, copies_for = [], top_k._copies_for
+    monkeypatch.setattr(top_k, "_copies_for", counted)
+    rows = [(n, [1000 + n, n] if n < 20 else [n % 7, 1]) for n in range(400)]
+    vectors = frame(spark, rows, VECTORS)
+    found = top_k.search(vectors.where("vec_id < 20"), vectors, 3, shard_rows=40, block_rows=10)
+    assert sorted(tuples(found)) == plain_search(rows[:20], rows, 3)
+    assert copied[0] < len(rows) / 2 and copied[1] == 0
+
+
 def test_quantizing_floors_and_refuses_unusable_vectors(spark):
     vectors = frame(spark, [(0, v, 0) for v in [[0.5, -0.0001, 1e300], *UNUSABLE]], EMBEDDINGS)
     found = tuples(vectors.select(top_k.quantized("embedding", 1024)))

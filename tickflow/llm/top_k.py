@@ -6,7 +6,8 @@ bucket is skipped. Near 1 it confines each coordinate to a narrow interval, whic
 vectors. Otherwise only those that are too short are pruned. What is left is multiplied exactly.
 
 Spark sorts the vectors by length into shards. Blocks of queries meet the longest shard first, and
-the thresholds found there decide to which other shards each query is sent at all.
+the thresholds found there decide to which other shards each query is sent at all. A shard is
+copied only to the blocks that visit it, so one that every query has pruned is not shuffled again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.columns import named
 from tickflow.llm.vectors import is_finite, matrix, row_products
+from tickflow.operators.joins import lookup
 from tickflow.sources.workspace import store
 
 _BUCKET_ROWS = 512
@@ -71,7 +73,7 @@ def search(
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search_shard(block, shard, k)
 
-        copies = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        copies = _copies_for(visits, probes)
         met = visits.groupBy("shard", "block").cogroup(copies.groupBy("shard", "block"))
         return met.applyInArrow(search_shard, "query_id long, vec_id long, score long")
 
@@ -109,6 +111,13 @@ def _visits(bounded: DataFrame, shards: DataFrame, count: int) -> DataFrame:
     return going_on.withColumn("shard", F.explode(F.sequence(F.lit(1), "last")))
 
 
+def _copies_for(visits: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each vector once for every `block` of queries that visits its shard."""
+    visitors = store(visits.groupBy("shard").agg(F.collect_set("block").alias("block")), "visitors")
+    visited = lookup(probes, visitors, ["shard"], "vec_id", "inner")
+    return visited.withColumn("block", F.explode("block"))
+
+
 def _needed_lengths(floors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """How long a vector must be to give queries of these lengths their floor."""
     return np.maximum(floors, 0) / np.maximum(lengths, 1) * (1 - _SLACK)
