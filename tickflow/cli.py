@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 from argparse import ArgumentParser, BooleanOptionalAction, Namespace
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from functools import partial
 from typing import Any, get_args, get_type_hints
@@ -94,12 +94,16 @@ _STREAMS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] = COMMANDS,
+    program: str = "tickflow",
+) -> int:
     """Run one command. The exit status is 1 if its job reports a failure."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs, program).parse_args(arguments)
     conf = object_store_conf(options.s3_endpoint) if options.s3_endpoint else {}
     spark = build_session(f"tickflow {options.command}", options.master, conf | dict(options.conf))
-    outcome = _call(COMMANDS[options.command], options, spark)
+    outcome = _call(jobs[options.command], options, spark)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
         return 0
@@ -110,11 +114,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if outcome.succeeded else 1
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = COMMANDS, program: str = "tickflow") -> ArgumentParser:
     """The parser of all commands. `@file` reads further arguments from a file, one per line."""
-    parser = ArgumentParser(prog="tickflow", fromfile_prefix_chars="@")
+    parser = ArgumentParser(prog=program, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         _add_options(command, job)
