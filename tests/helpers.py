@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import os
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -89,6 +91,24 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row.values()) for row in table.to_pylist()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def plans_given_to(monkeypatch, owner: object, function: str) -> list[str]:
+    """From now on, the plan of each DataFrame that this function gets as its first argument."""
+    plans, original = [], getattr(owner, function)
+
+    def noting(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return original(rows, *arguments, **options)
+
+    monkeypatch.setattr(owner, function, noting)
+    return plans
+
+
 def assert_same_rows(actual, expected, absolute: float | dict[str, float] = 1e-12) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     actual, expected = plain(actual), plain(expected)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import at, frame, message, tuples, write_tables
+from tests.helpers import at, frame, message, plan_of, plans_given_to, tuples, write_tables
 from tickflow import schemas
 from tickflow.jobs import ingest
 from tickflow.jobs import price_log as jobs
@@ -88,3 +88,27 @@ def test_unreadable_lines_are_quarantined_with_their_position(spark, tmp_path):
     (tmp_path / "prices.csv").write_text("\n".join(lines))
     jobs.load_price_log(spark, f"{tmp_path}/prices.csv", f"{tmp_path}/good", f"{tmp_path}/bad")
     assert tuples(spark.read.parquet(f"{tmp_path}/bad"), "line_id") == [(3, ""), (4, lines[3])]
+
+
+def test_lines_of_many_splits_are_numbered_without_sorting_them(session_with, tmp_path):
+    spark = session_with({"spark.sql.files.maxPartitionBytes": 2000})
+    (tmp_path / "prices.csv").write_text("\n".join(map(str, range(3000))))
+    lines = price_logs.placed_text(spark, f"{tmp_path}/prices.csv").where("line_text % 7 > 0")
+    numbered = price_logs.numbered(lines).select("line_id", "line_text")
+    kept = [str(n) for n in range(3000) if n % 7]
+    assert tuples(numbered, "line_id") == list(enumerate(kept, start=1))
+    sorts = [step for step in plan_of(numbered).splitlines() if "Sort [" in step]
+    assert not any("row#" in step for step in sorts)
+
+
+def test_a_long_append_is_purged_in_bounded_pieces(spark, log, tmp_path, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    old = [PROBE_LINE if n % 1000 == 0 else f"line {n}" for n in range(3000)]
+    price_logs.import_lines(frame(spark, list(enumerate(old)), schemas.PRICE_LOG), log)
+    tables = write_tables(tmp_path, smoke_probes=[(1, at(0), "PROBE", "1.50")])
+    monkeypatch.setattr(price_logs, "_LINES_PER_TASK", 300, raising=False)
+    plans = plans_given_to(monkeypatch, jobs, "materialize")
+    jobs.purge_probes(spark, log, table_path(tables, "smoke_probes"))
+    assert texts(spark, log) == [line for line in old if line != PROBE_LINE]
+    assert "hashpartitioning(append" not in plans[-1]
+    assert max(file.read_text().count("\n") for file in tmp_path.glob("log/*/part-*")) < 600

@@ -135,7 +135,9 @@ def _purge_in_place(lines: DataFrame, sent: DataFrame, log: str) -> None:
     found = materialize(found)
     if not found.where("append = ''").isEmpty():
         raise ValueError(f"{log} has probes in files from elsewhere; purge it to another location")
-    kept = materialize(probes.without_probes(lines.join(found, "append", "semi"), sent))
+    # A shuffle by append would hand all the lines of a long one to a single task.
+    rewritten = lines.join(F.broadcast(found.select("append")), "append", "semi")
+    kept = materialize(probes.without_probes(rewritten, sent))
     # An append is replaced only if something is written to it.
     emptied = found.join(kept.select("append").distinct(), "append", "anti")
     headers = emptied.withColumn("line_text", F.lit(price_logs.HEADER))

@@ -10,6 +10,7 @@ A Parquet table of `schemas.PRICE_LOG` can be read in the same ways.
 
 from __future__ import annotations
 
+import math
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from tickflow.session import prepare
 from tickflow.sources import folders
 from tickflow.sources.csv_logs import csv_reader, csv_writer
 from tickflow.sources.tables import read_parquet
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import store
 
 HEADER = ",".join(schemas.column_names(schemas.PRICE_LOG_CSV))
 
@@ -28,6 +29,7 @@ _APPEND = r"/append=([^/]+)/[^/]+$"
 _OWN_FILE = r"/append=[^/]+-csv/[^/]+$"
 _FROM_ELSEWHERE = f"{0:012}-0-text"
 _SPLIT = ["append", "modified", "part", "file", "start"]
+_LINES_PER_TASK = 250_000
 
 
 def in_order(rows: DataFrame, *order: str) -> DataFrame:
@@ -65,11 +67,14 @@ def write_appends(lines: DataFrame, log: str, whole: bool) -> None:
 
     Files of the `csv` dialect are not cut anew, as a quoted field may span several lines.
     """
+    # Places compress so well that Spark, going by shuffled bytes, would give a task far too many.
+    tasks = max(1, math.ceil(lines.count() / _LINES_PER_TASK))
     name = F.coalesce(F.nullif("line_id.append", F.lit("")), F.lit(_FROM_ELSEWHERE))
     cut = F.when(~name.endswith("-csv"), F.struct("line_id.start", "line_id.row")).alias("cut")
     rows = lines.select("line_text", name.alias("name"), "line_id.*", cut)
     file = ["name", "modified", "part", "file"]
-    ordered = rows.repartitionByRange(*file, "cut").sortWithinPartitions(*file, "start", "row")
+    ranged = rows.repartitionByRange(tasks, *file, "cut")
+    ordered = ranged.sortWithinPartitions(*file, "start", "row")
     writer = ordered.select("line_text", F.col("name").alias("append")).write.partitionBy("append")
     overwrite = "static" if whole else "dynamic"
     writer.mode("overwrite").option("partitionOverwriteMode", overwrite).text(log)
@@ -106,15 +111,20 @@ def placed_records(spark: SparkSession, log: str) -> DataFrame:
 def numbered(placed: DataFrame) -> DataFrame:
     """Turn a `line_id` that is a place into a number from 1, and keep the place's `file`.
 
-    Only the list of file splits is sorted. Each split's rows are counted off by themselves.
+    `placed` may be filtered, but must still be in the order in which it was read. Its rows are then
+    neither shuffled nor sorted: each is counted off from the first of its file split. Only the list
+    of splits is sorted and broadcast, and the driver holds such a list for any scan.
     """
     if placed.schema["line_id"].dataType.typeName() != "struct":
         return placed
-    rows = materialize(placed.select("*", "line_id.*").drop("line_id"))
-    earlier = F.sum("count").over(Window.orderBy(*_SPLIT)) - F.col("count")
-    splits = rows.groupBy(*_SPLIT).count().select(*_SPLIT, earlier.alias("earlier"))
-    number = F.col("earlier") + F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("row"))
-    counted = rows.join(splits, _SPLIT, "left").withColumn("line_id", number)
+    unfolded = placed.select("*", "line_id.*").drop("line_id")
+    # Counted anew, since a filter leaves gaps.
+    rows = store(unfolded.withColumn("row", F.monotonically_increasing_id()), "placed-lines")
+    sizes = rows.groupBy(*_SPLIT).agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
+    last_number = F.sum("count").over(Window.orderBy(*_SPLIT))
+    splits = sizes.select(*_SPLIT, (last_number - F.col("last_row")).alias("shift"))
+    shifted = rows.join(F.broadcast(splits), _SPLIT, "left")
+    counted = shifted.withColumn("line_id", F.col("row") + F.col("shift"))
     return counted.select(*placed.columns, "file")
 
 
