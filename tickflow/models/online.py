@@ -72,8 +72,7 @@ class OnlineTraining:
         learner, kept = self._learner, ["bar_time", "symbol", *keep]
         stretches = self._stretches
         rows = (stretches.with_neighbours(after=learner.ahead) if learner.ahead else stretches).rows
-        outputs = ", ".join(f"{head.output} double" for head in learner.heads)
-        schema = f"{rows.select(*kept).schema.toNullable().toDDL()}, n_learned bigint, {outputs}"
+        schema = self._prediction_schema(kept)
         return self._per_stretch(
             rows, self._starts, lambda part, start: learner.predict(part, start, kept), schema
         )
@@ -85,7 +84,31 @@ class OnlineTraining:
         ends = self._per_stretch(
             last_rows, self._starts, lambda part, start: as_table(finish(part, start)), STARTS
         )
-        return ends.groupBy("symbol").agg(F.max_by("model", SLICE).alias("model"))
+        return _latest_models(ends)
+
+    def answers_and_models(self, *keep: str) -> tuple[DataFrame, DataFrame]:
+        """The `predictions` for the rows without a label, and the `models`, from a single pass."""
+        learner, kept = self._learner, ["bar_time", "symbol", *keep]
+        if learner.ahead:
+            raise ValueError("with a delay, predictions and models need a pass each")
+        as_table = _table_maker(STARTS)
+
+        def answer_and_finish(part: pa.Table, start: pa.Table) -> pa.Table:
+            predicted = learner.predict(part, start, [*kept, learner.label])
+            asked = predicted.filter(predicted[learner.label].is_null()).drop_columns(learner.label)
+            end = as_table(learner.finish(part, start))
+            return pa.concat_tables([end, asked], promote_options="default")
+
+        schema = f"{STARTS}, {self._prediction_schema(['bar_time', *keep])}"
+        rows = self._stretches.rows
+        both = materialize(self._per_stretch(rows, self._starts, answer_and_finish, schema))
+        answers = both.where("model IS NULL").drop("model", SLICE, "moved")
+        return answers, _latest_models(both.where("model IS NOT NULL"))
+
+    def _prediction_schema(self, kept: Sequence[str]) -> str:
+        given = self._stretches.rows.select(*kept).schema.toNullable().toDDL()
+        outputs = ", ".join(f"{head.output} double" for head in self._learner.heads)
+        return f"{given}, n_learned bigint, {outputs}"
 
     def _settle(self, saved: DataFrame) -> DataFrame:
         """Find the model at the start of every stretch, given that of each symbol's first."""
@@ -94,7 +117,8 @@ class OnlineTraining:
         if not stretches.last:
             return firsts
         numbers = stretches.calendar.select(*keys).distinct()
-        lessons = stretches.rows.where(~F.col(IS_LAST)).dropna(subset=self._learner.label)
+        followed = stretches.of_long_symbols().where(~F.col(IS_LAST))
+        lessons = followed.dropna(subset=self._learner.label)
         # Laid out once for all passes.
         with cached(lessons.repartition(*keys).sortWithinPartitions(*keys, "bar_time")) as leading:
             starts = self._with_scalers(leading, numbers.join(saved, "symbol", "left"))
@@ -142,6 +166,10 @@ class OnlineTraining:
         return rows.groupBy(*keys).cogroup(starts.groupBy(*keys)).applyInArrow(function, schema)
 
 
+def _latest_models(ends: DataFrame) -> DataFrame:
+    return ends.groupBy("symbol").agg(F.max_by("model", SLICE).alias("model"))
+
+
 def _table_maker(schema: str) -> Callable[[list[Record]], pa.Table]:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return lambda records: pa.Table.from_pylist(records, fields)

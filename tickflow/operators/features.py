@@ -7,6 +7,9 @@ frame's deviation exactly 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,16 @@ def all_feature_rows(series: DataFrame) -> DataFrame:
 
     Frames count bars regardless of gaps.
     """
+    return _features(_with_frames(Series.by_day(series), series.columns), series.columns)
+
+
+def feature_series(bars: Series) -> Series:
+    """`all_feature_rows` in the slices of `bars`, so that later steps need not shuffle features."""
+    columns, keys = bars.rows.columns, bars.slice_keys
+    return replace(bars, rows=_features(_with_frames(bars, columns, keys), columns, keys))
+
+
+def _features(framed: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     ma1, previous = F.col("ma1"), F.col("ma1_prev")
     features = {
         "ma1_diff": ma1 - previous,
@@ -50,22 +63,21 @@ def all_feature_rows(series: DataFrame) -> DataFrame:
         "ma_cross": is_above(F.col("ma_short_10"), F.col("ma1_mean_20")).cast("int"),
         "label_up3": (F.col("ma1_fwd3") > ma1).cast("int"),
     }
-    others = [name for name in series.columns if name not in FEATURE_COLUMNS]
-    rows = _with_frames(series).withColumns(features)
-    return computed_apart(rows.selectExpr(*FEATURE_COLUMNS, *others))
+    others = [name for name in columns if name not in FEATURE_COLUMNS]
+    return computed_apart(framed.withColumns(features).selectExpr(*FEATURE_COLUMNS, *others), keys)
 
 
-def _with_frames(series: DataFrame) -> DataFrame:
-    """Add everything that needs a bar's neighbours."""
+def _with_frames(bars: Series, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """These `columns`, and everything that needs a bar's neighbours."""
     lagged = (
-        Series.by_day(series)
-        .with_neighbours(BARS_BEFORE, BARS_AFTER)
+        bars.with_neighbours(BARS_BEFORE, BARS_AFTER)
         .with_functions(
             bar_no="row_number()",
             ma1_fwd3=f"lead(ma1, {BARS_AFTER})",
             **lags("ma1", BARS_BEFORE),
         )
-        .own_rows()
+        .without_neighbours()
+        .rows
     )
     statistics = named_sql(
         ma1_prev="_lag1",
@@ -77,8 +89,8 @@ def _with_frames(series: DataFrame) -> DataFrame:
     )
     return (
         lagged.selectExpr("*", *named_sql(vol_20=_mean_absolute_change(LONG_BARS)))
-        .transform(computed_apart)
-        .selectExpr(*series.columns, "ma1_fwd3", "vol_20", *statistics)
+        .transform(computed_apart, keys)
+        .selectExpr(*columns, "ma1_fwd3", "vol_20", *statistics)
     )
 
 

@@ -43,7 +43,7 @@ class Replay:
         """
         spark, folder = self._table.sparkSession, f"{self._inbox}/{self._clock_s}"
         rows = self._table.where(condition)
-        rows.repartitionByRange(self._files, *self._order).write.parquet(folder)
+        rows.repartitionByRange(self._files, *self._order).write.parquet(folder, compression="zstd")
         for file in sorted(folders.matching(spark, f"{folder}/part-*"), key=lambda f: (len(f), f)):
             self._clock_s += 1
             folders.set_modified(spark, file, self._clock_s)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +31,14 @@ ALERTS = "symbol string, bar_time timestamp, direction string, ma_short double,
 SIGNALS = "symbol string, bar_time timestamp, ma1 double, proba_up double, signal int"
 
 
+def is_new_feature_row() -> Column:
+    """Whether a row is of a batch's own bar, and has all backward-looking features defined."""
+    return (F.col("age") == 0) & are_defined(FEATURES)
+
+
 def new_feature_rows(series: DataFrame) -> DataFrame:
     """The backward-looking features of a batch's own bars, where all of them are defined."""
-    return all_feature_rows(series).where(F.col("age") == 0).where(are_defined(FEATURES))
+    return all_feature_rows(series).where(is_new_feature_row())
 
 
 def new_alerts(series: DataFrame) -> DataFrame:

@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
 from tickflow.functions.columns import named
-from tickflow.functions.times import period_start, plus_seconds
+from tickflow.functions.times import MINUTE_S, period_number, period_start, plus_seconds
 from tickflow.functions.trading import BASIS_POINTS, signal, trade_columns
 from tickflow.jobs import Report, report
 from tickflow.models import online
 from tickflow.models.learner import MODELS, Head
-from tickflow.models.stretches import Stretches
+from tickflow.models.stretches import IS_LAST, Stretches
 from tickflow.operators import labels
 from tickflow.operators.decisions import result_figures
-from tickflow.operators.features import BARS_BEFORE, LONG_BARS
-from tickflow.operators.series import Series
+from tickflow.operators.features import BARS_BEFORE, LONG_BARS, feature_series
+from tickflow.operators.series import BORROWED
 from tickflow.operators.ticks import TICK_ORDER
 from tickflow.settings import BarSettings, StreamSettings, TradingSettings
 from tickflow.sources import folders
 from tickflow.sources.merged_table import MergedTable, replace_by
 from tickflow.sources.tables import read_parquet
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import materialize, store
 from tickflow.streaming import sinks
 from tickflow.streaming.bars import closed_bars, ticks_for_bars
 from tickflow.streaming.carry import CarriedRows, RecentBars
-from tickflow.streaming.signals import new_alerts, new_feature_rows
+from tickflow.streaming.signals import is_new_feature_row, new_alerts
 from tickflow.streaming.watermarks import watermark
 
 _KEY = ["symbol", "bar_time"]
+_BLOCK_S = 10 * MINUTE_S
 _SIGNALS = "symbol string, bar_time timestamp, proba_up double, signal int"
 _OUTCOMES = f"{_SIGNALS}, y_true int, ret_fwd double, trade_pnl double"
 _ORDERS = (
@@ -67,52 +70,77 @@ def start_trading_bot(
         folders.make_folder(spark, f"{output}/{table}")
 
     def trade(closed: DataFrame, batch_id: int) -> None:
-        fresh = new_feature_rows(recent.extend(closed, batch_id)).select(*_KEY, *schemas.FEATURES)
-        rows = unsettled.load(batch_id).unionByName(materialize(fresh), allowMissingColumns=True)
-        rows = materialize(_with_outcomes(rows, trading.horizon))
+        # Only the bars are shuffled. Their features are made, labelled and learned where they lie.
+        features = feature_series(Stretches.of(recent.extend(closed, batch_id)))
+        fresh = features.where(is_new_feature_row()).select(*_KEY, *schemas.FEATURES)
+        rows = fresh.preceded_by(unsettled.load(batch_id))
         training = online.OnlineTraining(
-            Stretches.of(_lessons_and_questions(rows)),
+            _lessons_and_questions(rows, trading.horizon),
             schemas.FEATURES,
-            [Head(label="y_true")],
+            [Head(output="answer")],
             saved=learned.load(batch_id),
         )
-        answers = training.predictions("y_true").where("y_true IS NULL").select(*_KEY, "proba_up")
-        answers = materialize(answers)
-        signals = answers.withColumn("signal", signal(trading.threshold))
+        answers, trained = training.answers_and_models("proba_up", "ret_fwd", "waiting")
+        new = answers.where("proba_up IS NULL").select(*_KEY, F.col("answer").alias("proba_up"))
+        signals = new.withColumn("signal", signal(trading.threshold))
         sinks.write_batch(signals, f"{output}/signals", batch_id)
 
-        decided = rows.join(answers.toDF(*_KEY, "answer"), _KEY, "left")
-        decided = decided.withColumn("proba_up", F.coalesce("proba_up", "answer"))
+        decided = answers.withColumns(
+            {"proba_up": F.coalesce("proba_up", "answer"), "y_true": labels.rose(F.col("ret_fwd"))}
+        )
         settled = decided.dropna(subset="y_true").withColumns(trade_columns(threshold, fee_bps))
         outcomes = settled.select(*schemas.column_names(_OUTCOMES))
         sinks.write_batch(outcomes, f"{output}/outcomes", batch_id)
-        learned.save(training.models(), batch_id)
-        unsettled.save(decided.where("known_at IS NULL"), batch_id)
+        learned.save(trained, batch_id)
+        types = dict(fresh.rows.dtypes)
+        values = {n: F.get("waiting", at).cast(types[n]) for at, n in enumerate(schemas.FEATURES)}
+        unsettled.save(decided.dropna(subset="waiting").withColumns(values), batch_id)
 
     source = ticks_for_bars(messages, bars)
     return source.for_each_result(closed_bars(source, exact=True), trade, stream)
 
 
-def _with_outcomes(rows: DataFrame, horizon: int) -> DataFrame:
-    ret_fwd, partner = labels.forward_return(horizon), f"partner_{horizon}"
-    outcome = named(ret_fwd=ret_fwd, y_true=labels.rose(ret_fwd), known_at=F.col(partner).bar_time)
-    partnered = labels.with_partners(Series.by_day(rows), [horizon]).own_rows()
-    return partnered.select("*", *outcome).drop(partner)
-
+def _lessons_and_questions(rows: Stretches, horizon: int) -> Stretches:
+    """Each row as a question, and again with its `label` just before the row that settles it.
 
-def _lessons_and_questions(rows: DataFrame) -> DataFrame:
-    """New rows to predict, and settled ones to learn just before the row that settled them."""
-    just_before = F.timestamp_micros(F.unix_micros("known_at") - 1)
-    lessons = rows.dropna(subset="y_true").withColumn("bar_time", just_before)
-    questions = rows.where("proba_up IS NULL").withColumn("y_true", F.lit(None).cast("int"))
-    return lessons.unionByName(questions).select(*_KEY, *schemas.FEATURES, "y_true")
+    A row that no later one settles yet has its features in `waiting` as well.
+    """
+    name = f"partner_{horizon}"
+    later = f"lead(struct(bar_time, ma1, {BORROWED}, {IS_LAST}), {horizon})"
+    partnered = rows.with_neighbours(horizon, horizon).with_functions(**{name: later})
+    partner, ret_fwd = F.col(name), labels.forward_return(horizon)
+
+    def step(time: Column, label: Column, is_due: Column, is_last: Column) -> Column:
+        return F.struct(*named(bar_time=time, label=label, is_due=is_due), is_last.alias(IS_LAST))
+
+    # A lesson belongs to the stretch of the row that settles it.
+    just_before = F.timestamp_micros(F.unix_micros(partner["bar_time"]) - 1)
+    is_settled_here = ret_fwd.isNotNull() & ~partner[BORROWED]
+    lesson = step(just_before, labels.rose(ret_fwd), is_settled_here, partner[IS_LAST])
+    question = step(F.col("bar_time"), F.lit(None).cast("int"), ~F.col(BORROWED), F.col(IS_LAST))
+    outcome = named(ret_fwd=ret_fwd, waiting=F.when(partner.isNull(), F.array(*schemas.FEATURES)))
+    kept = *rows.slice_keys, *schemas.FEATURES, "proba_up", *outcome
+    steps = partnered.rows.select(*kept, F.inline(F.array(lesson, question)))
+    return replace(rows, rows=steps.where("is_due").drop("is_due"))
+
+
+def _without_outcome(signals: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every outcome has one signal, so only blocks of time with fewer outcomes are compared."""
+    block, keys = period_number("bar_time", _BLOCK_S), ["symbol", "block"]
+    signals, outcomes = signals.withColumn("block", block), outcomes.withColumn("block", block)
+    counted = signals.select(*keys, F.lit(1).alias("n")).union(outcomes.select(*keys, F.lit(-1)))
+    lacking = counted.groupBy(*keys).agg(F.sum("n").alias("n")).where("n > 0")
+    blocks = store(lacking.select(*keys), "unsettled-blocks")
+    nearby = outcomes.join(blocks, keys, "semi").select(*_KEY)
+    return signals.join(blocks, keys, "semi").drop("block").join(nearby, _KEY, "anti")
 
 
 def bot_decisions(spark: SparkSession, output: str) -> Report:
     """Show the bot's signals with their outcomes so far, and sum up the settled ones."""
-    signals = read_parquet(spark, f"{output}/signals", _SIGNALS)
+    # Listed first, so that a running bot cannot add an outcome whose signal is missed.
     outcomes = read_parquet(spark, f"{output}/outcomes", _OUTCOMES)
-    decisions = signals.join(outcomes.drop("proba_up", "signal"), _KEY, "left")
+    signals = read_parquet(spark, f"{output}/signals", _SIGNALS)
+    decisions = outcomes.unionByName(_without_outcome(signals, outcomes), allowMissingColumns=True)
     return report("bot_decisions", decisions, **outcomes.agg(*result_figures()).first().asDict())
 
 
