@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.helpers import assert_same_rows, message, plans_given_to, write_tables
+from tests.helpers import assert_same_rows, from_sql, message, plans_given_to, write_tables
 from tickflow.models import online
 from tickflow.models.stretches import STRETCH_ROWS_SETTING
 from tickflow.plans import live
+from tickflow.sources.workspace import materialize
+from tickflow.streaming import trading
 
 FEW_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
 
@@ -36,3 +38,20 @@ def test_the_bot_settles_decisions_across_stretches(spark, session_with, waves):
     in_stretches = session_with(FEW_PARTITIONS | {STRETCH_ROWS_SETTING: 20})
     expected = live.stream_trading_bot(spark, waves)
     assert_same_rows(live.stream_trading_bot(in_stretches, waves), expected, {"proba_up": 1e-6})
+
+
+def test_paper_trades_keep_only_orders_after_matching_them(spark, tmp_path, monkeypatch):
+    seconds = [10 * n + 3600 * (n // 40) for n in range(160)]
+    ticks = [(s, "A", 10 + n % 17 + tie) for n, s in enumerate(seconds) for tie in (2, 1)]
+    tables = write_tables(tmp_path, tick_messages=[message(n, *t) for n, t in enumerate(ticks)])
+    kept = []
+
+    def noting(rows):
+        kept.append(materialize(rows))
+        return kept[-1]
+
+    monkeypatch.setattr(trading, "materialize", noting)
+    expected = from_sql("stream_paper_trades", tables)
+    assert len(expected) > 4
+    assert_same_rows(live.stream_paper_trades(spark, tables), expected)
+    assert max(rows.count() for rows in kept) == len(from_sql("stream_crossover_alerts", tables))

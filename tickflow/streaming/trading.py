@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickflow import schemas
 from tickflow.functions.columns import named
-from tickflow.functions.times import MINUTE_S, period_number, period_start, plus_seconds
+from tickflow.functions.times import MINUTE_S, period_number
 from tickflow.functions.trading import BASIS_POINTS, signal, trade_columns
 from tickflow.jobs import Report, report
 from tickflow.models import online
@@ -36,10 +36,8 @@ _KEY = ["symbol", "bar_time"]
 _BLOCK_S = 10 * MINUTE_S
 _SIGNALS = "symbol string, bar_time timestamp, proba_up double, signal int"
 _OUTCOMES = f"{_SIGNALS}, y_true int, ret_fwd double, trade_pnl double"
-_ORDERS = (
-    "symbol string, bar_time timestamp, direction string, "
-    "fill struct<epoch_s: double, msg_id: bigint, ts: timestamp, price: double>"
-)
+_QUOTES = "symbol string, fill struct<epoch_s: double, msg_id: bigint, price: double>"
+_ORDERS = f"{_QUOTES}, bar_time timestamp, direction string"
 _LEDGER = (
     "symbol string, signal_time timestamp, entry_msg_id bigint, entry_price double, "
     "exit_msg_id bigint, exit_price double, trade_pnl double"
@@ -164,47 +162,50 @@ def start_paper_trades(
     spark = messages.sparkSession
     recent, ledger = RecentBars(spark, stream, LONG_BARS), paper_ledger(spark, output)
     open_orders = CarriedRows(spark, stream, _ORDERS, "orders")
-    quotes = CarriedRows(spark, stream, _ORDERS, "quotes")
+    quotes = CarriedRows(spark, stream, _QUOTES, "quotes")
 
     def trade(closed: DataFrame, ticks: DataFrame, batch_id: int) -> None:
-        final_before = watermark(spark, stream, batch_id)
+        final_before = watermark(spark, stream, batch_id).cast("double")
+        is_final = F.coalesce(F.floor("fill.epoch_s") < final_before, F.lit(False))
         alerts = new_alerts(recent.extend(closed, batch_id)).select(*_KEY, "direction")
         orders = open_orders.load(batch_id).unionByName(alerts, allowMissingColumns=True)
-        quoted = _first_quotes(ticks, quotes.load(batch_id), bars)
-        timeline = materialize(_filled(orders.unionByName(quoted, True), final_before))
+        offered = named(fill=F.struct(*TICK_ORDER, "price"))
+        quoted = ticks.where("price > 0").select("symbol", *offered).union(quotes.load(batch_id))
+        filled = materialize(_filled(orders, quoted.where(is_final), bars))
 
         in_order = Window.partitionBy("symbol").orderBy("bar_time")
         following = {"sale": F.lead("fill").over(in_order), "sold": F.lead("is_new").over(in_order)}
-        paired = timeline.dropna(subset="direction").withColumns(following)
+        paired = filled.withColumns(following)
         changed = paired.where("direction = 'up' AND (is_new OR sold)")
         if not changed.isEmpty():
             upsert = replace_by("symbol", "signal_time")
             ledger.merge(_positions(changed, fee_bps), upsert, f"batch-{batch_id}")
         open_orders.save(paired.where("if(direction = 'up', sale, fill) IS NULL"), batch_id)
-        is_spent = F.coalesce(F.col("fill.ts") < final_before, F.lit(False))
-        quotes.save(timeline.where(F.col("direction").isNull() & ~is_spent), batch_id)
+        quotes.save(quoted.where(~is_final), batch_id)
 
     source = ticks_for_bars(messages, bars)
     return source.for_each_result_with_ticks(closed_bars(source), trade, stream)
 
 
-def _first_quotes(ticks: DataFrame, earlier: DataFrame, bars: BarSettings) -> DataFrame:
-    """Per symbol and newest closed bar, the first tick: no other can fill an order."""
-    newest_bar = period_start(plus_seconds("ts", -bars.closes_after_s), bars.slide_s)
-    offered = named(bar_time=newest_bar, fill=F.struct(*TICK_ORDER, "ts", "price"))
-    quotes = ticks.where("price > 0").select("symbol", *offered).union(earlier.drop("direction"))
-    return quotes.groupBy(*_KEY).agg(F.min("fill").alias("fill"))
-
-
-def _filled(timeline: DataFrame, final_before: Column) -> DataFrame:
-    """Give each open order the first quote from its bar on, if that is final.
+def _filled(orders: DataFrame, quotes: DataFrame, bars: BarSettings) -> DataFrame:
+    """The orders, each open one with the first of these quotes from its bar's closing on.
 
-    The clock bounds a symbol's rows here, at two per bar of the batch.
+    Only a quote that follows an order or opens a block of time can be that first one. The others
+    are dropped block by block, which leaves a symbol as few rows as the clock allows it bars.
     """
-    first = F.min("fill").over(Window.partitionBy("symbol").orderBy(F.desc("bar_time")))
-    is_new = F.col("fill").isNull() & (F.col("first.ts") < final_before)
-    fill = F.when(is_new, F.col("first")).otherwise(F.col("fill"))
-    return timeline.withColumn("first", first).withColumns({"is_new": is_new, "fill": fill})
+    due = orders.withColumn("at", F.unix_seconds("bar_time").cast("double") + bars.closes_after_s)
+    offered = quotes.selectExpr("symbol", "fill.epoch_s AS at", "fill AS quote")
+    timeline = due.unionByName(offered, allowMissingColumns=True)
+    block = Window.partitionBy(F.floor(F.col("at") / _BLOCK_S), "symbol").orderBy("at", "quote")
+    is_quote = F.col("quote").isNotNull()
+    is_needless = is_quote & F.lag(is_quote, 1, False).over(block)
+    thinned = timeline.withColumn("is_needless", is_needless).where("NOT is_needless")
+
+    first = F.min("quote").over(Window.partitionBy("symbol").orderBy(F.desc("at")))
+    is_new = F.col("fill").isNull() & F.col("first").isNotNull()
+    matched = thinned.withColumn("first", first).where(~is_quote)
+    outcome = named(is_new=is_new, fill=F.coalesce("fill", "first"))
+    return matched.select(*_KEY, "direction", *outcome)
 
 
 def _positions(bought: DataFrame, fee_bps: float) -> DataFrame:
