@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, at, frame, from_sql, message, tuples, write_tables
 from tickflow import schemas
 from tickflow.models.trainers import DECISIONS
-from tickflow.settings import StreamSettings
+from tickflow.settings import BarSettings, StreamSettings
 from tickflow.sources import folders
 from tickflow.sources.replay import replay
 from tickflow.sources.tables import read_parquet, stream_parquet
@@ -136,3 +136,17 @@ def test_upserts_leave_the_buckets_of_other_keys_alone(spark, deliver, tmp_path)
             start(symbols, str(table), StreamSettings(f"{table}-progress")).awaitTermination()
             files.append(set(table.glob("data/*/*.parquet")))
         assert len(files[0]) > 4 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
+
+
+def test_closed_bars_are_not_read_with_a_task_per_state_partition(spark, deliver, stream, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", 24)
+    messages, batches = deliver([message(n, 200 * n, "A", 1) for n in range(2)]), []
+
+    def note(closed, _):
+        batches.append((closed.count(), closed.rdd.getNumPartitions()))
+
+    source = bars.ticks_for_bars(messages, BarSettings())
+    source.for_each_result(bars.closed_bars(source), note, stream).awaitTermination()
+    [(rows, tasks)] = batches
+    assert tasks <= rows == 6
+    assert [path.name for path in tmp_path.glob("progress/*")] == ["query"]

@@ -18,9 +18,11 @@ from tickflow.functions.times import plus_seconds
 from tickflow.operators.ticks import on_time_ticks
 from tickflow.settings import BarSettings, StreamSettings
 from tickflow.sources import folders
-from tickflow.sources.workspace import cached
+from tickflow.sources.tables import empty_table, parquet_writer, read_parquet
 from tickflow.streaming import sinks
 
+_IS_RESULT = "is_result"
+
 
 @dataclass(frozen=True)
 class WatermarkedTicks:
@@ -63,25 +65,42 @@ class WatermarkedTicks:
         output_mode: str,
         with_ticks: bool,
     ) -> StreamingQuery:
+        # Unless ticks are asked for, only the few messages that may lag are parsed a second time.
+        raw = self.messages.select("msg_id", "arrived_at", "payload")
+        inputs = on_time_ticks(raw, self.bars) if with_ticks else raw
+
         def handle_both(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
             # Spark judges a batch's rows by the watermark of the batch before.
-            passed = watermark(batch.sparkSession, stream, batch_id - 1)
+            passed = watermark(spark, stream, batch_id - 1)
             if not with_ticks:
-                lags = F.col("message.arrived_at") <= plus_seconds(passed, self.bars.lateness_s)
-                batch = batch.where(F.col("result").isNotNull() | lags)
-            with cached(batch):
-                n_results, n_messages = batch.agg(F.count("result"), F.count("message")).first()
-                ticks = on_time_ticks(batch.dropna(subset="message").select("message.*"), self.bars)
-                if n_messages:
+                lags = F.col("arrived_at") <= plus_seconds(passed, self.bars.lateness_s)
+                batch = batch.where(F.col(_IS_RESULT) | lags)
+            # Each pass over a cached batch would run a task per state partition, and each task
+            # would report the whole stream's metrics to the driver. Files are read by their size.
+            with folders.temporary_folder(spark, stream.progress, "batch") as folder:
+                parquet_writer(batch).mode("append").partitionBy(_IS_RESULT).save(folder)
+                given, has_results = _part(spark, f"{folder}/{_IS_RESULT}=true", results)
+                taken, has_inputs = _part(spark, f"{folder}/{_IS_RESULT}=false", inputs)
+                ticks = taken if with_ticks else on_time_ticks(taken, self.bars)
+                if has_inputs:
                     ticks = sinks.without(ticks, self.expires_at <= passed, stream, batch_id)
-                if n_results or with_ticks:
-                    handle(batch.dropna(subset="result").select("result.*"), ticks, batch_id)
+                if has_results or with_ticks:
+                    handle(given, ticks, batch_id)
 
-        raw = self.messages.select(F.struct("msg_id", "arrived_at", "payload").alias("message"))
-        both = results.select(F.struct("*").alias("result")).unionByName(raw, True)
+        both = results.withColumn(_IS_RESULT, F.lit(True)).unionByName(
+            inputs.withColumn(_IS_RESULT, F.lit(False)), allowMissingColumns=True
+        )
         return sinks.for_every_batch(both, handle_both, stream, output_mode)
 
 
+def _part(spark: SparkSession, folder: str, like: DataFrame) -> tuple[DataFrame, bool]:
+    """One part of a stored batch, and whether it has any rows."""
+    if not folders.exists(spark, folder):
+        return empty_table(spark, like.schema), False
+    return read_parquet(spark, folder, like.schema), True
+
+
 def watermark(spark: SparkSession, stream: StreamSettings, batch_id: int) -> Column:
     """The watermark that a batch started with, by the query's offset log; null if it had none."""
     entry = folders.read_text(spark, f"{stream.progress}/query/offsets/{batch_id}")
