@@ -3,10 +3,21 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, from_sql, tuples
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    frame,
+    from_sql,
+    plan_of,
+    plans_given_to,
+    tuples,
+    write_tables,
+)
 from tickflow.jobs import bars as bar_jobs
 from tickflow.jobs import features, ingest
 from tickflow.plans import inputs
+from tickflow.plans.features import incremental_features
+from tickflow.sources import merged_table
 from tickflow.sources.merged_table import MergedTable
 from tickflow.sources.tables import table_path
 from tickflow.streaming import sinks
@@ -87,3 +98,19 @@ def test_origins_merge_in_any_order_and_any_number_of_times(spark, odd, tmp_path
     for origin in (polls, topic, log, polls):
         history = ingest.merge_price_history(spark, str(tmp_path), **origin)
     assert_same_rows(history.table, from_sql("merge_price_history", odd))
+
+
+def test_an_update_shuffles_neither_kept_rows_nor_the_final_table(spark, tmp_path, monkeypatch):
+    def day(number, file_id, price=lambda n: 1.0 + n % 7):
+        return [(at(86_400 * number + 10 * n), "A", price(n), file_id) for n in range(40)]
+
+    first = [*day(0, 1), *day(1, 1), *day(2, 1, lambda n: 5.0), *day(4, 1)]
+    second = [*day(2, 2)[20:], *day(3, 2), *day(4, 2, lambda n: 5.0)[10:30]]
+    files = [(1, "old.parquet", 900, at(-86_400 * 500))]
+    tables = write_tables(tmp_path, raw_bars=first + second, bar_files=files)
+    plans = plans_given_to(monkeypatch, merged_table, "parquet_writer")
+    final = incremental_features(spark, tables)
+    assert_same_rows(final, from_sql("incremental_features", tables), {"zscore_6": 1e-6})
+    assert "Join" not in plan_of(final)
+    _, staged, _ = plans
+    assert staged.index("Union") < staged.index("Exchange")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow import schemas
+from tickflow.functions.columns import are_defined
 from tickflow.functions.times import month_start
 from tickflow.jobs import SHOWN_ROWS, Report, first_rows, report
 from tickflow.operators import feature_updates
@@ -24,7 +25,7 @@ from tickflow.sources.tables import (
     with_bar_names,
     write_by_month,
 )
-from tickflow.sources.workspace import materialize
+from tickflow.sources.workspace import materialize, store
 
 
 def build_features(
@@ -55,6 +56,7 @@ def update_features(
     """Merge the bar files that have not been loaded yet into the feature table at `output`.
 
     Given a `listing` of the files, `written_before` limits the load to the files written by then.
+    The reported `load` is the least id among the new files.
     """
     if (listing is None) != (written_before is None):
         raise ValueError("listing and written_before go together")
@@ -68,27 +70,39 @@ def update_features(
         new_files = new_files.join(due, "file_id", "semi")
     new_files = materialize(new_files)
 
-    table = MergedTable(spark, output, feature_updates.STORED_FEATURES, month_start("bar_time"))
+    table = _feature_store(spark, output)
     table.recover()
     n_new_files, first_new = new_files.agg(F.count("*"), F.min("file_id")).first()
     if n_new_files:
         # The bound lets the scan skip the older files.
         recent_bars = stored_bars.where(F.col("file_id") >= first_new)
         new_bars = resolve(recent_bars.join(new_files, "file_id", "semi"))
-        _merge_bars(table, materialize(new_bars), folders.make_folder(spark, f"{output}/days"))
+        day_counts = folders.make_folder(spark, f"{output}/days")
+        _merge_bars(table, materialize(new_bars), day_counts, first_new)
         # A stop before this line makes the next run merge these bars again, which changes nothing.
         new_files.write.mode("append").parquet(loaded_files)
-    return report("update_features", complete_rows(table.read()), new_files=n_new_files)
+    features = complete_rows(table.read())
+    return report("update_features", features, new_files=n_new_files, load=first_new)
 
 
-def _merge_bars(table: MergedTable, new: DataFrame, day_counts: str) -> None:
+def features_by_load(spark: SparkSession, output: str) -> DataFrame:
+    """The table that `update_features` keeps, with the load that each row was first `added_by`."""
+    complete = _feature_store(spark, output).read().where(are_defined(schemas.FEATURE_VALUES))
+    return complete.select(*schemas.FEATURE_COLUMNS, "added_by")
+
+
+def _feature_store(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, output, feature_updates.STORED_FEATURES, month_start("bar_time"))
+
+
+def _merge_bars(table: MergedTable, new: DataFrame, day_counts: str, load: int) -> None:
     """Merge a series. The small table of `day_counts` tells which months must be opened."""
     if table.exists():
         counts = read_parquet(new.sparkSession, day_counts, feature_updates.DAY_COUNTS)
-        days = materialize(feature_updates.days_to_read(counts, new))
+        days = store(feature_updates.days_to_read(counts, new), "days-to-read")
         stored = table.read_periods_of(days.withColumnRenamed("day", "bar_time"))
-        changed = feature_updates.changed_rows(stored, new, days)
+        changed = feature_updates.changed_rows(stored, new, days, load)
+        table.replace(changed, lambda rows: feature_updates.unchanged_rows(rows, days))
     else:
-        changed = feature_updates.stored_rows(new)
-    table.merge(changed, replace_by("symbol", "bar_time"))
+        table.merge(feature_updates.stored_rows(new, load), replace_by("symbol", "bar_time"))
     feature_updates.day_counts(new).write.mode("append").parquet(day_counts)

@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.columns import are_defined
 from tickflow.functions.times import DAY_S, period_start
 from tickflow.operators.archive import resolve
 from tickflow.operators.features import BARS_AFTER, BARS_BEFORE, all_feature_rows
-from tickflow.schemas import FEATURE_COLUMNS, FEATURE_TABLE
+from tickflow.schemas import FEATURE_COLUMNS, FEATURE_TABLE, FEATURE_VALUES
 
 # Every bar is stored, also while its features are incomplete, and with the file that gave its
-# mean. Updates then never need the archive's older files.
-STORED_FEATURES = f"{FEATURE_TABLE}, file_id bigint"
+# mean. Updates then never need the archive's older files. `added_by` is the load after which the
+# bar's features were complete for the first time.
+STORED_FEATURES = f"{FEATURE_TABLE}, file_id bigint, added_by bigint"
 
 # How many bars are stored for a symbol on the day that starts at `day`, at least.
 DAY_COUNTS = "symbol string, day timestamp, n_bars bigint"
 
+_BAR = ["bar_time", "symbol"]
 _SYMBOL_DAY = ["symbol", "day"]
 
 
-def stored_rows(series: DataFrame) -> DataFrame:
-    """A series as rows of `STORED_FEATURES`."""
-    return all_feature_rows(series).select(*FEATURE_COLUMNS, "file_id")
+def stored_rows(series: DataFrame, load: int) -> DataFrame:
+    """A series as rows of `STORED_FEATURES`. Those that become complete are added by `load`."""
+    earlier = ["added_by"] if "added_by" in series.columns else []
+    added_by = F.coalesce(*earlier, F.when(are_defined(FEATURE_VALUES), F.lit(load).cast("long")))
+    return all_feature_rows(series).select(*FEATURE_COLUMNS, "file_id", added_by.alias("added_by"))
 
 
 def day_counts(series: DataFrame) -> DataFrame:
@@ -53,13 +58,22 @@ def days_to_read(counts: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(stored: DataFrame, new: DataFrame, days: DataFrame) -> DataFrame:
-    """Fresh rows for the affected ones among `days_to_read`."""
-    context = _with_day(stored).join(days, _SYMBOL_DAY, "semi").select(*new.columns)
-    recomputed = _with_day(stored_rows(resolve(context.unionByName(new))))
+def changed_rows(stored: DataFrame, new: DataFrame, days: DataFrame, load: int) -> DataFrame:
+    """Fresh rows for all bars of the affected ones among `days_to_read`."""
+    context = _with_day(stored).join(days, _SYMBOL_DAY, "semi")
+    series = resolve(context.select(*new.columns).unionByName(new))
+    # These columns are so small when stored that Spark would broadcast millions of rows.
+    added = context.select(*_BAR, "added_by").hint("merge")
+    recomputed = _with_day(stored_rows(series.join(added, _BAR, "left"), load))
     return recomputed.join(days.where("affected"), _SYMBOL_DAY, "semi").select(*stored.columns)
 
 
+def unchanged_rows(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The stored rows that `changed_rows` does not replace."""
+    others = _with_day(stored).join(days.where("affected"), _SYMBOL_DAY, "anti")
+    return others.select(*stored.columns)
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", period_start("bar_time", DAY_S))
 

@@ -9,7 +9,7 @@ from tickflow.jobs import features as jobs
 from tickflow.operators import feature_stats, indicators, labels
 from tickflow.plans import inputs
 from tickflow.sources.tables import table_path
-from tickflow.sources.workspace import materialize, new_folder
+from tickflow.sources.workspace import new_folder
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,11 @@ def incremental_features(
     """The feature table built from the earlier files and then updated with the rest."""
     source, output = table_path(data_dir, "raw_bars"), new_folder(spark, "feature-store")
     listing = table_path(data_dir, "bar_files")
-    first = jobs.update_features(spark, source, output, listing, first_load_before).table
-    first = materialize(first.select("bar_time", "symbol", F.lit(True).alias("in_first_load")))
-    final = jobs.update_features(spark, source, output).table
-    return final.join(first, ["bar_time", "symbol"], "left").fillna({"in_first_load": False})
+    first = jobs.update_features(spark, source, output, listing, first_load_before)
+    jobs.update_features(spark, source, output)
+    in_first_load = F.coalesce(F.col("added_by") == first.figures["load"], F.lit(False))
+    final = jobs.features_by_load(spark, output)
+    return final.withColumn("in_first_load", in_first_load).drop("added_by")
 
 
 def bar_changes(spark: SparkSession, data_dir: str) -> DataFrame:

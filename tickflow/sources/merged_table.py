@@ -77,14 +77,32 @@ class MergedTable:
 
         A change with an id is applied only once, however often it is offered.
         """
+        self._apply(changes, lambda stored: self._divided(combine(stored, changes)), change_id)
+
+    def replace(self, changes: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the periods that `changes` touches by `keep(their rows)` and `changes`.
+
+        Unlike `merge`, this does not shuffle the kept rows, which are already laid out by period.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = keep(stored).withColumn("period", self._period)
+            return self._divided(changes).unionByName(kept)
+
+        self._apply(changes, merged, None)
+
+    def _apply(
+        self, changes: DataFrame, merged: Callable[[DataFrame], DataFrame], change_id: str | None
+    ) -> None:
         change_id = change_id or uuid4().hex
         self.recover()
         if not self.exists():
-            self._write_new(combine(self.read(), changes), self._data)
+            self._write(merged(self.read()), self._data, overwrite="static")
             folders.write_note(self._spark, self._first_change, change_id)
         elif not self._has(change_id):
             with cached(changes):
-                self._write_new(combine(self.read_periods_of(changes), changes), self._staging)
+                touched = self.read_periods_of(changes)
+                self._write(merged(touched), self._staging, overwrite="static")
             folders.write_note(self._spark, self._staged_change, change_id)
             self._publish(change_id)
 
@@ -105,10 +123,9 @@ class MergedTable:
     def _read(self, path: str) -> DataFrame:
         return read_parquet(self._spark, path, f"{self._schema}, period string")
 
-    def _write_new(self, rows: DataFrame, path: str) -> None:
+    def _divided(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
-        divided = rows.withColumn("period", self._period).hint("rebalance", "period")
-        self._write(divided, path, overwrite="static")
+        return rows.withColumn("period", self._period).hint("rebalance", "period")
 
     @staticmethod
     def _write(rows: DataFrame, path: str, overwrite: str) -> None:
