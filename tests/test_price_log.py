@@ -6,6 +6,7 @@ from tests.helpers import at, frame, message, plan_of, plans_given_to, tuples, w
 from tickflow import schemas
 from tickflow.jobs import ingest
 from tickflow.jobs import price_log as jobs
+from tickflow.plans.live import ticks_to_price_lookup
 from tickflow.settings import StreamSettings
 from tickflow.sources import price_logs
 from tickflow.sources.tables import table_path
@@ -112,3 +113,10 @@ def test_a_long_append_is_purged_in_bounded_pieces(spark, log, tmp_path, monkeyp
     assert texts(spark, log) == [line for line in old if line != PROBE_LINE]
     assert "hashpartitioning(append" not in plans[-1]
     assert max(file.read_text().count("\n") for file in tmp_path.glob("log/*/part-*")) < 600
+
+
+def test_served_entries_are_marked_without_gathering_a_file_in_one_task(spark, tmp_path):
+    tables = write_tables(tmp_path, tick_messages=[message(n, 10 * n, "A", n) for n in range(90)])
+    entries = ticks_to_price_lookup(spark, tables)
+    assert tuples(entries.where("served").select("entry_no"), "entry_no") == [(60,), (90,)]
+    assert "hashpartitioning(file" not in plan_of(entries)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -96,10 +96,11 @@ def ticks_to_price_lookup(spark: SparkSession, data_dir: str, stop_at: str = _ST
         ]
 
     served_from = [lookup.figures["file"] for lookup in lookups if lookup.succeeded]
-    ends_file = F.col("line_id") == F.max("line_id").over(Window.partitionBy("file"))
-    fields = (F.get("fields", at) for at in range(3))
     entries = price_logs.read_records(spark, log)
-    logged = entries.select("line_id", *fields, ends_file & F.col("file").isin(served_from))
+    file_ends = entries.where(F.col("file").isin(served_from)).groupBy("file").max("line_id")
+    served = [line_id for _, line_id in file_ends.collect()]
+    fields = (F.get("fields", at) for at in range(3))
+    logged = entries.select("line_id", *fields, F.col("line_id").isin(served))
     return logged.toDF("entry_no", "logged_at", "symbol", "price_text", "served")
 
 
